@@ -1,0 +1,51 @@
+"""References between tables that point at nothing."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadwright.functions.columns import column, sum_or_zero
+from loadwright.operators.frames import constant_frame, union_all
+from loadwright.operators.ordering import top_per_group
+
+
+class Relation(NamedTuple):
+    """A named reference from a column of one table to a column of another, or of the same."""
+
+    name: str
+    child: DataFrame
+    child_column: str
+    parent: DataFrame
+    parent_column: str
+
+
+def orphan_report(relations: Sequence[Relation], examples: int = 10) -> DataFrame:
+    """For each ``relation`` its distinct orphans, the rows that hold one, and the smallest few as ``examples``.
+
+    An orphan is a non-null value that the parent column lacks. All relations share one join, so their values need
+    a common type. References are counted before that join, so a value that most rows share crosses the network
+    only once per task.
+    """
+    keys = ["relation", "value"]
+    references = union_all(_values(each.name, each.child, each.child_column) for each in relations)
+    parents = union_all(_values(each.name, each.parent, each.parent_column) for each in relations)
+    orphans = references.groupBy(*keys).agg(F.count("*").alias("rows")).join(parents.distinct(), keys, "left_anti")
+
+    listed = top_per_group(orphans, ["relation"], [F.col("value")], examples)
+    parts = [
+        orphans,
+        listed.select("relation", F.struct("value", "rows").alias("example")),
+        constant_frame(orphans.sparkSession, [(each.name,) for each in relations], "relation string"),
+    ]
+    return union_all(parts).groupBy("relation").agg(
+        F.count("value").alias("orphan_count"),
+        sum_or_zero("rows").alias("orphan_rows"),
+        (F.count("value") == 0).alias("passed"),
+        F.sort_array(F.collect_list("example"))["value"].alias("examples"),
+    )
+
+
+def _values(relation: str, table: DataFrame, name: str) -> DataFrame:
+    return table.where(column(name).isNotNull()).select(F.lit(relation).alias("relation"), column(name).alias("value"))
