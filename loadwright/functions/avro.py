@@ -49,7 +49,11 @@ def _decode_batch(records: pa.Array, types: pa.Array) -> pa.Array:
     groups, decoded = [], []
     for number, layout in enumerate(layouts.dictionary.to_pylist()):
         rows = np.flatnonzero((layout_of_row == number) & reader.valid)
-        fields = [reader.read(schema, rows) for schema in json.loads(layout)]
+        try:
+            fields = [reader.read(schema, rows) for schema in json.loads(layout)]
+        except (LookupError, TypeError, AttributeError):
+            # The registry holds something that is no Avro schema, so none of its records is valid.
+            continue
         row_major = np.arange(len(fields) * len(rows)).reshape(len(fields), len(rows)).T.ravel()
         values = pa.chunked_array(fields, pa.string()).combine_chunks().take(row_major)
         groups.append(rows)

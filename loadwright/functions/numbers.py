@@ -9,7 +9,6 @@ _INFINITY = float("inf")
 
 # Every decimal of at most this many significant digits survives a trip through a double.
 _SAFE_DIGITS = 15
-_MAX_DIGITS = 17
 
 
 def finite_or_null(number: Column) -> Column:
@@ -32,30 +31,29 @@ def plain_decimal_text(number: Column) -> Column:
     NaN gives null, both zeros give ``0.0`` and the infinities ``inf`` and ``-inf``.
     """
     text = number.cast("string")
-    shortest = bind(_shortest_scientific(F.abs(number)), _without_exponent)
     return (
         F.when(number.isNull() | F.isnan(number), None)
         .when(number == 0, "0.0")
         .when(number == _INFINITY, "inf")
         .when(number == -_INFINITY, "-inf")
         .when(~text.contains("E") & (F.length(text) <= _SAFE_DIGITS + 1), text)
-        .otherwise(F.concat(F.when(number < 0, "-").otherwise(""), shortest))
+        .otherwise(F.concat(F.when(number < 0, "-").otherwise(""), bind(_shortest(F.abs(number)), _without_exponent)))
     )
 
 
-def _shortest_scientific(magnitude: Column) -> Column:
-    """Java before version 19 prints some doubles with needless digits, so try each length in turn."""
-    candidates = F.transform(
-        F.lit([f"%.{places}e" for places in range(_MAX_DIGITS)]), lambda form: F.printf(form, magnitude)
-    )
-    return F.get(F.filter(candidates, lambda candidate: candidate.cast("double") == magnitude), 0)
+def _shortest(magnitude: Column) -> Column:
+    """Before version 19, Java prints some doubles with needless digits. Jackson does not, but prints at least two."""
+    one_digit = F.format_string("%.0E", magnitude)
+    printed = F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), magnitude, F.lit(True))
+    return F.when(one_digit.cast("double") == magnitude, one_digit).otherwise(printed)
 
 
-def _without_exponent(scientific: Column) -> Column:
-    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
-    whole_digits = F.substring_index(scientific, "e", -1).cast("int") + 1
+def _without_exponent(text: Column) -> Column:
+    digits = F.replace(F.substring_index(text, "E", 1), F.lit("."))
+    whole_digits = F.substring_index(text, "E", -1).cast("int") + 1
     return (
-        F.when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
+        F.when(~text.contains("E"), text)
+        .when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
         .when(whole_digits >= F.length(digits), F.concat(F.rpad(digits, whole_digits, "0"), F.lit(".0")))
         .otherwise(F.overlay(digits, F.lit("."), whole_digits + 1, 0))
     )

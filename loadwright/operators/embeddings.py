@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from loadwright.functions.columns import is_true
+
 Embedder = Callable[[Column], Column]
 
 DIMENSIONS = 64
@@ -68,20 +70,24 @@ class EmbeddingModel:
         spark.createDataFrame(table).write.parquet(path, mode=mode)
 
     def __call__(self, text: Column) -> Column:
-        """The vector of each text; null if it has no letter or digit."""
+        """The vector of each text. All texts without a word share one vector."""
         stored_vectors = self.term_vectors
 
         def embed(terms: pa.Array) -> pa.Array:
             # On these grids all products and sums are exact, so equal texts get equal vectors in any batch.
             term_vectors = _on_grid(stored_vectors, 24)
             sums = np.concatenate([_on_grid(block, 8) @ term_vectors for block in _frequency_blocks(terms)])
-            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-            unit = (sums / np.where(lengths > 0, lengths, 1)).astype(np.float32)
-            return _as_lists(unit).take(pa.array(np.arange(len(unit)), mask=lengths.ravel() == 0))
+            sums[~sums.any(axis=1), -1] = 1
+            return _as_lists((sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32))
 
         return F.arrow_udf(embed, ArrayType(FloatType()))(_terms(text))
 
 
+def has_words(text: Column) -> Column:
+    """Whether a text holds a letter or digit, and so anything to embed."""
+    return is_true(text.rlike(_WORD))
+
+
 def _terms(text: Column) -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.pmod(F.hash(word), TERM_BUCKETS).cast("smallint"))

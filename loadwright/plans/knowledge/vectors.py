@@ -9,7 +9,7 @@ from loadwright.functions.columns import sum_or_zero
 from loadwright.functions.pdf import PdfReader, read_text_layer
 from loadwright.functions.text import chunks
 from loadwright.operators import documents
-from loadwright.operators.embeddings import Embedder, EmbeddingModel
+from loadwright.operators.embeddings import Embedder, EmbeddingModel, has_words
 from loadwright.operators.frames import evaluate_once, spread, union_all
 from loadwright.plans.knowledge.pages import METADATA_DEFAULTS, stored_documents
 from loadwright.sources.datasets import store
@@ -51,8 +51,8 @@ def document_embeddings(
     else:
         model = EmbeddingModel.fit(texts, "text")
         model.save(spark, f"{output_folder(spark, output, 'document_embeddings')}/model", mode="overwrite")
-    embedded = texts.select("doc_id", model(F.col("text")).alias("embedding"))
-    return embedded.select("doc_id", F.col("embedding").isNotNull().alias("embedded"), "embedding")
+    embedded = has_words(F.col("text"))
+    return texts.select("doc_id", embedded.alias("embedded"), F.when(embedded, model(F.col("text"))).alias("embedding"))
 
 
 def document_vector_load(

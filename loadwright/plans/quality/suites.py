@@ -102,8 +102,8 @@ def policy_row_quarantine(
     output = output_folder(spark, output, "policy_row_quarantine")
     judged = with_failed_rules(read_table(spark, tables, "policy_history"), rules_from_specs(rules))
     policies = store(judged, f"{output}/policies", split_by="destination")
-    examples = policies.where(F.col("destination") == "quarantine").orderBy("policy_id").limit(max_reported)
-    reported = write_dataset(examples, f"{output}/error_report", "json", mode="overwrite")
-    if reported and not continue_on_error:
+    bad = policies.where(F.col("destination") == "quarantine")
+    write_dataset(bad.orderBy("policy_id").limit(max_reported), f"{output}/error_report", "json", mode="overwrite")
+    if not continue_on_error and not bad.isEmpty():
         raise CheckFailed(f"some policies break the row rules; see {output}/error_report")
     return policies.select("policy_id", "failed_rules", "destination")

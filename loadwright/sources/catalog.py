@@ -62,14 +62,14 @@ def bulk_load(df: DataFrame, table: str, mode: str = "append", create: bool = Tr
 
     ``append`` adds them, ``overwrite`` puts them in place of the table's rows, and ``replace`` also takes over
     their columns. Columns are matched by name, and those that the input lacks become null. An empty input
-    changes nothing in any mode, so that a feed that did not arrive cannot wipe a table.
+    removes no row in any mode, so that a feed that did not arrive cannot wipe a table.
     """
     _require_choice("mode", mode, LOAD_MODES)
     spark = df.sparkSession
     present = spark.catalog.tableExists(table)
     if not present and not create:
         raise TableStateError(f"table {table} does not exist")
-    if present and mode != "append" and df.isEmpty():
+    if present and mode != "append" and df.isEmpty() and not spark.table(table).isEmpty():
         return 0
 
     loaded = Observation()

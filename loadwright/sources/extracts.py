@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from loadwright.errors import ConfigurationError, TableStateError
 from loadwright.operators import merge
-from loadwright.operators.frames import conform
+from loadwright.operators.frames import conform, constant_frame
 from loadwright.sources import filesystem
 from loadwright.sources.datasets import read_dataset, write_dataset
 from loadwright.sources.versioned import VersionedTable
@@ -22,8 +22,10 @@ def read_parquet_inputs(spark: SparkSession, inputs: Sequence[str], schema: Stru
 
     A declared ``schema`` saves reading the footer of every file beforehand.
     """
+    if not inputs and schema is None:
+        raise ConfigurationError("there are no input files to take a schema from")
     if not inputs:
-        raise ConfigurationError("there are no input files")
+        return constant_frame(spark, [], schema)
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
     return reader.option("recursiveFileLookup", True).parquet(*inputs)
 
@@ -41,7 +43,7 @@ def build_extract(
     """
     rows = read_parquet_inputs(spark, inputs, schema)
     if source_column:
-        rows = rows.withColumn(source_column, F.regexp_extract("_metadata.file_path", r"([^/=]*)/[^/]*\z", 1))
+        rows = rows.withColumn(source_column, F.regexp_extract(F.input_file_name(), r"([^/=]*)/[^/]*\z", 1))
     count = write_dataset(rows, f"{folder}/extract", mode="overwrite")
     filesystem.write_report(spark, folder, inputs=len(inputs), rows=count)
     return read_dataset(spark, f"{folder}/extract", "parquet", rows.schema)

@@ -21,6 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_files(spark: SparkSession, folder: str, suffix: str) -> bool:
+    """Whether any file under ``folder`` ends in ``suffix``. The listing stops at the first."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return False
+    files = system.listFiles(location, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(suffix):
+            return True
+    return False
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority of its file system."""
     system, location = _resolve(spark, path)

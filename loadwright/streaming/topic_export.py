@@ -60,7 +60,7 @@ def export_topics(
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every exported message's ``topic``, ``partition_id``, ``msg_offset``, ``kind`` and ``line``."""
     path = f"{folder}/files"
-    if filesystem.exists(spark, path):
+    if filesystem.has_files(spark, path, ".bz2"):
         lines = spark.read.schema(_FILE_SCHEMA).text(path)
     else:
         lines = constant_frame(spark, [], _FILE_SCHEMA)
