@@ -106,10 +106,15 @@ def create_external_table(
 
 def add_partitions(spark: SparkSession, table: str, partitions: Iterable[tuple[Mapping[str, str], str]]) -> None:
     """Register each pair of partition values and location, in one call; known partitions stay as they are."""
+    # Despite IF NOT EXISTS, Spark's in-memory catalog would give a known partition the new location.
+    known = {frozenset(row.asDict().items()) for row in list_partitions(spark, table).collect()}
     clauses = []
     for values, location in partitions:
         _require_given(partition=values, location=location)
-        clauses.append(f"{_partition_clause(values)} LOCATION {_literal(location)}")
+        identity = frozenset((name, str(value)) for name, value in values.items())
+        if identity not in known:
+            known.add(identity)
+            clauses.append(f"{_partition_clause(values)} LOCATION {_literal(location)}")
     if clauses:
         spark.sql(f"ALTER TABLE {_identifier(table)} ADD IF NOT EXISTS {' '.join(clauses)}")
 

@@ -30,6 +30,9 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "text": {},
 }
+
+# Quoting as in RFC 4180. Unless the quote also escapes the escape, Spark gives that role to NUL and drops it.
+_CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 _FORMAT_ALIASES = {"txt": "text", "jsonl": "json"}
 _SUFFIX = re.compile(r"\.(\w+?)(?:\.(?:gz|bz2))?/?$")
 
@@ -87,9 +90,7 @@ def read_dataset(
     if file_format == "csv":
         # With a null marker that no file holds, only an unquoted empty field is null and "" stays empty text.
         null_marker = f"null-{uuid.uuid4().hex}"
-        reader = reader.options(
-            header=header, sep=separator, escape='"', multiLine=True, lineSep="\n", nullValue=null_marker
-        )
+        reader = reader.options(header=header, sep=separator, lineSep="\n", nullValue=null_marker, **_CSV_QUOTING)
     return reader.option("mode", "FAILFAST").load(path)
 
 
@@ -116,7 +117,7 @@ def read_path(
     file_format = _known_format(file_format)
     reader = spark.read.format(file_format)
     if file_format == "csv":
-        reader = reader.options(header=True, escape='"', multiLine=True, inferSchema=schema is None)
+        reader = reader.options(header=True, inferSchema=schema is None, **_CSV_QUOTING)
     return reader.load(path, schema=schema)
 
 
