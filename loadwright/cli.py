@@ -1,34 +1,38 @@
-"""The command line: list the jobs, describe one, or run it."""
+"""The command line: list the jobs and tasks, describe one, or run it."""
 
 import argparse
 import inspect
 import json
 import logging
+import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
 from pathlib import Path
-from typing import Any
+from types import UnionType
+from typing import Any, Union, get_args, get_origin
 
 from loadwright.errors import ConfigurationError, LoadwrightError
 from loadwright.plans import Job, all_jobs
 from loadwright.session import build_session
 from loadwright.sources.datasets import write_dataset
+from loadwright.tasks import TASKS
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status: 1 for a failed check or delivery, 2 for a wrong setting."""
     jobs = all_jobs()
-    options = _parser(jobs).parse_args(arguments)
+    runnable = {**jobs, **TASKS}
+    options = _parser(runnable).parse_args(arguments)
     try:
         if options.command == "list":
-            for name, job in sorted(jobs.items()):
+            for name, job in sorted((TASKS if options.tasks else jobs).items()):
                 print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         elif options.command == "describe":
-            _describe(jobs[options.job])
+            _describe(runnable[options.name])
         else:
-            _run(jobs[options.job], options)
+            _run(runnable[options.name], options)
     except LoadwrightError as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 2 if isinstance(error, ConfigurationError) else 1
@@ -36,24 +40,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def job_arguments(job: Job, settings: dict[str, Any]) -> dict[str, Any]:
-    """Settings from a file or the command line as a job's keyword arguments; unknown names are refused."""
+    """Settings from a file or the command line as keyword arguments; unknown names are refused."""
     parameters = _settable(job)
     if unknown := sorted(set(settings) - set(parameters)):
         raise ConfigurationError(f"{job.__name__} has no settings {unknown}; it has {list(parameters)}")
     return {name: _converted(value, parameters[name].annotation) for name, value in settings.items()}
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def _parser(runnable: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadwright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list all jobs")
-    describe = commands.add_parser("describe", help="show what a job does and which settings it has")
-    run = commands.add_parser("run", help="run a job")
+    listing = commands.add_parser("list", help="list all jobs")
+    listing.add_argument("--tasks", action="store_true", help="list the tasks instead")
+    describe = commands.add_parser("describe", help="show what a job or task does and which settings it has")
+    run = commands.add_parser("run", help="run a job or task")
     for command in (describe, run):
-        command.add_argument("job", choices=sorted(jobs), metavar="JOB")
-    run.add_argument("--tables", required=True, help="folder with the input tables")
-    run.add_argument("--output", help="folder for the files that the job writes")
-    run.add_argument("--result", help="new folder for the job's result as Parquet; without it, a few rows are shown")
+        command.add_argument("name", choices=sorted(runnable), metavar="NAME")
+    run.add_argument("--tables", help="a job's input tables: a folder, or catalog:DATABASE")
+    run.add_argument("--output", help="folder for the files that a job writes")
+    run.add_argument("--result", help="new folder for the result as Parquet; without it, a few rows are shown")
     run.add_argument("--config", type=Path, help="JSON or YAML file of settings")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one setting, as JSON or text")
     run.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -63,19 +68,24 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def _describe(job: Job) -> None:
     print(inspect.getdoc(job), end="\n\n")
     for name, parameter in _settable(job).items():
-        print(f"{name} = {getattr(parameter.default, '__name__', parameter.default)}")
+        if parameter.default is parameter.empty:
+            print(f"{name} (required)")
+        else:
+            print(f"{name} = {getattr(parameter.default, '__name__', parameter.default)}")
 
 
 def _run(job: Job, options: argparse.Namespace) -> None:
     settings = _read_config(options.config) if options.config else {}
     settings |= {name: _json_or_text(value) for name, _, value in (pair.partition("=") for pair in options.set)}
-    if options.output:
-        settings["output"] = options.output
+    settings |= {name: value for name in ("tables", "output") if (value := getattr(options, name))}
     arguments = job_arguments(job, settings)
+    required = [name for name, parameter in _settable(job).items() if parameter.default is parameter.empty]
+    if missing := [name for name in required if name not in arguments]:
+        raise ConfigurationError(f"{job.__name__} needs the settings {missing}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadwright").setLevel(logging.INFO)
-    result = job(build_session(job.__name__, options.master), options.tables, **arguments)
+    result = job(build_session(job.__name__, options.master), **arguments)
     if options.result:
         print(f"{write_dataset(result, options.result)} rows written to {options.result}")
     else:
@@ -83,7 +93,8 @@ def _run(job: Job, options: argparse.Namespace) -> None:
 
 
 def _settable(job: Job) -> dict[str, inspect.Parameter]:
-    return dict(list(inspect.signature(job).parameters.items())[2:])
+    """All parameters but the session."""
+    return dict(list(inspect.signature(job).parameters.items())[1:])
 
 
 def _read_config(path: Path) -> dict[str, Any]:
@@ -104,10 +115,18 @@ def _json_or_text(value: str) -> Any:
         return value
 
 
-def _converted(value: Any, kind: Any) -> Any:
+def _converted(value: Any, annotation: Any) -> Any:
+    """Text as the date, time or function that a parameter takes, and a mapping as its dataclass."""
+    kind = get_args(annotation)[0] if get_origin(annotation) in (Union, UnionType) else annotation
+    if kind is bytes:
+        raise ConfigurationError("a key belongs in the environment, not in a file or on the command line")
     try:
+        if value is None:
+            return None
         if kind in (date, datetime):
             return kind.fromisoformat(str(value))
+        if get_origin(kind) is Callable:
+            return pkgutil.resolve_name(value)
         return kind(**value) if is_dataclass(kind) else value
-    except (TypeError, ValueError) as error:
+    except (TypeError, ValueError, ImportError, AttributeError) as error:
         raise ConfigurationError(f"{value!r} is no {kind.__name__}: {error}") from error

@@ -1,5 +1,7 @@
 """Errors that a job raises on purpose, so that a scheduler can tell them from crashes."""
 
+from collections.abc import Collection
+
 
 class LoadwrightError(Exception):
     """Base class of the library's own errors."""
@@ -21,6 +23,12 @@ class DeliveryError(LoadwrightError):
     """Data could not be handed to its destination."""
 
 
+def require_choice(name: str, value: str, choices: Collection[str]) -> None:
+    """Refuse a setting that is none of its ``choices``."""
+    if value not in choices:
+        raise ConfigurationError(f"{name} must be one of {', '.join(choices)}, not {value!r}")
+
+
 def describe_error(error: BaseException) -> str:
     """One line of valid, non-empty text that names an error, for a result column or a report."""
     first_line = str(error).strip().partition("\n")[0]

@@ -9,6 +9,7 @@ _INFINITY = float("inf")
 
 # Every decimal of at most this many significant digits survives a trip through a double.
 _SAFE_DIGITS = 15
+_NUMBER_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
 def finite_or_null(number: Column) -> Column:
@@ -44,7 +45,7 @@ def plain_decimal_text(number: Column) -> Column:
 def _shortest(magnitude: Column) -> Column:
     """Before version 19, Java prints some doubles with needless digits. Jackson does not, but prints at least two."""
     one_digit = F.format_string("%.0E", magnitude)
-    printed = F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), magnitude, F.lit(True))
+    printed = F.java_method(F.lit(_NUMBER_PRINTER), F.lit("toString"), magnitude, F.lit(True))
     return F.when(one_digit.cast("double") == magnitude, one_digit).otherwise(printed)
 
 

@@ -55,7 +55,7 @@ def folder_name(value: Column) -> Column:
     """A folder name for any text. Plain names stay; others are shortened and kept apart by a hash."""
     readable = F.regexp_replace(F.left(value, F.lit(60)), f"[^{_SAFE_CHARACTERS}]", "_")
     distinct = F.concat(readable, F.lit("~"), F.left(F.sha2(value, 256), F.lit(16)))
-    return F.when(matches_wholly(value, f"[{_SAFE_CHARACTERS}]{{1,100}}"), value).otherwise(distinct)
+    return F.when(matches_wholly(value, f"(?!_)[{_SAFE_CHARACTERS}]{{1,100}}"), value).otherwise(distinct)
 
 
 def _matches_with_gaps(key: Column, literals: list[str]) -> Column:

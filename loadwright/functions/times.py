@@ -33,6 +33,11 @@ _DATE_DIRECTIVES = {
 }
 
 
+def utc_now() -> datetime:
+    """The present moment in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def timestamp_literal(moment: datetime | date | str) -> Column:
     """A constant UTC time; ``F.lit`` would shift it by the time zone of the machine."""
     if isinstance(moment, datetime) and moment.tzinfo:

@@ -38,7 +38,8 @@ def price_assets(products: DataFrame, key: str, price: str, sources: Mapping[str
 def feed_items(products: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """One row per product and attribute that it has. ``attribute_id`` is the position in ``attributes``, from 1."""
     values = [(column(name) if name in products.columns else F.lit(None)).cast("string") for name in attributes]
-    cells = products.select(column(key).alias("item_id"), F.posexplode(F.array(*values)).alias("_position", "string_value"))
+    numbered = F.posexplode(F.array(*values)).alias("_position", "string_value")
+    cells = products.select(column(key).alias("item_id"), numbered)
     return cells.where(F.col("string_value").isNotNull()).select(
         "item_id",
         (F.col("_position") + 1).alias("attribute_id"),

@@ -35,9 +35,10 @@ def latest_delta(members: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in only one of their list's two latest snapshots, with ``change``: add or remove."""
     recent = members.join(snapshot_calendar(members).where(F.col("age") <= 1), SNAPSHOT).where(F.col(key).isNotNull())
     seen = recent.groupBy("list_name", key).agg(F.min("age").alias("age"), F.max("age").alias("_oldest"))
-    one_sided = seen.where(F.col("age") == F.col("_oldest"))
+    one_sided = lookup_side(seen.where(F.col("age") == F.col("_oldest")).drop("_oldest"))
     change = F.when(F.col("age") == 0, "add").otherwise("remove")
-    return recent.join(one_sided, ["list_name", key, "age"], "left_semi").select(change.alias("change"), *members.columns)
+    changed = recent.join(one_sided, ["list_name", key, "age"], "left_semi")
+    return changed.select(change.alias("change"), *members.columns)
 
 
 def memberships(members: DataFrame, calendar: DataFrame, member: Column) -> DataFrame:

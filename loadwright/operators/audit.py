@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from loadwright.errors import require_choice
 from loadwright.functions.columns import all_of, is_true, sum_or_zero
 from loadwright.functions.error_messages import error_code, error_field, error_type
 from loadwright.functions.json_values import json_integer, json_string, json_value, parse_json
@@ -18,10 +19,13 @@ from loadwright.functions.times import seconds_between
 from loadwright.operators.frames import evaluate_once
 
 RUN = ["dag_id", "run_id"]
-TASK_EVENTS = ("TASK_START", "TASK_END", "TASK_SUCCESS", "TASK_FAILURE", "TASK_RETRY", "TASK_SKIP")
 
-# The events that decide a task's outcome; among simultaneous ones, the first listed.
-_OUTCOMES = {"TASK_FAILURE": "failed", "TASK_SUCCESS": "success", "TASK_SKIP": "skipped"}
+# The events of a task, or of a group of tasks, are named after it and one of these moments.
+UNITS = ("task", "task_group")
+_MOMENTS = ("START", "END", "SUCCESS", "FAILURE", "RETRY", "SKIP")
+
+# The moments that decide an outcome; among simultaneous ones, the first listed.
+_OUTCOMES = {"FAILURE": "failed", "SUCCESS": "success", "SKIP": "skipped"}
 _BYTES_PER_MEGABYTE = 2**20
 
 
@@ -33,16 +37,18 @@ class PathCheck(NamedTuple):
     expected: Any = None
 
 
-def task_durations(events: DataFrame) -> DataFrame:
-    """Each task run's start, end, ``attempts``, ``elapsed_seconds`` and ``outcome``."""
-    of_tasks = events.where(F.col("task_id").isNotNull() & F.col("event_type").isin(*TASK_EVENTS))
-    started, ended = F.min(_time_of("TASK_START")), F.max(_time_of("TASK_END"))
-    decided = F.max(_time_of(*_OUTCOMES))
-    outcomes = [F.when(F.max(_time_of(event)) == decided, name) for event, name in _OUTCOMES.items()]
-    return of_tasks.groupBy(*RUN, "task_id").agg(
+def task_durations(events: DataFrame, unit: str = "task") -> DataFrame:
+    """The start, end, ``attempts``, ``elapsed_seconds`` and ``outcome`` of each ``task`` or ``task_group`` in a run."""
+    require_choice("unit", unit, UNITS)
+    event = {moment: f"{unit.upper()}_{moment}" for moment in _MOMENTS}
+    own_events = events.where(F.col(f"{unit}_id").isNotNull() & F.col("event_type").isin(*event.values()))
+    started, ended = F.min(_time_of(event["START"])), F.max(_time_of(event["END"]))
+    decided = F.max(_time_of(*(event[moment] for moment in _OUTCOMES)))
+    outcomes = [F.when(F.max(_time_of(event[moment])) == decided, name) for moment, name in _OUTCOMES.items()]
+    return own_events.groupBy(*RUN, f"{unit}_id").agg(
         started.alias("started_at"),
         ended.alias("ended_at"),
-        F.count_distinct(_time_of("TASK_START")).alias("attempts"),
+        F.count_distinct(_time_of(event["START"])).alias("attempts"),
         _elapsed(started, ended).alias("elapsed_seconds"),
         F.coalesce(*outcomes, F.lit("unfinished")).alias("outcome"),
     )
@@ -53,9 +59,9 @@ def run_rollup(events: DataFrame, service_level_seconds: float) -> DataFrame:
 
     A task that succeeded at some attempt has succeeded.
     """
+    verdicts = ("TASK_SUCCESS", "TASK_FAILURE", "JOB_SUCCESS", "JOB_FAILURE")
     tasks = events.groupBy(*RUN, "task_id").agg(
-        *(F.bool_or(F.col("event_type") == name).alias(name) for name in ("TASK_SUCCESS", "TASK_FAILURE")),
-        *(F.bool_or(F.col("event_type") == name).alias(name) for name in ("JOB_SUCCESS", "JOB_FAILURE")),
+        *(F.bool_or(F.col("event_type") == name).alias(name) for name in verdicts),
         F.min(_time_of("JOB_START")).alias("started"),
         F.max(_time_of("JOB_END")).alias("ended"),
     )
@@ -117,7 +123,9 @@ def error_triage(events: DataFrame) -> DataFrame:
         error_field(message).alias("field_name"),
     )
     return events.where(message.isNotNull()).distinct().groupBy(*kinds).agg(
-        F.count("*").alias("errors"), F.count_distinct("dag_id").alias("workflows"), F.max("event_ts").alias("last_seen")
+        F.count("*").alias("errors"),
+        F.count_distinct("dag_id").alias("workflows"),
+        F.max("event_ts").alias("last_seen"),
     )
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column, is_true
+from loadwright.operators.joins import broadcast_if_small
 from loadwright.operators.ordering import block_cutter, latest_per_key
+from loadwright.workspace import checkpoint
 
 OPERATIONS = ("insert", "update", "upsert", "delete")
 SUCCESSFUL_RESULTS = ("created", "updated", "deleted")
@@ -22,7 +24,7 @@ SUCCESSFUL_RESULTS = ("created", "updated", "deleted")
 class ChangeLog:
     """The layout of a log: its columns for the key, the order and the operation, and those that it sets.
 
-    Records with the same ``sequence`` are one record that was sent again.
+    Records with the same ``sequence`` are copies of one record that was sent again.
     """
 
     key: str
@@ -39,7 +41,7 @@ class ChangeLog:
         """``bad_operation`` or ``missing_id`` for a record that can never be applied, else null."""
         return F.when(self.known_operation().isNull(), "bad_operation").when(column(self.key).isNull(), "missing_id")
 
-    def judge(self, table: DataFrame, records: DataFrame) -> DataFrame:
+    def results(self, table: DataFrame, records: DataFrame) -> DataFrame:
         """The distinct records with their ``result`` and ``success``.
 
         A result is a defect, ``already_exists``, ``not_found``, ``created``, ``updated`` or ``deleted``. The log
@@ -50,34 +52,31 @@ class ChangeLog:
         operation = self.known_operation()
         log = log.withColumn("_leaves", F.when(operation != "update", operation != "delete"))
 
-        earlier = Window.partitionBy(self.key, "_block").orderBy(self.sequence)
-        present = F.coalesce(_last_before("_leaves", earlier), "_at_block_start")
-        judged = (
-            log.dropDuplicates([self.sequence])
-            .join(self._presence_at_block_starts(table, log), [self.key, "_block"], "left")
-            .withColumn("_present", present)
-        )
+        # A row without a sequence sorts first in its block, and tells how the blocks before it left the key.
+        timeline = log.distinct().unionByName(self._block_openings(table, log), allowMissingColumns=True)
+        present = _last_before("_leaves", Window.partitionBy(self.key, "_block").orderBy(self.sequence))
+        found = timeline.withColumn("_present", present).where(F.col(self.sequence).isNotNull())
         applied = (
             F.when(F.col("_present") & (operation == "insert"), "already_exists")
             .when(F.col("_present"), F.when(operation == "delete", "deleted").otherwise("updated"))
             .when(operation.isin("insert", "upsert"), "created")
             .otherwise("not_found")
         )
-        results = judged.select(*names, F.coalesce(self.defect(), applied).alias("result"))
+        results = found.select(*names, F.coalesce(self.defect(), applied).alias("result"))
         return results.withColumn("success", F.col("result").isin(*SUCCESSFUL_RESULTS))
 
     def apply(self, table: DataFrame, results: DataFrame) -> DataFrame:
-        """The table after the judged records, with the sequence of each row's last success as ``last_seq``.
+        """The table after the successful ``results``, with the sequence of each row's last one as ``last_seq``.
 
         An updated row keeps the columns that the log does not set. A created row has nulls there, also if a
         row with its key was deleted before.
         """
         successes = results.where("success").select(self.key, self.sequence, "result", *self.columns)
         is_new = F.bool_or(F.col("result") == "created").alias("_is_new")
-        final = latest_per_key(successes, [self.key], [self.sequence], is_new)
+        final = checkpoint(latest_per_key(successes, [self.key], [self.sequence], is_new))
 
         last = F.col("_last")
-        changes = final.select(self.key, F.struct(*final.columns).alias("_last"))
+        changes = broadcast_if_small(final).select(self.key, F.struct(*final.columns).alias("_last"))
         new_values = {name: F.when(last.isNull(), column(name)).otherwise(last[name]) for name in self.columns}
         kept = (
             table.join(changes, self.key, "left")
@@ -89,14 +88,14 @@ class ChangeLog:
         created = created.select(self.key, *self.columns, F.col(self.sequence).alias("last_seq"))
         return kept.unionByName(created, allowMissingColumns=True)
 
-    def _presence_at_block_starts(self, table: DataFrame, log: DataFrame) -> DataFrame:
+    def _block_openings(self, table: DataFrame, log: DataFrame) -> DataFrame:
         deciding = F.when(F.col("_leaves").isNotNull(), F.col(self.sequence))
         blocks = log.where(column(self.key).isNotNull()).groupBy(self.key, "_block")
         blocks = blocks.agg(F.max_by("_leaves", deciding).alias("_leaves"))
         in_table = table.select(self.key, F.lit(True).alias("_in_table"))
         earlier = Window.partitionBy(self.key).orderBy("_block")
         at_start = F.coalesce(_last_before("_leaves", earlier), "_in_table", F.lit(False))
-        return blocks.join(in_table, self.key, "left").select(self.key, "_block", at_start.alias("_at_block_start"))
+        return blocks.join(in_table, self.key, "left").select(self.key, "_block", at_start.alias("_leaves"))
 
 
 def _last_before(name: str, ordered: Window) -> Column:

@@ -14,6 +14,7 @@ from loadwright.functions.pdf import PdfReader, pdf_pages, read_text_layer
 from loadwright.functions.templates import labelled_lines
 from loadwright.functions.text import chunks, fenced_block, null_if_empty, strip_white_space, utf8_text
 from loadwright.operators.frames import evaluate_once, numbered_elements, with_descriptions
+from loadwright.operators.ordering import with_number_in_group
 
 SIDECAR_SUFFIX = "-metadata.json"
 PDF_LEAD = "data:application/pdf;base64,"
@@ -23,15 +24,15 @@ SECTION_MEMBERS = {"content": "content", "content_type": "type", "heading": "sec
 
 
 def rows_to_documents(
-    df: DataFrame, key: str, descriptions: Mapping[str, str], metadata: Mapping[str, str]
+    df: DataFrame, key: str, descriptions: Mapping[str, str], metadata: Mapping[str, str], text: Column | None = None
 ) -> DataFrame:
-    """One document per row: ``doc_id``, a ``text`` labelled by the columns' descriptions, and metadata.
+    """One document per row: ``doc_id``, metadata, and a ``text``, by default labelled by the columns' descriptions.
 
     ``metadata`` maps each metadata column to the column that it copies, whose description it carries as a comment.
     """
     documents = df.select(
         column(key).cast("string").alias("doc_id"),
-        labelled_lines(descriptions).alias("text"),
+        (labelled_lines(descriptions) if text is None else text).alias("text"),
         *(column(source).alias(name) for name, source in metadata.items()),
     )
     described = {name: descriptions[source] for name, source in metadata.items() if source in descriptions}
@@ -152,3 +153,19 @@ def reply_sections(replies: DataFrame, reply: Column, keys: Sequence[str]) -> Da
         (F.col("section_no") > 0).alias("parsed"),
         *(json_string(F.col("element"), member).alias(name) for name, member in SECTION_MEMBERS.items()),
     )
+
+
+def section_chunks(sections: DataFrame) -> DataFrame:
+    """Sections that have a ``document`` and ``page`` as chunks, with a ``chunk_no`` that runs through the document."""
+    numbered = with_number_in_group(sections, ["document"], ["page", "object_key", "section_no"], "chunk_no")
+    tags = F.regexp_extract_all(F.coalesce("security", F.lit("")), F.lit(r"\w+"), 0)
+    return numbered.select(
+        "document",
+        "page",
+        "chunk_no",
+        chunk_id(F.col("document"), F.col("chunk_no")).alias("chunk_id"),
+        F.col("content").alias("text"),
+        "content_type",
+        "heading",
+        tags.alias("security"),
+    )

@@ -11,12 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from loadwright.functions.columns import is_true
+from loadwright.sources.datasets import store
 
 Embedder = Callable[[Column], Column]
 
@@ -25,7 +24,6 @@ TERM_BUCKETS = 4096
 
 _WORD = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
 _DOCUMENTS_PER_BLOCK = 256
-_BUCKETS_PER_BAND = 64
 _OVERSAMPLING = 8
 
 # The random part that every term keeps, so that one unknown to the fit still gives a usable vector.
@@ -45,16 +43,13 @@ class EmbeddingModel:
         return cls((signs / np.sqrt(TERM_BUCKETS)).astype(np.float32))
 
     @classmethod
-    def fit(cls, df: DataFrame, text: str, dimensions: int = DIMENSIONS, passes: int = 2) -> "EmbeddingModel":
-        """Fit the model to all of the column ``text``."""
-        terms = df.select(_terms(F.col(text)).alias("terms")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rarity = _inverse_document_frequencies(terms)[:, None]
-            basis = cls.random(dimensions + _OVERSAMPLING, seed=1).term_vectors
-            for _ in range(passes):
-                basis = np.linalg.svd(rarity * _gram_product(terms, rarity * basis), full_matrices=False)[0]
-        finally:
-            terms.unpersist()
+    def fit(cls, df: DataFrame, dimensions: int = DIMENSIONS, passes: int = 2) -> "EmbeddingModel":
+        """Fit the model to the column ``terms``, made by ``term_buckets``. Every pass reads it, so store it first."""
+        terms = df.select("terms")
+        rarity = _inverse_document_frequencies(terms)[:, None]
+        basis = cls.random(dimensions + _OVERSAMPLING, seed=1).term_vectors
+        for _ in range(passes):
+            basis = np.linalg.svd(rarity * _gram_product(terms, rarity * basis), full_matrices=False)[0]
         fitted = rarity * basis[:, :dimensions] + _UNSEEN_TERM_WEIGHT * cls.random(dimensions).term_vectors
         return cls(fitted.astype(np.float32))
 
@@ -64,31 +59,31 @@ class EmbeddingModel:
         table = spark.read.parquet(path).toArrow().sort_by("bucket")
         return cls(table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1))
 
-    def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
-        """Write the model as a small Parquet table."""
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a small Parquet table, in place of one saved there before."""
         table = pa.table({"bucket": np.arange(TERM_BUCKETS), "vector": _as_lists(self.term_vectors)})
-        spark.createDataFrame(table).write.parquet(path, mode=mode)
+        store(spark.createDataFrame(table), path)
 
     def __call__(self, text: Column) -> Column:
         """The vector of each text. All texts without a word share one vector."""
+        return self.of_terms(term_buckets(text))
+
+    def of_terms(self, terms: Column) -> Column:
+        """The vector of each array of ``term_buckets``."""
         stored_vectors = self.term_vectors
 
-        def embed(terms: pa.Array) -> pa.Array:
+        def embed(documents: pa.Array) -> pa.Array:
             # On these grids all products and sums are exact, so equal texts get equal vectors in any batch.
             term_vectors = _on_grid(stored_vectors, 24)
-            sums = np.concatenate([_on_grid(block, 8) @ term_vectors for block in _frequency_blocks(terms)])
+            sums = np.concatenate([_on_grid(block, 8) @ term_vectors for block in _frequency_blocks(documents)])
             sums[~sums.any(axis=1), -1] = 1
             return _as_lists((sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32))
 
-        return F.arrow_udf(embed, ArrayType(FloatType()))(_terms(text))
-
+        return F.arrow_udf(embed, ArrayType(FloatType()))(terms)
 
-def has_words(text: Column) -> Column:
-    """Whether a text holds a letter or digit, and so anything to embed."""
-    return is_true(text.rlike(_WORD))
 
-
-def _terms(text: Column) -> Column:
+def term_buckets(text: Column) -> Column:
+    """The hash bucket of each word of a text; empty if it holds no letter or digit."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.pmod(F.hash(word), TERM_BUCKETS).cast("smallint"))
 
@@ -114,26 +109,21 @@ def _inverse_document_frequencies(terms: DataFrame) -> np.ndarray:
 
 
 def _gram_product(terms: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """X' X ``basis`` for the document-term matrix X. The tasks' parts are summed in bands, by many reducers."""
+    """X' X ``basis`` for the document-term matrix X. Each task gives one row per term bucket, and Spark sums them."""
     basis = basis.astype(np.float32)
+    axes = [f"axis_{number}" for number in range(basis.shape[1])]
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape)
         for batch in batches:
             for block in _frequency_blocks(batch["terms"]):
                 total += block.T @ (block @ basis)
-        bands = total.reshape(TERM_BUCKETS // _BUCKETS_PER_BAND, -1)
-        yield pa.record_batch({"band": np.arange(len(bands)), "cells": [band.tobytes() for band in bands]})
-
-    def summed(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(cells.as_buffer()) for cells in parts["cells"])
-        return pa.table({"band": parts["band"][:1], "cells": [total.tobytes()]})
+        yield pa.record_batch({"bucket": np.arange(TERM_BUCKETS), **dict(zip(axes, total.T))})
 
-    schema = "band bigint, cells binary"
-    bands = terms.mapInArrow(partial_product, schema).groupBy("band").applyInArrow(summed, schema).collect()
+    schema = ", ".join(["bucket bigint", *(f"{axis} double" for axis in axes)])
+    buckets, *sums = terms.mapInArrow(partial_product, schema).groupBy("bucket").sum(*axes).toArrow().columns
     product = np.zeros(basis.shape)
-    for band, cells in bands:
-        product.reshape(TERM_BUCKETS // _BUCKETS_PER_BAND, -1)[band] = np.frombuffer(cells)
+    product[buckets.to_numpy()] = np.column_stack([values.to_numpy() for values in sums])
     return product
 
 

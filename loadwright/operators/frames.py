@@ -26,6 +26,11 @@ def constant_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def counts_row(spark: SparkSession, **counts: int) -> DataFrame:
+    """One row with a column for each named count."""
+    return constant_frame(spark, [list(counts.values())], ", ".join(f"{name} bigint" for name in counts))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
     frames = list(frames)

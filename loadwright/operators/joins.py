@@ -6,24 +6,26 @@ that lets adaptive execution split the hot key's partition over many tasks.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from loadwright.functions.columns import all_of, column, sum_or_zero
 from loadwright.workspace import checkpoint
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+BROADCAST_LIMIT_SETTING = "spark.loadwright.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 2**20
 
-# Estimates come from file sizes, and compressed files grow about this much in memory.
-_EXPANSION_IN_MEMORY = 8
+# What a value takes up in a broadcast table besides its text or bytes.
 _BYTES_PER_VALUE = 16
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if the size of its files shows that it fits."""
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(table) if estimate * _EXPANSION_IN_MEMORY <= BROADCAST_LIMIT_BYTES else table
+    """Measure the rows of a stored table, and mark it for broadcast if they fit.
+
+    The size of its files would prove nothing, as Parquet can shrink repetitive rows a thousandfold.
+    """
+    return _marked(table, table.agg(_total_bytes(table)).collect()[0][0])
 
 
 def lookup_side(summary: DataFrame) -> DataFrame:
@@ -33,22 +35,33 @@ def lookup_side(summary: DataFrame) -> DataFrame:
     shuffle those rows in any case, and it does not split skewed partitions of a join that sits right on top of
     an aggregation.
     """
-    size = F.lit(_BYTES_PER_VALUE * (len(summary.columns) + 1)).cast("bigint")
-    for field in summary.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
     measured = Observation()
-    stored = checkpoint(summary.observe(measured, sum_or_zero(size).alias("bytes")))
-    return F.broadcast(stored) if measured.get["bytes"] <= BROADCAST_LIMIT_BYTES else stored.hint("merge")
+    stored = checkpoint(summary.observe(measured, _total_bytes(summary).alias("bytes")))
+    return _marked(stored, measured.get["bytes"])
 
 
 def enrich(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the columns of each lookup table, matched on the column that it is listed under. No fact is dropped."""
+    """Add the columns of each lookup table, matched on the column that it is listed under. No fact is dropped.
+
+    The facts are not shuffled for a lookup that ``broadcast_if_small`` has marked.
+    """
     for key, lookup in lookups.items():
-        facts = facts.join(broadcast_if_small(lookup), key, "left")
+        facts = facts.join(lookup, key, "left")
     return facts
 
 
+def full_join_in_place(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A full outer join that does not shuffle ``table`` as long as ``changes`` is small.
+
+    Spark cannot broadcast a side of a full join, so this is a left join plus the changes that it did not match.
+    """
+    changes = checkpoint(changes)
+    measured = broadcast_if_small(changes)
+    matched = table.select(key).join(measured, key, "left_semi")
+    unmatched = changes.join(matched, key, "left_anti")
+    return table.join(measured, key, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def rows_with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, as often as they occur in ``rows``."""
     return rows.join(lookup_side(other.select(*keys).distinct()), list(keys), "left_semi").select(*rows.columns)
@@ -63,3 +76,16 @@ def rows_without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
 def key_delta(current: DataFrame, previous: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows to add and the rows to remove that turn the keys of ``previous`` into those of ``current``."""
     return rows_without_keys(current, previous, keys), rows_without_keys(previous, current, keys)
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    size = F.lit(_BYTES_PER_VALUE * (len(df.columns) + 1)).cast("bigint")
+    for field in df.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
+            size += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
+    return sum_or_zero(size)
+
+
+def _marked(side: DataFrame, size: int) -> DataFrame:
+    limit = side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
+    return F.broadcast(side) if size <= int(limit) else side.hint("merge")

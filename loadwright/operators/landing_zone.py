@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConfigurationError
+from loadwright.errors import require_choice
 from loadwright.functions.paths import file_name
 from loadwright.functions.times import seconds_between, timestamp_literal
 from loadwright.operators.frames import evaluate_once
@@ -31,8 +31,7 @@ def landing_plan(drops: DataFrame, zone: DataFrame, pick: str = "oldest") -> Dat
     The ``action`` is ``busy`` while an earlier file of the feed is still in the landing zone, ``already_archived``
     if this stamp has been processed, ``archive_empty`` for a file without content, and otherwise ``land``.
     """
-    if pick not in ("oldest", "newest"):
-        raise ConfigurationError(f"pick must be oldest or newest, not {pick!r}")
+    require_choice("pick", pick, ("oldest", "newest"))
     key = F.col("object_key")
     since_epoch = seconds_between(timestamp_literal("1970-01-01"), F.col("modified_at"))
     precedence = since_epoch if pick == "oldest" else -since_epoch
@@ -46,8 +45,8 @@ def landing_plan(drops: DataFrame, zone: DataFrame, pick: str = "oldest") -> Dat
     landed = F.concat(any_stamp, "op_date_ts", F.lit("/"))
     archived = F.concat(F.lit(ARCHIVE), "feed", F.lit(STAMP_FOLDER), "op_date_ts", F.lit("/"))
     occupied = _stamp_prefixes(zone)
-    judged = picked.join(occupied.toDF("busy"), any_stamp == F.col("busy"), "left")
-    judged = judged.join(occupied.toDF("done"), archived == F.col("done"), "left")
+    decided = picked.join(occupied.toDF("busy"), any_stamp == F.col("busy"), "left")
+    decided = decided.join(occupied.toDF("done"), archived == F.col("done"), "left")
     action = (
         F.when(F.col("busy").isNotNull(), "busy")
         .when(F.col("done").isNotNull(), "already_archived")
@@ -55,7 +54,7 @@ def landing_plan(drops: DataFrame, zone: DataFrame, pick: str = "oldest") -> Dat
         .otherwise("land")
     )
     folder = F.when(action == "land", landed).when(action == "archive_empty", archived)
-    return judged.select(
+    return decided.select(
         "feed", "object_key", "op_date_ts", "waiting", action.alias("action"), F.concat(folder, key).alias("target_key")
     )
 
@@ -91,4 +90,5 @@ def _stamp_prefixes(zone: DataFrame) -> DataFrame:
     prefixes = F.transform("parts", lambda _, index: F.array_join(F.slice("parts", 1, index + 1), ""))
     prefix = F.col("prefix")
     at_a_boundary = prefix.endswith("/") | prefix.endswith("=")
-    return parts.select(F.explode(prefixes).alias("prefix")).where(prefix.contains(STAMP_FOLDER) & at_a_boundary).distinct()
+    beginnings = parts.select(F.explode(prefixes).alias("prefix"))
+    return beginnings.where(prefix.contains(STAMP_FOLDER) & at_a_boundary).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError
 from loadwright.functions.times import timestamp_literal
-from loadwright.operators.joins import lookup_side
+from loadwright.operators.joins import lookup_side, rows_with_keys
 
 PARTITION = ["topic", "partition_id"]
 MESSAGE = [*PARTITION, "msg_offset"]
@@ -30,9 +30,11 @@ def distinct_messages() -> Column:
 
 
 def without_offsets(messages: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The messages that none of ``bitmaps`` holds."""
-    seen = lookup_side(bitmaps.groupBy(*PARTITION, "word").agg(F.bit_or("bits").alias("bits")))
-    joined = messages.withColumn("word", _word()).join(seen, [*PARTITION, "word"], "left")
+    """The messages that none of ``bitmaps`` holds. Of a long history, only the words that they touch are shuffled."""
+    word = [*PARTITION, "word"]
+    located = messages.withColumn("word", _word())
+    seen = rows_with_keys(bitmaps, located, word).groupBy(*word).agg(F.bit_or("bits").alias("bits"))
+    joined = located.join(lookup_side(seen), word, "left")
     return joined.where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0).select(*messages.columns)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column
+from loadwright.operators.joins import lookup_side
 from loadwright.workspace import checkpoint
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
@@ -30,6 +31,14 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) ->
     return ranged.join(F.broadcast(starts), "_range").select(*map(column, df.columns), number.alias(name))
 
 
+def with_number_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each non-null key from 1, as a window would, but with a huge group spread over many tasks."""
+    numbered = with_row_number(df, [*keys, *order], name)
+    firsts = lookup_side(numbered.groupBy(*keys).agg(F.min(name).alias("_first")))
+    number = F.col(name) - F.col("_first") + 1
+    return numbered.join(firsts, list(keys)).select(*map(column, df.columns), number.alias(name))
+
+
 def block_cutter(df: DataFrame, ordering: str, name: str) -> Bucketizer:
     """A transformer that adds ``name``: which of many equally full, ascending ranges of ``ordering`` a row is in.
 

@@ -125,6 +125,23 @@ def datetime_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return measure_columns(df, _fields(df, columns, (DateType, *TIMESTAMP_TYPES)), measures)
 
 
+def full_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The basic profile, with the details for each kind of column in a struct ``numeric``, ``text`` or ``datetime``."""
+    fields = _fields(df, columns, DataType)
+    details = (
+        ("numeric", NumericType, lambda: numeric_profile(numeric_cells(df, columns))),
+        ("text", StringType, lambda: text_profile(df, columns)),
+        ("datetime", (DateType, *TIMESTAMP_TYPES), lambda: datetime_profile(df, columns)),
+    )
+    profile = basic_profile(df, columns)
+    for name, types, compute in details:
+        if any(isinstance(field.dataType, types) for field in fields):
+            part = compute()
+            nested = part.select("column_name", F.struct(*part.columns[1:]).alias(name))
+            profile = profile.join(nested, "column_name", "left")
+    return profile
+
+
 def approximate_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, precision: int = 15) -> DataFrame:
     """Distinct counts from HyperLogLog sketches, with a standard error of ``1.04 / sqrt(2 ** precision)``.
 

@@ -1,11 +1,14 @@
 """Protecting the sensitive columns of a table. A listed column that the table lacks is skipped."""
 
 import logging
+import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from loadwright.errors import ConfigurationError
 from loadwright.functions.ciphers import Cipher, is_encryptable
 from loadwright.functions.columns import column
 from loadwright.functions.identifiers import mask
@@ -14,6 +17,8 @@ from loadwright.operators.schemas import measure_columns
 
 logger = logging.getLogger(__name__)
 
+KEY_VARIABLE = "LOADWRIGHT_PROTECTION_KEY"
+
 # Column names, or a mapping from column name to its domain where differently named columns must stay joinable.
 ProtectedColumns = Sequence[str] | Mapping[str, str]
 
@@ -23,6 +28,13 @@ _COVERAGE_SCHEMA = (
 )
 
 
+def protection_key(key: bytes | None = None) -> bytes:
+    """``key`` if it is given, else the one in the environment. There is no default."""
+    if key is None and KEY_VARIABLE not in os.environ:
+        raise ConfigurationError(f"pass a key, or set {KEY_VARIABLE}")
+    return os.environ[KEY_VARIABLE].encode() if key is None else key
+
+
 def present_columns(df: DataFrame, columns: ProtectedColumns) -> dict[str, str]:
     """The domain of each listed column that the table has."""
     domains = columns if isinstance(columns, Mapping) else {name: name for name in columns}
@@ -59,7 +71,7 @@ def coverage_report(df: DataFrame, columns: ProtectedColumns, cipher: Cipher) ->
     values = df.select([column(name).cast("string").alias(name) for name in domains])
     tokens = {f"_token_{name}": cipher.encrypt(column(name), domain) for name, domain in domains.items()}
 
-    def measures(field):
+    def measures(field: StructField) -> dict[str, Column]:
         value, token = column(field.name), column(f"_token_{field.name}")
         rows, encryptable = F.count("*"), F.count_if(is_encryptable(value))
         restored = F.when(is_encryptable(value), cipher.decrypt(token, domains[field.name])).otherwise(token)

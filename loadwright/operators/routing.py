@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConfigurationError
+from loadwright.errors import require_choice
 from loadwright.functions.columns import any_of
 from loadwright.functions.predicates import Condition, compile_condition
 
@@ -25,12 +25,11 @@ def branches(routes: Sequence[Route], mode: str = "single", default: Sequence[st
     ``single`` gives those of the first true condition, ``all`` those of every true condition in order, and
     ``multiple`` the same in alphabetical order without repeats.
     """
+    require_choice("mode", mode, ("single", "multiple", "all"))
     conditions = [compile_condition(route.condition) for route in routes]
     taken = [F.when(condition, _names(route.branches)) for condition, route in zip(conditions, routes)]
     if mode == "single":
         return F.coalesce(*taken, _names(default))
-    if mode not in ("all", "multiple"):
-        raise ConfigurationError(f"mode must be single, multiple or all, not {mode!r}")
     every = F.concat(_names(()), *(F.coalesce(names, _names(())) for names in taken))
     chosen = every if mode == "all" else F.sort_array(F.array_distinct(every))
     return F.when(any_of(conditions), chosen).otherwise(_names(default))

@@ -7,7 +7,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,8 @@ from loadwright.errors import ConfigurationError
 from loadwright.functions.columns import FLOATING_TYPES, column, is_missing, is_true, sum_or_zero
 from loadwright.functions.predicates import Condition, compile_condition
 from loadwright.functions.text import matches_wholly
-from loadwright.functions.times import hours_between, timestamp_literal
-from loadwright.operators.references import Relation, orphan_report
+from loadwright.functions.times import hours_between, timestamp_literal, utc_now
+from loadwright.operators.orphans import Relation, orphan_report
 
 logger = logging.getLogger(__name__)
 
@@ -158,7 +158,7 @@ class Freshness(AggregateRule):
 
     def aggregate(self, schema: StructType) -> Column:
         latest = F.max(_present_value(schema, self.column).cast("timestamp_ntz"))
-        age = hours_between(latest, timestamp_literal(self.as_of or datetime.now(timezone.utc)))
+        age = hours_between(latest, timestamp_literal(self.as_of or utc_now()))
         return outcome(age <= self.max_age_hours, observed=age, details=latest)
 
 
@@ -268,7 +268,8 @@ def _present_value(schema: StructType, name: str) -> Column:
     """The column with null in place of NaN, which Spark would order above every number."""
     if name not in schema.names:
         raise ConfigurationError(f"the table has no column {name!r}")
-    return F.when(~F.isnan(column(name)), column(name)) if isinstance(schema[name].dataType, FLOATING_TYPES) else column(name)
+    value = column(name)
+    return F.when(~F.isnan(value), value) if isinstance(schema[name].dataType, FLOATING_TYPES) else value
 
 
 def _bound(value: Any) -> Column:

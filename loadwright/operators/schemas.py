@@ -40,10 +40,10 @@ def measure_columns(
     df: DataFrame, fields: Sequence[StructField], measures: Callable[[StructField], Mapping[str, Column]]
 ) -> DataFrame:
     """One row per field with ``column_name`` and the aggregates that ``measures`` gives, all from one scan."""
-    rows = [
-        F.struct(F.lit(field.name).alias("column_name"), *(value.alias(name) for name, value in measures(field).items()))
-        for field in fields
-    ]
+    rows = []
+    for field in fields:
+        named = [value.alias(name) for name, value in measures(field).items()]
+        rows.append(F.struct(F.lit(field.name).alias("column_name"), *named))
     return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.binary import gunzip
 from loadwright.functions.columns import all_of, is_true, names_where, sum_or_zero
 from loadwright.functions.paths import has_suffix
-from loadwright.functions.text import null_if_empty, regex_literal, unescape_line_breaks, utf8_text
+from loadwright.functions.text import matches_wholly, null_if_empty, regex_literal, unescape_line_breaks, utf8_text
 from loadwright.functions.times import parse_iso_date
 from loadwright.operators.frames import evaluate_once
 
@@ -33,18 +33,24 @@ class RecordLayout:
     escaped_values: bool = False
 
     def records(self, text: Column) -> Column:
-        """The pieces of a file between separator lines, other than blank ones and banners."""
-        pieces = F.split(text, rf"(?md)^{regex_literal(self.separator)}$")
-        return F.filter(pieces, lambda piece: ~F.btrim(piece, F.lit(" \n")).isin("", self.banner))
+        """The pieces of a file between separator lines, other than blank ones and banners.
+
+        Every line of a piece follows a line break, the first too. Patterns can therefore start with a literal,
+        which is found much faster than the start of a line.
+        """
+        pieces = F.split(F.concat(F.lit("\n"), text), rf"\n{regex_literal(self.separator)}(?![^\n])")
+        no_record = rf"[ \n]*+(?:{regex_literal(self.banner)}[ \n]*+)?"
+        return F.filter(pieces, lambda piece: ~matches_wholly(piece, no_record))
 
     def field(self, record: Column, label: str) -> Column:
-        """The value on the record's first line with this label; null if there is none or it is empty."""
-        rest = F.regexp_extract(record, rf"(?md)^{regex_literal(label)}: ?(.*)", 1)
+        """The value on the first line with this label in one of ``records``; null if there is none or it is empty."""
+        rest = F.regexp_extract(record, rf"\n{regex_literal(label)}: ?([^\n]*)", 1)
         return null_if_empty(unescape_line_breaks(rest) if self.escaped_values else F.trim(rest))
 
-    def is_missing(self, value: Column) -> Column:
-        """Whether a field's value says nothing."""
-        return ~is_true(F.btrim(value, F.lit(" \r\n")) != "") if self.escaped_values else value.isNull()
+    def lacks(self, record: Column, label: str) -> Column:
+        """Whether the record has no value under this label, or only spaces and escaped line breaks."""
+        blank = r"(?: |\\[nr])*+" if self.escaped_values else " *+"
+        return F.regexp_extract(record, rf"\n{regex_literal(label)}:{blank}([^\n]?)", 1) == ""
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,7 @@ def check_records(records: DataFrame, layout: RecordLayout) -> DataFrame:
     An absent date breaks neither date rule.
     """
     record = F.col("record")
-    missing = names_where({label: layout.is_missing(layout.field(record, label)) for label in layout.required_labels})
+    missing = names_where({label: layout.lacks(record, label) for label in layout.required_labels})
     fields = evaluate_once(
         records,
         record_key=layout.field(record, layout.key_label),
@@ -91,7 +97,7 @@ def check_records(records: DataFrame, layout: RecordLayout) -> DataFrame:
         _end=layout.field(record, layout.end_label),
     )
     start, end = F.col("start_date"), F.col("end_date")
-    dated = fields.withColumns({"start_date": parse_iso_date(F.col("_start")), "end_date": parse_iso_date(F.col("_end"))})
+    dated = fields.withColumns({f"{side}_date": parse_iso_date(F.col(f"_{side}")) for side in ("start", "end")})
     readable = (F.col("_start").isNull() | start.isNotNull()) & (F.col("_end").isNull() | end.isNotNull())
     return dated.withColumns({"format_ok": readable, "order_ok": ~is_true(end <= start)}).drop("_start", "_end")
 

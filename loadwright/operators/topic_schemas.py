@@ -8,7 +8,7 @@ from loadwright.functions import avro
 from loadwright.functions import messages as wire
 from loadwright.functions.times import epoch_millis
 from loadwright.operators.frames import as_struct, evaluate_once
-from loadwright.operators.joins import enrich, lookup_side
+from loadwright.operators.joins import broadcast_if_small, enrich, lookup_side
 from loadwright.operators.offsets import MESSAGE, PARTITION, distinct_messages, offset_bitmaps, partition_marks
 
 
@@ -19,7 +19,7 @@ def identify_schemas(messages: DataFrame, registry: DataFrame) -> DataFrame:
     source = F.when(F.col("framed"), "frame").when(F.col("schema_id").isNotNull(), "header")
     identified = ids.select(*MESSAGE, "schema_id", source.alias("id_source"))
     entries = [name for name in registry.columns if name != "schema_id"]
-    return enrich(identified, {"schema_id": registry}).select(*identified.columns, *entries)
+    return identified.join(broadcast_if_small(registry), "schema_id", "left").select(*identified.columns, *entries)
 
 
 def schema_distribution(messages: DataFrame) -> DataFrame:
@@ -41,6 +41,24 @@ def schema_distribution(messages: DataFrame) -> DataFrame:
     )
 
 
+def schema_standing(usage: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add to a ``schema_distribution`` how each schema relates to the latest one registered for its topic's values.
+
+    The ``standing`` is ``current``, ``outdated``, ``foreign`` (registered for something else) or ``unregistered``.
+    """
+    registry = broadcast_if_small(registry.select("schema_id", "subject", "schema_version"))
+    latest = registry.groupBy(F.col("subject").alias("_own")).agg(F.max("schema_version").alias("latest_version"))
+    standing = (
+        F.when(F.col("subject").isNull(), "unregistered")
+        .when(F.col("subject") != F.col("_own"), "foreign")
+        .when(F.col("schema_version") < F.col("latest_version"), "outdated")
+        .otherwise("current")
+    )
+    named = usage.withColumn("_own", F.concat("topic", F.lit("-value")))
+    compared = enrich(named, {"schema_id": registry, "_own": latest})
+    return compared.select(*usage.columns, "schema_version", "latest_version", standing.alias("standing"))
+
+
 def probe_schemas(messages: DataFrame, probes: int = 50) -> DataFrame:
     """The schema id of the first message at or after each of ``probes`` evenly stepped offsets per partition.
 
@@ -95,10 +113,11 @@ def export_lines(messages: DataFrame, registry: DataFrame) -> DataFrame:
     claimed = F.coalesce(wire.frame_schema_id(value).cast("string"), wire.header_schema_digits(F.col("headers"), None))
     identified = evaluate_once(messages, _claimed=claimed).withColumn("schema_id", F.col("_claimed").try_cast("bigint"))
     is_raw, is_decoded = F.col("_claimed").isNull(), F.col("_fields").isNotNull()
+    lower_case_hex = F.translate(F.hex(value), "ABCDEF", "abcdef")
     line = (
         F.when(is_raw, wire.pipe_record(offset, epoch_millis(F.col("msg_ts")), F.col("msg_key"), value))
         .when(is_decoded, wire.pipe_record_of(F.array_append("_fields", F.col("schema_id").cast("string"))))
-        .otherwise(wire.pipe_record(F.lit("DESERIALIZATION_FAILED"), offset, F.translate(F.hex(value), "ABCDEF", "abcdef")))
+        .otherwise(wire.pipe_record(F.lit("DESERIALIZATION_FAILED"), offset, lower_case_hex))
     )
     kind = F.when(is_raw, "raw").when(is_decoded, "avro").otherwise("failed")
     return _with_decoded_fields(identified, registry).select(*MESSAGE, kind.alias("kind"), line.alias("line"))
@@ -109,18 +128,20 @@ def _schema_id() -> Column:
 
 
 def _with_decoded_fields(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    layouts = registry.where(F.col("schema_type") == "AVRO").select(
+    layouts = broadcast_if_small(registry).where(F.col("schema_type") == "AVRO").select(
         "schema_id",
         F.lit(True).alias("_registered"),
         avro.field_names(F.col("schema_text")).alias("_names"),
         avro.field_types(F.col("schema_text")).alias("_types"),
     )
     record = F.when(F.col("_types").isNotNull(), wire.record_bytes(F.col("msg_value")))
-    return evaluate_once(enrich(messages, {"schema_id": layouts}), _fields=avro.decode_fields(record, F.col("_types")))
+    with_layouts = messages.join(layouts, "schema_id", "left")
+    return evaluate_once(with_layouts, _fields=avro.decode_fields(record, F.col("_types")))
 
 
 def _typed(field: StructField) -> Column:
     text = F.get("_fields", (F.array_position("_names", field.name) - 1).cast("int"))
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         return F.from_json(text, field.dataType).alias(field.name)
-    return (F.unhex(text) if isinstance(field.dataType, BinaryType) else text.try_cast(field.dataType)).alias(field.name)
+    value = F.unhex(text) if isinstance(field.dataType, BinaryType) else text.try_cast(field.dataType)
+    return value.alias(field.name)

@@ -105,7 +105,8 @@ def validate_csv_files(files: DataFrame, required: Sequence[str], non_negative:
     negative numbers under ``non_negative``. A file has ``passed`` with records, that column and no finding.
     """
     header = F.col("header")
-    gaps = sum(F.count_if(fits_header() & F.array_contains(header, name) & csv_field(name).isNull()) for name in required)
+    empty_fields = [F.array_contains(header, name) & csv_field(name).isNull() for name in required]
+    gaps = sum(F.count_if(fits_header() & is_empty) for is_empty in empty_fields)
     negatives = F.count_if(fits_header() & matches_wholly(csv_field(non_negative), _NEGATIVE_DECIMAL))
     counts = csv_records(files, keep_empty_files=True).groupBy("object_key").agg(
         F.count("record_no").alias("records"),
@@ -117,7 +118,7 @@ def validate_csv_files(files: DataFrame, required: Sequence[str], non_negative:
     return counts.withColumn("passed", is_true((F.col("records") > 0) & (findings == 0)))
 
 
-def judge_csv_files(files: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+def csv_file_verdicts(files: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """Each file with its ``records`` and, if it is to be refused, the ``reason``.
 
     A file must have all headers in ``patterns``, and in every record a field under each that matches its pattern.

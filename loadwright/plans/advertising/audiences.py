@@ -21,10 +21,12 @@ def audience_email_delta(spark: SparkSession, tables: str, output: str | None =
     members = read_table(spark, tables, "audience_members")
     identifiers = [name for name in members.columns if name not in ("list_name", "snapshot_date")]
     delta = checkpoint(latest_delta(members, "email").select("list_name", "change", *identifiers))
-    counts = delta.groupBy("list_name", "change").agg(F.count_distinct("email").alias("emails"), F.count("*").alias("rows"))
+    counts = delta.groupBy("list_name", "change").agg(
+        F.count_distinct("email").alias("emails"), F.count("*").alias("rows")
+    )
     writes = [
-        lambda: write_dataset(delta, f"{output}/delta", "csv", mode="overwrite", partition_by=["change"]),
-        lambda: write_dataset(counts, f"{output}/counts", "json", mode="overwrite"),
+        lambda: write_dataset(delta, f"{output}/delta", "csv", mode="replace", partition_by=["change"]),
+        lambda: write_dataset(counts, f"{output}/counts", "json", mode="replace"),
     ]
     run_concurrently(spark, writes)
     return delta
@@ -43,7 +45,7 @@ def audience_match_upload(spark: SparkSession, tables: str, output: str | None =
     counts = members.groupBy("list_name").agg(F.count("*").alias("users"))
     writes = [
         lambda: _store_per_list(match_records(members), f"{output}/uploads"),
-        lambda: write_dataset(counts, f"{output}/counts", "json", mode="overwrite"),
+        lambda: write_dataset(counts, f"{output}/counts", "json", mode="replace"),
     ]
     return run_concurrently(spark, writes)[0]
 

@@ -1,5 +1,6 @@
 """Reports on the audit trail of workflows."""
 
+from loadwright.plans.audit.notifications import run_notifications
 from loadwright.plans.audit.runs import (
     audit_run_rollup,
     audit_task_durations,
@@ -15,5 +16,6 @@ __all__ = [
     "audit_workflow_health",
     "crm_error_triage",
     "response_path_checks",
+    "run_notifications",
     "transfer_report",
 ]

@@ -20,9 +20,9 @@ RESPONSE_PATHS = {
 }
 
 
-def audit_task_durations(spark: SparkSession, tables: str) -> DataFrame:
-    """Pair the events of each task run into its start, end, attempts, duration and outcome."""
-    return audit.task_durations(read_table(spark, tables, "audit_events"))
+def audit_task_durations(spark: SparkSession, tables: str, *, unit: str = "task") -> DataFrame:
+    """Pair the events of each run of a ``task``, or ``task_group``, into its times, attempts and outcome."""
+    return audit.task_durations(read_table(spark, tables, "audit_events"), unit)
 
 
 def audit_run_rollup(
@@ -58,5 +58,6 @@ def response_path_checks(
     """Read values from the JSON responses that a polling task logged, and compare them with what it waits for."""
     events = read_table(spark, tables, "audit_events")
     responses = events.where((F.col("task_id") == task) & F.col("details").isNotNull())
-    checked = audit.with_path_checks(responses, "details", {name: audit.PathCheck(*path) for name, path in paths.items()})
+    checks = {name: audit.PathCheck(*path) for name, path in paths.items()}
+    checked = audit.with_path_checks(responses, "details", checks)
     return checked.select("dag_id", "run_id", "event_ts", *paths, "matched")

@@ -72,7 +72,8 @@ def territory_totals(territory: str | None, policies: pa.RecordBatch) -> dict[st
     """The number and gross premium of some policies of a territory, whose code must be upper-case letters."""
     if territory is None or not re.fullmatch("[A-Z]+", territory):
         raise ValueError(f"{territory!r} is no territory code")
-    return {"policies": policies.num_rows, "gross_premium": pc.sum(policies["gross_written_premium"], min_count=0).as_py()}
+    premium = pc.sum(policies["gross_written_premium"], min_count=0).as_py()
+    return {"policies": policies.num_rows, "gross_premium": premium}
 
 
 def for_each_territory(

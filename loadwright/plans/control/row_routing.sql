@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
   SELECT policy_id,
          list_filter([
            CASE WHEN gross_written_premium > 50000 THEN ['review', 'reinsure'] END,
@@ -12,4 +12,4 @@ WITH judged AS (
 )
 SELECT policy_id, taken[1] AS single_routes, list_sort(list_distinct(flatten(taken))) AS multiple_routes,
        flatten(taken) AS all_routes
-FROM judged
+FROM decided

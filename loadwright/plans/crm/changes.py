@@ -22,7 +22,8 @@ CONTACT_LOG = ChangeLog(
 def crm_change_results(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Tell for every change record whether it succeeds. The failed ones lie in ``results/success=false``."""
     output = output_folder(spark, output, "crm_change_results")
-    results = _judge_loads(read_table(spark, tables, "crm_contacts"), read_table(spark, tables, "contact_loads"), output)
+    contacts = read_table(spark, tables, "crm_contacts")
+    results = _store_results(contacts, read_table(spark, tables, "contact_loads"), output)
     return results.select("load_seq", "contact_id", "result", "success")
 
 
@@ -30,7 +31,7 @@ def crm_apply_changes(spark: SparkSession, tables: str, output: str | None = Non
     """Apply the inserts, updates, upserts and deletes in their order, as a new version of the table ``contacts``."""
     output = output_folder(spark, output, "crm_apply_changes")
     contacts = read_table(spark, tables, "crm_contacts")
-    results = _judge_loads(contacts, read_table(spark, tables, "contact_loads"), output)
+    results = _store_results(contacts, read_table(spark, tables, "contact_loads"), output)
     merged = VersionedTable(spark, f"{output}/contacts").write(CONTACT_LOG.apply(contacts, results))
     return merged.select("contact_id", *CONTACT_LOG.columns, "last_seq")
 
@@ -57,11 +58,11 @@ def crm_upsert_by_external_id(
     return merged.select("contact_id", external_id, *columns, "action")
 
 
-def _judge_loads(contacts: DataFrame, loads: DataFrame, output: str) -> DataFrame:
+def _store_results(contacts: DataFrame, loads: DataFrame, output: str) -> DataFrame:
     counts = Observation()
-    judged = CONTACT_LOG.judge(contacts, loads).observe(
+    checked = CONTACT_LOG.results(contacts, loads).observe(
         counts, F.count_if("success").alias("successes"), F.count_if(~F.col("success")).alias("errors")
     )
-    results = store(judged, f"{output}/results", split_by="success")
+    results = store(checked, f"{output}/results", split_by="success")
     write_report(contacts.sparkSession, output, **counts.get)
     return results

@@ -1,7 +1,7 @@
-WITH judged AS (
--- include judged_loads.sql
+WITH decided AS (
+-- include load_results.sql
 ), last_success AS (
-  SELECT * FROM judged WHERE success QUALIFY load_seq = max(load_seq) OVER (PARTITION BY contact_id)
+  SELECT * FROM decided WHERE success QUALIFY load_seq = max(load_seq) OVER (PARTITION BY contact_id)
 )
 SELECT contact_id, first_name, last_name, email, phone, load_seq AS last_seq FROM last_success WHERE result <> 'deleted'
 UNION ALL

@@ -1,4 +1,4 @@
 SELECT load_seq, contact_id, result, success
 FROM (
--- include judged_loads.sql
+-- include load_results.sql
 )

@@ -60,7 +60,7 @@ def crm_object_extract(
     """Extract the contacts that meet a condition to CSV, without the columns that the CRM's interface adds."""
     output = output_folder(spark, output, "crm_object_extract")
     extract = extract_fields(read_table(spark, tables, "crm_contacts"), fields, where, max_text_length=max_text_length)
-    write_report(spark, output, extracted_rows=write_dataset(extract, f"{output}/extract", "csv", mode="overwrite"))
+    write_report(spark, output, extracted_rows=write_dataset(extract, f"{output}/extract", "csv", mode="replace"))
     return extract
 
 
@@ -77,7 +77,7 @@ def crm_filtered_export(
     contacts = read_table(spark, tables, "crm_contacts")
     predicates = {name: compile_filter(spec, date_field="created_at") for name, spec in filters.items()}
     exports = [
-        partial(write_dataset, extract_fields(contacts, fields, predicate), f"{output}/exports/{name}", mode="overwrite")
+        partial(write_dataset, extract_fields(contacts, fields, predicate), f"{output}/exports/{name}", mode="replace")
         for name, predicate in predicates.items()
     ]
     write_report(spark, output, exported_rows=dict(zip(predicates, run_concurrently(spark, exports))))
@@ -85,7 +85,12 @@ def crm_filtered_export(
 
 
 def crm_typed_export(
-    spark: SparkSession, tables: str, output: str | None = None, *, table: str = "contact_loads", force_text: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    table: str = "contact_loads",
+    force_text: bool = False,
 ) -> DataFrame:
     """Infer the type of each text column and export the table with those types, or with ``force_text`` as it is."""
     output = output_folder(spark, output, "crm_typed_export")
@@ -94,11 +99,12 @@ def crm_typed_export(
     if force_text:
         types = types.withColumn("inferred_type", F.lit("string"))
     typed = cast_text_columns(rows, dict(types.select("column_name", "inferred_type").collect()))
-    write_report(spark, output, exported_rows=write_dataset(typed, f"{output}/export", mode="overwrite"))
+    write_report(spark, output, exported_rows=write_dataset(typed, f"{output}/export", mode="replace"))
     return types
 
 
 def daily_signup_activity(spark: SparkSession, tables: str, *, since: date = date(2024, 1, 1)) -> DataFrame:
     """Count each day's new contacts, their distinct email addresses, and those without one."""
     recent = read_table(spark, tables, "crm_contacts").where(F.col("created_at") >= timestamp_literal(since))
-    return daily_activity(recent, "created_at", "email").toDF("signup_day", "user_count", "unique_emails", "null_emails")
+    days = daily_activity(recent, "created_at", "email")
+    return days.toDF("signup_day", "user_count", "unique_emails", "null_emails")

@@ -32,7 +32,12 @@ def csv_upload_validation(
 
 
 def csv_bulk_load(
-    spark: SparkSession, tables: str, output: str | None = None, *, table: str | None = None, schema: str = RECORD_SCHEMA
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    table: str | None = None,
+    schema: str = RECORD_SCHEMA,
 ) -> DataFrame:
     """Append the records of the uploaded CSV files to a table, and tell for each whether it was loaded."""
     output = output_folder(spark, output, "csv_bulk_load")
@@ -40,7 +45,12 @@ def csv_bulk_load(
 
 
 def json_bulk_load(
-    spark: SparkSession, tables: str, output: str | None = None, *, table: str | None = None, schema: str = RECORD_SCHEMA
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    table: str | None = None,
+    schema: str = RECORD_SCHEMA,
 ) -> DataFrame:
     """Put the records of the uploaded JSON files in place of a table's rows, and list the unreadable files."""
     output = output_folder(spark, output, "json_bulk_load")

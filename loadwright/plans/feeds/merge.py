@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.joins import broadcast_if_small
 from loadwright.operators.ordering import latest_per_key
-from loadwright.operators.uploads import csv_field, csv_records, judge_csv_files, with_suffix
+from loadwright.operators.uploads import csv_field, csv_file_verdicts, csv_records, with_suffix
 from loadwright.plans.feeds.bulk_loads import uploaded_files
 from loadwright.sources.versioned import VersionedTable
 from loadwright.workspace import output_folder
@@ -38,8 +38,8 @@ def _register_new_files(uploads: DataFrame, files: VersionedTable) -> bool:
     new = uploads if known is None else uploads.join(broadcast_if_small(known.select(*_FILE)), _FILE, "left_anti")
     if known is not None and new.isEmpty():
         return False
-    verdicts = judge_csv_files(new, FIELD_PATTERNS).withColumn("load_no", F.lit(files.latest_version() + 1))
-    files.write(verdicts if known is None else known.unionByName(verdicts))
+    verdicts = csv_file_verdicts(new, FIELD_PATTERNS).withColumn("load_no", F.lit(files.latest_version() + 1))
+    files.append(verdicts)
     return True
 
 

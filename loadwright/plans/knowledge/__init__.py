@@ -14,6 +14,7 @@ from loadwright.plans.knowledge.vectors import (
     document_embeddings,
     document_vector_load,
     pdf_vector_load,
+    section_vector_load,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "page_security_tags",
     "pdf_page_text",
     "pdf_vector_load",
+    "section_vector_load",
 ]

@@ -25,7 +25,12 @@ BINDER_DESCRIPTIONS = {
     "broker": "Name of Insurance Broker",
     "coverage_territory": "Geographical Area of Coverage",
 }
-BINDER_METADATA = {"insured": "company", "policyid": "policy_number", "territory": "coverage_territory", "broker": "broker"}
+BINDER_METADATA = {
+    "insured": "company",
+    "policyid": "policy_number",
+    "territory": "coverage_territory",
+    "broker": "broker",
+}
 INDEX_QUEUE = "documents.to_index"
 
 
@@ -44,7 +49,7 @@ def binder_text_documents(
     staged = store(documents, f"{output}/stage/{run_folder(as_of)}")
     located = staged.select("doc_id", F.col("_metadata.file_path").alias("file"))
     entries = to_messages(located, INDEX_QUEUE, F.col("doc_id"), located.columns, {"source": F.lit("binder_info")})
-    write_report(spark, output, queued=publish_to_folder(entries, f"{output}/queue/{run_folder(as_of)}", "overwrite"))
+    write_report(spark, output, queued=publish_to_folder(entries, f"{output}/queue/{run_folder(as_of)}", "replace"))
     return staged
 
 

@@ -5,18 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import sum_or_zero
+from loadwright.functions.columns import is_true, sum_or_zero
 from loadwright.functions.pdf import PdfReader, read_text_layer
-from loadwright.functions.text import chunks
+from loadwright.functions.text import chunks, is_blank
 from loadwright.operators import documents
-from loadwright.operators.embeddings import Embedder, EmbeddingModel, has_words
+from loadwright.operators.embeddings import Embedder, EmbeddingModel, term_buckets
 from loadwright.operators.frames import evaluate_once, spread, union_all
-from loadwright.plans.knowledge.pages import METADATA_DEFAULTS, stored_documents
+from loadwright.plans.knowledge.pages import METADATA_DEFAULTS, model_reply_sections, stored_documents
 from loadwright.sources.datasets import store
 from loadwright.sources.objects import list_folder
 from loadwright.sources.tables import read_table
 from loadwright.sources.vector_table import VectorTable
-from loadwright.workspace import output_folder
+from loadwright.workspace import checkpoint, output_folder
+
+_REPLY_KEY = r"(?s)\A(.*)-page-([0-9]+)\.md\z"
 
 
 def document_chunks(
@@ -25,18 +27,18 @@ def document_chunks(
     """Cut every document into chunks with stable ids, losing nothing. ``chunks`` has one row per chunk."""
     output = output_folder(spark, output, "document_chunks")
     cut = evaluate_once(read_table(spark, tables, "documents"), chunks=chunks(F.col("text"), min_length, max_length))
+    total_length = F.aggregate("chunks", F.lit(0).cast("bigint"), lambda total, chunk: total + F.length(chunk))
     chunked = cut.select(
         "doc_id",
         "source",
-        F.aggregate("chunks", F.lit(0).cast("bigint"), lambda total, chunk: total + F.length(chunk)).alias("total_length"),
+        total_length.alias("total_length"),
         "chunks",
         F.transform("chunks", lambda _, index: documents.chunk_id(F.col("doc_id"), index + 1)).alias("chunk_ids"),
     )
     rows = cut.select("doc_id", "source", F.posexplode_outer("chunks").alias("position", "text"))
     number = F.col("position") + 1
-    rows = rows.where(number.isNotNull()).select(
-        "doc_id", "source", number.alias("chunk_no"), documents.chunk_id(F.col("doc_id"), number).alias("chunk_id"), "text"
-    )
+    chunk_id = documents.chunk_id(F.col("doc_id"), number).alias("chunk_id")
+    rows = rows.where(number.isNotNull()).select("doc_id", "source", number.alias("chunk_no"), chunk_id, "text")
     store(rows, f"{output}/chunks")
     return chunked
 
@@ -46,13 +48,16 @@ def document_embeddings(
 ) -> DataFrame:
     """Give every document a vector, from a model fitted on the texts and kept in ``model``, or from a saved one."""
     texts = spread(read_table(spark, tables, "documents").select("doc_id", "text"))
+    terms = texts.select("doc_id", term_buckets(F.col("text")).alias("terms"))
     if saved_model:
         model = EmbeddingModel.load(spark, saved_model)
     else:
-        model = EmbeddingModel.fit(texts, "text")
-        model.save(spark, f"{output_folder(spark, output, 'document_embeddings')}/model", mode="overwrite")
-    embedded = has_words(F.col("text"))
-    return texts.select("doc_id", embedded.alias("embedded"), F.when(embedded, model(F.col("text"))).alias("embedding"))
+        terms = checkpoint(terms)
+        model = EmbeddingModel.fit(terms)
+        model.save(spark, f"{output_folder(spark, output, 'document_embeddings')}/model")
+    embedded = F.size("terms") > 0
+    embedding = F.when(embedded, model.of_terms(F.col("terms")))
+    return terms.select("doc_id", embedded.alias("embedded"), embedding.alias("embedding"))
 
 
 def document_vector_load(
@@ -101,6 +106,33 @@ def pdf_vector_load(
     return load_documents(extracted.where(F.col("error").isNull()), listing, output, embedder)
 
 
+def section_vector_load(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    bucket: str = "replies",
+    embedder: Embedder | None = None,
+) -> DataFrame:
+    """Load the sections that a model found on each page into the vector table, as the chunks of their documents.
+
+    A page's answer is stored as ``DOCUMENT-page-N.md``. Answers under other names, unreadable ones and sections
+    without content are left in ``sections/usable=false``, so that their pages can be asked for again.
+    """
+    output = output_folder(spark, output, "section_vector_load")
+    sections = model_reply_sections(spark, tables, bucket=bucket).withColumns(
+        {
+            "document": F.regexp_extract("object_key", _REPLY_KEY, 1),
+            "page": F.regexp_extract("object_key", _REPLY_KEY, 2).try_cast("int"),
+        }
+    )
+    usable = is_true(F.col("page").isNotNull() & ~is_blank(F.col("content")))
+    staged = store(sections.withColumn("usable", usable), f"{output}/sections", split_by="usable").where("usable")
+    embedding = (embedder or EmbeddingModel.random())(F.col("text"))
+    entries = documents.section_chunks(staged).withColumn("embedding", embedding)
+    return VectorTable(spark, f"{output}/vectors", "chunk_id").upsert(entries, reloaded=staged.select("document"))
+
+
 def load_documents(
     paged: DataFrame,
     listing: DataFrame,
@@ -119,7 +151,11 @@ def load_documents(
     table = VectorTable(paged.sparkSession, f"{target}/vectors", "chunk_id")
     stored = table.upsert(pieces.withColumn("embedding", embedder(F.col("text"))), reloaded=paged.select("object_key"))
 
-    parts = [paged.select("object_key", F.size("pages").alias("pages")), stored.select("object_key", F.lit(1).alias("chunks"))]
-    catalog = union_all(parts).groupBy("object_key").agg(F.max("pages").alias("pages"), sum_or_zero("chunks").alias("chunks"))
+    parts = [
+        paged.select("object_key", F.size("pages").alias("pages")),
+        stored.select("object_key", F.lit(1).alias("chunks")),
+    ]
+    counts = F.max("pages").alias("pages"), sum_or_zero("chunks").alias("chunks")
+    catalog = union_all(parts).groupBy("object_key").agg(*counts)
     store(catalog.where(F.col("pages").isNotNull()), f"{target}/catalog")
     return stored

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import timestamp_literal
-from loadwright.operators.joins import enrich
+from loadwright.operators.joins import broadcast_if_small, enrich
 from loadwright.operators.ordering import concat_in_order
 
 RUN_DATE = date(2024, 1, 1)
@@ -36,7 +36,8 @@ def lookup(lookups: DataFrame, table: str) -> DataFrame:
 
 def with_names(policies: DataFrame, lookups: DataFrame, *tables: str) -> DataFrame:
     """Add the names from the given lookup tables; an unmatched id gives null."""
-    return enrich(policies, {LOOKUPS[table][0]: lookup(lookups, table) for table in tables})
+    measured = broadcast_if_small(lookups)
+    return enrich(policies, {LOOKUPS[table][0]: lookup(measured, table) for table in tables})
 
 
 def with_endorsements(policies: DataFrame, endorsements: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from loadwright.functions.paths import parent_folder
 from loadwright.functions.templates import render_template
 from loadwright.functions.text import escape_line_breaks
 from loadwright.functions.times import date_folder, timestamp_literal
-from loadwright.operators.frames import constant_frame
+from loadwright.operators.frames import constant_frame, spread
 from loadwright.operators.gates import enforce, recency_check
 from loadwright.operators.text_records import TextQualityLimits, split_records, text_files
 from loadwright.plans import AS_OF
@@ -120,7 +120,7 @@ class _TextLoad:
         self.mark("extracted")
 
     def check_quality(self) -> None:
-        files = text_files(list_folder(self.spark, self.text_folder))
+        files = text_files(spread(list_folder(self.spark, self.text_folder)))
         report = write_quality_report(files, LAYOUT, self.limits, self.quality_folder)
         enforce(report.where(F.col("check_name").isin(*GATING_CHECKS)))
 
@@ -131,10 +131,11 @@ class _TextLoad:
         archive_with_index(list_folder(self.spark, self.text_folder), self.archive_folder)
 
     def archived_by_day(self) -> DataFrame:
-        records = split_records(text_files(read_archive(self.spark, f"{self.archive_folder}/entries")), LAYOUT)
+        archived = spread(read_archive(self.spark, f"{self.archive_folder}/entries"))
+        records = split_records(text_files(archived), LAYOUT)
         record = F.col("record")
         day = F.to_date(parent_folder(F.col("object_key")), "yyyy/MM/dd/")
-        incomplete = any_of(LAYOUT.is_missing(LAYOUT.field(record, label)) for label in LAYOUT.required_labels)
+        incomplete = any_of(LAYOUT.lacks(record, label) for label in LAYOUT.required_labels)
         premium = F.regexp_replace(LAYOUT.field(record, "Gross Written Premium"), "[$,]", "").cast("decimal(18,2)")
         return records.groupBy(day.alias("created_day")).agg(
             F.count("*").alias("records"),

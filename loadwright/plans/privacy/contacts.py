@@ -4,24 +4,20 @@ The key is the argument ``key`` or, for a job started from the command line, the
 ``LOADWRIGHT_PROTECTION_KEY``. There is no default, and the key appears in no file, plan or log.
 """
 
-import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConfigurationError
 from loadwright.functions.ciphers import Cipher, FormatPreservingCipher, TokenCipher, is_encryptable
 from loadwright.functions.columns import column
 from loadwright.operators.frames import drop_null_records, spread
-from loadwright.operators.protection import coverage_report, mask_columns, present_columns, protect
+from loadwright.operators.protection import coverage_report, mask_columns, present_columns, protect, protection_key
 from loadwright.sources.datasets import store
 from loadwright.sources.filesystem import write_report
 from loadwright.sources.tables import read_table
 from loadwright.workspace import output_folder
 
-KEY_VARIABLE = "LOADWRIGHT_PROTECTION_KEY"
-
 
 def column_protection(
     spark: SparkSession,
@@ -33,10 +29,11 @@ def column_protection(
 ) -> DataFrame:
     """Store the contacts with joinable tokens in ``protected``, and decrypt every token from there again."""
     output = output_folder(spark, output, "column_protection")
-    contacts, cipher = spread(read_table(spark, tables, "crm_contacts")), TokenCipher(spark, _protection_key(key))
+    contacts, cipher = spread(read_table(spark, tables, "crm_contacts")), TokenCipher(spark, protection_key(key))
     present, changes = present_columns(contacts, columns), Observation()
     changed = sum((F.count_if(is_encryptable(column(name))) for name in present), F.lit(0))
-    protected = store(protect(contacts.observe(changes, changed.alias("values")), present, cipher), f"{output}/protected")
+    counted = contacts.observe(changes, changed.alias("values"))
+    protected = store(protect(counted, present, cipher), f"{output}/protected")
     write_report(spark, output, protected_columns=len(present), changed_values=changes.get["values"])
     encrypted = is_encryptable(F.col("token")).alias("encrypted")
     return _restored(protected, present, cipher).select("contact_id", "column_name", encrypted, "token", "restored")
@@ -46,7 +43,7 @@ def format_preserving_protection(
     spark: SparkSession, tables: str, *, key: bytes | None = None, columns: Sequence[str] = ("ssn", "card", "email")
 ) -> DataFrame:
     """Encrypt identifiers into tokens of the same ``shape``, for systems that check formats, and decrypt them."""
-    contacts, cipher = read_table(spark, tables, "crm_contacts"), FormatPreservingCipher(_protection_key(key))
+    contacts, cipher = read_table(spark, tables, "crm_contacts"), FormatPreservingCipher(protection_key(key))
     present = present_columns(contacts, columns)
     tokens = _restored(protect(spread(contacts.select("contact_id", *present)), present, cipher), present, cipher)
     shape = F.col("token")
@@ -65,7 +62,7 @@ def protection_coverage_report(
     """Report per column how many values can be encrypted, and prove that each of them comes back unchanged."""
     contacts = read_table(spark, tables, "crm_contacts")
     listed = spread(contacts.select([name for name in contacts.columns if name in columns]))
-    return coverage_report(listed, columns, TokenCipher(spark, _protection_key(key)))
+    return coverage_report(listed, columns, TokenCipher(spark, protection_key(key)))
 
 
 def masked_contact_export(
@@ -82,12 +79,6 @@ def masked_contact_export(
     return store(mask_columns(shared, columns), f"{output}/export")
 
 
-def _protection_key(key: bytes | None) -> bytes:
-    if key is None and KEY_VARIABLE not in os.environ:
-        raise ConfigurationError(f"pass a key, or set {KEY_VARIABLE}")
-    return os.environ[KEY_VARIABLE].encode() if key is None else key
-
-
 def _restored(protected: DataFrame, columns: Iterable[str], cipher: Cipher) -> DataFrame:
     """One row per contact and protected column, with its ``token`` and what that decrypts to."""
     cells = [

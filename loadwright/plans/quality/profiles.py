@@ -35,8 +35,8 @@ def profile_columns(
 
 def profile_numeric(spark: SparkSession, tables: str, *, measures: Mapping[str, Sequence[str]] = MEASURES) -> DataFrame:
     """Profile the listed numeric columns of several tables exactly, quartiles included."""
-    cells = union_all(profile.numeric_cells(read_table(spark, tables, table), names) for table, names in measures.items())
-    return profile.numeric_profile(cells)
+    cells = [profile.numeric_cells(read_table(spark, tables, table), names) for table, names in measures.items()]
+    return profile.numeric_profile(union_all(cells))
 
 
 def profile_text(
@@ -72,5 +72,6 @@ def bi_extract_schema(
 ) -> DataFrame:
     """Derive the table definitions of reporting extracts, with nullability as the data shows it."""
     return union_all(
-        extract_definition(read_table(spark, tables, name)).select(F.lit(name).alias("table_name"), "*") for name in names
+        extract_definition(read_table(spark, tables, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in names
     )

@@ -12,7 +12,7 @@ from loadwright.operators.rules import rules_from_specs
 from loadwright.operators.suite import run_suite, with_failed_rules
 from loadwright.plans import AS_OF
 from loadwright.plans.policies.inputs import LOOKUPS, lookup
-from loadwright.sources.datasets import read_source, store, write_dataset
+from loadwright.sources.datasets import Source, read_configured, store, write_dataset
 from loadwright.sources.filesystem import write_report
 from loadwright.sources.tables import read_table
 from loadwright.workspace import output_folder
@@ -33,13 +33,27 @@ POLICY_RULES = (
     {"name": "required", "type": "not_null", "columns": ["policy_status", "policy_start_date", "account_number"]},
     {"name": "unique_term", "type": "unique", "columns": ["policy_number", "policy_type_id"]},
     {"name": "premium_range", "type": "range", "column": "gross_written_premium", "min_value": 0},
-    {"name": "known_broker", "type": "referential", "column": "broker_id", "parent": "brokers", "parent_column": "broker_id"},
-    {"name": "net_within_gross", "type": "forbidden", "condition": {"sql": "net_written_premium > gross_written_premium"}},
+    {
+        "name": "known_broker",
+        "type": "referential",
+        "column": "broker_id",
+        "parent": "brokers",
+        "parent_column": "broker_id",
+    },
+    {
+        "name": "net_within_gross",
+        "type": "forbidden",
+        "condition": {"sql": "net_written_premium > gross_written_premium"},
+    },
     {"name": "fresh", "type": "freshness", "column": "created_date", "max_age_hours": 24},
     {"name": "commission_range", "type": "range", "column": "broker_commission", "min_value": 0},
 )
 POLICY_ROW_RULES = (
-    {"name": "null_record", "type": "not_null", "columns": ["policy_status", "policy_start_date", "gross_written_premium"]},
+    {
+        "name": "null_record",
+        "type": "not_null",
+        "columns": ["policy_status", "policy_start_date", "gross_written_premium"],
+    },
     {"name": "blank_company", "type": "forbidden", "condition": {"sql": "trim(company_name) = ''"}},
     {"name": "negative_premium", "type": "range", "column": "gross_written_premium", "min_value": 0},
     {"name": "date_order", "type": "forbidden", "condition": {"sql": "policy_end_date <= policy_start_date"}},
@@ -50,16 +64,16 @@ def contact_quality_suite(
     spark: SparkSession,
     tables: str,
     *,
-    source: Mapping[str, str] | None = None,
+    source: Source | None = None,
     rules: RuleSpecs = CONTACT_RULES,
     threshold: float = 0.90,
     fail_on_error: bool = False,
 ) -> DataFrame:
     """Check the contacts against their rules and decide by the share of rules passed.
 
-    ``source`` names other rows to check, as the arguments of ``read_source``: a table, a query or files.
+    ``source`` names other rows to check: a table, a query or files.
     """
-    contacts = read_source(spark, **source) if source else read_table(spark, tables, "crm_contacts")
+    contacts = read_configured(spark, source) if source else read_table(spark, tables, "crm_contacts")
     results = run_suite(contacts, rules_from_specs(rules), threshold, fail_on_error)
     completeness = F.when(F.col("rule_type") == "completeness", F.col("observed")).alias("completeness")
     return results.select("rule_name", "violations", completeness, "passed", "total_count", "pass_rate", "suite_passed")
@@ -100,10 +114,10 @@ def policy_row_quarantine(
     Without ``continue_on_error``, a bad row raises an error once these are written.
     """
     output = output_folder(spark, output, "policy_row_quarantine")
-    judged = with_failed_rules(read_table(spark, tables, "policy_history"), rules_from_specs(rules))
-    policies = store(judged, f"{output}/policies", split_by="destination")
+    checked = with_failed_rules(read_table(spark, tables, "policy_history"), rules_from_specs(rules))
+    policies = store(checked, f"{output}/policies", split_by="destination")
     bad = policies.where(F.col("destination") == "quarantine")
-    write_dataset(bad.orderBy("policy_id").limit(max_reported), f"{output}/error_report", "json", mode="overwrite")
+    write_dataset(bad.orderBy("policy_id").limit(max_reported), f"{output}/error_report", "json", mode="replace")
     if not continue_on_error and not bad.isEmpty():
         raise CheckFailed(f"some policies break the row rules; see {output}/error_report")
     return policies.select("policy_id", "failed_rules", "destination")

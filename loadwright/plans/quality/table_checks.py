@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.errors import CheckFailed
 from loadwright.operators.frames import union_all
 from loadwright.operators.gates import enforce, measure_checks, table_ready
-from loadwright.operators.references import Relation, orphan_report
+from loadwright.operators.orphans import Relation, orphan_report
 from loadwright.operators.schemas import RequiredColumn, check_required_columns
 from loadwright.plans import AS_OF
 from loadwright.plans.policies.inputs import LOOKUPS, lookup

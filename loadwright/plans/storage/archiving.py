@@ -50,6 +50,6 @@ def retention_expiry(
 ) -> DataFrame:
     """Tell per folder what the retention period removes. The objects are listed in ``expiring``, not deleted."""
     output = output_folder(spark, output, "retention_expiry")
-    objects = read_table(spark, tables, "stored_objects").select("bucket_name", "object_key", "size_bytes", "modified_at")
+    objects = read_table(spark, tables, "stored_objects").drop("body", "content_md5")
     store(objects.where(is_expired(as_of, retention_days)), f"{output}/expiring")
     return expiry_by_folder(objects, as_of, retention_days)

@@ -54,6 +54,7 @@ def bucket_ingest_copy(
     output = output_folder(spark, output, "bucket_ingest_copy")
     sources = in_bucket(read_table(spark, tables, "stored_objects"), bucket)
     files = sources.select("object_key", "size_bytes", "modified_at", "body")
-    copies = flatten_into(files, f"{LANDING}{bucket}/{run_folder(as_of)}/").withColumnRenamed("object_key", "source_key")
-    landed = store(copies, f"{output}/landed")
-    return landed.select("target_key", "source_key", "size_bytes", checksum(F.col("body")).alias("sha256"), "overwritten")
+    copies = flatten_into(files, f"{LANDING}{bucket}/{run_folder(as_of)}/")
+    landed = store(copies.withColumnRenamed("object_key", "source_key"), f"{output}/landed")
+    digest = checksum(F.col("body")).alias("sha256")
+    return landed.select("target_key", "source_key", "size_bytes", digest, "overwritten")

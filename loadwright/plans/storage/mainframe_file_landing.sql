@@ -7,7 +7,7 @@ WITH raw AS (
   FROM stored_objects
   WHERE bucket_name = 'mainframe' AND contains(object_key, '#')
   QUALIFY row_number() OVER (PARTITION BY feed ORDER BY modified_at, object_key) = 1
-), judged AS (
+), decided AS (
   SELECT *,
          CASE WHEN EXISTS (SELECT 1 FROM raw WHERE starts_with(raw_key, 'landing/' || feed || '/op_date_ts='))
                 THEN 'busy'
@@ -20,4 +20,4 @@ WITH raw AS (
 SELECT feed, object_key, op_date_ts, waiting, action,
        CASE action WHEN 'land' THEN 'landing/' WHEN 'archive_empty' THEN 'landing/archive/' END || folder || object_key
          AS target_key
-FROM judged
+FROM decided

@@ -22,7 +22,13 @@ WATCHES = (
         "max_age_hours": 6,
         "content_pattern": r"\Aid,name,value",
     },
-    {"name": "ledger", "bucket": "mainframe", "template": "LEDGER.DAILY#{stamp}.dat", "min_bytes": 1, "expected_count": 1},
+    {
+        "name": "ledger",
+        "bucket": "mainframe",
+        "template": "LEDGER.DAILY#{stamp}.dat",
+        "min_bytes": 1,
+        "expected_count": 1,
+    },
     {"name": "done", "bucket": "stage", "template": "{name}.done"},
 )
 

@@ -75,8 +75,8 @@ def stream_message_processing(
 ) -> DataFrame:
     """Give each message of the work queue to ``processor`` once; its errors are recorded and stop nothing."""
     output = output_folder(spark, output, "stream_message_processing")
-    queue = stream_table(spark, tables, "topic_messages", MESSAGE_SCHEMA, files_per_batch).where(F.col("topic") == topic)
-    results = consume_queue(queue, processor, result_schema, output)
+    messages = stream_table(spark, tables, "topic_messages", MESSAGE_SCHEMA, files_per_batch)
+    results = consume_queue(messages.where(F.col("topic") == topic), processor, result_schema, output)
     own = [name for name in results.columns[3:] if name not in ("ok", "failed_value", "error")]
     return results.select("partition_id", "msg_offset", "ok", *own, "failed_value", "error")
 

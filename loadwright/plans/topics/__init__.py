@@ -6,6 +6,7 @@ from loadwright.plans.topics.inspection import (
     topic_schema_distribution,
     topic_schema_lookup,
     topic_schema_sample_check,
+    topic_schema_versions,
 )
 from loadwright.plans.topics.policy_changes import message_publish, topic_avro_to_table, topic_policy_merge
 
@@ -20,4 +21,5 @@ __all__ = [
     "topic_schema_distribution",
     "topic_schema_lookup",
     "topic_schema_sample_check",
+    "topic_schema_versions",
 ]

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.messages import header_record
+from loadwright.functions.paths import folder_name
 from loadwright.operators import offsets
-from loadwright.operators.joins import lookup_side
-from loadwright.operators.offsets import MESSAGE, PARTITION
+from loadwright.operators.joins import broadcast_if_small
+from loadwright.operators.offsets import PARTITION
 from loadwright.plans import AS_OF
-from loadwright.sources.datasets import store, write_dataset
+from loadwright.sources.datasets import store, store_partitioned
 from loadwright.sources.tables import read_table, read_table_if_present, stream_table
 from loadwright.sources.topics import MESSAGE_SCHEMA, OffsetLedger
 from loadwright.streaming.topic_export import export_topics, read_export
@@ -53,14 +54,14 @@ def topic_bounded_run(
     messages, ledger = read_table(spark, tables, "topic_messages"), _ledger(spark, tables, output)
     run = ledger.next_run()
     plan = checkpoint(offsets.plan_read(offsets.partition_marks(messages), ledger.positions(), as_of, max_offsets))
-    ranges = lookup_side(offsets.planned_ranges(plan))
-    due = offsets.in_ranges(messages, ranges).select(*messages.columns)
+    ranges = broadcast_if_small(offsets.planned_ranges(plan))
+    copied = offsets.in_ranges(messages, ranges).select(*messages.columns).distinct()
     if not ranges.isEmpty():
-        path = f"{output}/messages/run={run}"
-        write_dataset(due.dropDuplicates(MESSAGE), path, mode="overwrite", partition_by=PARTITION)
+        foldered = copied.withColumn("topic_folder", folder_name(F.col("topic")))
+        copied = store_partitioned(foldered, f"{output}/messages/run={run}", ["topic_folder", "partition_id"])
         ledger.save(offsets.ledger_after(plan), run)
 
-    counts = offsets.offset_bitmaps(due).groupBy(*PARTITION).agg(offsets.distinct_messages().alias("messages"))
+    counts = copied.groupBy(*PARTITION).agg(F.count("*").alias("messages"))
     found = F.coalesce("messages", F.lit(0)).alias("messages")
     return plan.join(counts, PARTITION, "left").select(
         *PARTITION, "start_offset", "end_offset", found, "next_offset", "status", "added"
@@ -73,8 +74,8 @@ def topic_catch_up_runs(
     """List the bounded runs that bring every partition up to date, each with its header, and save the ledger."""
     output = output_folder(spark, output, "topic_catch_up_runs")
     messages, ledger = read_table(spark, tables, "topic_messages"), _ledger(spark, tables, output)
-    plan = lookup_side(offsets.plan_read(offsets.partition_marks(messages), ledger.positions(), as_of))
-    runs = offsets.bounded_runs(messages, offsets.planned_ranges(plan), max_offsets)
+    plan = checkpoint(offsets.plan_read(offsets.partition_marks(messages), ledger.positions(), as_of))
+    runs = offsets.bounded_runs(messages, broadcast_if_small(offsets.planned_ranges(plan)), max_offsets)
     header = header_record(*map(F.col, [*PARTITION, "start_offset", "end_offset"]), as_of)
     batches = store(runs.withColumn("header", header), f"{output}/batches/run={ledger.next_run()}")
     ledger.save(offsets.ledger_after(plan), ledger.next_run())

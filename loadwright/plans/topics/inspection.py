@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.errors import CheckFailed
 from loadwright.operators.offsets import partition_metadata
-from loadwright.operators.topic_schemas import identify_schemas, probe_schemas, schema_distribution
+from loadwright.operators.topic_schemas import identify_schemas, probe_schemas, schema_distribution, schema_standing
 from loadwright.sources.tables import read_table
 from loadwright.workspace import checkpoint
 
@@ -31,6 +31,12 @@ def topic_schema_distribution(spark: SparkSession, tables: str, *, allow_multipl
     return usage
 
 
+def topic_schema_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Find producers that need an upgrade: count each topic's messages in current, outdated and unknown schemas."""
+    usage = schema_distribution(read_table(spark, tables, "topic_messages")).select("topic", "schema_id", "messages")
+    return schema_standing(usage, read_table(spark, tables, "schema_registry"))
+
+
 def topic_schema_sample_check(spark: SparkSession, tables: str, *, probes: int = 50) -> DataFrame:
     """Probe each partition at evenly stepped offsets to see whether it mixes schemas."""
     return probe_schemas(read_table(spark, tables, "topic_messages"), probes)

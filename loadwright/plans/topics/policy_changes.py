@@ -70,7 +70,7 @@ def message_publish(
     policies, outbox = read_table(spark, tables, "policy_history"), f"{output}/outbox/{topic}"
     attributes = {"source": F.lit("policy_history"), "territory": F.col("coverage_territory")}
     messages = to_messages(policies, topic, F.col("policy_id"), EVENT_MEMBERS, attributes)
-    write_report(spark, output, topic=topic, published=publish_to_folder(messages, outbox, mode="overwrite"))
+    write_report(spark, output, topic=topic, published=publish_to_folder(messages, outbox, mode="replace"))
 
     value = F.col("msg_value").cast("string")
     headers = F.transform("headers", lambda header: F.concat_ws("=", header["header_key"], header["header_value"]))

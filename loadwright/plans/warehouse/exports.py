@@ -65,7 +65,7 @@ def multi_format_export(
 
     def export(file_format: str, compression: str | None) -> DataFrame:
         path = f"{output}/{file_format}"
-        write_dataset(contacts, path, file_format, mode="overwrite", compression=compression)
+        write_dataset(contacts, path, file_format, mode="replace", compression=compression)
         exported = read_dataset(spark, path, file_format, contacts.schema)
         return exported.select(F.lit(file_format).alias("file_format"), "*")
 

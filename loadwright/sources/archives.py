@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConfigurationError, DeliveryError, describe_error
+from loadwright.errors import DeliveryError, describe_error, require_choice
 from loadwright.functions.binary import base64_text, checksum
 from loadwright.functions.columns import sum_or_zero
 from loadwright.operators.frames import constant_frame
@@ -50,8 +50,7 @@ class ArchiveJob:
 
 def write_archive(objects: DataFrame, path: str, codec: str = "gzip", key_prefix: str = "") -> ArchiveSize:
     """Archive the non-null bodies of a listing, in place of an earlier archive at ``path``."""
-    if codec not in CODECS:
-        raise ConfigurationError(f"unknown archive codec {codec!r}; known are {', '.join(CODECS)}")
+    require_choice("codec", codec, CODECS)
     body, original = F.col("body"), Observation()
     is_text = F.is_valid_utf8(body.cast("string"))
     entries = (
@@ -64,7 +63,7 @@ def write_archive(objects: DataFrame, path: str, codec: str = "gzip", key_prefix
             F.when(~is_text, base64_text(body)).alias("base64"),
         )
     )
-    files = write_dataset(entries, path, "json", mode="overwrite", compression=codec)
+    files = write_dataset(entries, path, "json", mode="replace", compression=codec)
     return ArchiveSize(files, original.get["bytes"], filesystem.total_bytes(objects.sparkSession, path))
 
 
@@ -110,7 +109,7 @@ def archive_with_index(objects: DataFrame, folder: str, key_prefix: str = "", al
         "original_bytes",
         algorithm,
     )
-    write_dataset(index, f"{folder}/index", "json", mode="overwrite")
+    write_dataset(index, f"{folder}/index", "json", mode="replace")
 
     found = verification.get
     intact = (found["restored_files"], found["restored_bytes"], found["mismatches"]) == (

@@ -4,11 +4,11 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.errors import describe_error
+from loadwright.functions.times import utc_now
 from loadwright.sources import filesystem
 
 EVENT_SCHEMA = (
@@ -35,7 +35,7 @@ class AuditLog:
 
     def record(self, event_type: str, task: str | None = None, level: str = "INFO", **facts: object) -> None:
         """Write one event; ``facts`` are further columns of ``EVENT_SCHEMA``."""
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = utc_now()
         event = {"event_type": event_type, "event_ts": now, **self.run, "task_id": task, "log_level": level, **facts}
         filesystem.write_json(self.spark, f"{self.folder}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json", event)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.errors import ConfigurationError, TableStateError
+from loadwright.errors import ConfigurationError, TableStateError, require_choice
 from loadwright.functions.columns import quote_name
 from loadwright.operators.frames import conform, constant_frame
 
@@ -30,7 +30,7 @@ def create_table(spark: SparkSession, table: str, schema: StructType, if_exists:
 
     If it exists, ``raise`` refuses, ``ignore`` leaves it as it is and ``replace`` drops it first.
     """
-    _require_choice("if_exists", if_exists, EXISTENCE_RULES)
+    require_choice("if_exists", if_exists, EXISTENCE_RULES)
     if spark.catalog.tableExists(table):
         if if_exists == "raise":
             raise TableStateError(f"table {table} already exists")
@@ -43,7 +43,7 @@ def create_table(spark: SparkSession, table: str, schema: StructType, if_exists:
 
 def drop_table(spark: SparkSession, table: str, if_missing: str = "raise") -> bool:
     """Drop a table and tell whether there was one. The files of an external table stay."""
-    _require_choice("if_missing", if_missing, ("raise", "ignore"))
+    require_choice("if_missing", if_missing, ("raise", "ignore"))
     if not spark.catalog.tableExists(table):
         if if_missing == "raise":
             raise TableStateError(f"table {table} does not exist")
@@ -64,7 +64,7 @@ def bulk_load(df: DataFrame, table: str, mode: str = "append", create: bool = Tr
     their columns. Columns are matched by name, and those that the input lacks become null. An empty input
     removes no row in any mode, so that a feed that did not arrive cannot wipe a table.
     """
-    _require_choice("mode", mode, LOAD_MODES)
+    require_choice("mode", mode, LOAD_MODES)
     spark = df.sparkSession
     present = spark.catalog.tableExists(table)
     if not present and not create:
@@ -157,8 +157,3 @@ def _partition_clause(values: Mapping[str, str]) -> str:
 def _require_given(**parameters: object) -> None:
     if missing := [name for name, value in parameters.items() if not value]:
         raise ConfigurationError(f"missing parameters: {', '.join(missing)}")
-
-
-def _require_choice(name: str, value: str, choices: Sequence[str]) -> None:
-    if value not in choices:
-        raise ConfigurationError(f"{name} must be one of {', '.join(choices)}, not {value!r}")

@@ -2,15 +2,22 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.errors import ConfigurationError
+from loadwright.errors import ConfigurationError, require_choice
 from loadwright.functions.columns import column, quote_name
 from loadwright.functions.text import escape_line_breaks
+from loadwright.sources import filesystem
+
+# A path whose suffix tells its format, or the arguments of ``read_source``.
+Source = str | Mapping[str, Any]
+
+WRITE_MODES = ("create", "append", "replace")
 
 _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -33,6 +40,9 @@ _WRITE_OPTIONS = {
 
 # Quoting as in RFC 4180. Unless the quote also escapes the escape, Spark gives that role to NUL and drops it.
 _CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+
+# Spark's JSON reader refuses a string of over 20 million characters unless it is told otherwise.
+_JSON_LIMITS = {"maxStringLen": 2**31 - 1}
 _FORMAT_ALIASES = {"txt": "text", "jsonl": "json"}
 _SUFFIX = re.compile(r"\.(\w+?)(?:\.(?:gz|bz2))?/?$")
 
@@ -42,7 +52,7 @@ def write_dataset(
     path: str,
     file_format: str = "parquet",
     *,
-    mode: str = "errorifexists",
+    mode: str = "create",
     compression: str | None = None,
     partition_by: Sequence[str] = (),
     header: bool = True,
@@ -51,22 +61,26 @@ def write_dataset(
 ) -> int:
     """Write ``df`` and return the number of rows, counted in the same pass.
 
+    The ``mode`` ``create`` refuses an existing ``path``, ``append`` adds to it and ``replace`` sets it aside.
     With ``partition_by`` the rows are first rebalanced, which gives a small folder one file and spreads a huge
     one over many tasks. ``text`` writes one line per row: a single column as it is, several joined by
     ``separator`` with their line breaks escaped.
     """
     file_format = _known_format(file_format)
+    require_choice("mode", mode, WRITE_MODES)
     if file_format == "text":
         df = _as_lines(df, partition_by, separator)
     if partition_by:
         df = df.hint("rebalance", *map(column, partition_by))
     written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write.format(file_format).mode(mode)
+    writer = df.observe(written, F.count("*").alias("rows")).write.format(file_format)
     options = {"compression": compression, "maxRecordsPerFile": records_per_file, **_WRITE_OPTIONS[file_format]}
     if file_format == "csv":
         options.update(header=header, sep=separator)
     given = {name: value for name, value in options.items() if value is not None}
-    writer.partitionBy(list(partition_by)).save(path, **given)
+    if mode == "replace":
+        filesystem.set_aside(df.sparkSession, path)
+    writer.mode("append" if mode == "append" else "errorifexists").partitionBy(list(partition_by)).save(path, **given)
     return written.get["rows"]
 
 
@@ -91,6 +105,8 @@ def read_dataset(
         # With a null marker that no file holds, only an unquoted empty field is null and "" stays empty text.
         null_marker = f"null-{uuid.uuid4().hex}"
         reader = reader.options(header=header, sep=separator, lineSep="\n", nullValue=null_marker, **_CSV_QUOTING)
+    elif file_format == "json":
+        reader = reader.options(**_JSON_LIMITS)
     return reader.option("mode", "FAILFAST").load(path)
 
 
@@ -100,25 +116,28 @@ def store(df: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     ``split_by`` names a column with a handful of values, such as a status. Each value gets a subfolder, so one
     pass with no shuffle yields both the good rows and those set aside.
     """
-    df.write.mode("overwrite").parquet(path, partitionBy=split_by)
+    filesystem.set_aside(df.sparkSession, path)
+    df.write.parquet(path, partitionBy=split_by)
     return _read_back(df, path)
 
 
 def store_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Like ``store``, for any number of subfolders: the rows are first brought together by folder."""
-    write_dataset(df, path, mode="overwrite", partition_by=partition_by)
+    write_dataset(df, path, mode="replace", partition_by=partition_by)
     return _read_back(df, path)
 
 
+def foreign_file_options(file_format: str) -> dict[str, Any]:
+    """The reader's options for files that another system wrote; CSV has a header."""
+    return {"csv": {"header": True, **_CSV_QUOTING}, "json": _JSON_LIMITS}.get(file_format, {})
+
+
 def read_path(
     spark: SparkSession, path: str, file_format: str = "csv", schema: StructType | str | None = None
 ) -> DataFrame:
     """Read files that another system wrote. Without a ``schema`` the types are inferred, which costs a pass."""
     file_format = _known_format(file_format)
-    reader = spark.read.format(file_format)
-    if file_format == "csv":
-        reader = reader.options(header=True, inferSchema=schema is None, **_CSV_QUOTING)
-    return reader.load(path, schema=schema)
+    return spark.read.load(path, file_format, schema, inferSchema=schema is None, **foreign_file_options(file_format))
 
 
 def read_by_suffix(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -130,7 +149,7 @@ def read_by_suffix(spark: SparkSession, path: str, schema: StructType | str | No
     if suffix is None:
         raise ConfigurationError(f"cannot tell the format of {path!r} from its suffix")
     if suffix[1] == "json":
-        return spark.read.json(path, schema=schema, multiLine=True)
+        return spark.read.load(path, "json", schema, multiLine=True, **_JSON_LIMITS)
     return read_path(spark, path, suffix[1], schema)
 
 
@@ -141,20 +160,32 @@ def read_source(
     *,
     sql_query: str | None = None,
     schema: StructType | str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a configured source: ``sql``, ``table``, or files in ``csv``, ``json`` or ``parquet``.
+    """Read a configured source. ``location`` is a query, a table's name or a path; a ``sql_query`` overrides it.
 
-    ``location`` is the query, the table's name or the path. A ``sql_query`` takes precedence over it.
+    The type is ``sql`` or ``table`` for Spark's catalog, ``jdbc`` for the database that the JDBC options in
+    ``connection`` name, the name of a file format, or ``file`` to let the path's suffix decide.
     """
     if not (sql_query or location):
         raise ConfigurationError("a source needs a location or a query")
+    if source_type == "jdbc":
+        rows = {"query": sql_query} if sql_query else {"dbtable": location}
+        return spark.read.load(format="jdbc", **{"preferTimestampNTZ": "true", **(connection or {}), **rows})
     if sql_query or source_type == "sql":
         return spark.sql(sql_query or location)
     if source_type == "table":
         return spark.table(location)
+    if source_type == "file":
+        return read_by_suffix(spark, location, schema)
     return read_path(spark, location, source_type, schema)
 
 
+def read_configured(spark: SparkSession, source: Source) -> DataFrame:
+    """Read a source as a configuration file names it."""
+    return read_by_suffix(spark, source) if isinstance(source, str) else read_source(spark, **source)
+
+
 def _read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quote_name, df.columns))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.errors import ConfigurationError, TableStateError
+from loadwright.errors import ConfigurationError, TableStateError, require_choice
 from loadwright.operators import merge
 from loadwright.operators.frames import conform, constant_frame
 from loadwright.sources import filesystem
@@ -43,8 +43,9 @@ def build_extract(
     """
     rows = read_parquet_inputs(spark, inputs, schema)
     if source_column:
-        rows = rows.withColumn(source_column, F.regexp_extract(F.input_file_name(), r"([^/=]*)/[^/]*\z", 1))
-    count = write_dataset(rows, f"{folder}/extract", mode="overwrite")
+        parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        rows = rows.withColumn(source_column, F.substring_index(parent, "=", -1))
+    count = write_dataset(rows, f"{folder}/extract", mode="replace")
     filesystem.write_report(spark, folder, inputs=len(inputs), rows=count)
     return read_dataset(spark, f"{folder}/extract", "parquet", rows.schema)
 
@@ -70,8 +71,7 @@ class PublishedSource:
         ``publish`` replaces everything, ``append`` adds rows without looking at keys, ``upsert`` replaces all
         rows of the delivered keys or adds them, and ``delete`` removes all rows of the delivered keys.
         """
-        if mode not in DELIVERY_MODES:
-            raise ConfigurationError(f"mode must be one of {', '.join(DELIVERY_MODES)}, not {mode!r}")
+        require_choice("mode", mode, DELIVERY_MODES)
         if mode == "publish":
             return self.table.write(rows)
         current = self.table.read()
@@ -80,7 +80,9 @@ class PublishedSource:
         if mode == "delete":
             return self.table.write(merge.delete(current, rows, self.keys))
         rows = conform(rows, current.schema)
-        return self.table.write(current.unionByName(rows) if mode == "append" else merge.upsert(current, rows, self.keys))
+        if mode == "append":
+            return self.table.append(rows)
+        return self.table.write(merge.upsert(current, rows, self.keys))
 
     def deliver_files(self, paths: Sequence[str], mode: str, max_file_bytes: int | None = None) -> FileDelivery:
         """Apply Parquet files as one delivery. Upsert files above ``max_file_bytes`` are skipped and listed."""

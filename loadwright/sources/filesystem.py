@@ -1,10 +1,11 @@
 """Folder-level operations and small documents, on any file system that Spark can write to.
 
-Data never passes through here: these calls handle markers, reports and the names of folders.
+Data never passes through here: these calls handle markers, reports and the names of folders. None deletes.
 """
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
@@ -14,6 +15,9 @@ from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+# Spark's readers pass over names that start with an underscore.
+REPLACED_FOLDER = "_replaced"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
@@ -22,13 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_files(spark: SparkSession, folder: str, suffix: str) -> bool:
-    """Whether any file under ``folder`` ends in ``suffix``. The listing stops at the first."""
+    """Whether any current file under ``folder`` ends in ``suffix``. The listing stops at the first."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return False
     files = system.listFiles(location, True)
     while files.hasNext():
-        if files.next().getPath().getName().endswith(suffix):
+        path = files.next().getPath().toString()
+        if path.endswith(suffix) and f"/{REPLACED_FOLDER}/" not in path:
             return True
     return False
 
@@ -69,6 +74,16 @@ def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
             raise OSError(f"could not move {source} to {target}")
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room at ``path`` by moving whatever lies there into the folder ``_replaced`` beside it.
+
+    Spark's overwrite mode would delete it, before the new data exists and whoever had put it there.
+    """
+    if exists(spark, path):
+        parent, _, name = qualified(spark, path).rpartition("/")
+        move(spark, {path: f"{parent}/{REPLACED_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"})
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -2,28 +2,44 @@
 
 A listing has one row per file: ``object_key``, ``size_bytes``, ``modified_at`` and, where it was fetched,
 ``body``. The operators on files work on listings, whether these come from a folder or from a store's inventory.
+
+Spark has no writer for files with chosen names, so tasks write and copy them through Arrow's file systems, which
+take their credentials from the executors' environment. A file replaces one of the same name, which makes a
+retried task or a repeated run harmless.
 """
 
 import posixpath
+import shutil
+import time
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.errors import require_choice
+from loadwright.operators.callbacks import process_each
+from loadwright.operators.frames import constant_frame, union_all
 from loadwright.sources import filesystem
+from loadwright.workspace import checkpoint
+
+COMPRESSION_SUFFIXES = {"gzip": ".gz", "bz2": ".bz2"}
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRY_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+_COPY_BUFFER_BYTES = 8 * 2**20
 
 
 def list_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The listing of the files under ``folder``, with keys relative to it.
 
     Bodies are read only if the query uses them. Spark passes over empty files, and over names that start with
-    ``.`` or ``_``.
+    ``.`` or ``_``; ``walk_folder`` does not.
     """
     root = filesystem.qualified(spark, folder).rstrip("/") + "/"
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
@@ -35,50 +51,136 @@ def list_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
     )
 
 
+def walk_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing, without bodies, of every file that is under ``folder`` now; empty if there is no such folder.
+
+    The executors list the tree one level at a time, so no machine ever holds all the names.
+    """
+    root = filesystem.qualified(spark, folder)
+
+    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = _Folder(root)
+        for batch in batches:
+            yield from map(files.children, batch["object_key"].to_pylist())
+
+    levels, folders = [], constant_frame(spark, [("",)], "object_key string")
+    while not folders.isEmpty():
+        levels.append(checkpoint(_dealt_out(folders).mapInArrow(list_children, _ENTRY_SCHEMA)))
+        folders = levels[-1].where("is_folder").select("object_key")
+    return union_all(levels).where(~F.col("is_folder")).drop("is_folder")
+
+
+def with_bodies(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of each listed file under ``folder``."""
+    root = filesystem.qualified(listing.sparkSession, folder)
+
+    def fetch_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = _Folder(root)
+        for batch in batches:
+            for position, key in enumerate(batch["object_key"].to_pylist()):
+                with files.open(key) as stream:
+                    yield batch.slice(position, 1).append_column("body", pa.array([stream.read()], pa.binary()))
+
+    return _dealt_out(listing).mapInArrow(fetch_each, listing.schema.toNullable().add("body", "binary"))
+
+
 def write_objects(objects: DataFrame, folder: str) -> int:
     """Write each row's ``body`` as the file ``folder/object_key`` and return the number of files.
 
-    Spark has no writer for files with chosen names, so the tasks write them directly. A file appears whole or
-    not at all, and replaces one of the same name, which makes a retried task or a repeated run harmless. Keys
-    that would lead out of the folder are refused.
+    Keys that would lead out of the folder are refused.
     """
     root = filesystem.qualified(objects.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = _FileWriter(root)
+        files = _Folder(root)
         for batch in batches:
             for key, body in zip(batch["object_key"].to_pylist(), batch["body"]):
-                writer.write(key, body.as_buffer())
+                with files.create(key) as stream:
+                    stream.write(body.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     contents = objects.where(F.col("body").isNotNull()).select("object_key", F.col("body").cast("binary"))
     return contents.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-class _FileWriter:
-    """Writes whole files under one folder from inside a task."""
+def copy_files(listing: DataFrame, source: str, target: str, compression: str | None = None) -> DataFrame:
+    """Copy the listed files now, and return each one's ``bytes_transferred``, ``duration_seconds`` and ``error``.
+
+    Files are streamed, so they may be of any size, and are compressed on the way if ``compression`` is given. One
+    that cannot be copied, or does not have its listed size, fails alone.
+    """
+    if compression:
+        require_choice("compression", compression, COMPRESSION_SUFFIXES)
+    spark, suffix = listing.sparkSession, COMPRESSION_SUFFIXES.get(compression, "")
+    origin, destination = (_Folder(filesystem.qualified(spark, folder)) for folder in (source, target))
+
+    def copy(file: dict[str, Any]) -> dict[str, Any]:
+        key, started = file["object_key"], time.monotonic()
+        with origin.open(key) as reading, destination.create(key + suffix, compression) as writing:
+            shutil.copyfileobj(reading, writing, _COPY_BUFFER_BYTES)
+            if reading.tell() != file["size_bytes"]:
+                raise OSError(f"{key} has {reading.tell()} bytes, not {file['size_bytes']} as listed")
+        return {"bytes_transferred": file["size_bytes"], "duration_seconds": time.monotonic() - started}
+
+    files = _dealt_out(listing).select(F.struct("object_key", "size_bytes").alias("file"))
+    copied = process_each(files, "file", copy, "bytes_transferred bigint, duration_seconds double")
+    return checkpoint(copied.select("file.object_key", "bytes_transferred", "duration_seconds", "error"))
+
+
+def _dealt_out(listing: DataFrame) -> DataFrame:
+    """Names are tiny beside the work behind them, so Spark would give all of them to a few tasks."""
+    return listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "object_key")
+
+
+class _Folder:
+    """The files under one folder, for use inside a task."""
 
     def __init__(self, root: str):
         scheme, _, rest = root.partition(":")
         if scheme == "file":
-            self.system, self.root = arrow_fs.LocalFileSystem(), rest
+            self.system, self.root = arrow_fs.LocalFileSystem(), posixpath.normpath(rest)
         else:
             self.system, self.root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-        # An object store shows an upload only when it is complete; a real file system needs a rename for that.
+        # An object store shows an upload only when it is closed; a real file system needs a rename for that.
         self.has_folders = self.system.type_name in ("local", "hdfs")
         self.known_folders: set[str] = set()
 
-    def write(self, key: str, body: pa.Buffer) -> None:
-        if any(part in ("", ".", "..") for part in key.split("/")):
-            raise ValueError(f"{key!r} is no relative file name")
-        path = staged = posixpath.join(self.root, key)
+    def children(self, key: str) -> pa.RecordBatch:
+        found = self.system.get_file_info(arrow_fs.FileSelector(posixpath.join(self.root, key), allow_not_found=True))
+        entries = [entry for entry in found if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
+        return pa.record_batch(
+            {
+                "object_key": pa.array([posixpath.join(key, entry.base_name) for entry in entries], pa.string()),
+                "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
+                "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
+            }
+        )
+
+    def open(self, key: str) -> pa.NativeFile:
+        return self.system.open_input_file(self._path(key))
+
+    @contextmanager
+    def create(self, key: str, compression: str | None = None) -> Iterator[pa.NativeFile]:
+        path = staged = self._path(key)
         if self.has_folders:
             parent = posixpath.dirname(path)
             staged = f"{parent}/.{uuid.uuid4().hex}.part"
             if parent not in self.known_folders:
                 self.system.create_dir(parent)
                 self.known_folders.add(parent)
-        with self.system.open_output_stream(staged, compression=None) as stream:
-            stream.write(body)
+        stream = self.system.open_output_stream(staged, compression=compression)
+        try:
+            with stream:
+                yield stream
+        except Exception:
+            if staged != path:
+                self.system.delete_file(staged)
+            raise
         if staged != path:
             self.system.move(staged, path)
+
+    def _path(self, key: str) -> str:
+        if any(part in ("", ".", "..") for part in key.split("/")):
+            raise ValueError(f"{key!r} is no relative file name")
+        return posixpath.join(self.root, key)

@@ -14,7 +14,7 @@ from loadwright.sources.datasets import write_dataset
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Small enough for a compressed file to be read, checked and archived as one value.
-_TEXT_RECORDS_PER_FILE = 50_000
+_TEXT_RECORDS_PER_FILE = 20_000
 
 
 def partition_folders(spark: SparkSession, path: str, partition_column: str) -> dict[str, str]:
@@ -52,7 +52,7 @@ def write_text_in_folders(df: DataFrame, path: str, text: Column, folder: Column
         rows,
         path,
         "text",
-        mode="overwrite",
+        mode="replace",
         compression=compression,
         partition_by=["folder"],
         records_per_file=_TEXT_RECORDS_PER_FILE,

@@ -1,34 +1,52 @@
-"""The input tables of the jobs: one Parquet file or folder ``NAME.parquet`` for each, in a common folder."""
+"""The input tables of the jobs.
+
+``tables`` is either a folder with one Parquet file or folder ``NAME.parquet`` for each table, or
+``catalog:DATABASE`` for the tables of a database in Spark's catalog.
+"""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwright.operators.frames import conform
 from loadwright.sources import filesystem
 
-
-def table_path(folder: str, name: str) -> str:
-    """Where the table ``name`` lies."""
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+CATALOG_PREFIX = "catalog:"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The table ``name``."""
-    return spark.read.parquet(table_path(folder, name))
+    if database := _database(tables):
+        return spark.table(f"{database}.{name}")
+    return spark.read.parquet(_path(tables, name))
 
 
-def read_table_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+def read_table_if_present(spark: SparkSession, tables: str, name: str) -> DataFrame | None:
     """The table ``name``, or None if there is no such table."""
-    return read_table(spark, folder, name) if filesystem.exists(spark, table_path(folder, name)) else None
+    if database := _database(tables):
+        present = spark.catalog.tableExists(f"{database}.{name}")
+    else:
+        present = filesystem.exists(spark, _path(tables, name))
+    return read_table(spark, tables, name) if present else None
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, tables: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of the table ``name`` as a stream with the declared ``schema``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if database := _database(tables):
+        return conform(reader.table(f"{database}.{name}"), schema)
     # A stream insists on a folder unless its path is a pattern, and a pattern also fits a single file.
-    literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(folder))
-    return reader.parquet(table_path(literal_folder, f"{{{name}}}"))
+    literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(tables))
+    return reader.schema(schema).parquet(_path(literal_folder, f"{{{name}}}"))
+
+
+def _database(tables: str) -> str | None:
+    return str(tables).removeprefix(CATALOG_PREFIX) if str(tables).startswith(CATALOG_PREFIX) else None
+
+
+def _path(folder: str, name: str) -> str:
+    return f"{str(folder).rstrip('/')}/{name}.parquet"

@@ -4,6 +4,7 @@ Messages have the same columns whether they come from a broker or from a table t
 Kafka functions need Spark's ``spark-sql-kafka`` package on the class path.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +23,33 @@ MESSAGE_SCHEMA = (
 )
 LEDGER_SCHEMA = "topic string, partition_id bigint, next_offset bigint, status string, updated_at timestamp_ntz"
 
+# Without a limit per task, the connector reads all of a busy partition in one.
+_KAFKA_DEFAULTS = {"includeHeaders": "true", "maxRecordsPerPartition": "1000000"}
+
+
+def read_kafka(spark: SparkSession, options: Mapping[str, str], ranges: DataFrame) -> DataFrame:
+    """The messages in the ``planned_ranges`` of a bounded read, from the broker that ``options`` name."""
+    if ranges.isEmpty():
+        return constant_frame(spark, [], MESSAGE_SCHEMA)
+    return from_kafka(spark.read.load(format="kafka", **{**_KAFKA_DEFAULTS, **options, **range_options(ranges)}))
+
+
+def stream_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """The topics that ``options`` subscribe to as a stream, from their earliest messages on."""
+    settings = {**_KAFKA_DEFAULTS, "startingOffsets": "earliest", **options}
+    return from_kafka(spark.readStream.load(format="kafka", **settings))
+
+
+def range_options(ranges: DataFrame) -> dict[str, str]:
+    """The options that make Spark's Kafka source read exactly ``ranges``, which has one row per partition."""
+    starts: dict[str, dict[int, int]] = {}
+    ends: dict[str, dict[int, int]] = {}
+    for row in ranges.orderBy("topic", "partition_id").collect():
+        starts.setdefault(row.topic, {})[row.partition_id] = row.start_offset
+        ends.setdefault(row.topic, {})[row.partition_id] = row.end_offset + 1
+    assigned = {topic: list(partitions) for topic, partitions in starts.items()}
+    return {"assign": json.dumps(assigned), "startingOffsets": json.dumps(starts), "endingOffsets": json.dumps(ends)}
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Messages from the rows of Spark's Kafka source, batch or stream, read with ``includeHeaders``."""

@@ -10,9 +10,9 @@ from loadwright.sources import filesystem
 
 
 class VersionedTable:
-    """A folder of complete versions of one table, with a single writer.
+    """A folder of versions of one table, with a single writer.
 
-    A version is written to a folder of its own and counts only once its commit file exists. So a job that
+    New rows are written to a folder of their own and count only once a commit file names it. So a job that
     stops midway leaves the previous version readable, and a new version can be computed from the current one.
     Nothing is ever deleted; ``superseded_folders`` tells a retention policy what may go.
     """
@@ -31,9 +31,9 @@ class VersionedTable:
         version = self.latest_version() if version is None else version
         if version == 0:
             return None
-        commit = self._commit(version)
-        schema = StructType.fromJson(commit["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/data/{commit['folder']}")
+        commit = self._read_commit(version)
+        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
+        return reader.parquet(*map(self._data_path, commit["folders"]))
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``df`` the next version and read it back.
@@ -41,23 +41,37 @@ class VersionedTable:
         A caller that may repeat a step names the ``version`` that the step produces. If that is committed
         already, it is returned as it is, so the step takes effect once.
         """
-        version = self.latest_version() + 1 if version is None else version
+        return self._commit(df, self.latest_version() + 1 if version is None else version, kept_folders=[])
+
+    def append(self, df: DataFrame) -> DataFrame:
+        """Make a version of the current rows and those of ``df``, which has their schema. Only ``df`` is written."""
+        current = self.latest_version()
+        return self._commit(df, current + 1, self._folders(current))
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders, finished or not, that are older than the current version and no part of it."""
+        current = self.latest_version()
+        unused = set(filesystem.child_names(self.spark, f"{self.path}/data")) - set(self._folders(current))
+        return [self._data_path(name) for name in sorted(unused) if name < f"{current:08d}"]
+
+    def _commit(self, df: DataFrame, version: int, kept_folders: list[str]) -> DataFrame:
         if not filesystem.exists(self.spark, self._commit_path(version)):
             name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-            folder = f"{self.path}/data/{name}"
-            df.write.parquet(folder)
-            filesystem.write_json(self.spark, f"{folder}/_commit", {"folder": name, "schema": df.schema.jsonValue()})
-            filesystem.move(self.spark, {f"{folder}/_commit": self._commit_path(version)})
+            draft = f"{self._data_path(name)}/_commit"
+            commit = {"folders": [*kept_folders, name], "schema": df.schema.jsonValue()}
+            df.write.parquet(self._data_path(name))
+            filesystem.write_json(self.spark, draft, commit)
+            filesystem.move(self.spark, {draft: self._commit_path(version)})
         return self.read(version)
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders of the versions before the current one, finished or not."""
-        current = f"{self.latest_version():08d}"
-        names = filesystem.child_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name < current]
+    def _folders(self, version: int) -> list[str]:
+        return self._read_commit(version)["folders"] if version else []
+
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._commit_path(version)))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"
 
-    def _commit(self, version: int) -> dict:
-        return json.loads(filesystem.read_text(self.spark, self._commit_path(version)))
+    def _data_path(self, name: str) -> str:
+        return f"{self.path}/data/{name}"

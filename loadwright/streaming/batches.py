@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.operators.frames import as_struct, constant_frame
-from loadwright.operators.offsets import MESSAGE, offset_bitmaps, without_offsets
+from loadwright.operators.offsets import offset_bitmaps, without_offsets
 from loadwright.sources import filesystem
 from loadwright.sources.datasets import store
 
@@ -60,7 +60,7 @@ class SeenMessages:
     def new_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's distinct messages that no earlier batch had."""
         unseen = without_offsets(batch, self.bitmaps.read(before=batch_id)) if batch_id else batch
-        return unseen.dropDuplicates(MESSAGE)
+        return unseen.distinct()
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Note the batch's messages for the batches after it."""

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class FolderDestination:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Take one batch."""
-        write_dataset(batch, self.batches.folder(batch_id), self.file_format, mode="overwrite")
+        write_dataset(batch, self.batches.folder(batch_id), self.file_format, mode="replace")
 
     def read(self) -> DataFrame:
         """Everything that was delivered."""
@@ -53,7 +54,7 @@ def fan_out(
             errors = {name: error for name, error in zip(destinations, run_concurrently(spark, attempts)) if error}
             if len(errors) == len(destinations):
                 raise DeliveryError(f"no destination took batch {batch_id}: {errors}")
-            refusals = F.map_from_arrays(*(F.lit(list(part)).cast("array<string>") for part in (errors, errors.values())))
+            refusals = F.create_map(*map(F.lit, chain(*errors.items()))).cast("map<string, string>")
             counts = batch.groupBy(*count_by).agg(F.count("*").alias("failed"))
             failures.write(counts.select("*", F.explode(refusals).alias("destination", "error")), batch_id)
         finally:

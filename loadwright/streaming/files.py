@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loadwright.sources.datasets import foreign_file_options
+
 
 def load_new_files(
     spark: SparkSession,
@@ -20,7 +22,7 @@ def load_new_files(
     A file is new by its name, however old its rows are. Spark's file sink logs which files belong to the table,
     so those of an interrupted batch are never read.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format(file_format).schema(schema).options(**foreign_file_options(file_format))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows, table = transform(reader.load(watched)), f"{folder}/table"

@@ -28,7 +28,7 @@ def monitor_quality(
     if others := [rule.name for rule in rules if not isinstance(rule, (RowRule, Unique))]:
         raise ConfigurationError(f"these rules cannot be checked batch by batch: {others}")
     spark, rows = stream.sparkSession, stream.withColumn("period", period)
-    results = BatchFolders(spark, f"{folder}/results", _judged(_row_counts(rows, rules), rules).schema)
+    results = BatchFolders(spark, f"{folder}/results", _verdicts(_row_counts(rows, rules), rules).schema)
     known_keys = {
         rule.name: BatchFolders(spark, f"{folder}/keys/{rule.name}", _keys(rows, rule).schema)
         for rule in rules
@@ -40,16 +40,17 @@ def monitor_quality(
         for rule in rules:
             if isinstance(rule, Unique):
                 first_seen = _store_first_seen(_keys(batch, rule), known_keys[rule.name], batch_id)
-                counts.append(first_seen.select("period", F.lit(rule.name).alias("rule_name"), F.lit(-1).alias("violations")))
-        stored = results.write(_judged(union_all(counts), rules), batch_id)
+                credit = F.lit(rule.name).alias("rule_name"), F.lit(-1).alias("violations")
+                counts.append(first_seen.select("period", *credit))
+        stored = results.write(_verdicts(union_all(counts), rules), batch_id)
         if stop_below_threshold:
-            pass_rate = _judged(stored, rules, by_period=False).agg(F.avg(F.col("passed").cast("int"))).first()[0]
+            pass_rate = _verdicts(stored, rules, by_period=False).agg(F.avg(F.col("passed").cast("int"))).first()[0]
             if pass_rate is not None and pass_rate < threshold:
                 raise CheckFailed(f"batch {batch_id} passed {pass_rate:.0%} of its rules, below {threshold:.0%}")
 
     run_available(rows, folder, handle)
     pass_rate = F.avg(F.col("passed").cast("int")).over(Window.partitionBy("period"))
-    return _judged(results.read(), rules).withColumn("period_passed", pass_rate >= threshold)
+    return _verdicts(results.read(), rules).withColumn("period_passed", pass_rate >= threshold)
 
 
 def _row_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -75,15 +76,15 @@ def _store_first_seen(keys: DataFrame, known: BatchFolders, batch_id: int) -> Da
         # The filter lets Parquet statistics skip the files of all periods that the batch does not reach.
         first, last = keys.agg(F.min("period"), F.max("period")).first()
         earlier = known.read(before=batch_id).where(F.col("period").between(first, last) | F.col("period").isNull())
-        new = new.join(earlier, new["period"].eqNullSafe(earlier["period"]) & (new["key"] == earlier["key"]), "left_anti")
+        seen = new["period"].eqNullSafe(earlier["period"]) & (new["key"] == earlier["key"])
+        new = new.join(earlier, seen, "left_anti")
     return known.write(new, batch_id)
 
 
-def _judged(counts: DataFrame, rules: Sequence[Rule], by_period: bool = True) -> DataFrame:
+def _verdicts(counts: DataFrame, rules: Sequence[Rule], by_period: bool = True) -> DataFrame:
     totals = counts.groupBy(*(["period"] if by_period else []), "rule_name").agg(
         F.sum("total_count").alias("total_count"), F.sum("violations").alias("violations")
     )
-    verdicts = [
-        F.when(F.col("rule_name") == rule.name, rule.passes(F.col("violations"), F.col("total_count"))) for rule in rules
-    ]
+    found = F.col("violations"), F.col("total_count")
+    verdicts = [F.when(F.col("rule_name") == rule.name, rule.passes(*found)) for rule in rules]
     return totals.withColumn("passed", F.coalesce(*verdicts))

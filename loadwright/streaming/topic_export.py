@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.messages import SEPARATOR, header_record
-from loadwright.functions.text import escape_line_breaks, regex_literal, unescape_line_breaks
+from loadwright.functions.paths import folder_name
+from loadwright.functions.text import escape_line_breaks, unescape_line_breaks
 from loadwright.operators.frames import constant_frame
-from loadwright.operators.joins import broadcast_if_small
-from loadwright.operators.offsets import PARTITION, in_ranges, ledger_after, plan_read, planned_ranges
+from loadwright.operators.joins import broadcast_if_small, lookup_side
+from loadwright.operators.offsets import in_ranges, ledger_after, plan_read, planned_ranges
 from loadwright.operators.topic_schemas import export_lines
 from loadwright.session import run_concurrently
 from loadwright.sources import filesystem
@@ -24,7 +25,7 @@ from loadwright.streaming.batches import SeenMessages, run_available
 # A busy partition is cut into spans of this many offsets, which different tasks sort and compress.
 OFFSETS_PER_FILE = 100_000
 
-_FILE_SCHEMA = "value string, run bigint, batch_id bigint, topic string, partition_id bigint, span bigint"
+_FILE_SCHEMA = "value string, run bigint, batch_id bigint, topic_folder string, partition_id bigint, span bigint"
 
 
 def export_topics(
@@ -64,9 +65,11 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         lines = spark.read.schema(_FILE_SCHEMA).text(path)
     else:
         lines = constant_frame(spark, [], _FILE_SCHEMA)
-    parts = F.split("value", regex_literal(SEPARATOR), 3)
-    return lines.where(~F.col("value").startswith("HEADER")).select(
-        F.coalesce("topic", F.lit("")).alias("topic"),
+    # Not every topic's name can be a folder's. The latest plan knows all topics so far, and so their folders.
+    topics = lookup_side(_with_topic_folder(VersionedTable(spark, f"{folder}/plans").read().select("topic").distinct()))
+    parts = F.split("value", r"\|", 3)
+    return lines.where(~F.col("value").startswith("HEADER")).join(topics, "topic_folder").select(
+        "topic",
         "partition_id",
         parts[0].cast("bigint").alias("msg_offset"),
         parts[1].alias("kind"),
@@ -74,16 +77,20 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_topic_folder(df: DataFrame) -> DataFrame:
+    return df.withColumn("topic_folder", folder_name(F.col("topic")))
+
+
 def _write_files(lines: DataFrame, path: str, as_of: datetime) -> None:
-    file_key = [*PARTITION, "span"]
+    file_key = ["topic_folder", "partition_id", "span"]
     offset = F.col("msg_offset")
     whole_file = Window.partitionBy(*file_key).orderBy(offset)
     whole_file = whole_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = lines.withColumn("span", F.expr(f"msg_offset div {OFFSETS_PER_FILE}")).withColumns(
-        {"first": F.min(offset).over(whole_file), "last": F.max(offset).over(whole_file)}
-    )
+    spans = _with_topic_folder(lines).withColumn("span", F.expr(f"msg_offset div {OFFSETS_PER_FILE}"))
+    spans = spans.withColumns({"first": F.min(offset).over(whole_file), "last": F.max(offset).over(whole_file)})
     header = header_record(F.col("topic"), F.col("partition_id"), F.col("first"), F.col("last"), as_of)
     record = F.concat_ws(SEPARATOR, offset, "kind", "line")
     text = F.concat_ws("\n", F.when(offset == F.col("first"), escape_line_breaks(header)), escape_line_breaks(record))
     ordered = spans.sortWithinPartitions(*file_key, offset).select(*file_key, text.alias("value"))
-    ordered.write.mode("overwrite").partitionBy(*file_key).text(path, compression="bzip2")
+    filesystem.set_aside(lines.sparkSession, path)
+    ordered.write.partitionBy(*file_key).text(path, compression="bzip2")

@@ -1,15 +1,18 @@
 """Keeping a table current from a stream of changes that arrive late, repeated and in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column, is_true
 from loadwright.operators.change_log import ChangeLog
+from loadwright.operators.joins import full_join_in_place
 from loadwright.operators.ordering import latest_per_key
 from loadwright.session import run_concurrently
 from loadwright.sources.versioned import VersionedTable
 from loadwright.streaming.batches import BatchFolders, run_available
 
+_KEPT_IN_TOMBSTONES = ("last_seq", "deleted")
+
 
 def maintain_table(initial: DataFrame, changes: DataFrame, log: ChangeLog, folder: str) -> DataFrame:
     """Merge each batch into a table that starts as ``initial``, and return its rows with their ``last_seq``.
@@ -44,10 +47,11 @@ def _merged(table: DataFrame, records: DataFrame, log: ChangeLog) -> DataFrame:
     change = F.col("_change")
     applies = change.isNotNull() & ~is_true(change["last_seq"] <= F.col("last_seq"))
 
-    def new_value(name: str):
+    def new_value(name: str) -> Column:
         value = change[name] if name in changes.columns else column(name)
-        kept_by_tombstone = name in ("last_seq", "deleted")
-        return F.when(applies, value if kept_by_tombstone else F.when(~change["deleted"], value)).otherwise(column(name))
+        if name not in _KEPT_IN_TOMBSTONES:
+            value = F.when(~change["deleted"], value)
+        return F.when(applies, value).otherwise(column(name))
 
-    values = [new_value(name).alias(name) for name in table.columns if name != log.key]
-    return table.join(winners, log.key, "full").select(log.key, *values).select(*table.columns)
+    values = {name: new_value(name) for name in table.columns if name != log.key}
+    return full_join_in_place(table, winners, log.key).withColumns(values).select(*table.columns)

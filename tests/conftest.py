@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from loadwright.plans.privacy.contacts import KEY_VARIABLE
+from loadwright.operators.protection import KEY_VARIABLE
 from loadwright.session import build_session
 from tests.support import Tables
 
@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with clock changes, to prove that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -64,6 +63,13 @@ def out(tmp_path: Path) -> Path:
     return tmp_path / "out"
 
 
+@pytest.fixture(scope="session")
+def database_url(spark: SparkSession) -> str:
+    """An embedded database inside the tests' own JVM; no server is started."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return "jdbc:derby:memory:tests;create=true"
+
+
 @pytest.fixture(autouse=True)
 def protection_key(monkeypatch: pytest.MonkeyPatch) -> bytes:
     """A key that is made up for the tests and guards nothing."""

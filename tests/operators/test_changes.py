@@ -74,6 +74,6 @@ def test_a_change_log_acts_as_if_applied_record_by_record(spark, seed):
     log = ChangeLog("id", "seq", "op", ["value"])
     table = frame(spark, "id int, value string, extra string", *(row[:3] for row in start.values()))
     arrivals = generator.sample(records + records[::7], len(records) + len(records[::7]))
-    results = log.judge(table, frame(spark, "seq bigint, op string, id int, value string", *arrivals).repartition(3))
+    results = log.results(table, frame(spark, "seq bigint, op string, id int, value string", *arrivals).repartition(3))
     assert_rows(results.select("seq", "result"), expected)
     assert_rows(log.apply(table, results), state.values())

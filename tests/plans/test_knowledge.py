@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -83,20 +84,47 @@ def test_page_security_tags(spark, library):
     assert_rows(knowledge.page_security_tags(spark, library.path), expected)
 
 
-def test_model_reply_sections(spark, library):
-    expected = []
-    for file in library.objects("replies"):
+def sections_of_replies(tables):
+    for file in tables.objects("replies"):
         payload = as_text(file["body"])
         if "```json" in payload:
             payload = payload.split("```json", 1)[1].rsplit("```", 1)[0]
         sections = strict_json(payload.strip())
         if not isinstance(sections, list):
-            expected.append((file["object_key"], 0, False, None, None, None, None))
+            yield file["object_key"], 0, False, None, None, None, None
             continue
         for number, section in enumerate(sections, 1):
-            members = map((section if isinstance(section, dict) else {}).get, ("content", "type", "section", "security"))
-            expected.append((file["object_key"], number, True, *(m if isinstance(m, str) else None for m in members)))
-    assert_rows(knowledge.model_reply_sections(spark, library.path), expected)
+            members = section if isinstance(section, dict) else {}
+            values = map(members.get, ("content", "type", "section", "security"))
+            yield file["object_key"], number, True, *(value if isinstance(value, str) else None for value in values)
+
+
+def test_model_reply_sections(spark, library):
+    assert_rows(knowledge.model_reply_sections(spark, library.path), sections_of_replies(library))
+
+
+def test_section_vector_load(spark, library, out):
+    # Made-up answers for one document whose pages sort differently as text and as numbers.
+    answers = {10: '[{"content": "c"}]', 9: '[{"content": "a"}, {"content": " "}, {"content": "b", "security": "PII"}]'}
+    library.add("stored_objects", [stored("replies", f"x-page-1-page-{n}.md", text) for n, text in answers.items()])
+    by_document, unusable = defaultdict(list), 0
+    for key, number, _, content, kind, heading, security in sections_of_replies(library):
+        document, marker, page = key.removesuffix(".md").rpartition("-page-")
+        if marker and (content or "").strip():
+            tags = (security or "").replace(",", " ").split()
+            by_document[document].append((int(page), number, content, kind, heading, tags))
+        else:
+            unusable += 1
+    expected = [
+        (document, page, chunk_no, *rest)
+        for document, sections in by_document.items()
+        for chunk_no, (page, _, *rest) in enumerate(sorted(sections), 1)
+    ]
+    for _ in range(2):
+        chunks = knowledge.section_vector_load(spark, library.path, str(out))
+        assert_rows(chunks.where("size(embedding) = 64").drop("chunk_id", "embedding"), expected)
+    assert chunks.select("chunk_id").distinct().count() == len(expected)
+    assert spark.read.parquet(f"{out}/sections/usable=false").count() == unusable
 
 
 def test_document_vector_load(spark, library, out):

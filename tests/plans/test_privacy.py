@@ -5,8 +5,8 @@ import re
 import pytest
 
 from loadwright.errors import ConfigurationError
+from loadwright.operators.protection import KEY_VARIABLE
 from loadwright.plans import equivalent_sql, privacy
-from loadwright.plans.privacy.contacts import KEY_VARIABLE
 from tests.support import AWKWARD_TEXTS, assert_equals_sql, assert_rows, data_files, read_json
 
 

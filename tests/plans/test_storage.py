@@ -1,10 +1,16 @@
 """The listings and archives that the storage jobs leave behind."""
 
-from datetime import timedelta
+import gzip
+import zipfile
+import zlib
+from datetime import datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
+from loadwright.errors import DeliveryError
 from loadwright.plans import equivalent_sql, storage
+from loadwright.plans.storage import bundles
 from loadwright.sources.archives import read_archive
 from tests.support import NOON, assert_equals_sql, assert_rows, data_files, read_json, stored
 
@@ -99,3 +105,43 @@ def test_archiving_again_leaves_one_copy(spark, made, out):
 def test_the_counted_files_are_listed(spark, small, out, job, folder, count):
     counted = sum(row[count] for row in job(spark, small.path, str(out)).collect())
     assert spark.read.parquet(f"{out}/{folder}").count() == counted > 0
+
+
+def test_bucket_bundle_export(spark, sample, made, out):
+    odd_files = [stored("reports", "folder/"), stored("reports", "é", b"\xff", modified_at=datetime(1969, 1, 1))]
+    made.add("stored_objects", sample.objects("reports") + odd_files)
+    bodies = {file["object_key"]: file["body"] for file in made.objects("reports") if file["body"] is not None}
+    del bodies["folder/"]
+    storage.bucket_bundle_export(spark, made.path, str(out), bundle_bytes=10_000)
+    index = storage.bucket_bundle_export(spark, made.path, str(out), bundle_bytes=50_000)
+
+    members = []
+    for path in (out / "bundles").glob("*.zip"):
+        with zipfile.ZipFile(path) as bundle:
+            members += [(name, path.name, bundle.read(name)) for name in bundle.namelist()]
+    assert sorted((name, body) for name, _, body in members) == sorted(bodies.items())
+    assert_rows(index, [(name, bundle, len(body), sha256(body).hexdigest()) for name, bundle, body in members])
+    assert read_json(out / "bundles" / "manifest.json")["bundles"] == len({bundle for _, bundle, _ in members}) > 1
+
+
+def test_bundles_that_lack_a_file_are_refused(spark, small, monkeypatch):
+    unpack = bundles.unpack
+    monkeypatch.setattr(bundles, "unpack", lambda listing: unpack(listing).where("object_key NOT LIKE '%.txt'"))
+    with pytest.raises(DeliveryError):
+        storage.bucket_bundle_export(spark, small.path)
+
+
+def test_compressed_file_unpack(spark, sample, made):
+    # Made-up archives, some damaged on purpose.
+    odd_files = {"a.GZ": gzip.compress(b""), "twice.gz": gzip.compress(b"x") * 2, "empty.gz": b"", "absent.gz": None}
+    made.add("stored_objects", sample.objects("stage") + [stored("stage", *file) for file in odd_files.items()])
+    expected = []
+    for file in made.objects("stage"):
+        if (key := file["object_key"]).lower().endswith(".gz"):
+            try:
+                body = gzip.decompress(file["body"] or b"no archive")
+                expected.append((key, key.rpartition("/")[2][:-3], len(body), sha256(body).hexdigest(), False))
+            except (OSError, EOFError, zlib.error):
+                expected.append((key, None, None, None, True))
+    unpacked = storage.compressed_file_unpack(spark, made.path).collect()
+    assert_rows([(*row[:-1], bool(row.error)) for row in unpacked], expected)

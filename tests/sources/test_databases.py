@@ -1,14 +1,17 @@
 """Catalog tables, SQL scripts, JDBC imports and the Kafka row layout."""
 
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError, TableStateError
+from loadwright.plans import streams
 from loadwright.sources import catalog, topics
 from loadwright.sources.jdbc import import_to_landing, read_query_in_splits
 from loadwright.sources.sql_script import run_script, split_statements, substitute_variables
+from loadwright.sources.tables import read_table_if_present
 from tests.support import NOON, assert_rows, data_files, frame
 
 
@@ -87,13 +90,10 @@ def test_parameters_stay_values(spark):
 
 
 @pytest.fixture(scope="module")
-def database(spark):
-    """An embedded database inside the test's own JVM; no server is started."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = "jdbc:derby:memory:imports;create=true"
+def database(spark, database_url):
     rows = [(number, number / 4, datetime(2024, 1, 1 + abs(number))) for number in range(-3, 20)] + [(None, None, None)]
-    frame(spark, "ID bigint, AMOUNT double, SEEN timestamp_ntz", *rows).write.jdbc(url, "numbers")
-    return url, rows
+    frame(spark, "ID bigint, AMOUNT double, SEEN timestamp_ntz", *rows).write.jdbc(database_url, "numbers")
+    return database_url, rows
 
 
 @pytest.mark.parametrize(
@@ -122,3 +122,23 @@ def test_messages_convert_to_and_from_the_rows_of_the_kafka_connector(spark):
     received = topics.from_kafka(topics.to_kafka(sent).withColumns(position))
     assert received.schema.toNullable() == frame(spark, topics.MESSAGE_SCHEMA).schema
     assert_rows(received, [("t", 3, 2**40, datetime(1970, 1, 1, 0, 1), b"0", b"as is", [("a", b"1")])])
+
+
+def test_planned_ranges_become_the_offsets_of_a_kafka_read(spark):
+    schema = "topic string, partition_id bigint, start_offset bigint, end_offset bigint"
+    ranges = frame(spark, schema, ("b", 0, 5, 5), ("a", 1, 2**40, 2**40 + 999), ("a", 0, 0, 9))
+    assert {name: json.loads(text) for name, text in topics.range_options(ranges).items()} == {
+        "assign": {"a": [0, 1], "b": [0]},
+        "startingOffsets": {"a": {"0": 0, "1": 2**40}, "b": {"0": 5}},
+        "endingOffsets": {"a": {"0": 10, "1": 2**40 + 1000}, "b": {"0": 6}},
+    }
+    assert topics.read_kafka(spark, {}, ranges.limit(0)).isEmpty()
+
+
+def test_jobs_read_and_stream_the_tables_of_a_catalog_database(spark, small, out):
+    database = catalog.database_in(spark, str(out))
+    for name in ("crm_contacts", "contact_loads"):
+        catalog.bulk_load(read_table_if_present(spark, small.path, name), f"{database}.{name}")
+    assert read_table_if_present(spark, f"catalog:{database}", "absent") is None
+    job = streams.stream_contact_upsert
+    assert_rows(job(spark, f"catalog:{database}"), job(spark, small.path))

@@ -14,7 +14,7 @@ from loadwright.sources.objects import list_folder, write_objects
 from loadwright.sources.partitions import read_partition_slice
 from loadwright.sources.vector_table import VectorTable
 from loadwright.sources.versioned import VersionedTable
-from tests.support import AWKWARD_TEXTS, assert_rows, data_files, frame, read_json
+from tests.support import AWKWARD_TEXTS, assert_rows, data_files, frame, read_files, read_json, write_files
 
 OBJECTS = "object_key string, body binary"
 
@@ -57,6 +57,32 @@ def test_the_suffix_chooses_the_reader(spark, tmp_path, name, content):
     assert_rows(datasets.read_by_suffix(spark, f"{tmp_path}/{name}"), [(1, 'x, "y"')])
 
 
+def test_replacing_a_dataset_deletes_nothing(spark, tmp_path, out):
+    write_files(out, {"notes.txt": b"somebody else's file"})
+    for rows in (3, 2):
+        datasets.write_dataset(spark.range(rows), str(out), mode="replace")
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 2
+    kept = {(folder / "notes.txt").exists(): folder for folder in (tmp_path / "_replaced").iterdir()}
+    assert read_files(kept[True]) == {"notes.txt": b"somebody else's file"}
+    assert spark.read.parquet(str(kept[False])).count() == 3
+
+
+def test_an_archive_restores_a_file_beyond_the_json_readers_usual_limit(spark, out):
+    body = F.repeat(F.lit("x"), 21_000_000).cast("binary").alias("body")
+    archives.write_archive(spark.range(1).select(F.lit("large").alias("object_key"), body), str(out))
+    assert_rows(archives.read_archive(spark, str(out)).drop("body"), [("large", 21_000_000)])
+
+
+def test_appending_to_a_versioned_table_rewrites_nothing(spark, out):
+    table = VersionedTable(spark, str(out))
+    first_files = set(table.append(spark.range(2)).inputFiles())
+    assert first_files < set(table.append(spark.range(1, 3)).inputFiles())
+    assert_rows(table.read(), [(0,), (1,), (1,), (2,)])
+    assert table.read(1).count() == 2 and table.superseded_folders() == []
+    table.write(table.read().distinct())
+    assert len(table.superseded_folders()) == 2
+
+
 def test_a_query_takes_precedence_over_a_location(spark):
     spark.range(3).createOrReplaceTempView("three_rows")
     assert datasets.read_source(spark, "table", "three_rows").count() == 3

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -135,7 +135,21 @@ def as_text(body: bytes | None) -> str:
 
 
 def data_files(folder: Path) -> list[Path]:
-    return sorted(path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._")
+    """The files that Spark reads under a folder: those without a hidden name in their path."""
+    files = [path for path in folder.rglob("*") if path.is_file()]
+    return sorted(path for path in files if all(part[0] not in "._" for part in path.relative_to(folder).parts))
+
+
+def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def read_files(folder: Path) -> dict[str, bytes]:
+    """Every file under a folder, hidden ones too."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
 def executed_plan(df: DataFrame) -> str:

@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from loadwright import cli
+from loadwright.errors import ConfigurationError
 from loadwright.operators.text_records import TextQualityLimits
-from loadwright.plans import all_jobs, policies
+from loadwright.plans import all_jobs, crm, policies, privacy
 
 
 @pytest.fixture(autouse=True)
@@ -39,3 +40,19 @@ def test_settings_take_the_types_that_the_job_declares():
         "as_of": datetime(2024, 3, 1),
         "limits": TextQualityLimits(min_records=5),
     }
+
+
+def test_a_task_runs_from_a_yaml_file_and_says_what_it_lacks(tmp_path, out, capsys):
+    config = tmp_path / "export.yaml"
+    config.write_text("source: {source_type: sql, location: SELECT * FROM range(3)}\nfile_format: csv\n")
+    assert cli.main(["run", "export", "--config", str(config)]) == 2
+    assert "needs the settings ['target']" in capsys.readouterr().err
+    assert cli.main(["run", "export", "--config", str(config), "--set", f"target={out}"]) == 0
+    assert cli.main(["run", "retention_expiry"]) == 2
+
+
+def test_functions_are_named_by_their_import_path_and_keys_are_refused():
+    settings = {"sender": "loadwright.plans.crm.uploads:dry_run_sender"}
+    assert cli.job_arguments(crm.crm_batched_upload, settings) == {"sender": crm.uploads.dry_run_sender}
+    with pytest.raises(ConfigurationError, match="environment"):
+        cli.job_arguments(privacy.column_protection, {"key": "made up for the test"})
