@@ -30,8 +30,10 @@ def hash_phone(phone: Column) -> Column:
 def mask(text: Column) -> Column:
     """``X`` for each upper-case letter, ``x`` for any other letter and ``n`` for each digit, in any script.
 
-    Spark's own ``mask`` lets letters without case, such as Chinese ones, pass in the clear.
+    Spark's own ``mask`` is much faster but only safe for ASCII: it lets letters without case, such as Chinese
+    ones, pass in the clear.
     """
-    text = F.regexp_replace(text, r"[\p{L}&&[^\p{Lu}]]", "x")
-    text = F.regexp_replace(text, r"\p{Lu}", "X")
-    return F.regexp_replace(text, r"\p{Nd}", "n")
+    masked = F.regexp_replace(text, r"[\p{L}&&[^\p{Lu}]]", "x")
+    masked = F.regexp_replace(masked, r"\p{Lu}", "X")
+    masked = F.regexp_replace(masked, r"\p{Nd}", "n")
+    return F.when(F.octet_length(text) == F.length(text), F.mask(text)).otherwise(masked)

@@ -2,7 +2,7 @@
 
 A condition is one of::
 
-    {"field": "age", "op": "less_than", "value": 18}
+    {"field": "age", "operator": "less_than", "value": 18}
     {"all": [condition, ...]}    {"any": [condition, ...]}    {"not": condition}
     {"sql": "net_premium <= gross_premium"}
 """
@@ -48,7 +48,8 @@ _OPERATORS: dict[str, Callable[[Column, Any], Column]] = {
     "less_equal": operator.le,
     "contains": lambda field, part: field.cast("string").contains(str(part)),
     "in": lambda field, values: field.isin(list(values)),
-    "exists": lambda field, _: field.isNotNull(),
+    "between": lambda field, bounds: field.between(*bounds),
+    "like": lambda field, pattern: field.like(pattern),
     "not_null": lambda field, _: field.isNotNull(),
     "is_null": lambda field, _: field.isNull(),
     "weekday_in": lambda field, days: F.weekday(field).isin(list(days)),
@@ -59,9 +60,23 @@ _OPERATORS: dict[str, Callable[[Column, Any], Column]] = {
     "time_between": lambda field, clocks: _minute_of_day(field).between(*map(_minutes, clocks)),
 }
 
+# What CRM interfaces and schedulers call some of these.
+_SYNONYMS = {
+    "notEquals": "not_equals",
+    "greaterThan": "greater_than",
+    "lessThan": "less_than",
+    "greaterThanOrEqual": "greater_equal",
+    "lessThanOrEqual": "less_equal",
+    "IN": "in",
+    "exists": "not_null",
+    "isNotNull": "not_null",
+    "isNull": "is_null",
+}
+
 
 def compare(field: Column, op: str, value: Any = None) -> Column:
     """``field`` compared with ``value`` by a named operator; an unknown operator selects nothing."""
+    op = _SYNONYMS.get(op, op)
     if op not in _OPERATORS:
         logger.warning("unknown comparison %r selects nothing; known are %s", op, sorted(_OPERATORS))
         return F.lit(False)
@@ -81,25 +96,29 @@ def compile_condition(condition: Condition) -> Column:
     if "sql" in condition:
         return F.expr(condition["sql"])
     if "field" in condition:
-        return compare(F.col(condition["field"]), condition.get("op", "equals"), condition.get("value"))
+        _require_known(condition, "field", "operator", "value")
+        return compare(F.col(condition["field"]), condition.get("operator", "equals"), condition.get("value"))
     raise ConfigurationError(f"a condition needs one of field, all, any, not or sql: {condition!r}")
 
 
 def compile_filter(spec: Mapping[str, Any], date_field: str = "CreatedDate") -> Column:
     """The predicate of an export filter.
 
-    A ``date_range`` with both ``start`` and ``end`` selects the times strictly between them and overrides any
-    conditions. With ``day_bounds``, an end without a time of day reaches to that day's last millisecond.
-    Otherwise the ``conditions`` are joined by ``logical_operator`` (AND, the default, or OR), their text values
-    cut to ``max_value_length`` if that is given. A filter with neither selects every row.
+    A ``date_range`` with both ``start_date`` and ``end_date`` selects the times in its ``date_field`` that lie
+    strictly between them, and overrides any conditions. With ``day_bounds``, an end without a time of day reaches
+    to that day's last millisecond. Otherwise the ``conditions`` are joined by ``logical_operator`` (AND, the
+    default, or OR), their text values cut to ``max_value_length`` if that is given. A filter with neither selects
+    every row.
     """
     date_range = spec.get("date_range") or {}
-    if date_range.get("start") and date_range.get("end"):
-        end = date_range["end"]
+    _require_known(spec, "date_range", "conditions", "logical_operator", "max_value_length")
+    _require_known(date_range, "date_field", "start_date", "end_date", "day_bounds")
+    start, end = date_range.get("start_date"), date_range.get("end_date")
+    if start and end:
         if date_range.get("day_bounds") and len(str(end)) == _DATE_LENGTH:
             end = f"{end} 23:59:59.999"
-        field = F.col(date_range.get("field", date_field))
-        return (field > timestamp_literal(date_range["start"])) & (field < timestamp_literal(end))
+        field = F.col(date_range.get("date_field", date_field))
+        return (field > timestamp_literal(start)) & (field < timestamp_literal(end))
 
     conditions = [_capped(condition, spec.get("max_value_length")) for condition in spec.get("conditions", ())]
     joiner = {"AND": "all", "OR": "any"}.get(spec.get("logical_operator", "AND").upper())
@@ -108,6 +127,12 @@ def compile_filter(spec: Mapping[str, Any], date_field: str = "CreatedDate") ->
     return compile_condition({joiner: conditions}) if conditions else F.lit(True)
 
 
+def _require_known(settings: Mapping[str, Any], *names: str) -> None:
+    """A misspelt setting would otherwise fall back to its default and quietly select the wrong rows."""
+    if unknown := sorted(set(settings) - set(names)):
+        raise ConfigurationError(f"unknown settings {unknown}; known are {list(names)}")
+
+
 def _capped(condition: Condition, max_length: int | None) -> Condition:
     if isinstance(condition, Mapping) and isinstance(condition.get("value"), str):
         return {**condition, "value": condition["value"][:max_length]}

@@ -77,6 +77,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
 
 
+def one_partition_per_core(df: DataFrame) -> DataFrame:
+    """Merge splits, without a shuffle, ahead of a whole-table sketch.
+
+    One task merges the sketches of all partitions. This bounds their number by the cluster and not by the data.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def text_columns(df: DataFrame) -> list[str]:
     """The names of the text columns."""
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]

@@ -48,7 +48,7 @@ def recency_check(
 def measure_checks(df: DataFrame, expectations: Mapping[str, tuple[Column | str, str, Any]]) -> DataFrame:
     """One check for each named triple of aggregate, comparison and expected value, all from a single scan.
 
-    An aggregate is a column or SQL text, as in ``{"emails": ("count_if(email IS NULL)", "equals", 0)}``.
+    An aggregate is a number, as a column or SQL text: ``{"emails": ("count_if(email IS NULL)", "equals", 0)}``.
     """
     checks = []
     for name, (aggregate, op, expected) in expectations.items():

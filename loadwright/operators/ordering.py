@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column
+from loadwright.operators.frames import one_partition_per_core
 from loadwright.operators.joins import lookup_side
 from loadwright.workspace import checkpoint
 
@@ -45,9 +46,10 @@ def block_cutter(df: DataFrame, ordering: str, name: str) -> Bucketizer:
     Adding the block to a window's partition key splits even a hot key's history evenly, however the numbers in
     ``ordering`` are distributed.
     """
-    blocks = max(_MIN_BLOCKS, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(_MIN_BLOCKS, df.sparkSession.sparkContext.defaultParallelism)
     fractions = F.expr(f"array({', '.join(f'{step / blocks}D' for step in range(1, blocks))})")
-    cuts = df.agg(F.percentile_approx(column(ordering).cast("double"), fractions, 4 * blocks)).first()[0]
+    sketch = F.percentile_approx(column(ordering).cast("double"), fractions, 2 * blocks)
+    cuts = one_partition_per_core(df).agg(sketch).first()[0]
     splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     return Bucketizer(splits=splits, inputCol=ordering, outputCol=name)
 

@@ -24,7 +24,7 @@ from loadwright.functions.json_values import json_object_text
 from loadwright.functions.numbers import finite_or_null
 from loadwright.functions.text import is_blank
 from loadwright.functions.times import TIMESTAMP_TYPES, seconds_between
-from loadwright.operators.frames import constant_frame
+from loadwright.operators.frames import constant_frame, one_partition_per_core
 from loadwright.operators.ordering import top_per_group
 from loadwright.operators.quantiles import exact_quantiles
 from loadwright.operators.schemas import measure_columns
@@ -155,7 +155,7 @@ def approximate_distinct_profile(df: DataFrame, columns: Sequence[str] | None =
         estimate = F.least(F.hll_sketch_estimate(sketch), rows - nulls)
         return {"total_rows": rows, "null_count": nulls, "unique_estimate": estimate}
 
-    return measure_columns(df, _fields(df, columns, DataType), measures)
+    return measure_columns(one_partition_per_core(df), _fields(df, columns, DataType), measures)
 
 
 def approximate_quartile_profile(
@@ -169,7 +169,7 @@ def approximate_quartile_profile(
         extremes = {"value_count": F.count(value), "min_value": F.min(value), "max_value": F.max(value)}
         return extremes | {name: quartiles[index] for index, name in enumerate(QUARTILES)}
 
-    return measure_columns(df, _fields(df, columns, NumericType), measures)
+    return measure_columns(one_partition_per_core(df), _fields(df, columns, NumericType), measures)
 
 
 def measure_by_dimensions(df: DataFrame, dimensions: dict[str, Column], measure: str) -> DataFrame:

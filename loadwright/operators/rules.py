@@ -108,7 +108,10 @@ class Range(RowRule):
 
 @dataclass(frozen=True)
 class Pattern(RowRule):
-    """Values start with a match of a Java regular expression or, with ``whole``, are one. Missing values fail."""
+    """Values start with a match of a Java regular expression or, with ``whole``, are one. Missing values fail.
+
+    As in Python, character classes cover all of Unicode and only LF ends a line.
+    """
 
     column: str
     pattern: str
@@ -117,7 +120,8 @@ class Pattern(RowRule):
 
     def violations(self, schema: StructType) -> Column:
         text = _present_value(schema, self.column).cast("string")
-        matches = matches_wholly(text, self.pattern) if self.whole else text.rlike(rf"\A(?:{self.pattern})")
+        regex = f"(?Ud:{self.pattern})"
+        matches = matches_wholly(text, regex) if self.whole else text.rlike(rf"\A{regex}")
         return _count_true([~is_true(matches)])
 
 
@@ -242,6 +246,9 @@ RULE_TYPES = {
     for rule in (NotNull, Range, Pattern, Forbidden, Completeness, Freshness, Custom, Function, Unique, Referential)
 }
 
+# Other names under which existing rule files give a setting.
+_SYNONYMS = {"child_column": "column", "timestamp_column": "column", "function": "check"}
+
 
 def rules_from_specs(
     specs: Iterable[Mapping[str, Any]], parents: Mapping[str, DataFrame] | None = None, as_of: datetime | None = None
@@ -252,18 +259,27 @@ def rules_from_specs(
     """
     rules: list[Rule] = []
     for number, spec in enumerate(specs, 1):
-        settings = {"name": f"rule_{number}", **spec}
-        if settings.get("type") == Freshness.rule_type:
-            settings.setdefault("as_of", as_of)
+        settings = {"name": f"rule_{number}", **{_SYNONYMS.get(name, name): value for name, value in spec.items()}}
         try:
-            if "parent" in settings:
-                settings["parent"] = (parents or {})[settings["parent"]]
-            rules.append(RULE_TYPES[settings.pop("type")](**settings))
+            rules.append(_rule_from(settings, parents or {}, as_of))
         except (KeyError, TypeError) as error:
             rules.append(Invalid(settings["name"], f"cannot build a rule from {dict(spec)}: {error}"))
     return rules
 
 
+def _rule_from(settings: dict[str, Any], parents: Mapping[str, DataFrame], as_of: datetime | None) -> Rule:
+    rule_type = str(settings.pop("type")).lower()
+    if rule_type == "consistency":
+        rule_type = settings.pop("consistency_type", Referential.rule_type)
+    if rule_type == Custom.rule_type and callable(settings.get("check")):
+        rule_type = Function.rule_type
+    if rule_type == Freshness.rule_type:
+        settings.setdefault("as_of", as_of)
+    if "parent" in settings:
+        settings["parent"] = parents[settings["parent"]]
+    return RULE_TYPES[rule_type](**settings)
+
+
 def _present_value(schema: StructType, name: str) -> Column:
     """The column with null in place of NaN, which Spark would order above every number."""
     if name not in schema.names:

@@ -22,21 +22,22 @@ def identify_schemas(messages: DataFrame, registry: DataFrame) -> DataFrame:
     return identified.join(broadcast_if_small(registry), "schema_id", "left").select(*identified.columns, *entries)
 
 
-def schema_distribution(messages: DataFrame) -> DataFrame:
-    """For each topic and schema id its messages, partitions, offsets and share, and whether it is ``dominant``."""
+def schema_distribution(messages: DataFrame, per_partition: bool = False) -> DataFrame:
+    """Each schema id's messages, partitions, offsets and share in a topic or partition, and if it is ``dominant``."""
+    scope = PARTITION if per_partition else ["topic"]
     identified = evaluate_once(messages, schema_id=_schema_id()).where(F.col("schema_id").isNotNull())
-    usage = offset_bitmaps(identified, "schema_id").groupBy("topic", "schema_id").agg(
+    usage = offset_bitmaps(identified, "schema_id").groupBy(*scope, "schema_id").agg(
         distinct_messages().alias("messages"),
         F.sort_array(F.collect_set("partition_id")).alias("partitions"),
         F.min("low").alias("first_offset"),
         F.max("last").alias("last_offset"),
     )
-    topic = Window.partitionBy("topic")
+    peers = Window.partitionBy(*scope)
     return usage.withColumns(
         {
-            "percentage": F.col("messages") * 100 / F.sum("messages").over(topic),
-            "dominant": F.row_number().over(topic.orderBy(F.desc("messages"), "schema_id")) == 1,
-            "multiple_schemas": F.count("*").over(topic) > 1,
+            "percentage": F.col("messages") * 100 / F.sum("messages").over(peers),
+            "dominant": F.row_number().over(peers.orderBy(F.desc("messages"), "schema_id")) == 1,
+            "multiple_schemas": F.count("*").over(peers) > 1,
         }
     )
 

@@ -16,7 +16,7 @@ from loadwright.sources.versioned import VersionedTable
 from loadwright.workspace import output_folder
 
 CHANNEL_ROUTES = (
-    {"name": "task_failed", "condition": {"field": "failed", "op": "greater_than", "value": 0}, "branches": ["pager"]},
+    {"name": "task_failed", "condition": {"sql": "failed > 0"}, "branches": ["pager"]},
     {"name": "unsuccessful", "condition": {"field": "success", "value": False}, "branches": ["email", "chat"]},
     {"name": "late", "condition": {"field": "sla_missed", "value": True}, "branches": ["chat"]},
 )

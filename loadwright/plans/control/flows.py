@@ -18,20 +18,20 @@ from loadwright.sources.tables import read_table
 POLICY_ROUTES = (
     {
         "name": "large_premium",
-        "condition": {"field": "gross_written_premium", "op": "greater_than", "value": 50_000},
+        "condition": {"field": "gross_written_premium", "operator": "greater_than", "value": 50_000},
         "branches": ["review", "reinsure"],
     },
     {
         "name": "foreign",
-        "condition": {"field": "coverage_territory", "op": "not_equals", "value": "US"},
+        "condition": {"field": "coverage_territory", "operator": "not_equals", "value": "US"},
         "branches": ["review"],
     },
     {
         "name": "marine",
         "condition": {
             "all": [
-                {"field": "company_name", "op": "contains", "value": "Marine"},
-                {"field": "policy_end_date", "op": "not_null"},
+                {"field": "company_name", "operator": "contains", "value": "Marine"},
+                {"field": "policy_end_date", "operator": "not_null"},
             ]
         },
         "branches": ["marine"],
@@ -40,8 +40,8 @@ POLICY_ROUTES = (
         "name": "entered_after_hours",
         "condition": {
             "any": [
-                {"field": "created_date", "op": "weekend"},
-                {"not": {"field": "created_date", "op": "business_hours"}},
+                {"field": "created_date", "operator": "weekend"},
+                {"not": {"field": "created_date", "operator": "business_hours"}},
             ]
         },
         "branches": ["after_hours"],

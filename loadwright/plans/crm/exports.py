@@ -23,28 +23,28 @@ from loadwright.workspace import checkpoint, output_folder
 OPTED_IN_US = {"all": [{"field": "opted_in", "value": True}, {"field": "country_code", "value": "US"}]}
 EXPORT_FILTERS = {
     "range": {
-        "date_range": {"start": "2024-03-01", "end": "2024-03-31"},
+        "date_range": {"start_date": "2024-03-01", "end_date": "2024-03-31"},
         "conditions": [{"field": "country_code", "value": "CA"}],
     },
-    "range_days": {"date_range": {"start": "2024-03-01", "end": "2024-03-31", "day_bounds": True}},
+    "range_days": {"date_range": {"start_date": "2024-03-01", "end_date": "2024-03-31", "day_bounds": True}},
     "all_of": {
         "conditions": [
-            {"field": "country_code", "op": "equals", "value": "US"},
-            {"field": "age", "op": "greater_equal", "value": 65},
-            {"field": "age", "op": "less_equal", "value": 120},
-            {"field": "email", "op": "contains", "value": "example.org"},
+            {"field": "country_code", "operator": "equals", "value": "US"},
+            {"field": "age", "operator": "greater_equal", "value": 65},
+            {"field": "age", "operator": "less_equal", "value": 120},
+            {"field": "email", "operator": "contains", "value": "example.org"},
         ]
     },
     "any_of": {
         "logical_operator": "OR",
         "conditions": [
-            {"field": "age", "op": "less_than", "value": 18},
-            {"field": "age", "op": "greater_than", "value": 120},
-            {"field": "country_code", "op": "not_equals", "value": "US"},
-            {"field": "card", "op": "not_null"},
+            {"field": "age", "operator": "less_than", "value": 18},
+            {"field": "age", "operator": "greater_than", "value": 120},
+            {"field": "country_code", "operator": "not_equals", "value": "US"},
+            {"field": "card", "operator": "not_null"},
         ],
     },
-    "half_range": {"date_range": {"start": "2024-03-01"}},
+    "half_range": {"date_range": {"start_date": "2024-03-01"}},
 }
 
 

@@ -32,7 +32,7 @@ REQUIRED_COLUMNS = {
 }
 UPSTREAM_TABLES = {
     "policy_history": {"where": {"field": "policy_status", "value": "ACTIVE"}, "time_column": "created_date"},
-    "crm_contacts": {"where": {"field": "email", "op": "not_null"}, "time_column": "created_at"},
+    "crm_contacts": {"where": {"field": "email", "operator": "not_null"}, "time_column": "created_at"},
     "audit_events": {"where": {"field": "log_level", "value": "ERROR"}, "time_column": "event_ts"},
     "events": {"time_column": "ts"},
     "daily_reports": {"time_column": "created_at"},

@@ -44,13 +44,13 @@ LOAD_RULES = (
         "name": "known_operation",
         "type": "pattern",
         "column": "load_op",
-        "pattern": "(?i)insert|update|upsert|delete",
+        "pattern": "(?i-u)insert|update|upsert|delete",
         "whole": True,
     },
     {"name": "seq_unique", "type": "unique", "columns": ["load_seq"]},
     {"name": "email_complete", "type": "not_null", "columns": ["email"], "tolerance": 0.05},
 )
-ABOVE_DEBUG = {"field": "log_level", "op": "not_equals", "value": "DEBUG"}
+ABOVE_DEBUG = {"field": "log_level", "operator": "not_equals", "value": "DEBUG"}
 
 
 def read_work_item(value: bytes | None) -> dict[str, Any]:

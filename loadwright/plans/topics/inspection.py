@@ -20,9 +20,11 @@ def topic_schema_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return identify_schemas(read_table(spark, tables, "topic_messages"), registry)
 
 
-def topic_schema_distribution(spark: SparkSession, tables: str, *, allow_multiple: bool = True) -> DataFrame:
+def topic_schema_distribution(
+    spark: SparkSession, tables: str, *, per_partition: bool = False, allow_multiple: bool = True
+) -> DataFrame:
     """Measure which schemas each topic uses. Without ``allow_multiple``, a topic that mixes them is an error."""
-    usage = schema_distribution(read_table(spark, tables, "topic_messages"))
+    usage = schema_distribution(read_table(spark, tables, "topic_messages"), per_partition)
     if allow_multiple:
         return usage
     usage = checkpoint(usage)

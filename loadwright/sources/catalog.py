@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import ConfigurationError, TableStateError, require_choice
-from loadwright.functions.columns import quote_name
-from loadwright.operators.frames import conform, constant_frame
+from loadwright.functions.columns import column, quote_name, sum_or_zero
+from loadwright.operators.frames import conform, constant_frame, union_all
 
 EXISTENCE_RULES = ("raise", "ignore", "replace")
 LOAD_MODES = ("append", "overwrite", "replace")
@@ -54,6 +54,8 @@ def drop_table(spark: SparkSession, table: str, if_missing: str = "raise") -> bo
 
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Empty a managed table and keep its definition."""
+    if not spark.catalog.tableExists(table):
+        raise TableStateError(f"table {table} does not exist")
     spark.sql(f"TRUNCATE TABLE {_identifier(table)}")
 
 
@@ -121,7 +123,7 @@ def add_partitions(spark: SparkSession, table: str, partitions: Iterable[tuple[M
 
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """The registered partitions, with one text column for each partition column."""
-    names = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    names = [entry.name for entry in spark.catalog.listColumns(table) if entry.isPartition]
     values = F.str_to_map(F.replace("partition", F.lit("+"), F.lit("%2B")), F.lit("/"), F.lit("="))
     listed = spark.sql(f"SHOW PARTITIONS {_identifier(table)}")
     return listed.select(*(F.url_decode(values[name]).alias(name) for name in names))
@@ -132,11 +134,30 @@ def partition_exists(spark: SparkSession, table: str, values: Mapping[str, str])
     return not spark.sql(f"SHOW PARTITIONS {_identifier(table)} {_partition_clause(values)}").isEmpty()
 
 
+def partition_totals(spark: SparkSession, table: str, amount: str, expected: Iterable[str] = ()) -> DataFrame:
+    """The ``row_count`` and ``total`` of ``amount`` in each partition, as read through a table with one such column.
+
+    An ``expected`` partition that the catalog does not hold is listed too, as not ``registered``.
+    """
+    registered = list_partitions(spark, table)
+    (name,) = registered.columns
+    parts = [
+        constant_frame(spark, zip(expected), registered.schema),
+        registered.withColumn("_registered", F.lit(True)),
+        spark.table(table).select(column(name).cast("string"), column(amount).alias("_amount"), F.lit(1).alias("_row")),
+    ]
+    return union_all(parts).groupBy(column(name)).agg(
+        (F.count("_registered") > 0).alias("registered"),
+        F.count("_row").alias("row_count"),
+        sum_or_zero("_amount").alias("total"),
+    )
+
+
 def table_columns(spark: SparkSession, table: str) -> DataFrame:
     """A table's columns in order, with their types."""
     rows = [
-        (ordinal, column.name, column.dataType, column.nullable, column.isPartition)
-        for ordinal, column in enumerate(spark.catalog.listColumns(table), 1)
+        (ordinal, entry.name, entry.dataType, entry.nullable, entry.isPartition)
+        for ordinal, entry in enumerate(spark.catalog.listColumns(table), 1)
     ]
     schema = "ordinal int, column_name string, data_type string, nullable boolean, is_partition boolean"
     return constant_frame(spark, rows, schema)

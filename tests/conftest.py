@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with clock changes, to prove that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("loadwright-tests", "local[*]", settings)
+    # A failed task is tried a second time, as on a cluster.
+    session = build_session("loadwright-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -49,7 +49,11 @@ def test_batch_decoding_agrees_with_reading_one_record_at_a_time(spark):
 
 
 def test_all_avro_types(spark):
-    point = {"type": "record", "name": "Point", "fields": [{"name": "on", "type": "boolean"}, {"name": "next", "type": ["null", "Point"]}]}
+    point = {
+        "type": "record",
+        "name": "Point",
+        "fields": [{"name": "on", "type": "boolean"}, {"name": "next", "type": ["null", "Point"]}],
+    }
     schema = record_schema(
         ratio="float",
         amount="double",
@@ -80,7 +84,13 @@ def test_all_avro_types(spark):
 
 
 def test_a_broken_schema_decodes_nothing_and_raises_nothing(spark):
-    schemas = ["not JSON", '"string"', record_schema(a="Missing"), record_schema(a={"type": "fixed"}), record_schema(a=[])]
+    schemas = [
+        "not JSON",
+        '"string"',
+        record_schema(a="Missing"),
+        record_schema(a={"type": "fixed"}),
+        record_schema(a=[]),
+    ]
     assert decode(spark, [(b"\0\0", schema) for schema in schemas]) == [None] * len(schemas)
 
 

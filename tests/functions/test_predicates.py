@@ -41,12 +41,14 @@ def selected(spark):
     ],
 )
 def test_comparisons(selected, field, op, value, ids):
-    assert selected(compile_condition({"field": field, "op": op, "value": value})) == ids
+    assert selected(compile_condition({"field": field, "operator": op, "value": value})) == ids
 
 
 def test_conditions_nest(selected):
     odd = {"sql": "id % 2 = 1"}
-    assert selected(compile_condition({"any": [{"not": odd}, {"all": [odd, {"field": "name", "value": "b"}]}]})) == [2, 3, 4]
+    assert selected(
+        compile_condition({"any": [{"not": odd}, {"all": [odd, {"field": "name", "value": "b"}]}]})
+    ) == [2, 3, 4]
     with pytest.raises(ConfigurationError):
         compile_condition({"column": "id"})
 
@@ -56,11 +58,36 @@ def test_conditions_nest(selected):
     [
         ({}, [1, 2, 3, 4]),
         ({"logical_operator": "or"}, [1, 2, 3, 4]),
-        ({"date_range": {"start": FRIDAY_MORNING, "end": "2024-03-02"}, "conditions": [{"sql": "false"}]}, [2]),
-        ({"date_range": {"start": "2024-03-01", "end": "2024-03-01", "day_bounds": True}}, [1, 2]),
-        ({"date_range": {"end": "2024-03-01"}, "conditions": [{"field": "id", "value": 4}]}, [4]),
+        (
+            {"date_range": {"start_date": FRIDAY_MORNING, "end_date": "2024-03-02"}, "conditions": [{"sql": "false"}]},
+            [2],
+        ),
+        ({"date_range": {"start_date": "2024-03-01", "end_date": "2024-03-01", "day_bounds": True}}, [1, 2]),
+        ({"date_range": {"end_date": "2024-03-01"}, "conditions": [{"field": "id", "value": 4}]}, [4]),
         ({"conditions": [{"field": "name", "value": "abcdef"}], "max_value_length": 3}, [1]),
     ],
 )
 def test_filters(selected, spec, ids):
     assert selected(compile_filter(spec, date_field="at")) == ids
+
+
+@pytest.mark.parametrize(
+    "spec",
+    [
+        {"condition": []},
+        {"conditions": [{"field": "id", "op": "less_than", "value": 1}]},
+        {"date_range": {"from": "2024-01-01", "end_date": "2024-02-01"}},
+    ],
+)
+def test_a_misspelt_setting_is_refused(spark, spec):
+    with pytest.raises(ConfigurationError, match="unknown settings"):
+        compile_filter(spec)
+
+
+@pytest.mark.parametrize(
+    ("operator", "value", "ids"),
+    [("greaterThanOrEqual", 11, [11]), ("IN", [1, 99], [1]), ("between", [2, 3], [2, 3]), ("like", "1_", [10, 11])],
+)
+def test_the_operators_of_crm_filters(spark, operator, value, ids):
+    selected = compile_filter({"conditions": [{"field": "id", "operator": operator, "value": value}]})
+    assert [row.id for row in spark.range(12).where(selected).collect()] == ids

@@ -37,7 +37,9 @@ def test_strftime_agrees_with_python_across_a_clock_change(spark):
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
     start = times.timestamp_literal(datetime(2024, 3, 10, 2, tzinfo=timezone(timedelta(hours=2))))
-    hours = evaluate(spark, lambda end: times.hours_between(start, end), [datetime(2024, 3, 10, 4, 30)], "timestamp_ntz")
+    hours = evaluate(
+        spark, lambda end: times.hours_between(start, end), [datetime(2024, 3, 10, 4, 30)], "timestamp_ntz"
+    )
     assert hours == [4.5]
     moments = [datetime(1970, 1, 1, 0, 0, 0, 1999), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
     assert evaluate(spark, times.epoch_millis, moments, "timestamp_ntz") == [1, -1]
@@ -53,7 +55,13 @@ def test_only_wholly_valid_json_is_parsed(spark):
 
 @pytest.mark.parametrize(
     ("path", "text", "integer"),
-    [("a b.c[1][0]", None, 7), ("a b.c[0]", "7", None), ("a b.c[2]", None, None), ("a b.C[0]", None, None), ("f", None, None)],
+    [
+        ("a b.c[1][0]", None, 7),
+        ("a b.c[0]", "7", None),
+        ("a b.c[2]", None, None),
+        ("a b.C[0]", None, None),
+        ("f", None, None),
+    ],
 )
 def test_json_paths_keep_types_apart(spark, path, text, integer):
     def both(value):
@@ -71,7 +79,12 @@ def test_globs_agree_with_fnmatch(spark):
 
 
 def test_date_tokens_inside_words_are_no_wildcards(spark):
-    keys = {"f/1/summary_20240101.csv": True, "f/1/2/summary_.csv": True, "f/1/suXary_1.csv": False, "f/1/summaryX1.csv": False}
+    keys = {
+        "f/1/summary_20240101.csv": True,
+        "f/1/2/summary_.csv": True,
+        "f/1/suXary_1.csv": False,
+        "f/1/summaryX1.csv": False,
+    }
     matches = evaluate(spark, lambda key: paths.matches_template(key, "f/{day}/summary_YYYYmmDD.csv"), list(keys))
     assert matches == list(keys.values())
 
@@ -83,7 +96,12 @@ def test_checksums(spark, algorithm):
 
 
 def test_templates_format_by_type_and_leave_nulls_empty(spark):
-    rows = frame(spark, "name string, amount decimal(18,2), day date", ("a\r\nb", Decimal("-1234.5"), date(2024, 2, 1)), [None] * 3)
+    rows = frame(
+        spark,
+        "name string, amount decimal(18,2), day date",
+        ("a\r\nb", Decimal("-1234.5"), date(2024, 2, 1)),
+        [None] * 3,
+    )
     template = "{{{name}}} {amount:$,.2f} {amount:.1f} {day} {day:%d.%m.}"
     rendered = [text for (text,) in rows.select(render_template(template, rows.schema)).collect()]
     assert rendered == ["{a  b} $-1,234.50 -1234.5 2024-02-01 01.02.", "{}    "]

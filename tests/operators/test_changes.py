@@ -31,7 +31,9 @@ def test_keyed_changes(spark, operation, expected):
 
 
 def test_key_delta_keeps_repeats_and_ignores_null_keys(spark):
-    current, previous = frame(spark, "id int, value string", *TARGET), frame(spark, "id int, value string", (2, "x"), (5, "x"))
+    current, previous = frame(spark, "id int, value string", *TARGET), frame(
+        spark, "id int, value string", (2, "x"), (5, "x")
+    )
     adds, removes = key_delta(current, previous, ["id"])
     assert_rows(adds, TARGET[:2])
     assert_rows(removes, [(5, "x")])
@@ -49,7 +51,9 @@ def test_upserting_the_same_records_again_changes_no_value(spark):
 def test_a_change_log_acts_as_if_applied_record_by_record(spark, seed):
     generator = random.Random(seed)
     operations = ["insert", "UPDATE", "update", "update", "Upsert", "delete", " delete", None]
-    sequences = sorted({generator.choice([1, -1]) * generator.getrandbits(generator.randint(3, 62)) for _ in range(3000)})
+    sequences = sorted(
+        {generator.choice([1, -1]) * generator.getrandbits(generator.randint(3, 62)) for _ in range(3000)}
+    )
     keys = [0] * 60 + [None, *range(1, 120)]
     records = [(seq, generator.choice(operations), generator.choice(keys), f"v{seq}") for seq in sequences]
     start = {key: (key, "first", "extra", None) for key in range(0, 200, 2)}

@@ -27,11 +27,15 @@ def test_exact_quantiles(spark, max_sorted_values):
     }
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     rows += [("single", math.nan), ("single", math.inf), ("no value", None)]
-    found = exact_quantiles(frame(spark, "name string, value double", *rows), ["name"], "value", FRACTIONS, max_sorted_values)
+    found = exact_quantiles(
+        frame(spark, "name string, value double", *rows), ["name"], "value", FRACTIONS, max_sorted_values
+    )
     quantiles = {row.name: row[1:] for row in found.collect()}
     assert set(quantiles) == set(groups)
     for name, values in groups.items():
-        np.testing.assert_allclose(quantiles[name], np.quantile(values, list(FRACTIONS.values())), rtol=5e-16, atol=1e-320)
+        np.testing.assert_allclose(
+            quantiles[name], np.quantile(values, list(FRACTIONS.values())), rtol=5e-16, atol=1e-320
+        )
 
 
 def test_row_numbers_run_through_all_partitions(spark):

@@ -64,7 +64,9 @@ def test_each_rule(table, rule, violations, observed, passed):
     ],
 )
 def test_a_broken_rule_fails_alone(table, broken):
-    suite = rules.rules_from_specs([{"name": "sound", "type": "not_null", "columns": ["id"]}, {"name": "broken", **broken}])
+    suite = rules.rules_from_specs(
+        [{"name": "sound", "type": "not_null", "columns": ["id"]}, {"name": "broken", **broken}]
+    )
     results = run_suite(table, suite, threshold=0.5).select("rule_name", "passed", F.col("error") != "", "suite_passed")
     assert_rows(results, [("sound", True, None, True), ("broken", False, True, True)])
 
@@ -100,3 +102,17 @@ def test_gates(table):
     gates.enforce(checks.where("passed"))
     with pytest.raises(CheckFailed, match="few failed at 4"):
         gates.enforce(checks)
+
+
+def test_rule_files_may_use_the_longer_names(spark):
+    table = frame(spark, "id int, boss int, name string, seen timestamp_ntz", (1, 7, "Zoë", NOON), (2, 1, "a b", NOON))
+    specs = [
+        {"type": "Consistency", "consistency_type": "referential", "parent_column": "id", "child_column": "boss"},
+        {"type": "freshness", "timestamp_column": "seen"},
+        {"type": "custom", "function": lambda rows: rows.count() == 2},
+        {"type": "pattern", "column": "name", "pattern": r"^\w+$"},
+        {"type": "custom", "function": "text is never run as code"},
+    ]
+    results = run_suite(table, rules.rules_from_specs(specs, as_of=NOON)).select("rule_type", "violations", "passed")
+    expected = [("referential", 1, False), ("freshness", None, True), ("function", None, True), ("pattern", 1, False)]
+    assert_rows(results, [*expected, ("invalid", None, False)])

@@ -54,7 +54,11 @@ def test_an_items_pieces_are_combined_and_fail_together(spark):
     results = for_each_item(table, "item", measure, "rows int, top bigint", combine={"top": F.max})
     assert_rows(
         results,
-        [(0, 0, "success", 34, 99, None), (1, 1, "success", 33, 97, None), (2, 2, "failed", None, None, "KeyError: 'unlucky'")],
+        [
+            (0, 0, "success", 34, 99, None),
+            (1, 1, "success", 33, 97, None),
+            (2, 2, "failed", None, None, "KeyError: 'unlucky'"),
+        ],
     )
     with pytest.raises(PythonException, match="unlucky"):
         for_each_item(table, "item", measure, "rows int", fail_fast=True)

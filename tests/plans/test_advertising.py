@@ -10,7 +10,9 @@ from tests.support import assert_equals_sql, assert_rows, data_files
 
 
 def snapshot(name, day, *emails):
-    return [{"list_name": name, "snapshot_date": date(2024, 1, day), "email": email, "phone": email} for email in emails]
+    return [
+        {"list_name": name, "snapshot_date": date(2024, 1, day), "email": email, "phone": email} for email in emails
+    ]
 
 
 @pytest.fixture
@@ -33,7 +35,9 @@ def test_an_empty_side_of_a_delta_gets_no_output(spark, made, out):
     made.add("audience_members", snapshot("new", 1, "a", "a", "b", None))
     advertising.audience_email_delta(spark, made.path, str(out))
     assert {(file.parent.name, file.suffix) for file in data_files(out / "delta")} == {("change=add", ".csv")}
-    assert_rows(spark.read.json(f"{out}/counts").select("list_name", "change", "emails", "rows"), [("new", "add", 2, 3)])
+    assert_rows(
+        spark.read.json(f"{out}/counts").select("list_name", "change", "emails", "rows"), [("new", "add", 2, 3)]
+    )
 
 
 def test_uploads_are_written_and_counted_per_list(spark, lists, out):
@@ -43,7 +47,16 @@ def test_uploads_are_written_and_counted_per_list(spark, lists, out):
 
 
 def test_prices_become_exact_micros(spark, made):
-    prices = {900.1: 900_100_000, -5e-7: -1, 2.5e-6: 3, 9.2e12: 92 * 10**17, 9.3e12: 0, math.inf: 0, math.nan: 0, None: 0}
+    prices = {
+        900.1: 900_100_000,
+        -5e-7: -1,
+        2.5e-6: 3,
+        9.2e12: 92 * 10**17,
+        9.3e12: 0,
+        math.inf: 0,
+        math.nan: 0,
+        None: 0,
+    }
     made.add("part", [{"p_partkey": n, "p_retailprice": price, "p_brand": ""} for n, price in enumerate(prices)])
     assets = advertising.ad_price_assets(spark, made.path).select("asset_id", "amount_micros", "asset_set", "set_size")
     assert_rows(assets, [(n, micros, "", len(prices)) for n, micros in enumerate(prices.values())])

@@ -25,7 +25,9 @@ def test_for_each_territory(spark, sample, made):
 
 def test_a_condition_sees_the_table_as_earlier_steps_left_it(spark, made):
     contacts = [("a", "1", "de"), ("b", None, None), (None, "2", None)]
-    made.add("crm_contacts", [dict(zip(("email", "fax", "country_code"), c), contact_id=n) for n, c in enumerate(contacts)])
+    made.add(
+        "crm_contacts", [dict(zip(("email", "fax", "country_code"), c), contact_id=n) for n, c in enumerate(contacts)]
+    )
     job = control.registered_transform_chain
     assert_rows(job(spark, made.path), [(0, "a", "de", ["drop_null_email", "require_fax"])])
     assert_equals_sql(job(spark, made.path), made, equivalent_sql(job))

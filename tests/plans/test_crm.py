@@ -26,9 +26,13 @@ def test_crm_upload_format(spark, sample, made):
     times = [datetime(2024, 3, 10, hour, 5, 9, 999_999) for hour in (0, 2, 11, 12, 13, 23, 1, 1)]
     made.add("crm_contacts", sample.rows("crm_contacts"))
     awkward = enumerate(zip(balances, times))
-    made.add("crm_contacts", [{"contact_id": -n, "balance": b, "created_at": t, "note": "🚚" * 4001} for n, (b, t) in awkward])
+    made.add(
+        "crm_contacts", [{"contact_id": -n, "balance": b, "created_at": t, "note": "🚚" * 4001} for n, (b, t) in awkward]
+    )
     formatted = crm.crm_upload_format(spark, made.path)
-    assert_rows(formatted, [[upload_text(row[name]) for name in formatted.columns] for row in made.rows("crm_contacts")])
+    assert_rows(
+        formatted, [[upload_text(row[name]) for name in formatted.columns] for row in made.rows("crm_contacts")]
+    )
 
 
 def test_crm_batched_upload(spark, sample, out):
@@ -93,7 +97,9 @@ def test_change_results_are_counted_and_failures_kept(spark, small, out):
 
 
 def test_upsert_by_external_id_sets_unusable_records_aside(spark, made, out):
-    made.add("crm_contacts", [{"contact_id": n, "customer_id": c, "email": "old"} for n, c in enumerate([1, 2, 2, None])])
+    made.add(
+        "crm_contacts", [{"contact_id": n, "customer_id": c, "email": "old"} for n, c in enumerate([1, 2, 2, None])]
+    )
     loads = [{"load_seq": n, "customer_id": c, "received_at": NOON} for n, c in enumerate([1, 2, 3, None])]
     made.add("contact_loads", loads)
     job = crm.crm_upsert_by_external_id

@@ -50,7 +50,9 @@ def uploads(made, sample):
 def csv_files(tables):
     for file in tables.objects("uploads"):
         if file["object_key"].lower().endswith(".csv"):
-            header, *records = [row for row in csv.reader(io.StringIO(as_text(file["body"]), newline="")) if row] or [[]]
+            header, *records = [
+                row for row in csv.reader(io.StringIO(as_text(file["body"]), newline="")) if row
+            ] or [[]]
             yield file, header, records
 
 
@@ -129,7 +131,9 @@ def merged_one_by_one(tables):
         rows = [dict(zip(header, fields)) for fields in records]
         if not set(HEADERS) <= set(header) or any(len(fields) != len(header) for fields in records):
             refused.add(file["object_key"])
-        elif not all(re.fullmatch(r"[0-9]{1,18} [0-9]+(\.[0-9]+)?", f"{r['id']} {r['value']}") and r["name"] for r in rows):
+        elif not all(
+            re.fullmatch(r"[0-9]{1,18} [0-9]+(\.[0-9]+)?", f"{r['id']} {r['value']}") and r["name"] for r in rows
+        ):
             refused.add(file["object_key"])
         else:
             for row in rows:

@@ -159,7 +159,16 @@ def test_reloading_a_shortened_document_leaves_no_stale_chunks(spark, tmp_path,
 
 
 def test_document_chunks(spark, sample, made, out):
-    texts = [None, "", " ", "a" * 2000, "a" * 2001, "🚚" * 4100, "a" * 510 + " " + "b" * 3000, "a" * 511 + "\r" + "b" * 1600]
+    texts = [
+        None,
+        "",
+        " ",
+        "a" * 2000,
+        "a" * 2001,
+        "🚚" * 4100,
+        "a" * 510 + " " + "b" * 3000,
+        "a" * 511 + "\r" + "b" * 1600,
+    ]
     made.add("documents", sample.rows("documents"))
     made.add("documents", [{"doc_id": -n, "text": text} for n, text in enumerate(texts * 2, 1)])
     documents = {row["doc_id"]: row for row in made.rows("documents")}
@@ -274,7 +283,10 @@ def test_binder_page_text(spark, made):
 def test_page_sections_from_a_vision_model(spark, made):
     made.add("stored_objects", [stored("docs", "a.pdf", b"%PDF")])
     # Made-up answers in place of a model's.
-    answers = ['```json\n[{"content": "| a |", "type": "table", "section": "Limits", "security": "PII"}]\n```', "Sorry."]
+    answers = [
+        '```json\n[{"content": "| a |", "type": "table", "section": "Limits", "security": "PII"}]\n```',
+        "Sorry.",
+    ]
     sections = knowledge.page_image_sections(spark, made.path, vision_model=lambda pdf: answers)
     assert_rows(
         sections,

@@ -27,11 +27,18 @@ AWKWARD_FILES = {
     "cut.txt.gz": gzip.compress(SOUND.encode())[:-5],
     "plain.txt.gz": SOUND,
     "unfetched.txt": None,
-    "labels.txt": f"Policy Number:\nPolicy Number: X\n Company: B\npolicy type: C\n{RULE}\nPolicy Number:  A \nCompany:\t",
+    "labels.txt": (
+        f"Policy Number:\nPolicy Number: X\n Company: B\npolicy type: C\n{RULE}\nPolicy Number:  A \nCompany:\t"
+    ),
     "rules.txt": f"{RULE}=\nPolicy Number: A\r\n{RULE}\r\nCompany: B\n{RULE}\n \n POLICY RECORD \n{RULE}",
     "dates.txt": f"\n{RULE}\n".join(
         f"Start Date: {start}\nEnd Date: {end}"
-        for start, end in [("2024-02-30", "2024-03-01"), ("2024-01-01", "2024-01-01"), ("", "2024-1-1"), ("0000-01-01", "")]
+        for start, end in [
+            ("2024-02-30", "2024-03-01"),
+            ("2024-01-01", "2024-01-01"),
+            ("", "2024-1-1"),
+            ("0000-01-01", ""),
+        ]
     ),
 }
 
@@ -169,7 +176,9 @@ def book(made):
     made.add("policy_history", [*map(policy, range(100)), *awkward])
     made.add("policy_lookups", [{"lookup_id": 1, "lookup_table": "policy_types", "lookup_name": "Marine"}])
     ids = [2**40, 5, -3, 70_000, 6]
-    made.add("policy_endorsements", [{"endorsement_id": n, "policy_id": 1, "endorsement_description": f"e{n}"} for n in ids])
+    made.add(
+        "policy_endorsements", [{"endorsement_id": n, "policy_id": 1, "endorsement_description": f"e{n}"} for n in ids]
+    )
     made.add("policy_endorsements", [{"endorsement_id": 7, "policy_id": 2, "endorsement_description": ""}])
     return made
 
@@ -191,7 +200,9 @@ def test_text_load_leaves_all_its_outputs_and_can_be_repeated(spark, book, out):
         summary = policies.policy_history_text_load(spark, book.path, str(out))
         assert_equals_sql(summary, book, equivalent_sql(policies.policy_history_text_load))
     text = out / "text" / "2024-01-01"
-    assert sorted(str(file.parent.relative_to(text)) for file in data_files(text)) == [".", ".", "2024/03/10", "2024/06/30"]
+    assert sorted(
+        str(file.parent.relative_to(text)) for file in data_files(text)
+    ) == [".", ".", "2024/03/10", "2024/06/30"]
     assert read_json(text / "metadata.json")["processing"]["total_records"] == 105
     assert read_json(out / "quality" / "2024-01-01" / "quality_metrics.json")["completeness"] == 3
     verification = read_json(out / "archive" / "2024-01-01" / "verification.json")
@@ -236,4 +247,6 @@ def test_a_closed_gate_is_recorded_and_can_stop_the_load(spark, book, out):
     with pytest.raises(CheckFailed, match="dependencies"):
         gate(spark, book.path, str(out), stop_on_failure=True)
     checks = read_json(out / "validation_summary.json")["checks"]
-    assert {check["check_name"] for check in checks if not check["passed"]} == {"broker_data", "dependencies", "overall"}
+    assert {
+        check["check_name"] for check in checks if not check["passed"]
+    } == {"broker_data", "dependencies", "overall"}

@@ -15,7 +15,9 @@ def contacts(made, sample):
     texts = [*AWKWARD_TEXTS, "a", "a1", "-", "éß٣", "ǅ𝐀"]
     made.add("crm_contacts", sample.rows("crm_contacts"))
     columns = ("ssn", "card", "phone", "email")
-    made.add("crm_contacts", [dict.fromkeys(columns, t) | {"contact_id": -n, "customer_id": n} for n, t in enumerate(texts)])
+    made.add(
+        "crm_contacts", [dict.fromkeys(columns, t) | {"contact_id": -n, "customer_id": n} for n, t in enumerate(texts)]
+    )
     return made
 
 

@@ -69,7 +69,10 @@ def test_quality_sample(spark, large, made):
 def test_a_suite_takes_other_sources_and_can_fail(spark, small):
     path = f"{small.path}/crm_contacts.parquet"
     usual = quality.contact_quality_suite(spark, small.path)
-    for source in ({"source_type": "parquet", "location": path}, {"source_type": "sql", "location": f"FROM parquet.`{path}`"}):
+    for source in (
+        {"source_type": "parquet", "location": path},
+        {"source_type": "sql", "location": f"FROM parquet.`{path}`"},
+    ):
         assert_rows(quality.contact_quality_suite(spark, "", source=source), usual)
     with pytest.raises(CheckFailed, match="email_pattern"):
         quality.contact_quality_suite(spark, small.path, fail_on_error=True)

@@ -18,7 +18,15 @@ ADDRESS = ("bucket_name", "object_key", "size_bytes")
 
 
 def test_mainframe_landing_compares_keys_literally(spark, made, out):
-    drops = {"A.B#1_0.dat": "x", "A%#1_0.dat": "x", "x/y#R#2/3_0.dat": "x", "E#4": "", "E#5": "x", "#": "x", "none": "x"}
+    drops = {
+        "A.B#1_0.dat": "x",
+        "A%#1_0.dat": "x",
+        "x/y#R#2/3_0.dat": "x",
+        "E#4": "",
+        "E#5": "x",
+        "#": "x",
+        "none": "x",
+    }
     zone = ["landing/AxB/op_date_ts=1/f", "landing/A%/op_date_ts=", "landing/archive/x/y/op_date_ts=2/3/f"]
     made.add("stored_objects", [stored("mainframe", key, body) for key, body in drops.items()])
     made.add("stored_objects", [stored("raw", key) for key in [*zone, "landing/archive/A.B/op_date_ts=11/f"]])
@@ -28,14 +36,19 @@ def test_mainframe_landing_compares_keys_literally(spark, made, out):
 
     listing = {tuple(row) for row in spark.read.parquet(f"{out}/listing").select(*ADDRESS).collect()}
     assert len(listing) == len(made.rows("stored_objects"))
-    assert {("raw", "landing/A.B/op_date_ts=1/A.B#1_0.dat", 1), ("raw", "landing/archive/E/op_date_ts=4/E#4", 0)} < listing
+    assert {
+        ("raw", "landing/A.B/op_date_ts=1/A.B#1_0.dat", 1),
+        ("raw", "landing/archive/E/op_date_ts=4/E#4", 0),
+    } < listing
     assert ("mainframe", "A.B#1_0.dat", 1) not in listing
     assert job(spark, made.path, pick="newest").where("feed = 'A.B'").first().object_key == "A.B#0_9.dat"
 
 
 def test_rotation_supersedes_archived_files_and_touches_nothing_else(spark, made, out):
     files = {"landing/a/landing/b": "new", "landing/archive/a/landing/b": "", "landing/archived": "x", "Landing/c": "x"}
-    made.add("stored_objects", [stored("raw", key, body) for key, body in files.items()] + [stored("docs", "landing/d")])
+    made.add(
+        "stored_objects", [stored("raw", key, body) for key, body in files.items()] + [stored("docs", "landing/d")]
+    )
     job = storage.landing_rotation
     assert_equals_sql(job(spark, made.path, str(out)), made, equivalent_sql(job))
     assert_rows(
@@ -57,7 +70,9 @@ def test_planning_again_after_a_sync_gives_only_skips(spark, small, made, out):
     assert report["files_copied"] == actions.count("copy_new") + actions.count("copy_changed") > 0
     assert report["files_deleted"] == actions.count("delete")
 
-    mirror = [{**row.asDict(), "bucket_name": "remote"} for row in spark.read.parquet(f"{out}/target_listing").collect()]
+    mirror = [
+        {**row.asDict(), "bucket_name": "remote"} for row in spark.read.parquet(f"{out}/target_listing").collect()
+    ]
     made.add("stored_objects", small.objects("reports") + mirror)
     again = storage.directory_sync(spark, made.path, f"{out}/again", dry_run=True)
     assert {row.action for row in again.collect()} == {"skip"}
@@ -89,7 +104,10 @@ def test_batch_archive_report(spark, sample, out):
 
 
 def test_archiving_again_leaves_one_copy(spark, made, out):
-    made.add("stored_objects", [stored("stage", "a.txt", b"\xff\x00\n"), stored("stage", "b.json"), stored("stage", "c.txt", None)])
+    made.add(
+        "stored_objects",
+        [stored("stage", "a.txt", b"\xff\x00\n"), stored("stage", "b.json"), stored("stage", "c.txt", None)],
+    )
     job, folder = storage.extract_archive_index, out / "archive" / "2024-07-01"
     for _ in range(2):
         assert_equals_sql(job(spark, made.path, str(out)), made, equivalent_sql(job))
@@ -100,7 +118,10 @@ def test_archiving_again_leaves_one_copy(spark, made, out):
 
 @pytest.mark.parametrize(
     ("job", "folder", "count"),
-    [(storage.retention_expiry, "expiring", "expired_files"), (storage.file_pattern_watch, "files/valid=true", "valid_files")],
+    [
+        (storage.retention_expiry, "expiring", "expired_files"),
+        (storage.file_pattern_watch, "files/valid=true", "valid_files"),
+    ],
 )
 def test_the_counted_files_are_listed(spark, small, out, job, folder, count):
     counted = sum(row[count] for row in job(spark, small.path, str(out)).collect())

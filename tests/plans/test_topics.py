@@ -58,7 +58,9 @@ def distinct_messages(tables):
 
 
 def avro_schemas(tables):
-    return {row["schema_id"]: row["schema_text"] for row in tables.rows("schema_registry") if row["schema_type"] == "AVRO"}
+    return {
+        row["schema_id"]: row["schema_text"] for row in tables.rows("schema_registry") if row["schema_type"] == "AVRO"
+    }
 
 
 def frame_id(value):
@@ -118,7 +120,9 @@ def test_topic_avro_to_table(spark, broker, out):
 
 
 def test_topic_policy_merge(spark, broker):
-    complete = [(row, record) for row, _, _, record in decoded_changes(broker) if None not in map(record.get, FIELDS[:3])]
+    complete = [
+        (row, record) for row, _, _, record in decoded_changes(broker) if None not in map(record.get, FIELDS[:3])
+    ]
     complete.sort(key=lambda change: [change[0][name] for name in ("msg_ts", "partition_id", "msg_offset")])
     latest = {record["policy_number"]: (row["msg_ts"], record) for row, record in complete}
     expected = []
@@ -221,3 +225,11 @@ def test_message_publish(spark, sample, out):
         assert json.loads(row.msg_value) == {name: value and str(value) for name, value in members.items()}
         assert {name: row[name] for name in members} == members
         assert row.headers == ["source=policy_history", *([] if territory is None else [f"territory={territory}"])]
+
+
+def test_schemas_can_be_measured_per_partition(spark, made):
+    ids = {(0, 0): 101, (0, 1): 102, (0, 2): 102, (1, 0): 101}
+    made.add("topic_messages", [message(offset, framed(n, b""), partition=part) for (part, offset), n in ids.items()])
+    usage = topics.topic_schema_distribution(spark, made.path, per_partition=True)
+    found = usage.select("partition_id", "schema_id", "dominant", "multiple_schemas")
+    assert_rows(found, [(0, 101, False, True), (0, 102, True, True), (1, 101, True, False)])

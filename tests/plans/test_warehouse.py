@@ -24,7 +24,13 @@ def test_every_format_keeps_every_value(spark, made, out):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123_456)
     balances = [math.nan, math.inf, -math.inf, 5e-324, None]
     rows = [
-        {"contact_id": n, "last_name": text, "note": text, "balance": balances[n % 5], "created_at": text and moment or None}
+        {
+            "contact_id": n,
+            "last_name": text,
+            "note": text,
+            "balance": balances[n % 5],
+            "created_at": text and moment or None,
+        }
         for n, text in enumerate(AWKWARD_TEXTS)
     ]
     made.add("crm_contacts", rows)

@@ -22,14 +22,19 @@ OBJECTS = "object_key string, body binary"
 @pytest.mark.parametrize(("separator", "header"), [(",", True), ("|", False), ("\x01", False)])
 def test_delimited_text_keeps_every_value(spark, out, separator, header):
     symbols = ['"', "\\", "\r", "\n", " ", "#", "\0", "\ufeff", separator]
-    texts = [*AWKWARD_TEXTS, *("".join(parts) for size in (1, 2, 3) for parts in itertools.product(symbols, repeat=size))]
+    texts = [
+        *AWKWARD_TEXTS,
+        *("".join(parts) for size in (1, 2, 3) for parts in itertools.product(symbols, repeat=size)),
+    ]
     rows = frame(spark, "first string, last string", *zip(texts, texts))
     assert datasets.write_dataset(rows, str(out), "csv", header=header, separator=separator) == len(texts)
     assert_rows(datasets.read_dataset(spark, str(out), "csv", rows.schema, header=header, separator=separator), rows)
 
 
 def test_plain_text_has_one_line_per_row(spark, out):
-    datasets.write_dataset(frame(spark, "a int, b string", (1, "x\ny"), (None, "z")), str(out), "txt", compression="bzip2")
+    datasets.write_dataset(
+        frame(spark, "a int, b string", (1, "x\ny"), (None, "z")), str(out), "txt", compression="bzip2"
+    )
     assert_rows(datasets.read_dataset(spark, str(out), "text", ""), [("1,x\\ny",), (",z",)])
 
 
@@ -94,7 +99,9 @@ def test_folders_outside_a_slice_are_not_read(spark, out):
     datasets.write_dataset(rows, str(out), partition_by=["day"])
     # A file that is damaged on purpose: reading it would fail.
     (out / "day=20" / "damaged.parquet").write_bytes(b"not Parquet")
-    assert_rows(read_partition_slice(spark, str(out), rows.schema, "day", "1", "2"), [(1, "1"), (2, "10"), (3, "2"), (5, "1/x")])
+    assert_rows(
+        read_partition_slice(spark, str(out), rows.schema, "day", "1", "2"), [(1, "1"), (2, "10"), (3, "2"), (5, "1/x")]
+    )
     assert read_partition_slice(spark, str(out), rows.schema, "day", "3", "4").isEmpty()
 
 

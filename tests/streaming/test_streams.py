@@ -73,12 +73,23 @@ def test_stream_message_processing(spark, sample, made):
 
 
 def change(sequence, operation, contact=1, **columns):
-    return {"load_seq": sequence, "load_op": operation, "contact_id": contact, "email": "e", "received_at": NOON, **columns}
+    return {
+        "load_seq": sequence,
+        "load_op": operation,
+        "contact_id": contact,
+        "email": "e",
+        "received_at": NOON,
+        **columns,
+    }
 
 
 def test_a_late_upsert_does_not_undo_a_delete(spark, made, out):
     made.add("crm_contacts", [{"contact_id": 1}])
-    arrivals = [[change(5, "delete"), change(6, "merge")], [change(4, "upsert"), change(7, "insert", None)], [change(8, "UPDATE")]]
+    arrivals = [
+        [change(5, "delete"), change(6, "merge")],
+        [change(4, "upsert"), change(7, "insert", None)],
+        [change(8, "UPDATE")],
+    ]
     tables = []
     for records in arrivals:
         made.add("contact_loads", records)

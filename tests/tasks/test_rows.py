@@ -80,11 +80,13 @@ def test_catalog_tasks(spark, people, tmp_path, out):
         )
     assert_rows(registered, [("01",), ("02",)])
     script = "SELECT name FROM $db.people JOIN $db.days USING (id) WHERE day = :day"
-    assert_rows(tasks.run_sql(spark, script=script, variables={"db": database}, parameters={"day": "02"}), [("Bo Tan",)])
+    assert_rows(
+        tasks.run_sql(spark, script=script, variables={"db": database}, parameters={"day": "02"}), [("Bo Tan",)]
+    )
 
 
 def test_export_and_delta(spark, people, out):
-    selection = {"conditions": [{"field": "id", "op": "greater_than", "value": 1}]}
+    selection = {"conditions": [{"field": "id", "operator": "greater_than", "value": 1}]}
     assert_rows(tasks.export(spark, source=people, target=f"{out}/later", selection=selection), [(2,)])
     counts = tasks.write_key_delta(spark, current=parquet(out / "later"), previous=people, keys=["id"], target=str(out))
     assert_rows(counts, [(0, 1)])
