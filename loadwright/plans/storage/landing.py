@@ -20,7 +20,7 @@ RAW_BUCKET = "raw"
 def mainframe_file_landing(
     spark: SparkSession, tables: str, output: str | None = None, *, bucket: str = "mainframe", pick: str = "oldest"
 ) -> DataFrame:
-    """Land the next waiting file of each mainframe feed, unless the feed is busy or done, or the file is empty.
+    """Choose the next file to land for each mainframe feed, unless the feed is busy or done, or the file is empty.
 
     ``listing`` is the store's listing, without bodies, once the chosen files have moved.
     """
@@ -33,7 +33,7 @@ def mainframe_file_landing(
 
 
 def landing_rotation(spark: SparkSession, tables: str, output: str | None = None, *, archive: bool = True) -> DataFrame:
-    """Move everything in the landing zone to its archive folder; with ``archive`` off, nothing moves.
+    """Plan the move of everything in the landing zone to its archive folder; with ``archive`` off, nothing moves.
 
     ``listing`` is the store's listing, without bodies, after the moves.
     """

@@ -43,7 +43,7 @@ def build_extract(
     """
     rows = read_parquet_inputs(spark, inputs, schema)
     if source_column:
-        parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        parent = F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
         rows = rows.withColumn(source_column, F.substring_index(parent, "=", -1))
     count = write_dataset(rows, f"{folder}/extract", mode="replace")
     filesystem.write_report(spark, folder, inputs=len(inputs), rows=count)

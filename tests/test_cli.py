@@ -1,7 +1,10 @@
 """The command line."""
 
+import inspect
 import json
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +12,9 @@ from loadwright import cli
 from loadwright.errors import ConfigurationError
 from loadwright.operators.text_records import TextQualityLimits
 from loadwright.plans import all_jobs, crm, policies, privacy
+from loadwright.tasks import TASKS
+
+REPOSITORY = Path(__file__).parents[1]
 
 
 @pytest.fixture(autouse=True)
@@ -56,3 +62,16 @@ def test_functions_are_named_by_their_import_path_and_keys_are_refused():
     assert cli.job_arguments(crm.crm_batched_upload, settings) == {"sender": crm.uploads.dry_run_sender}
     with pytest.raises(ConfigurationError, match="environment"):
         cli.job_arguments(privacy.column_protection, {"key": "made up for the test"})
+
+
+@pytest.mark.parametrize("example", sorted((REPOSITORY / "examples").iterdir()), ids=lambda path: path.stem)
+def test_the_examples_run(small, tmp_path, out, example):
+    places = {"tables": small.path, "source": f"{small.path}/crm_contacts.parquet", "target": out, "stage": out}
+    wanted = inspect.signature({**all_jobs(), **TASKS}[example.stem]).parameters
+    given = [f"--set={name}={place}" for name, place in places.items() if name in wanted]
+    assert cli.main(["run", example.stem, f"--config={example}", f"--result={tmp_path}/result", *given]) == 0
+
+
+def test_the_manual_lists_every_job_and_task():
+    listed = re.findall(r"^\| `(\w+)`", (REPOSITORY / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == [*all_jobs(), *TASKS]
