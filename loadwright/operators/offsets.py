@@ -91,6 +91,12 @@ def planned_ranges(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("start_offset").isNotNull()).select(*PARTITION, "start_offset", "end_offset")
 
 
+def from_positions(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The messages from their partition's ledger position on; all of them where the ledger has none."""
+    located = messages.join(ledger.select(*PARTITION, "next_offset"), PARTITION, "left")
+    return located.where(F.col("msg_offset") >= F.coalesce("next_offset", "msg_offset")).drop("next_offset")
+
+
 def in_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """The messages that lie in their partition's range, with its ``start_offset`` and ``end_offset``."""
     inside = F.col("msg_offset").between(F.col("start_offset"), F.col("end_offset"))

@@ -1,13 +1,14 @@
 """Work that depends on an order, done without sorting a table or a hot group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column
-from loadwright.operators.frames import one_partition_per_core
+from loadwright.operators.frames import constant_frame, one_partition_per_core
 from loadwright.operators.joins import lookup_side
 from loadwright.workspace import checkpoint
 
@@ -25,9 +26,10 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) ->
     """
     ranged = checkpoint(df.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
-    # One row per shuffle partition, so both the running sum and the broadcast are bounded.
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_rows"))
-    starts = sizes.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")).alias("_start"))
+    # There is one range per shuffle partition, which bounds both what is collected and what is broadcast.
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
+    rows_before = zip(sizes, accumulate(sizes.values(), initial=0))
+    starts = constant_frame(df.sparkSession, rows_before, "_range bigint, _start bigint")
     number = F.col("_start") + F.col("_position").bitwiseAND(2**_POSITION_BITS - 1)
     return ranged.join(F.broadcast(starts), "_range").select(*map(column, df.columns), number.alias(name))
 

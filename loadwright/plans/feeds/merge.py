@@ -8,7 +8,7 @@ from loadwright.operators.ordering import latest_per_key
 from loadwright.operators.uploads import csv_field, csv_file_verdicts, csv_records, with_suffix
 from loadwright.plans.feeds.bulk_loads import uploaded_files
 from loadwright.sources.versioned import VersionedTable
-from loadwright.workspace import output_folder
+from loadwright.workspace import checkpoint, output_folder
 
 FIELD_PATTERNS = {"id": r"[0-9]{1,18}", "name": r"(?s).+", "value": r"[0-9]+(?:\.[0-9]+)?"}
 
@@ -35,10 +35,13 @@ def validated_feed_merge(spark: SparkSession, tables: str, output: str | None =
 
 def _register_new_files(uploads: DataFrame, files: VersionedTable) -> bool:
     known = files.read()
-    new = uploads if known is None else uploads.join(broadcast_if_small(known.select(*_FILE)), _FILE, "left_anti")
-    if known is not None and new.isEmpty():
-        return False
-    verdicts = csv_file_verdicts(new, FIELD_PATTERNS).withColumn("load_no", F.lit(files.latest_version() + 1))
+    if known is not None:
+        # Names are compared first, so that the bodies of a long history of files are not shuffled.
+        new_names = checkpoint(uploads.select(*_FILE).join(known, _FILE, "left_anti"))
+        if new_names.isEmpty():
+            return False
+        uploads = uploads.join(broadcast_if_small(new_names), _FILE, "left_semi")
+    verdicts = csv_file_verdicts(uploads, FIELD_PATTERNS).withColumn("load_no", F.lit(files.latest_version() + 1))
     files.append(verdicts)
     return True
 

@@ -36,11 +36,11 @@ def topic_export_to_files(
     ``max_offsets`` limits how much of each partition one run takes.
     """
     output = output_folder(spark, output, "topic_export_to_files")
-    marks = offsets.partition_marks(read_table(spark, tables, "topic_messages"))
+    marks = offsets.partition_marks(read_table(spark, tables, "topic_messages", MESSAGE_SCHEMA))
     messages = stream_table(spark, tables, "topic_messages", MESSAGE_SCHEMA, files_per_batch)
-    registry = read_table(spark, tables, "schema_registry")
-    export_topics(messages, marks, registry, _ledger(spark, tables, output), output, as_of, max_offsets)
-    return read_export(spark, output)
+    registry, ledger = read_table(spark, tables, "schema_registry"), _ledger(spark, tables, output)
+    export_topics(messages, marks, registry, ledger, output, as_of, max_offsets)
+    return read_export(spark, output, ledger)
 
 
 def topic_bounded_run(

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadwright.errors import require_choice
 from loadwright.operators.callbacks import process_each
@@ -127,6 +128,22 @@ def copy_files(listing: DataFrame, source: str, target: str, compression: str |
     return checkpoint(copied.select("file.object_key", "bytes_transferred", "duration_seconds", "error"))
 
 
+def move_files(moves: DataFrame, source: str, target: str) -> DataFrame:
+    """Move each ``object_key`` under ``source`` to its ``new_key`` under ``target`` now, and return each ``error``.
+
+    Both folders are on one file system. No file is replaced, and a move that has happened already is no error.
+    """
+    spark = moves.sparkSession
+    origin, destination = (_Folder(filesystem.qualified(spark, folder)) for folder in (source, target))
+
+    def move(file: dict[str, Any]) -> dict[str, Any]:
+        origin.move(file["object_key"], destination, file["new_key"])
+        return {}
+
+    files = _dealt_out(moves).select(F.struct("object_key", "new_key").alias("file"))
+    return checkpoint(process_each(files, "file", move, StructType()).select("file.*", "error"))
+
+
 def _dealt_out(listing: DataFrame) -> DataFrame:
     """Names are tiny beside the work behind them, so Spark would give all of them to a few tasks."""
     return listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "object_key")
@@ -164,11 +181,7 @@ class _Folder:
     def create(self, key: str, compression: str | None = None) -> Iterator[pa.NativeFile]:
         path = staged = self._path(key)
         if self.has_folders:
-            parent = posixpath.dirname(path)
-            staged = f"{parent}/.{uuid.uuid4().hex}.part"
-            if parent not in self.known_folders:
-                self.system.create_dir(parent)
-                self.known_folders.add(parent)
+            staged = f"{self._parent_made_for(path)}/.{uuid.uuid4().hex}.part"
         stream = self.system.open_output_stream(staged, compression=compression)
         try:
             with stream:
@@ -180,6 +193,22 @@ class _Folder:
         if staged != path:
             self.system.move(staged, path)
 
+    def move(self, key: str, destination: "_Folder", new_key: str) -> None:
+        paths = [self._path(key), destination._path(new_key)]
+        waiting, arrived = (entry.type != arrow_fs.FileType.NotFound for entry in self.system.get_file_info(paths))
+        if waiting and arrived:
+            raise FileExistsError(paths[1])
+        if not arrived:
+            self._parent_made_for(paths[1])
+            self.system.move(*paths)
+
+    def _parent_made_for(self, path: str) -> str:
+        parent = posixpath.dirname(path)
+        if self.has_folders and parent not in self.known_folders:
+            self.system.create_dir(parent)
+            self.known_folders.add(parent)
+        return parent
+
     def _path(self, key: str) -> str:
         if any(part in ("", ".", "..") for part in key.split("/")):
             raise ValueError(f"{key!r} is no relative file name")

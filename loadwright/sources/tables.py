@@ -14,11 +14,12 @@ from loadwright.sources import filesystem
 CATALOG_PREFIX = "catalog:"
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The table ``name``."""
+def read_table(spark: SparkSession, tables: str, name: str, schema: str | None = None) -> DataFrame:
+    """The table ``name``. With a declared ``schema``, no file is opened before its rows are needed."""
     if database := _database(tables):
-        return spark.table(f"{database}.{name}")
-    return spark.read.parquet(_path(tables, name))
+        table = spark.table(f"{database}.{name}")
+        return conform(table, schema) if schema else table
+    return spark.read.load(_path(tables, name), "parquet", schema)
 
 
 def read_table_if_present(spark: SparkSession, tables: str, name: str) -> DataFrame | None:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.operators.frames import as_struct, constant_frame
-from loadwright.operators.offsets import offset_bitmaps, without_offsets
-from loadwright.sources import filesystem
+from loadwright.operators.offsets import PARTITION, offset_bitmaps, without_offsets
 from loadwright.sources.datasets import store
+from loadwright.sources.partitions import partition_folders
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_BITMAP_SCHEMA = "topic string, partition_id bigint, word bigint, bits bigint"
+_BITMAP_SCHEMA = "topic string, partition_id bigint, word bigint, bits bigint, low bigint, last bigint"
 
 
 def run_available(stream: DataFrame, folder: str, handle: BatchHandler, output_mode: str = "append") -> None:
@@ -38,9 +38,14 @@ class BatchFolders:
         """Store a batch's rows as Parquet and read them back."""
         return store(df.select(*self.schema.names), self.folder(batch_id), split_by)
 
+    def has_batches(self, before: int | None = None) -> bool:
+        """Whether any batch, or any before the given one, is stored."""
+        stored = partition_folders(self.spark, self.path, "batch_id")
+        return any(before is None or int(batch_id) < before for batch_id in stored)
+
     def read(self, before: int | None = None, file_format: str = "parquet") -> DataFrame:
         """The rows of all batches, or of those before the given one."""
-        if before == 0 or not filesystem.exists(self.spark, self.path):
+        if not self.has_batches(before):
             return constant_frame(self.spark, [], self.schema)
         schema = StructType(list(self.schema)).add("batch_id", "long")
         rows = self.spark.read.load(self.path, file_format, schema)
@@ -59,9 +64,14 @@ class SeenMessages:
 
     def new_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's distinct messages that no earlier batch had."""
-        unseen = without_offsets(batch, self.bitmaps.read(before=batch_id)) if batch_id else batch
-        return unseen.distinct()
+        if self.bitmaps.has_batches(before=batch_id):
+            batch = without_offsets(batch, self.bitmaps.read(before=batch_id))
+        return batch.distinct()
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Note the batch's messages for the batches after it."""
         self.bitmaps.write(offset_bitmaps(batch), batch_id)
+
+    def marks(self) -> DataFrame:
+        """The least offset, ``low``, and the greatest, ``last``, that each partition has had."""
+        return self.bitmaps.read().groupBy(*PARTITION).agg(F.min("low").alias("low"), F.max("last").alias("last"))

@@ -14,7 +14,7 @@ from loadwright.functions.paths import folder_name
 from loadwright.functions.text import escape_line_breaks, unescape_line_breaks
 from loadwright.operators.frames import constant_frame
 from loadwright.operators.joins import broadcast_if_small, lookup_side
-from loadwright.operators.offsets import in_ranges, ledger_after, plan_read, planned_ranges
+from loadwright.operators.offsets import from_positions, in_ranges, ledger_after, plan_read, planned_ranges
 from loadwright.operators.topic_schemas import export_lines
 from loadwright.session import run_concurrently
 from loadwright.sources import filesystem
@@ -37,36 +37,43 @@ def export_topics(
     as_of: datetime,
     max_offsets: int | None = None,
 ) -> None:
-    """Export the stream ``messages`` from the ledger's positions up to ``marks``, or for ``max_offsets`` each.
+    """Export the stream ``messages`` from the ledger's positions on, and then advance the ledger.
 
-    A run first stores the ranges that it will read, then writes the files, and only then advances the ledger.
-    After a stop, the next call finds the same run unfinished and completes it with the same ranges.
+    Runs without a limit share one stream position, so each reads only what has arrived since the last. A run
+    with ``max_offsets`` leaves messages behind, which that position must not pass: it plans its ranges from the
+    partitions' ``marks``, stores them, and picks them out of the whole stream.
+
+    After a stop, the next call completes the unfinished run as it was begun, whatever its own limit.
     """
     spark, run = messages.sparkSession, ledger.next_run()
-    plans = VersionedTable(spark, f"{folder}/plans")
-    plan = plans.write(plan_read(marks, ledger.positions(), as_of, max_offsets), version=run)
-    ranges = broadcast_if_small(planned_ranges(plan))
-    seen = SeenMessages(spark, f"{folder}/runs/{run}/seen")
+    own_folder, positions = f"{folder}/runs/{run}", ledger.positions()
+    stored_plan, seen = VersionedTable(spark, f"{own_folder}/plan"), SeenMessages(spark, f"{own_folder}/seen")
+    if not filesystem.exists(spark, f"{own_folder}/begun"):
+        if max_offsets is not None:
+            stored_plan.write(plan_read(marks, positions, as_of, max_offsets))
+        filesystem.write_text(spark, f"{own_folder}/begun", as_of.isoformat())
+    plan = stored_plan.read()
+    bounds = broadcast_if_small(positions if plan is None else planned_ranges(plan))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        due = in_ranges(batch, ranges).select(*batch.columns)
+        due = (from_positions if plan is None else in_ranges)(batch, bounds).select(*batch.columns)
         lines = export_lines(seen.new_in(due, batch_id), registry)
         path = f"{folder}/files/run={run}/batch_id={batch_id}"
         run_concurrently(spark, [lambda: _write_files(lines, path, as_of), lambda: seen.remember(due, batch_id)])
 
-    run_available(messages, f"{folder}/runs/{run}", handle)
-    ledger.save(ledger_after(plan), run)
+    run_available(messages, folder if plan is None else own_folder, handle)
+    ledger.save(ledger_after(plan_read(seen.marks(), positions, as_of) if plan is None else plan), run)
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, ledger: OffsetLedger) -> DataFrame:
     """Every exported message's ``topic``, ``partition_id``, ``msg_offset``, ``kind`` and ``line``."""
     path = f"{folder}/files"
     if filesystem.has_files(spark, path, ".bz2"):
         lines = spark.read.schema(_FILE_SCHEMA).text(path)
     else:
         lines = constant_frame(spark, [], _FILE_SCHEMA)
-    # Not every topic's name can be a folder's. The latest plan knows all topics so far, and so their folders.
-    topics = lookup_side(_with_topic_folder(VersionedTable(spark, f"{folder}/plans").read().select("topic").distinct()))
+    # Not every topic's name can be a folder's. The ledger knows all topics so far, and so their folders.
+    topics = lookup_side(_with_topic_folder(ledger.positions().select("topic").distinct()))
     parts = F.split("value", r"\|", 3)
     return lines.where(~F.col("value").startswith("HEADER")).join(topics, "topic_folder").select(
         "topic",

@@ -8,7 +8,15 @@ A ``source`` is a path whose suffix tells its format, or a mapping of the argume
 
 from loadwright.tasks.checks import check_columns, check_conditions, find_files, profile, validate
 from loadwright.tasks.databases import import_database, load_table, register_partitions, run_sql
-from loadwright.tasks.folders import compress_files, ingest_new_files, pack_folder, sync_folder, unpack_folder
+from loadwright.tasks.folders import (
+    compress_files,
+    ingest_new_files,
+    land_next_files,
+    pack_folder,
+    rotate_landing,
+    sync_folder,
+    unpack_folder,
+)
 from loadwright.tasks.publishing import export, protect_columns, publish_extract, rows_to_text, write_key_delta
 
 TASKS = {
@@ -21,12 +29,14 @@ TASKS = {
         find_files,
         import_database,
         ingest_new_files,
+        land_next_files,
         load_table,
         pack_folder,
         profile,
         protect_columns,
         publish_extract,
         register_partitions,
+        rotate_landing,
         rows_to_text,
         run_sql,
         sync_folder,

@@ -1,4 +1,4 @@
-"""Tasks that copy, pack and load the files of a folder. None of them removes a file."""
+"""Tasks that copy, move, pack and load the files of a folder. None of them deletes a file."""
 
 from collections.abc import Sequence
 
@@ -9,10 +9,12 @@ from loadwright.errors import ConfigurationError, DeliveryError
 from loadwright.functions.paths import file_name, has_suffix, matches_glob, parent_folder
 from loadwright.operators.bundles import ARCHIVE_SUFFIXES, BUNDLE_BYTES, bundles_needed, pack, unpack
 from loadwright.operators.frames import counts_row
+from loadwright.operators.landing_zone import landing_plan, rotation_plan
 from loadwright.operators.listings import is_copy, sync_plan
 from loadwright.sources import filesystem
-from loadwright.sources.objects import copy_files, walk_folder, with_bodies, write_objects
+from loadwright.sources.objects import copy_files, move_files, walk_folder, with_bodies, write_objects
 from loadwright.streaming.files import load_new_files
+from loadwright.workspace import checkpoint
 
 
 def sync_folder(
@@ -64,7 +66,7 @@ def pack_folder(
 
 
 def unpack_folder(spark: SparkSession, *, source: str, target: str, name_pattern: str = "*") -> DataFrame:
-    """Unpack each archive of a folder into the same subfolder of the target. A damaged one fails the task last."""
+    """Unpack each archive of a folder into the same subfolder of the target. Fail afterwards if one was damaged."""
     damaged, key = Observation(), F.concat(parent_folder(F.col("archive_key")), "object_key")
     is_archive = has_suffix(F.col("object_key"), ARCHIVE_SUFFIXES, ignore_case=True)
     members = unpack(with_bodies(_files(spark, source, name_pattern).where(is_archive), source))
@@ -75,6 +77,19 @@ def unpack_folder(spark: SparkSession, *, source: str, target: str, name_pattern
     return counts_row(spark, files=count)
 
 
+def land_next_files(spark: SparkSession, *, drops: str, zone: str, pick: str = "oldest") -> DataFrame:
+    """Move each feed's next file, named ``FEED#STAMP_...``, from ``drops`` into ``zone/landing`` unless it is busy."""
+    plan = checkpoint(landing_plan(_files(spark, drops), walk_folder(spark, zone), pick))
+    moves = plan.where(F.col("target_key").isNotNull()).withColumnRenamed("target_key", "new_key")
+    _all_or_error(move_files(moves, drops, zone))
+    return plan
+
+
+def rotate_landing(spark: SparkSession, *, zone: str) -> DataFrame:
+    """Move the files in ``zone/landing`` to its ``archive`` folder, without replacing any that is there."""
+    return _all_or_error(move_files(rotation_plan(_files(spark, zone)), zone, zone))
+
+
 def ingest_new_files(
     spark: SparkSession,
     *,
@@ -94,7 +109,7 @@ def _files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFra
     return walk_folder(spark, folder).where(matches_glob(file_name(F.col("object_key")), name_pattern))
 
 
-def _all_or_error(copies: DataFrame) -> DataFrame:
-    if failed := copies.where(F.col("error").isNotNull()).first():
-        raise DeliveryError(f"not every file could be copied, such as {failed.object_key}: {failed.error}")
-    return copies.drop("error")
+def _all_or_error(transfers: DataFrame) -> DataFrame:
+    if failed := transfers.where(F.col("error").isNotNull()).first():
+        raise DeliveryError(f"not every file arrived, such as {failed.object_key}: {failed.error}")
+    return transfers.drop("error")

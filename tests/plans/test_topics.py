@@ -4,6 +4,7 @@ import bz2
 import json
 import re
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -191,6 +192,31 @@ def test_export_that_stops_before_its_ledger_is_saved_doubles_nothing(spark, sca
     assert_rows(topics.topic_export_to_files(spark, scattered.path, str(out)), exported_lines(scattered))
 
 
+def test_a_later_export_reads_only_the_new_files(spark, scattered, out):
+    topics.topic_export_to_files(spark, scattered.path, str(out))
+    exported_files = list((scattered.folder / "topic_messages.parquet").iterdir())
+    scattered.add("topic_messages", [message(5), message(7), message(3, topic="no folder name: \0" + "x" * 300)])
+    expected = list(exported_lines(scattered))
+    for file in exported_files:
+        # Damaged on purpose: reading it again would fail.
+        file.write_bytes(b"not Parquet")
+    assert_rows(topics.topic_export_to_files(spark, scattered.path, str(out)), expected)
+    assert sorted(next_offsets(spark, out)) == [4, 8]
+
+
+@pytest.mark.parametrize(("first_limit", "second_limit", "position"), [(None, 2, 6), (2, None, 2)])
+def test_a_stopped_export_is_completed_as_it_was_begun(
+    spark, scattered, out, monkeypatch, first_limit, second_limit, position
+):
+    export = partial(topics.topic_export_to_files, spark, scattered.path, str(out))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(OffsetLedger, "save", lambda *_: 1 / 0)
+        export(max_offsets=first_limit)
+    assert export(max_offsets=second_limit).count() == position
+    assert next_offsets(spark, out) == [position]
+    assert_rows(export(), exported_lines(scattered))
+
+
 def test_bounded_runs_start_at_offset_zero_and_save_only_after_reading(spark, scattered, out):
     runs = [topics.topic_bounded_run(spark, scattered.path, str(out), max_offsets=4).first()[2:] for _ in range(3)]
     assert runs == [

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from loadwright import tasks
 from loadwright.errors import CheckFailed, ConfigurationError, DeliveryError
 from loadwright.operators.bundles import BUNDLE_FORMATS
-from loadwright.sources.objects import copy_files
+from loadwright.sources.objects import copy_files, move_files
 from tests.support import assert_rows, frame, read_files, write_files
 
 FILES = {"a.csv": b"id\n1\n", "_empty": b"", "deep/er/é %20.bin": bytes(range(256)) * 40, "deep/.hidden.gz": b"plain"}
@@ -94,6 +94,32 @@ def test_finding_files_fails_until_they_are_there(spark, tmp_path):
             tasks.find_files(spark, **wanted, **needs)
 
 
+def test_a_feed_lands_one_file_per_rotation(spark, tmp_path, out):
+    drops = write_files(tmp_path / "drops", {"A#1_0.dat": b"first", "A#2_0.dat": b"second", "B#1_0.dat": b""})
+
+    def land():
+        return tasks.land_next_files(spark, drops=drops, zone=str(out)).select("object_key", "action")
+
+    assert_rows(land(), [("A#1_0.dat", "land"), ("B#1_0.dat", "archive_empty")])
+    assert_rows(land(), [("A#2_0.dat", "busy")])
+    assert tasks.rotate_landing(spark, zone=str(out)).count() == 1
+    assert_rows(land(), [("A#2_0.dat", "land")])
+    assert read_files(out) == {
+        "landing/A/op_date_ts=2/A#2_0.dat": b"second",
+        "landing/archive/A/op_date_ts=1/A#1_0.dat": b"first",
+        "landing/archive/B/op_date_ts=1/B#1_0.dat": b"",
+    }
+
+
+def test_a_move_can_be_repeated_but_replaces_nothing(spark, out):
+    folder = write_files(out, {"a": b"a", "b": b"b", "taken": b"stays"})
+    moves = frame(spark, "object_key string, new_key string", ("a", "new/a"), ("b", "taken"), ("absent", "c"))
+    for _ in range(2):
+        moved = move_files(moves, folder, folder).selectExpr("object_key", "error IS NULL")
+        assert_rows(moved, [("a", True), ("b", False), ("absent", False)])
+    assert read_files(out) == {"new/a": b"a", "b": b"b", "taken": b"stays"}
+
+
 def test_each_arriving_file_is_ingested_once(spark, tmp_path, out):
     for name, content in (("a.csv", b'id,name\n1,"two\nlines"\n'), ("b.csv", b"id,name\n2,\n")):
         watched = write_files(tmp_path / "watched", {name: content})

@@ -34,6 +34,10 @@ def skewed(spark):
     return spark.range(ROWS, numPartitions=8).withColumn("key", key)
 
 
+def broadcast_joins(df):
+    return re.findall(r"BroadcastHashJoin .*?\], (\w+), Build", executed_plan(df))
+
+
 def largest_partition(df):
     return checkpoint(df).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -105,10 +109,11 @@ def test_a_hot_key_is_split_when_its_summary_cannot_be_broadcast(spark, skewed):
 def test_small_changes_do_not_shuffle_their_table(spark, skewed):
     changes = spark.range(ROWS - 2, ROWS + 2).withColumn("new", F.lit(True))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for changed in (merge.upsert(skewed, changes, ["id"]), joins.full_join_in_place(skewed, changes, "id")):
-            whole_table = executed_plan(changed).partition("\n      +- ")[0]
-            assert "BroadcastHashJoin" in whole_table and "hashpartitioning" not in whole_table
-            assert (changed.count(), changed.where("new").count()) == (ROWS + 2, 4)
+        upserted, joined = merge.upsert(skewed, changes, ["id"]), joins.full_join_in_place(skewed, changes, "id")
+        assert broadcast_joins(upserted) == ["LeftAnti"]
+        assert broadcast_joins(joined) == ["LeftOuter", "LeftSemi"]
+    for changed in (upserted, joined):
+        assert (changed.count(), changed.where("new").count()) == (ROWS + 2, 4)
 
 
 def test_ordered_work_on_a_hot_key_is_spread_over_the_tasks(spark, skewed):
