@@ -7,7 +7,7 @@ composite fonts, pass a reader that is backed by a full PDF library.
 
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,10 +17,11 @@ from loadwright.errors import describe_error
 
 PdfReader = Callable[[bytes], list[str]]
 
-_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.S)
-_REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R\b")
+_OBJECT_START = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b")
+_ENTRIES_END = re.compile(rb"\bstream\r?\n|endobj")
+_REFERENCE = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+R\b")
 _TOKEN = re.compile(
-    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)|<(?P<hex>[0-9A-Fa-f\s]*)>|%[^\r\n]*"
+    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)?|<(?P<hex>[0-9A-Fa-f\s]*)>|%[^\r\n]*"
     rb"|/[^\s/\[\]()<>]*|(?P<number>[-+]?\d*\.?\d+)|(?P<operator>[A-Za-z*'\"]+)",
     re.S,
 )
@@ -33,7 +34,7 @@ _WORD_GAP = 200
 
 def read_text_layer(document: bytes) -> list[str]:
     """The text of each page, in reading order."""
-    objects = {int(number): (entries, stream) for number, entries, stream in _OBJECT.findall(document)}
+    objects = dict(_objects(document))
     roots = _referenced(document, b"Root")
     if not roots or roots[-1] not in objects:
         raise ValueError("no document catalog: not a PDF, cut off, or stored in object streams")
@@ -67,6 +68,19 @@ def pdf_pages(document: Column, reader: PdfReader = read_text_layer) -> Column:
     return F.arrow_udf(read_pages, "struct<pages: array<string>, error: string>")(document)
 
 
+def _objects(document: bytes) -> Iterator[tuple[int, tuple[bytes, bytes]]]:
+    """Each object's number, entries and stream, in one pass however damaged the document is."""
+    position = 0
+    while start := _OBJECT_START.search(document, position):
+        end = _ENTRIES_END.search(document, start.end())
+        if end is None:
+            return
+        position = end.end() if end[0] == b"endobj" else document.find(b"endstream", end.end())
+        if position < 0:
+            return
+        yield int(start[1]), (document[start.end() : end.start()], document[end.end() : position])
+
+
 def _referenced(entries: bytes, name: bytes) -> list[int]:
     values = re.findall(rb"/" + name + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", entries)
     return [int(number) for value in values for number in _REFERENCE.findall(value)]

@@ -6,6 +6,7 @@ import hmac
 import json
 import random
 import struct
+import time
 
 import pytest
 from pyspark.errors import PySparkException
@@ -113,6 +114,15 @@ def test_unreadable_pdfs_are_refused(document):
         read_text_layer(document)
 
 
+def test_a_badly_damaged_pdf_takes_no_longer_than_a_sound_one():
+    # Made-up documents in which nothing that is opened is ever closed.
+    started = time.monotonic()
+    with pytest.raises(ValueError):
+        read_text_layer(b"%PDF " + b"1 0 obj stream\n" * 3000 + b"1" * 200_000)
+    assert read_text_layer(pdf_of([b"BT (" + rb"\(" * 100_000])) == [""]
+    assert time.monotonic() - started < 10
+
+
 def test_format_preserving_encryption_permutes_each_shape(spark):
     cipher, values = FormatPreservingCipher(KEY), [f"{number // 10:02d}-{number % 10}" for number in range(1000)]
     tokens = evaluate(spark, lambda value: cipher.encrypt(value, "one"), values)
