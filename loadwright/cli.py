@@ -14,6 +14,7 @@ from types import UnionType
 from typing import Any, Union, get_args, get_origin
 
 from loadwright.errors import ConfigurationError, LoadwrightError
+from loadwright.functions.times import utc_now
 from loadwright.plans import Job, all_jobs
 from loadwright.session import build_session
 from loadwright.sources.datasets import write_dataset
@@ -78,6 +79,8 @@ def _run(job: Job, options: argparse.Namespace) -> None:
     settings = _read_config(options.config) if options.config else {}
     settings |= {name: _json_or_text(value) for name, _, value in (pair.partition("=") for pair in options.set)}
     settings |= {name: value for name in ("tables", "output") if (value := getattr(options, name))}
+    if "as_of" in _settable(job):
+        settings.setdefault("as_of", utc_now())
     arguments = job_arguments(job, settings)
     required = [name for name, parameter in _settable(job).items() if parameter.default is parameter.empty]
     if missing := [name for name in required if name not in arguments]:

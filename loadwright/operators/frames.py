@@ -109,13 +109,13 @@ def extract_fields(
     df: DataFrame,
     fields: Sequence[str] | None = None,
     where: Condition | None = None,
-    drop_prefix: str = "attributes",
+    drop_prefixes: Sequence[str] = ("attributes",),
     max_text_length: int | None = None,
     repair_utf8: bool = False,
 ) -> DataFrame:
     """The listed ``fields``, or all, of the rows that meet a condition.
 
-    Columns that start with ``drop_prefix`` are an interface's own additions and are left out. Text is cut to
+    Columns that start with ``drop_prefixes`` are an interface's own additions and are left out. Text is cut to
     ``max_text_length`` code points, and with ``repair_utf8`` its invalid bytes become U+FFFD.
     """
     texts = set(text_columns(df))
@@ -129,4 +129,4 @@ def extract_fields(
         return result.alias(name)
 
     rows = df if where is None else df.where(compile_condition(where))
-    return rows.select([value(name) for name in fields or df.columns if not name.startswith(drop_prefix)])
+    return rows.select([value(name) for name in fields or df.columns if not name.startswith(tuple(drop_prefixes))])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 # The moment that jobs take as now unless they are given another. A scheduler passes its own logical time as
-# ``as_of``; no job reads the clock for a result, so every run can be repeated.
+# ``as_of``, and the command line the present; no job reads the clock for a result, so every run can be repeated.
 AS_OF = datetime(2024, 7, 1)
 
 

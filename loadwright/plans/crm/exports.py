@@ -2,20 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import names_where
+from loadwright.functions.columns import any_of, names_where
 from loadwright.functions.predicates import Condition, compile_filter
 from loadwright.functions.times import timestamp_literal
 from loadwright.operators.frames import extract_fields
 from loadwright.operators.profile import daily_activity
 from loadwright.operators.schemas import cast_text_columns, infer_text_types
-from loadwright.session import run_concurrently
-from loadwright.sources.datasets import write_dataset
+from loadwright.sources.datasets import store, write_dataset
 from loadwright.sources.filesystem import write_report
 from loadwright.sources.tables import read_table
 from loadwright.workspace import checkpoint, output_folder
@@ -72,16 +70,22 @@ def crm_filtered_export(
     filters: Mapping[str, Mapping[str, Any]] = EXPORT_FILTERS,
     fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write one export of the contacts for each named filter, and list which filter selects which contact."""
+    """Write one export of the contacts for each named filter, and list which filter selects which contact.
+
+    All exports come from a single scan, and lie in ``exports/filter_name=NAME``; an empty one has no rows.
+    """
     output = output_folder(spark, output, "crm_filtered_export")
-    contacts = read_table(spark, tables, "crm_contacts")
+    contacts, counts = read_table(spark, tables, "crm_contacts"), Observation()
     predicates = {name: compile_filter(spec, date_field="created_at") for name, spec in filters.items()}
-    exports = [
-        partial(write_dataset, extract_fields(contacts, fields, predicate), f"{output}/exports/{name}", mode="replace")
-        for name, predicate in predicates.items()
-    ]
-    write_report(spark, output, exported_rows=dict(zip(predicates, run_concurrently(spark, exports))))
-    return contacts.select(F.explode(names_where(predicates)).alias("filter_name"), "contact_id", "created_at")
+    selected = contacts.where(any_of(predicates.values())).withColumn("filter_name", F.explode(names_where(predicates)))
+    rows = extract_fields(selected, fields and [*fields, "filter_name"])
+    counted = rows.observe(counts, *(F.count_if(F.col("filter_name") == name).alias(name) for name in filters))
+    store(counted, f"{output}/exports", split_by="filter_name")
+    for name, count in counts.get.items():
+        if count == 0:
+            write_dataset(rows.drop("filter_name").limit(0), f"{output}/exports/filter_name={name}")
+    write_report(spark, output, exported_rows=counts.get)
+    return selected.select("filter_name", "contact_id", "created_at")
 
 
 def crm_typed_export(

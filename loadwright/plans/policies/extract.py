@@ -62,13 +62,9 @@ def policy_record_text(
     lookups = read_table(spark, tables, "policy_lookups")
     policies = with_names(read_table(spark, tables, "policy_history"), lookups, "policy_types", "brokers")
     policies = policies.withColumn("extracted_at", timestamp_literal(as_of))
-    records = policies.select(
-        "policy_id",
-        date_folder(F.col("created_date")).alias("folder"),
-        render_template(template, policies.schema).alias("record"),
-    )
-    write_text_in_folders(records, f"{output}/records", F.col("record"), F.col("folder"))
-    return records
+    folder, record = date_folder(F.col("created_date")), render_template(template, policies.schema)
+    write_text_in_folders(policies, f"{output}/records", record, folder)
+    return policies.select("policy_id", folder.alias("folder"), record.alias("record"))
 
 
 def policy_business_metrics(spark: SparkSession, tables: str) -> DataFrame:

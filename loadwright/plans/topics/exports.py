@@ -39,7 +39,7 @@ def topic_export_to_files(
     marks = offsets.partition_marks(read_table(spark, tables, "topic_messages", MESSAGE_SCHEMA))
     messages = stream_table(spark, tables, "topic_messages", MESSAGE_SCHEMA, files_per_batch)
     registry, ledger = read_table(spark, tables, "schema_registry"), _ledger(spark, tables, output)
-    export_topics(messages, marks, registry, ledger, output, as_of, max_offsets)
+    export_topics(messages, registry, ledger, output, as_of, max_offsets, marks)
     return read_export(spark, output, ledger)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadwright.functions.columns import column
 from loadwright.operators.frames import constant_frame
 from loadwright.sources import filesystem
-from loadwright.sources.datasets import write_dataset
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,22 +40,16 @@ def read_partition_slice(
     return rows.select(*map(column, full_schema.names))
 
 
-def write_text_in_folders(df: DataFrame, path: str, text: Column, folder: Column, compression: str = "gzip") -> int:
-    """Write one text per row into plain subfolders such as ``2024/03/07``, and return the number of rows.
+def write_text_in_folders(df: DataFrame, path: str, text: Column, folder: Column, compression: str = "gzip") -> None:
+    """Write one text per row into plain subfolders such as ``2024/03/07``, in place of those from an earlier run.
 
-    Spark can only write ``column=value`` folders, so these are renamed once the write has been committed. The
-    texts take the place of those from an earlier run.
+    The rows are brought together by folder before they are rendered, as they are smaller than their texts. Spark
+    can only write ``column=value`` folders, so these are renamed once the write has been committed.
     """
-    rows = df.select(text.alias("value"), F.coalesce(folder, F.lit("undated")).alias("folder"))
-    count = write_dataset(
-        rows,
-        path,
-        "text",
-        mode="replace",
-        compression=compression,
-        partition_by=["folder"],
-        records_per_file=_TEXT_RECORDS_PER_FILE,
-    )
-    written = partition_folders(df.sparkSession, path, "folder")
-    filesystem.move(df.sparkSession, {source: f"{path}/{name}" for name, source in written.items()})
-    return count
+    spark = df.sparkSession
+    rows = df.withColumn("folder", F.coalesce(folder, F.lit("undated"))).hint("rebalance", F.col("folder"))
+    filesystem.set_aside(spark, path)
+    writer = rows.select(text.alias("value"), "folder").write.option("maxRecordsPerFile", _TEXT_RECORDS_PER_FILE)
+    writer.partitionBy("folder").text(path, compression=compression)
+    written = partition_folders(spark, path, "folder")
+    filesystem.move(spark, {source: f"{path}/{name}" for name, source in written.items()})

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadwright.errors import ConfigurationError
 from loadwright.functions.messages import SEPARATOR, header_record
 from loadwright.functions.paths import folder_name
 from loadwright.functions.text import escape_line_breaks, unescape_line_breaks
@@ -30,12 +31,12 @@ _FILE_SCHEMA = "value string, run bigint, batch_id bigint, topic_folder string,
 
 def export_topics(
     messages: DataFrame,
-    marks: DataFrame,
     registry: DataFrame,
     ledger: OffsetLedger,
     folder: str,
     as_of: datetime,
     max_offsets: int | None = None,
+    marks: DataFrame | None = None,
 ) -> None:
     """Export the stream ``messages`` from the ledger's positions on, and then advance the ledger.
 
@@ -45,6 +46,8 @@ def export_topics(
 
     After a stop, the next call completes the unfinished run as it was begun, whatever its own limit.
     """
+    if max_offsets is not None and marks is None:
+        raise ConfigurationError("a run with a limit needs the marks of the partitions")
     spark, run = messages.sparkSession, ledger.next_run()
     own_folder, positions = f"{folder}/runs/{run}", ledger.positions()
     stored_plan, seen = VersionedTable(spark, f"{own_folder}/plan"), SeenMessages(spark, f"{own_folder}/seen")

@@ -17,6 +17,7 @@ from loadwright.tasks.folders import (
     sync_folder,
     unpack_folder,
 )
+from loadwright.tasks.messaging import export_kafka_topics, publish_messages, push_rows
 from loadwright.tasks.publishing import export, protect_columns, publish_extract, rows_to_text, write_key_delta
 
 TASKS = {
@@ -26,6 +27,7 @@ TASKS = {
         check_conditions,
         compress_files,
         export,
+        export_kafka_topics,
         find_files,
         import_database,
         ingest_new_files,
@@ -35,6 +37,8 @@ TASKS = {
         profile,
         protect_columns,
         publish_extract,
+        publish_messages,
+        push_rows,
         register_partitions,
         rotate_landing,
         rows_to_text,

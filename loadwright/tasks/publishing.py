@@ -29,11 +29,12 @@ def export(
     compression: str | None = None,
     fields: Sequence[str] | None = None,
     selection: Mapping[str, Any] | None = None,
+    drop_prefixes: Sequence[str] = (),
     partition_by: Sequence[str] = (),
     mode: str = "create",
 ) -> DataFrame:
     """Write the ``fields`` of a source as files. ``selection`` is a filter of a date range or of conditions."""
-    rows = extract_fields(read_configured(spark, source), fields, compile_filter(selection or {}))
+    rows = extract_fields(read_configured(spark, source), fields, compile_filter(selection or {}), drop_prefixes)
     count = write_dataset(rows, target, file_format, mode=mode, compression=compression, partition_by=partition_by)
     return counts_row(spark, exported_rows=count)
 

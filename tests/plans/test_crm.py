@@ -63,7 +63,7 @@ def test_an_empty_selection_is_exported_as_zero_rows(spark, small, out):
     crm.crm_filtered_export(spark, small.path, str(out), filters=filters)
     counts = {"nobody": 0, "everybody": len(small.rows("crm_contacts"))}
     assert read_json(out / "report.json") == {"exported_rows": counts}
-    assert {name: spark.read.parquet(f"{out}/exports/{name}").count() for name in filters} == counts
+    assert {name: spark.read.parquet(f"{out}/exports/filter_name={name}").count() for name in filters} == counts
 
 
 def test_typed_export_converts_whole_columns_only(spark, made, out):
