@@ -21,7 +21,8 @@ RECORD_SCHEMA = "id bigint, name string, value double"
 
 def uploaded_files(spark: SparkSession, tables: str) -> DataFrame:
     """The listing of the bucket that the feed is uploaded to."""
-    return in_bucket(read_table(spark, tables, "stored_objects"), "uploads").select("object_key", "modified_at", "body")
+    uploads = in_bucket(read_table(spark, tables, "stored_objects"), "uploads")
+    return uploads.select("object_key", "size_bytes", "modified_at", "body")
 
 
 def csv_upload_validation(

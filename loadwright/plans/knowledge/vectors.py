@@ -147,7 +147,8 @@ def load_documents(
     """
     embedder = embedder or EmbeddingModel.random()
     files = documents.with_sidecar_metadata(paged.select("object_key", "pages"), listing, defaults)
-    pieces = documents.with_tags(documents.chunk_pages(files, "object_key"), "text")
+    # Embedding costs far more than a shuffle, so the chunks of a huge document are spread over the tasks.
+    pieces = documents.with_tags(documents.chunk_pages(files, "object_key").hint("rebalance", "chunk_id"), "text")
     table = VectorTable(paged.sparkSession, f"{target}/vectors", "chunk_id")
     stored = table.upsert(pieces.withColumn("embedding", embedder(F.col("text"))), reloaded=paged.select("object_key"))
 

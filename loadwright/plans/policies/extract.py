@@ -63,7 +63,7 @@ def policy_record_text(
     policies = with_names(read_table(spark, tables, "policy_history"), lookups, "policy_types", "brokers")
     policies = policies.withColumn("extracted_at", timestamp_literal(as_of))
     folder, record = date_folder(F.col("created_date")), render_template(template, policies.schema)
-    write_text_in_folders(policies, f"{output}/records", record, folder)
+    write_text_in_folders(policies, f"{output}/records", record, folder, "policy_id")
     return policies.select("policy_id", folder.alias("folder"), record.alias("record"))
 
 

@@ -116,7 +116,7 @@ class _TextLoad:
         policies = with_names(policies, lookups, "policy_types", "brokers")
         policies = policies.withColumn("extracted_at", timestamp_literal(self.as_of))
         record = render_template(TEMPLATE, policies.schema, on_one_line=escape_line_breaks)
-        write_text_in_folders(policies, self.text_folder, record, date_folder(F.col("created_date")))
+        write_text_in_folders(policies, self.text_folder, record, date_folder(F.col("created_date")), "policy_id")
         self.mark("extracted")
 
     def check_quality(self) -> None:

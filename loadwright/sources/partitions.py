@@ -8,12 +8,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loadwright.functions.columns import column
 from loadwright.operators.frames import constant_frame
+from loadwright.operators.joins import lookup_side
 from loadwright.sources import filesystem
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Small enough for a compressed file to be read, checked and archived as one value.
-_TEXT_RECORDS_PER_FILE = 20_000
+TEXT_RECORDS_PER_FILE = 20_000
 
 
 def partition_folders(spark: SparkSession, path: str, partition_column: str) -> dict[str, str]:
@@ -40,16 +41,28 @@ def read_partition_slice(
     return rows.select(*map(column, full_schema.names))
 
 
-def write_text_in_folders(df: DataFrame, path: str, text: Column, folder: Column, compression: str = "gzip") -> None:
+def write_text_in_folders(
+    df: DataFrame,
+    path: str,
+    text: Column,
+    folder: Column,
+    key: str,
+    compression: str = "gzip",
+    records_per_file: int = TEXT_RECORDS_PER_FILE,
+) -> None:
     """Write one text per row into plain subfolders such as ``2024/03/07``, in place of those from an earlier run.
 
-    The rows are brought together by folder before they are rendered, as they are smaller than their texts. Spark
-    can only write ``column=value`` folders, so these are renamed once the write has been committed.
+    A small folder gets one file. A large one is salted by the rows' unique ``key`` into as many files as it needs,
+    which different tasks render and compress. Spark can only write ``column=value`` folders, so these are renamed
+    once the write has been committed.
     """
     spark = df.sparkSession
-    rows = df.withColumn("folder", F.coalesce(folder, F.lit("undated"))).hint("rebalance", F.col("folder"))
+    rows = df.withColumn("folder", F.coalesce(folder, F.lit("undated")))
+    needs = rows.groupBy("folder").agg(F.ceil(F.count("*") / records_per_file).alias("_files"))
+    salted = rows.join(lookup_side(needs), "folder").withColumn("_salt", F.pmod(F.xxhash64(key), "_files"))
+    rows = salted.hint("rebalance", F.col("folder"), F.col("_salt"))
     filesystem.set_aside(spark, path)
-    writer = rows.select(text.alias("value"), "folder").write.option("maxRecordsPerFile", _TEXT_RECORDS_PER_FILE)
+    writer = rows.select(text.alias("value"), "folder").write.option("maxRecordsPerFile", records_per_file)
     writer.partitionBy("folder").text(path, compression=compression)
     written = partition_folders(spark, path, "folder")
     filesystem.move(spark, {source: f"{path}/{name}" for name, source in written.items()})

@@ -1,20 +1,22 @@
 """What must hold on a large cluster: lean scans, no needless shuffles, balance under a hot key, and safe retries."""
 
+import json
 import re
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from loadwright.operators import joins, merge, ordering
+from loadwright.operators import joins, merge, ordering, uploads
 from loadwright.operators.change_log import ChangeLog
 from loadwright.operators.joins import BROADCAST_LIMIT_SETTING
 from loadwright.plans import all_jobs
 from loadwright.sources.datasets import write_dataset
 from loadwright.sources.objects import write_objects
+from loadwright.sources.partitions import write_text_in_folders
 from loadwright.sources.versioned import VersionedTable
 from loadwright.workspace import checkpoint
-from tests.support import assert_rows, data_files, executed_plan, read_files, settings
+from tests.support import assert_rows, data_files, executed_plan, frame, read_files, settings
 
 ROWS = 60_000
 
@@ -34,6 +36,10 @@ def skewed(spark):
     return spark.range(ROWS, numPartitions=8).withColumn("key", key)
 
 
+def columns_read(scan):
+    return set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]))
+
+
 def broadcast_joins(df):
     return re.findall(r"BroadcastHashJoin .*?\], (\w+), Build", executed_plan(df))
 
@@ -46,7 +52,6 @@ def largest_partition(df):
     ("name", "pushed_filter", "columns"),
     [
         ("daily_signup_activity", "GreaterThanOrEqual(created_at", {"email", "created_at"}),
-        ("csv_upload_validation", "EqualTo(bucket_name,uploads)", {"bucket_name", "object_key", "body"}),
         ("text_record_checks", "EqualTo(bucket_name,stage)", {"bucket_name", "object_key", "body"}),
         ("retention_expiry", "", {"bucket_name", "object_key", "size_bytes", "modified_at"}),
         ("topic_metadata", "", {"topic", "partition_id", "msg_offset"}),
@@ -57,7 +62,15 @@ def test_one_scan_reads_only_what_is_needed(spark, small, name, pushed_filter, c
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         (scan,) = re.findall("FileScan.*", executed_plan(all_jobs()[name](spark, small.path)))
     assert pushed_filter in scan.partition("PushedFilters")[2]
-    assert set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == columns
+    assert columns_read(scan) == columns
+
+
+def test_both_scans_of_the_uploads_push_down_their_bucket_and_size(spark, small):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"}):
+        scans = re.findall("FileScan.*", executed_plan(all_jobs()["csv_upload_validation"](spark, small.path)))
+    for scan, comparison in zip(scans, ("LessThanOrEqual", "GreaterThan"), strict=True):
+        assert "EqualTo(bucket_name,uploads)" in scan and f"{comparison}(size_bytes," in scan
+        assert columns_read(scan) == {"bucket_name", "object_key", "size_bytes", "body"}
 
 
 @pytest.mark.parametrize(
@@ -133,6 +146,29 @@ def test_a_hot_folder_is_written_by_many_tasks(spark, skewed, out):
     assert len(data_files(out / "hot=true")) > 2
 
 
+def test_a_busy_days_texts_are_salted_over_several_tasks(spark, skewed, out):
+    day = F.when(F.col("id") < 10, "quiet").otherwise("busy")
+    with settings(spark, EVERY_PARTITION_STAYS):
+        write_text_in_folders(skewed, str(out), F.col("id").cast("string"), day, "id", records_per_file=5000)
+    tasks = {name: {file.name[: len("part-00000")] for file in data_files(out / name)} for name in ("quiet", "busy")}
+    assert len(tasks["quiet"]) == 1 and len(tasks["busy"]) > 3
+    assert spark.read.text(f"{out}/*").distinct().count() == ROWS
+
+
+@pytest.mark.parametrize("suffix", [".csv", ".json"])
+def test_the_records_of_one_huge_upload_are_spread(spark, suffix):
+    padding = "x" * (uploads.LARGE_FILE_BYTES // 1000)
+    bodies = {
+        ".csv": "id,name\n" + "".join(f"{number},{padding}\n" for number in range(1000)),
+        ".json": json.dumps([{"id": number, "name": padding} for number in range(1000)]),
+    }
+    body = bodies[suffix].encode()
+    files = frame(spark, "object_key string, size_bytes bigint, body binary", (f"huge{suffix}", len(body), body))
+    records = uploads.read_uploads(files, "id bigint", [suffix]).select("record_no", "id")
+    assert_rows(records, [(number + 1, number) for number in range(1000)])
+    assert largest_partition(records) < 3000 / spark.sparkContext.defaultParallelism
+
+
 def test_retried_tasks_write_and_count_each_row_once(spark, out):
     def fail_after_the_first_attempt(batches):
         yield from batches
