@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, LongType, StringType, StructField
 
+from loadwright.errors import CheckFailed
 from loadwright.functions.columns import FLOATING_TYPES, column, is_missing
 from loadwright.functions.numbers import plain_decimal_text
 from loadwright.functions.text import matches_wholly, null_if_empty
@@ -62,6 +63,13 @@ def check_required_columns(df: DataFrame, required: Sequence[RequiredColumn]) ->
     return df.agg(F.array(*(row.cast(row_type) for row in rows)).alias("columns")).select(F.inline("columns"))
 
 
+def enforce_columns(findings: DataFrame) -> None:
+    """Raise ``CheckFailed`` if ``check_required_columns`` found an issue."""
+    name = F.concat_ws(".", *(part for part in ("table_name", "column_name") if part in findings.columns))
+    if issues := findings.where(F.col("issue").isNotNull()).select(name, "issue").collect():
+        raise CheckFailed("; ".join(f"{where}: {issue}" for where, issue in issues))
+
+
 def extract_definition(df: DataFrame) -> DataFrame:
     """Each column's ``ordinal``, ``sql_type`` and whether it is ``nullable``, judged by the data it holds."""
     return measure_columns(

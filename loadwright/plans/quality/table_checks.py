@@ -7,11 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.errors import CheckFailed
 from loadwright.operators.frames import union_all
 from loadwright.operators.gates import enforce, measure_checks, table_ready
 from loadwright.operators.orphans import Relation, orphan_report
-from loadwright.operators.schemas import RequiredColumn, check_required_columns
+from loadwright.operators.schemas import RequiredColumn, check_required_columns, enforce_columns
 from loadwright.plans import AS_OF
 from loadwright.plans.policies.inputs import LOOKUPS, lookup
 from loadwright.sources.tables import read_table, read_table_if_present
@@ -72,11 +71,9 @@ def required_column_check(
         )
         for table, needs in required.items()
     )
-    if not fail_on_mismatch:
-        return findings
-    findings = checkpoint(findings)
-    if issues := findings.where(F.col("issue").isNotNull()).collect():
-        raise CheckFailed("; ".join(f"{row.table_name}.{row.column_name}: {row.issue}" for row in issues))
+    if fail_on_mismatch:
+        findings = checkpoint(findings)
+        enforce_columns(findings)
     return findings
 
 

@@ -17,7 +17,7 @@ from loadwright.functions.paths import file_name, matches_glob
 from loadwright.functions.predicates import Condition, compile_condition
 from loadwright.functions.text import matches_wholly
 from loadwright.operators.callbacks import MessageProcessor
-from loadwright.operators.frames import union_all
+from loadwright.operators.frames import as_struct, union_all
 from loadwright.operators.listings import in_bucket
 from loadwright.operators.rules import rules_from_specs
 from loadwright.plans.crm.changes import CONTACT_LOG
@@ -77,8 +77,7 @@ def stream_message_processing(
     output = output_folder(spark, output, "stream_message_processing")
     messages = stream_table(spark, tables, "topic_messages", MESSAGE_SCHEMA, files_per_batch)
     results = consume_queue(messages.where(F.col("topic") == topic), processor, result_schema, output)
-    own = [name for name in results.columns[3:] if name not in ("ok", "failed_value", "error")]
-    return results.select("partition_id", "msg_offset", "ok", *own, "failed_value", "error")
+    return results.select("partition_id", "msg_offset", "ok", *as_struct(result_schema).names, "failed_value", "error")
 
 
 def stream_feed_readiness(

@@ -80,26 +80,20 @@ def archive_with_index(objects: DataFrame, folder: str, key_prefix: str = "", al
 
     ``folder`` receives the ``entries``, the ``index`` as JSON and ``verification.json``. Sizes and checksums in
     the index are those of the restored bytes; if any differs from its source, ``DeliveryError`` is raised. An
-    object without a body is listed as ``unreadable`` and marks the archive incomplete.
+    object without a body is listed as ``unreadable`` and marks the archive incomplete. Entries that already hold
+    exactly these objects are left as they are.
     """
-    spark = objects.sparkSession
-    size = write_archive(objects, f"{folder}/entries", "gzip", key_prefix)
-    length, digest = F.length("body").cast("bigint"), checksum(F.col("body"), algorithm)
-    expected = objects.select(
-        "object_key",
-        F.concat(F.lit(key_prefix), "object_key").alias("archive_key"),
-        length.alias("source_bytes"),
-        digest.alias("source_digest"),
-    )
-    restored = read_archive(spark, f"{folder}/entries").select(
-        F.col("object_key").alias("archive_key"), length.alias("original_bytes"), digest.alias(algorithm)
-    )
+    spark, entries = objects.sparkSession, f"{folder}/entries"
+    beside_archive = partial(_beside_archive, objects, entries, key_prefix, algorithm)
+    size = _size_if_intact(beside_archive(), entries) if filesystem.exists(spark, f"{entries}/_SUCCESS") else None
+    size = size or write_archive(objects, entries, "gzip", key_prefix)
+
     readable, verification = F.col("source_digest").isNotNull(), Observation()
-    compared = expected.join(restored, "archive_key", "full").observe(
+    compared = beside_archive().observe(
         verification,
         F.count(algorithm).alias("restored_files"),
         sum_or_zero("original_bytes").alias("restored_bytes"),
-        F.count_if(~F.col("source_digest").eqNullSafe(F.col(algorithm))).alias("mismatches"),
+        F.count_if("differs").alias("mismatches"),
         F.count_if(~readable).alias("unreadable"),
     )
     index = compared.select(
@@ -112,11 +106,8 @@ def archive_with_index(objects: DataFrame, folder: str, key_prefix: str = "", al
     write_dataset(index, f"{folder}/index", "json", mode="replace")
 
     found = verification.get
-    intact = (found["restored_files"], found["restored_bytes"], found["mismatches"]) == (
-        size.files,
-        size.original_bytes,
-        0,
-    )
+    same_totals = (found["restored_files"], found["restored_bytes"]) == (size.files, size.original_bytes)
+    intact = same_totals and not found["mismatches"]
     verdict = {**asdict(size), **found, "verified": intact, "complete": intact and not found["unreadable"]}
     filesystem.write_json(spark, f"{folder}/verification.json", verdict)
     if not intact:
@@ -144,6 +135,23 @@ def archive_batch(spark: SparkSession, jobs: Sequence[ArchiveJob]) -> DataFrame:
     return report.unionByName(total, allowMissingColumns=True).withColumn("ratio", F.coalesce(saved, F.lit(0.0)))
 
 
+def _beside_archive(objects: DataFrame, entries: str, key_prefix: str, algorithm: str) -> DataFrame:
+    """Each object's checksum beside that of its restored entry, and whether it ``differs``."""
+    key, digest = F.col("object_key"), checksum(F.col("body"), algorithm)
+    expected = objects.select(key, F.concat(F.lit(key_prefix), key).alias("archive_key"), digest.alias("source_digest"))
+    restored = read_archive(objects.sparkSession, entries).select(
+        key.alias("archive_key"), F.col("size_bytes").alias("original_bytes"), digest.alias(algorithm)
+    )
+    pairs = expected.join(restored, "archive_key", "full")
+    return pairs.withColumn("differs", ~F.col("source_digest").eqNullSafe(F.col(algorithm)))
+
+
+def _size_if_intact(pairs: DataFrame, entries: str) -> ArchiveSize | None:
+    totals = pairs.agg(F.count_if("differs"), F.count("original_bytes"), sum_or_zero("original_bytes"))
+    mismatches, files, size = totals.first()
+    return None if mismatches else ArchiveSize(files, size, filesystem.total_bytes(pairs.sparkSession, entries))
+
+
 def _attempt(job: ArchiveJob) -> tuple[ArchiveSize, str | None]:
     try:
         if job.objects.where(F.col("body").isNotNull()).isEmpty():

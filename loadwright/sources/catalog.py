@@ -1,6 +1,7 @@
 """Catalog tables: their life cycle, bulk loads, and external tables with their partitions."""
 
 import hashlib
+import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -123,7 +124,8 @@ def add_partitions(spark: SparkSession, table: str, partitions: Iterable[tuple[M
 
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """The registered partitions, with one text column for each partition column."""
-    names = [entry.name for entry in spark.catalog.listColumns(table) if entry.isPartition]
+    description = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(table)} AS JSON").first()[0]
+    names = json.loads(description).get("partition_columns", [])
     values = F.str_to_map(F.replace("partition", F.lit("+"), F.lit("%2B")), F.lit("/"), F.lit("="))
     listed = spark.sql(f"SHOW PARTITIONS {_identifier(table)}")
     return listed.select(*(F.url_decode(values[name]).alias(name) for name in names))

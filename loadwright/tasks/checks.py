@@ -14,7 +14,7 @@ from loadwright.operators.gates import enforce, measure_checks
 from loadwright.operators.listings import Watch
 from loadwright.operators.profile import full_profile
 from loadwright.operators.rules import rules_from_specs
-from loadwright.operators.schemas import RequiredColumn, check_required_columns
+from loadwright.operators.schemas import RequiredColumn, check_required_columns, enforce_columns
 from loadwright.operators.suite import run_suite
 from loadwright.sources.datasets import Source, read_configured
 from loadwright.sources.objects import walk_folder, with_bodies
@@ -48,8 +48,8 @@ def check_columns(
     """Compare a source with its required columns, each given by ``name``, ``kind`` and ``nullable``."""
     needs = [RequiredColumn(**need) for need in required]
     findings = checkpoint(check_required_columns(read_configured(spark, source), needs))
-    if stop_on_failure and (issues := findings.where(F.col("issue").isNotNull()).collect()):
-        raise CheckFailed("; ".join(f"{row.column_name}: {row.issue}" for row in issues))
+    if stop_on_failure:
+        enforce_columns(findings)
     return findings
 
 

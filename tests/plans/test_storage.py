@@ -114,6 +114,10 @@ def test_archiving_again_leaves_one_copy(spark, made, out):
     assert read_archive(spark, f"{folder}/entries").count() == 2
     verification = read_json(folder / "verification.json")
     assert (verification["verified"], verification["complete"], verification["unreadable"]) == (True, False, 1)
+    assert sorted(out.rglob("*.gz")) == data_files(folder / "entries")
+
+    made.add("stored_objects", [stored("stage", "d.txt", "new")])
+    assert_equals_sql(job(spark, made.path, str(out)), made, equivalent_sql(job))
 
 
 @pytest.mark.parametrize(
