@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, LongType, StringType
 
@@ -17,7 +17,11 @@ def parse_json(text: Column) -> Column:
 
     Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the first
     element of an array that ends in the text's own hash, which is in second place only if nothing was left over.
+
+    An object that repeats a member is valid too, and the last value counts. Spark offers that only as a setting
+    of the session, which is therefore switched on here.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     return bind(

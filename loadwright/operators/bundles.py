@@ -57,7 +57,7 @@ def pack(listing: DataFrame, bundles: int, bundle_format: str = "zip", level: in
         body = _zip_of(members, level) if bundle_format == "zip" else _tar_of(members, bundle_format, level)
         return pa.table({"object_key": [name], "body": [body]})
 
-    files = listing.select(bundle.alias("bundle"), "object_key", "modified_at", "body")
+    files = listing.select(bundle.alias("bundle"), "object_key", F.col("modified_at").cast("timestamp_ntz"), "body")
     return files.groupBy("bundle").applyInArrow(pack_bundle, "object_key string, body binary")
 
 

@@ -33,7 +33,10 @@ def orphan_report(relations: Sequence[Relation], examples: int = 10) -> DataFram
     parents = union_all(_values(each.name, each.parent, each.parent_column) for each in relations)
     orphans = references.groupBy(*keys).agg(F.count("*").alias("rows")).join(parents.distinct(), keys, "left_anti")
 
-    listed = top_per_group(orphans, ["relation"], [F.col("value")], examples)
+    if len(relations) == 1:
+        listed = orphans.orderBy("value").limit(examples)
+    else:
+        listed = top_per_group(orphans, ["relation"], [F.col("value")], examples)
     parts = [
         orphans,
         listed.select("relation", F.struct("value", "rows").alias("example")),

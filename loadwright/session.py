@@ -22,8 +22,6 @@ SESSION_DEFAULTS = {
     # Each costs a remote call for every expression that is built or compiled, and a batch job needs neither.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # A JSON object that repeats a member is valid, and the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

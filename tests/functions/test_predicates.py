@@ -46,9 +46,8 @@ def test_comparisons(selected, field, op, value, ids):
 
 def test_conditions_nest(selected):
     odd = {"sql": "id % 2 = 1"}
-    assert selected(
-        compile_condition({"any": [{"not": odd}, {"all": [odd, {"field": "name", "value": "b"}]}]})
-    ) == [2, 3, 4]
+    nested = {"any": [{"not": odd}, {"all": [odd, {"field": "name", "value": "b"}]}]}
+    assert selected(compile_condition(nested)) == [2, 3, 4]
     with pytest.raises(ConfigurationError):
         compile_condition({"column": "id"})
 

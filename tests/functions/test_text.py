@@ -79,6 +79,5 @@ def test_csv_text_reads_what_python_writes(spark):
         csv.writer(written, quoting=generator.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows(rows)
         files.append(rows)
         texts.append(written.getvalue())
-    assert evaluate(
-        spark, lambda file: F.transform(csv_text.split_records(file), csv_text.split_fields), texts
-    ) == files
+    parsed = evaluate(spark, lambda file: F.transform(csv_text.split_records(file), csv_text.split_fields), texts)
+    assert parsed == files

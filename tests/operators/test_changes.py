@@ -31,9 +31,8 @@ def test_keyed_changes(spark, operation, expected):
 
 
 def test_key_delta_keeps_repeats_and_ignores_null_keys(spark):
-    current, previous = frame(spark, "id int, value string", *TARGET), frame(
-        spark, "id int, value string", (2, "x"), (5, "x")
-    )
+    current = frame(spark, "id int, value string", *TARGET)
+    previous = frame(spark, "id int, value string", (2, "x"), (5, "x"))
     adds, removes = key_delta(current, previous, ["id"])
     assert_rows(adds, TARGET[:2])
     assert_rows(removes, [(5, "x")])

@@ -9,7 +9,7 @@ import pytest
 
 from loadwright.plans import feeds
 from loadwright.sources.versioned import VersionedTable
-from tests.support import NOON, as_text, assert_rows, read_json, stored, strict_json
+from tests.support import NOON, as_text, assert_rows, read_json, settings, stored, strict_json
 
 HEADERS = ("id", "name", "value")
 DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
@@ -50,9 +50,8 @@ def uploads(made, sample):
 def csv_files(tables):
     for file in tables.objects("uploads"):
         if file["object_key"].lower().endswith(".csv"):
-            header, *records = [
-                row for row in csv.reader(io.StringIO(as_text(file["body"]), newline="")) if row
-            ] or [[]]
+            reader = csv.reader(io.StringIO(as_text(file["body"]), newline=""))
+            header, *records = [row for row in reader if row] or [[]]
             yield file, header, records
 
 
@@ -171,3 +170,9 @@ def test_feed_merge_applies_each_file_once_across_stops_and_late_files(spark, ma
     for _ in range(2):
         merged = feeds.validated_feed_merge(spark, made.path, str(out))
         assert_rows(merged, [(1, "current", 1.0, "b.csv", 2), (2, "new", 3.0, "z.csv", 1)])
+
+
+def test_a_repeated_member_spoils_no_file_in_any_session(spark, made):
+    made.add("stored_objects", [stored("uploads", "twice.json", '[{"id": 1, "id": 2}]')])
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        assert_rows(feeds.json_bulk_load(spark, made.path).select("status", "id"), [("loaded", 2)])

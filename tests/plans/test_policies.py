@@ -200,9 +200,8 @@ def test_text_load_leaves_all_its_outputs_and_can_be_repeated(spark, book, out):
         summary = policies.policy_history_text_load(spark, book.path, str(out))
         assert_equals_sql(summary, book, equivalent_sql(policies.policy_history_text_load))
     text = out / "text" / "2024-01-01"
-    assert sorted(
-        str(file.parent.relative_to(text)) for file in data_files(text)
-    ) == [".", ".", "2024/03/10", "2024/06/30"]
+    folders = sorted(str(file.parent.relative_to(text)) for file in data_files(text))
+    assert folders == [".", ".", "2024/03/10", "2024/06/30"]
     assert read_json(text / "metadata.json")["processing"]["total_records"] == 105
     assert read_json(out / "quality" / "2024-01-01" / "quality_metrics.json")["completeness"] == 3
     verification = read_json(out / "archive" / "2024-01-01" / "verification.json")
@@ -247,6 +246,5 @@ def test_a_closed_gate_is_recorded_and_can_stop_the_load(spark, book, out):
     with pytest.raises(CheckFailed, match="dependencies"):
         gate(spark, book.path, str(out), stop_on_failure=True)
     checks = read_json(out / "validation_summary.json")["checks"]
-    assert {
-        check["check_name"] for check in checks if not check["passed"]
-    } == {"broker_data", "dependencies", "overall"}
+    failed = {check["check_name"] for check in checks if not check["passed"]}
+    assert failed == {"broker_data", "dependencies", "overall"}

@@ -52,9 +52,8 @@ def test_load_modes(spark, table):
 
 
 def test_external_tables(spark, table, tmp_path):
-    rows, location, values = frame(
-        spark, "id int, part string", (1, "")
-    ), f"{tmp_path}/it's here", {"part": "a/b=c+d'e"}
+    rows = frame(spark, "id int, part string", (1, ""))
+    location, values = f"{tmp_path}/it's here", {"part": "a/b=c+d'e"}
     rows.select("id").write.csv(location, header=True)
     with pytest.raises(ConfigurationError, match="location"):
         catalog.create_external_table(spark, table, rows.schema, "")

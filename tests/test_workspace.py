@@ -25,9 +25,8 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("caller", "test")
     try:
-        assert run_concurrently(
-            spark, [spark.range(3).count, lambda: context.getLocalProperty("caller")]
-        ) == [3, "test"]
+        actions = [spark.range(3).count, lambda: context.getLocalProperty("caller")]
+        assert run_concurrently(spark, actions) == [3, "test"]
     finally:
         context.setLocalProperty("caller", None)
     with pytest.raises(ZeroDivisionError):
