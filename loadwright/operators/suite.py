@@ -50,7 +50,7 @@ def with_failed_rules(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     The destination is ``clean`` or ``quarantine``.
     """
     if others := [rule.name for rule in rules if not isinstance(rule, RowRule)]:
-        raise ConfigurationError(f"these rules cannot judge a single row: {others}")
+        raise ConfigurationError(f"these rules cannot assess a single row: {others}")
     failed = names_where({rule.name: rule.violations(df.schema) > 0 for rule in rules})
     destination = F.when(F.size("failed_rules") == 0, "clean").otherwise("quarantine")
     return evaluate_once(df, failed_rules=failed).withColumn("destination", destination)

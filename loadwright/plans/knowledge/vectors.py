@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.columns import is_true, sum_or_zero
 from loadwright.functions.pdf import PdfReader, read_text_layer
 from loadwright.functions.text import chunks, is_blank
-from loadwright.operators import documents
+from loadwright.operators import documents, merge
 from loadwright.operators.embeddings import Embedder, EmbeddingModel, term_buckets
 from loadwright.operators.frames import evaluate_once, spread, union_all
 from loadwright.plans.knowledge.pages import METADATA_DEFAULTS, model_reply_sections, stored_documents
@@ -16,6 +16,7 @@ from loadwright.sources.datasets import store
 from loadwright.sources.objects import list_folder
 from loadwright.sources.tables import read_table
 from loadwright.sources.vector_table import VectorTable
+from loadwright.sources.versioned import VersionedTable
 from loadwright.workspace import checkpoint, output_folder
 
 _REPLY_KEY = r"(?s)\A(.*)-page-([0-9]+)\.md\z"
@@ -142,8 +143,8 @@ def load_documents(
 ) -> DataFrame:
     """Chunk, tag and embed documents with ``pages``, upsert them into ``target/vectors`` and return that table.
 
-    Each chunk carries its file's metadata from the sidecars in ``listing``. ``target/catalog`` lists the files of
-    this load with their numbers of pages and chunks. The default embedder is a random projection of word counts.
+    Each chunk carries its file's metadata from the sidecars in ``listing``. ``target/catalog`` lists every file
+    loaded so far with its numbers of pages and chunks. The default embedder is a random projection of word counts.
     """
     embedder = embedder or EmbeddingModel.random()
     files = documents.with_sidecar_metadata(paged.select("object_key", "pages"), listing, defaults)
@@ -151,12 +152,16 @@ def load_documents(
     pieces = documents.with_tags(documents.chunk_pages(files, "object_key").hint("rebalance", "chunk_id"), "text")
     table = VectorTable(paged.sparkSession, f"{target}/vectors", "chunk_id")
     stored = table.upsert(pieces.withColumn("embedding", embedder(F.col("text"))), reloaded=paged.select("object_key"))
+    _update_catalog(VersionedTable(paged.sparkSession, f"{target}/catalog"), paged, stored)
+    return stored
+
 
+def _update_catalog(catalog: VersionedTable, paged: DataFrame, stored: DataFrame) -> None:
     parts = [
         paged.select("object_key", F.size("pages").alias("pages")),
         stored.select("object_key", F.lit(1).alias("chunks")),
     ]
     counts = F.max("pages").alias("pages"), sum_or_zero("chunks").alias("chunks")
-    catalog = union_all(parts).groupBy("object_key").agg(*counts)
-    store(catalog.where(F.col("pages").isNotNull()), f"{target}/catalog")
-    return stored
+    entries = union_all(parts).groupBy("object_key").agg(*counts).where(F.col("pages").isNotNull())
+    earlier = catalog.read()
+    catalog.write(entries if earlier is None else merge.upsert(earlier, checkpoint(entries), ["object_key"]))

@@ -48,7 +48,7 @@ LOAD_EXPECTATIONS = {
 
 
 def referential_orphans(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the references that point at nothing: lookups of policies, policies of endorsements, and referrers."""
+    """Find the ids that point at nothing: lookups of policies, policies of endorsements, and referrers."""
     policies, lookups = read_table(spark, tables, "policy_history"), read_table(spark, tables, "policy_lookups")
     endorsements, contacts = read_table(spark, tables, "policy_endorsements"), read_table(spark, tables, "crm_contacts")
     relations = [Relation(table, policies, key, lookup(lookups, table), key) for table, (key, _) in LOOKUPS.items()]
