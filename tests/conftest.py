@@ -21,8 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        # Most jobs run several times, on different tables, and need to be compiled only once.
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with clock changes, to prove that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
