@@ -19,6 +19,9 @@ Source = str | Mapping[str, Any]
 
 WRITE_MODES = ("create", "append", "replace")
 
+# A task's rows still make files of a sensible size when they are divided among this many folders.
+MAX_FEW_FOLDERS = 16
+
 _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -55,26 +58,28 @@ def write_dataset(
     mode: str = "create",
     compression: str | None = None,
     partition_by: Sequence[str] = (),
+    few_folders: bool = False,
     header: bool = True,
     separator: str = ",",
-    records_per_file: int | None = None,
 ) -> int:
     """Write ``df`` and return the number of rows, counted in the same pass.
 
     The ``mode`` ``create`` refuses an existing ``path``, ``append`` adds to it and ``replace`` sets it aside.
     With ``partition_by`` the rows are first rebalanced, which gives a small folder one file and spreads a huge
-    one over many tasks. ``text`` writes one line per row: a single column as it is, several joined by
-    ``separator`` with their line breaks escaped.
+    one over many tasks. With ``few_folders`` that shuffle is saved, and every task writes to each folder.
+
+    ``text`` writes one line per row: a single column as it is, several joined by ``separator`` with their line
+    breaks escaped.
     """
     file_format = _known_format(file_format)
     require_choice("mode", mode, WRITE_MODES)
     if file_format == "text":
         df = _as_lines(df, partition_by, separator)
-    if partition_by:
+    if partition_by and not few_folders:
         df = df.hint("rebalance", *map(column, partition_by))
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write.format(file_format)
-    options = {"compression": compression, "maxRecordsPerFile": records_per_file, **_WRITE_OPTIONS[file_format]}
+    options = {"compression": compression, **_WRITE_OPTIONS[file_format]}
     if file_format == "csv":
         options.update(header=header, sep=separator)
     given = {name: value for name, value in options.items() if value is not None}
@@ -121,9 +126,10 @@ def store(df: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     return _read_back(df, path)
 
 
-def store_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Like ``store``, for any number of subfolders: the rows are first brought together by folder."""
-    write_dataset(df, path, mode="replace", partition_by=partition_by)
+def store_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], folders: int | None = None) -> DataFrame:
+    """Like ``store``, for any number of subfolders. Unless ``folders`` says they are few, rows are gathered first."""
+    few_folders = folders is not None and folders <= MAX_FEW_FOLDERS
+    write_dataset(df, path, mode="replace", partition_by=partition_by, few_folders=few_folders)
     return _read_back(df, path)
 
 

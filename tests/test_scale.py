@@ -11,7 +11,7 @@ from loadwright.operators import joins, merge, ordering, uploads
 from loadwright.operators.change_log import ChangeLog
 from loadwright.operators.joins import BROADCAST_LIMIT_SETTING
 from loadwright.plans import all_jobs
-from loadwright.sources.datasets import write_dataset
+from loadwright.sources.datasets import store_partitioned, write_dataset
 from loadwright.sources.objects import write_objects
 from loadwright.sources.partitions import write_text_in_folders
 from loadwright.sources.versioned import VersionedTable
@@ -146,6 +146,12 @@ def test_a_hot_folder_is_written_by_many_tasks(spark, skewed, out):
     assert len(data_files(out / "hot=true")) > 2
 
 
+@pytest.mark.parametrize(("folders", "files"), [(2, 8), (1000, 1)])
+def test_rows_are_gathered_only_for_many_folders(spark, skewed, out, folders, files):
+    store_partitioned(skewed.withColumn("hot", F.col("key") == 0), str(out), ["hot"], folders)
+    assert len(data_files(out / "hot=false")) == files
+
+
 def test_a_busy_days_texts_are_salted_over_several_tasks(spark, skewed, out):
     day = F.when(F.col("id") < 10, "quiet").otherwise("busy")
     with settings(spark, EVERY_PARTITION_STAYS):
