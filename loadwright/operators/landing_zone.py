@@ -8,7 +8,6 @@ from loadwright.functions.paths import file_name
 from loadwright.functions.times import seconds_between, timestamp_literal
 from loadwright.operators.frames import evaluate_once
 from loadwright.operators.joins import lookup_side
-from loadwright.operators.ordering import latest_per_key
 
 LANDING = "landing/"
 ARCHIVE = "landing/archive/"
@@ -62,11 +61,16 @@ def landing_plan(drops: DataFrame, zone: DataFrame, pick: str = "oldest") -> Dat
 def flatten_into(listing: DataFrame, folder: str) -> DataFrame:
     """The files of a listing copied into one folder, each under its file name as ``target_key``.
 
-    Where names collide, the greatest source key wins and ``overwritten`` counts the others.
+    Where names collide, the greatest source key wins and ``overwritten`` counts the others. Collisions are settled
+    on the names alone, so the bodies are not shuffled for it.
     """
     files = listing.where(~F.col("object_key").endswith("/"))
     files = files.withColumn("target_key", F.concat(F.lit(folder), file_name(F.col("object_key"))))
-    return latest_per_key(files, ["target_key"], ["object_key"], (F.count("*") - 1).alias("overwritten"))
+    losers = (F.count("*") - 1).alias("overwritten")
+    names = files.groupBy("target_key").agg(F.max("object_key").alias("_winner"), losers)
+    contested = files.join(lookup_side(names.where(F.col("overwritten") > 0)), "target_key", "left")
+    winners = contested.where(F.col("object_key") == F.coalesce("_winner", "object_key"))
+    return winners.select(*files.columns, F.coalesce("overwritten", F.lit(0)).alias("overwritten"))
 
 
 def listing_after_moves(store: DataFrame, moves: DataFrame, from_bucket: str, to_bucket: str) -> DataFrame:

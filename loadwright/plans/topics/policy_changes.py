@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loadwright.functions.columns import is_true
 from loadwright.operators.frames import drop_null_records
 from loadwright.operators.joins import lookup_side
-from loadwright.operators.offsets import MESSAGE
 from loadwright.operators.ordering import latest_per_key
 from loadwright.operators.topic_schemas import decode_framed
 from loadwright.sources.datasets import read_dataset, store
@@ -34,7 +33,8 @@ def topic_avro_to_table(
     The table is ``messages/outcome=decoded``. The other outcomes lie beside it, with their bytes.
     """
     output = output_folder(spark, output, "topic_avro_to_table")
-    return _decode_topic(spark, tables, output, topic, fields).drop("msg_ts", "msg_value")
+    messages = _topic_values(spark, tables, topic).distinct()
+    return _store_decoded(messages, tables, output, fields).drop("msg_ts", "msg_value")
 
 
 def topic_policy_merge(
@@ -42,10 +42,12 @@ def topic_policy_merge(
 ) -> DataFrame:
     """Give each policy the status and premium of its latest change, if that is newer than the policy's own row.
 
-    The result is written to ``policies``; undecodable messages are set aside under ``messages``.
+    The result is written to ``policies``; undecodable deliveries are set aside under ``messages``.
     """
     output = output_folder(spark, output, "topic_policy_merge")
-    decoded = _decode_topic(spark, tables, output, topic, CHANGE_FIELDS).where(F.col("outcome") == "decoded")
+    # A repeated delivery cannot alter which change is the latest, so the shuffle that would remove it is saved.
+    messages = _topic_values(spark, tables, topic)
+    decoded = _store_decoded(messages, tables, output, CHANGE_FIELDS).where(F.col("outcome") == "decoded")
     order = ["msg_ts", "partition_id", "msg_offset"]
     changes = drop_null_records(decoded.select("policy_number", "status", "premium_cents", *order))
     latest = lookup_side(latest_per_key(changes, ["policy_number"], order).drop("partition_id", "msg_offset"))
@@ -80,9 +82,12 @@ def message_publish(
     )
 
 
-def _decode_topic(spark: SparkSession, tables: str, output: str, topic: str, fields: str) -> DataFrame:
+def _topic_values(spark: SparkSession, tables: str, topic: str) -> DataFrame:
     messages = read_table(spark, tables, "topic_messages").where(F.col("topic") == topic)
-    distinct = messages.select(*MESSAGE, "msg_ts", "msg_value").drop("topic").distinct()
-    decoded = decode_framed(distinct, read_table(spark, tables, "schema_registry"), fields)
+    return messages.select("partition_id", "msg_offset", "msg_ts", "msg_value")
+
+
+def _store_decoded(messages: DataFrame, tables: str, output: str, fields: str) -> DataFrame:
+    decoded = decode_framed(messages, read_table(messages.sparkSession, tables, "schema_registry"), fields)
     bytes_if_undecoded = F.when(F.col("outcome") != "decoded", F.col("msg_value"))
     return store(decoded.withColumn("msg_value", bytes_if_undecoded), f"{output}/messages", split_by="outcome")
