@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column
@@ -34,6 +34,24 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) ->
     return ranged.join(F.broadcast(starts), "_range").select(*map(column, df.columns), number.alias(name))
 
 
+def with_total_before(df: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows in the given order; a null amount counts as 0.
+
+    As in ``with_row_number``, each sorted range is summed by itself and then shifted by the totals of those before it.
+    """
+    ranged = checkpoint(df.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
+
+    def earlier(value: Column, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # There is one range per shuffle partition, which bounds both the unpartitioned window and the broadcast.
+    totals = ranged.groupBy("_range").agg(F.sum(column(amount)).alias("_total"))
+    starts = totals.select("_range", earlier(F.col("_total"), Window.orderBy("_range")).alias("_start"))
+    total = F.col("_start") + earlier(column(amount), Window.partitionBy("_range").orderBy("_position"))
+    return ranged.join(F.broadcast(starts), "_range").select(*map(column, df.columns), total.alias(name))
+
+
 def with_number_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null key from 1, as a window would, but with a huge group spread over many tasks."""
     numbered = with_row_number(df, [*keys, *order], name)
