@@ -4,17 +4,19 @@ Prose in one language spends its characters on letters, spaces and punctuation i
 of its words on a few common ones. Each document's two histograms are compared with those of its language by the
 Jensen-Shannon distance. Shouting, markup, keyword lists and stuttering text all lie far from them.
 
-The references come from the whole corpus. The texts are scanned twice, once to find the common words and once to
-measure, and are never shuffled.
+The references come from the whole corpus, in two steps: a rough one from all documents picks out the typical ones, and
+these make the final one, which junk then no longer colours. The texts are scanned twice, once to find the common words
+and once to measure, and are never shuffled.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import bind
+from loadwright.functions.columns import bind, is_true
 from loadwright.llm.words import words_of
 from loadwright.operators.frames import evaluate_once
 from loadwright.operators.joins import lookup_side
@@ -26,6 +28,8 @@ SYMBOLS = "#*$%&|<>"
 # Besides these, the histogram has white space, the letters that are not capitals, and all other characters.
 _RARER_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:'\"()\-", "!?", SYMBOLS)
 
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -36,15 +40,15 @@ class QualityRules:
 
     Short texts stray by chance, so two guards protect them. A histogram is judged only from ``min_characters`` or
     ``min_histogram_words`` on, and each limit is widened by ``noise_allowance`` times the divergence that chance alone
-    gives a sample of that length. A language is judged only if it has ``min_reference_words``.
+    gives a sample of so many words. A language is judged only if it has ``min_reference_words``.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     common_words: int = 16
-    max_character_distance: float = 0.17
-    max_word_distance: float = 0.26
+    max_character_distance: float = 0.15
+    max_word_distance: float = 0.18
     min_characters: int = 100
     min_histogram_words: int = 50
     noise_allowance: float = 2.0
@@ -66,23 +70,16 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     texts = docs.select("doc_id", language, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     with_common = texts.join(lookup_side(common_words(texts, rules.common_words)), "lang", "left")
     measured = checkpoint(_measure(with_common, rules))
-    judged = measured.join(lookup_side(_references(measured, rules)), "lang", "left")
+    candidates = measured.where(~F.col("base_failed"))
+    judged = _with_distances(measured, _typical(_with_distances(candidates, candidates, rules)), rules)
 
-    verdicts = []
-    for name, size, needed, limit in (
-        ("character", F.col("n_chars"), rules.min_characters, rules.max_character_distance),
-        ("word", F.when(F.col("lang") != "", F.col("n_words")), rules.min_histogram_words, rules.max_word_distance),
-    ):
-        counts, reference = F.col(f"{name}_counts"), F.col(f"{name}_reference")
-        distance = F.when(size >= max(needed, 1), jensen_shannon_distance(counts, reference))
-        judged = judged.withColumn(f"{name}_distance", distance)
-        by_chance = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * size)
-        too_far = F.col(f"{name}_distance") > F.sqrt(limit**2 + rules.noise_allowance * by_chance)
-        verdicts.append(F.coalesce(too_far, F.lit(False)))
+    def is_far(name: str, limit: float) -> Column:
+        by_chance = F.try_divide(F.size(f"{name}_counts") - 1, 8 * math.log(2) * F.col("n_words"))
+        return is_true(F.col(f"{name}_distance") > F.sqrt(limit**2 + rules.noise_allowance * by_chance))
 
-    kept = ~(F.col("base_failed") | verdicts[0] | verdicts[1])
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", kept.alias("kept"), "character_distance", "word_distance")
+    far = is_far("character", rules.max_character_distance) | is_far("word", rules.max_word_distance)
+    kept = (~F.col("base_failed") & ~far).alias("kept")
+    return judged.select("doc_id", *_COUNTS, "base_failed", kept, "character_distance", "word_distance")
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -106,75 +103,102 @@ def common_words(texts: DataFrame, count: int) -> DataFrame:
 
 
 def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    text, words = F.col("text"), F.col("words")
+    def of_words(words: Column) -> Column:
+        hits = F.filter(words, lambda word: F.array_contains("common", word))
+        return F.struct(
+            F.size(words).alias("n_words"),
+            F.length(F.array_join(words, "")).alias("word_chars"),
+            _words_in_repeats(words, rules.repeat_window).alias("n_repeat_words"),
+            bind(hits, lambda found: F.transform("common", lambda word: _occurrences(found, word))).alias("hits"),
+        )
+
+    def of_unusual(unusual: Column) -> Column:
+        counts = [F.length(F.regexp_replace(unusual, f"[^{members}]+", "")) for members in _RARER_CLASSES]
+        return F.struct(F.length(unusual).alias("unusual"), F.array(*counts).alias("rarer"))
+
     # What is left without the commonest characters is a small part of the text, and cheap to search again.
-    rows = evaluate_once(texts, words=words_of(text), rest=F.regexp_replace(text, r"[a-z\s]+", ""))
+    unusual = F.regexp_replace(F.regexp_replace("text", r"[a-z\s]+", ""), r"[\p{L}\p{M}&&[^\p{Lu}]]+", "")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     rows = evaluate_once(
-        rows,
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
-        repeated=_words_in_repeats(words, rules.repeat_window),
-        hits=F.filter(words, lambda word: F.array_contains("common", word)),
-        word_chars=F.length(F.array_join(words, "")),
-        unusual=F.regexp_replace("rest", r"[\p{L}\p{M}&&[^\p{Lu}]]+", ""),
-    )
-    rarer = [F.length(F.regexp_replace("unusual", f"[^{members}]+", "")) for members in _RARER_CLASSES]
-    hit_counts = F.transform("common", lambda word: F.size("hits") - F.size(F.array_remove("hits", word)))
-    rows = evaluate_once(rows, rarer=F.array(*rarer), n_chars=F.length(text))
-
-    spaces, small_letters = F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - F.length("unusual")
-    others = F.length("unusual") - _total(F.col("rarer")).cast("int")
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.col("word_chars"),
-        "n_symbols": F.col("rarer")[_RARER_CLASSES.index(SYMBOLS)],
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.col("repeated"),
-    }
-    measured = rows.select(
+        texts,
+        words=bind(words_of(F.col("text")), of_words),
+        characters=bind(unusual, of_unusual),
+        n_dup_lines=bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        n_chars=F.length("text"),
+    ).select("doc_id", "lang", "n_chars", "n_dup_lines", "words.*", "characters.*")
+
+    spaces, small_letters = F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - F.col("unusual")
+    other_characters, other_words = F.col("unusual") - _total(F.col("rarer")), F.col("n_words") - _total(F.col("hits"))
+    rows = rows.withColumn("n_symbols", F.col("rarer")[_RARER_CLASSES.index(SYMBOLS)]).select(
         "doc_id",
         "lang",
         "n_chars",
-        *(count.cast("bigint").alias(name) for name, count in counts.items()),
-        F.concat(F.array(spaces, small_letters, others), "rarer").alias("character_counts"),
-        F.concat(F.array(F.size(words) - F.size("hits")), hit_counts).alias("word_counts"),
+        *(F.col(name).cast("bigint") for name in _COUNTS),
+        F.concat(F.array(spaces, small_letters, other_characters.cast("int")), "rarer").alias("character_counts"),
+        F.concat(F.array(other_words.cast("int")), "hits").alias("word_counts"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
+    return rows.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
 
-def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's two histograms, summed over its documents that pass the rules on counts."""
+def _with_distances(measured: DataFrame, examples: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add each document's two distances from the summed histograms of the ``examples`` in its language."""
 
     def summed(name: str, bins: int) -> Column:
         sums = F.array(*(F.sum(F.get(f"{name}_counts", at)) for at in range(bins)))
         return F.array_compact(sums).alias(f"{name}_reference")
 
+    def distance(name: str, long_enough: Column) -> Column:
+        found = jensen_shannon_distance(F.col(f"{name}_counts"), F.col(f"{name}_reference"))
+        return F.when(long_enough & (F.col("n_words") > 0), found).alias(f"{name}_distance")
+
     histograms = summed("character", len(_RARER_CLASSES) + 3), summed("word", rules.common_words + 1)
-    languages = measured.where(~F.col("base_failed")).groupBy("lang").agg(F.sum("n_words").alias("total"), *histograms)
-    return languages.where(F.col("total") >= max(rules.min_reference_words, 1)).drop("total")
+    references = examples.groupBy("lang").agg(F.sum("n_words").alias("total"), *histograms)
+    references = lookup_side(references.where(F.col("total") >= max(rules.min_reference_words, 1)))
+    return measured.join(references, "lang", "left").select(
+        *measured.columns,
+        distance("character", F.col("n_chars") >= rules.min_characters),
+        distance("word", (F.col("n_words") >= rules.min_histogram_words) & (F.col("lang") != "")),
+    )
+
+
+def _typical(judged: DataFrame) -> DataFrame:
+    """The documents whose characters are no further from their language than the average document's."""
+    distance = F.round(F.col("character_distance") * 10**6).cast("bigint")
+    averages = lookup_side(judged.groupBy("lang").agg(F.avg(distance).alias("average")))
+    return judged.join(averages, "lang").where(distance <= F.col("average"))
 
 
 def _words_in_repeats(words: Column, window: int) -> Column:
-    """How many words lie in a run of ``window`` words that occurs at least twice among them."""
+    """How many words lie in a run of ``window`` words that occurs at least twice among them, by 64-bit hashes."""
 
     def covered(ordered: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
-            return (run["text"] == F.get(ordered, at - 1)["text"]) | (run["text"] == F.get(ordered, at + 1)["text"])
+            return (run["hash"] == F.get(ordered, at - 1)["hash"]) | (run["hash"] == F.get(ordered, at + 1)["hash"])
 
         def newly_covered(starts: Column) -> Column:
             return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(window))))
 
         return bind(F.sort_array(F.filter(ordered, has_twin)["start"]), newly_covered)
 
-    def counted(runs: Column) -> Column:
-        numbered = F.transform(runs, lambda run, at: F.struct(run.alias("text"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(runs)) < F.size(runs)
+    def counted(hashes: Column) -> Column:
+        numbered = F.transform(hashes, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, bind(F.sort_array(numbered), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-    runs = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, window)))
+    def lengthened(hashes: Column, step: int) -> Column:
+        count = F.size(hashes) - step
+        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, 1 + step, count), lambda a, b: F.xxhash64(a, b))
+
+    runs, length = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(length, window - length):
+        runs, length = bind(runs, partial(lengthened, step=step)), length + step
     return F.when(F.size(words) > window, bind(runs, counted)).otherwise(0)
 
 
+def _occurrences(values: Column, value: Column) -> Column:
+    return F.size(values) - F.size(F.array_remove(values, value))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -7,12 +7,14 @@ ordinary words and identifiers. A long token is a secret if the first explains i
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import bind
 from loadwright.operators.frames import evaluate_once
+from loadwright.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,12 @@ SHAPES = (
 )
 RANDOM_KIND = "random"
 
-MAX_SAMPLE_DOCUMENTS = 500
+MAX_SAMPLE_DOCUMENTS = 200
 
 # The characters of tokens. State 0 of the chains is the start of a token, and state n is the n-th of these.
-_ALPHABET = string.ascii_letters + string.digits + "+/_-"
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+_ALPHABET = "".join(_CLASSES)
+_CLASS_ENDS = tuple(accumulate(map(len, _CLASSES), initial=0))
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _STATES = len(_ALPHABET) + 1
 _SMOOTHING = 0.5
@@ -54,13 +58,14 @@ class RandomnessModel:
 
     ratios: tuple[float, ...]
     min_length: int = 16
-    min_ratio: float = 0.5
+    min_ratio: float = 0.7
 
     @classmethod
     def train(cls, samples: DataFrame) -> "RandomnessModel":
         """Count the steps in all strings ``sample``, by the boolean ``is_random``; rows with a null are passed over.
 
-        Only the two tables of steps are collected. With no samples, nothing looks random.
+        Half of a step's probability comes from the classes of its two characters, so that a word in a language that the
+        samples lack is not taken for a key. Only the table of steps is collected. With no samples, nothing looks random.
         """
         tokens = F.explode(F.regexp_extract_all("sample", F.lit(f"{_TOKEN_CHARACTER}+"), 0)).alias("token")
         steps = samples.select("is_random", tokens).select("is_random", F.explode(_steps(F.col("token"))).alias("step"))
@@ -68,9 +73,15 @@ class RandomnessModel:
         counts = steps.unionByName(every_step, allowMissingColumns=True).groupBy("step")
         counts = counts.agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
 
+        origin, target = F.floor(F.col("step") / _STATES), F.col("step") % _STATES
+        origin_class, target_class = (sum((at > end).cast("int") for end in _CLASS_ENDS) for at in (origin, target))
+
         def log_probability(count: str) -> Column:
             smoothed = F.col(count) + _SMOOTHING
-            return F.log(smoothed / F.sum(smoothed).over(Window.partitionBy(F.floor(F.col("step") / _STATES))))
+            by_character = smoothed / F.sum(smoothed).over(Window.partitionBy(origin))
+            between_classes = F.avg(smoothed).over(Window.partitionBy(origin_class, target_class))
+            by_class = between_classes / F.avg(smoothed).over(Window.partitionBy(origin_class)) / _STATES
+            return F.log((by_character + by_class) / 2)
 
         ratios = counts.select("step", log_probability("random") - log_probability("ordinary")).collect()
         return cls(tuple(ratio for _, ratio in sorted(ratios)))
@@ -84,12 +95,12 @@ class RandomnessModel:
 def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS) -> DataFrame:
     """Training strings for a corpus that has none, from a seeded sample of at most ``max_documents`` of its texts.
 
-    Ordinary are its distinct words, and names built from them in the usual styles. Random are the values that the known
-    shapes find, and digests of the words in the encodings that keys have.
+    Ordinary are its distinct words, names built from them in the usual styles, and runs of one character. Random are the
+    values that the known shapes find, and digests of the words in the encodings that keys have.
     """
     drawn = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    texts = checkpoint(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
 
     found = F.concat(*(F.regexp_extract_all("text", F.lit(shape.pattern), shape.group) for shape in SHAPES))
     secrets = texts.select(F.explode(found).alias("sample"), F.lit(True).alias("is_random"))
@@ -110,6 +121,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS)
         F.concat_ws("_", first, F.concat(second, number)),
         F.concat_ws("/", first, number, second),
         F.concat_ws("-", first, number, draw.cast("string")),
+        F.repeat(F.substr(F.lit(_ALPHABET), draw % len(_ALPHABET) + 1, F.lit(1)), 24),
     ]
     random = [digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), F.upper(base64), F.lower(base64)]
     names = pairs.select(F.elt((draw % len(ordinary) + 1).cast("int"), *ordinary), F.lit(False))
