@@ -1,45 +1,51 @@
-"""Strict reading of JSON text: a damaged document yields nothing, and no value changes its type."""
+"""Strict reading of JSON text: a damaged document yields nothing, and no value changes its type.
+
+Spark's variants would refuse a valid document that is large or repeats a member, and ``from_json`` alone cannot tell
+``"7"`` from ``7``. So a parsed value is text that shows its type: a string is ``:`` and its content, a number its digits
+and ``:``, and anything else JSON in which all strings and numbers are marked in that way.
+"""
 
 import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, LongType, StringType, StructType
 
 from loadwright.errors import ConfigurationError
-from loadwright.functions.columns import bind
+from loadwright.functions.columns import bind, is_true
 
 _PATH_STEP = re.compile(r'(?P<member>[^\[\]"]*)(?P<indexes>(?:\[[0-9]+\])*)')
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A number in the place of a member's name is left as it is, and so stays an error.
+_NUMBER = r"((?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))(?!\s*+:)"
+_UNCLOSED_STRING = r'(")(?s:.*)'
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
 
 def parse_json(text: Column) -> Column:
-    """``text`` as a variant; null unless all of it is one valid JSON value.
+    """``text`` as a value for the functions below; null unless all of it is one valid JSON value.
 
-    Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the first
-    element of an array that ends in the text's own hash, which is in second place only if nothing was left over.
+    Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the first element of
+    an array that ends in an unmarked 0, which is in second place only if nothing was left over.
 
-    An object that repeats a member is valid too, and the last value counts. Spark offers that only as a setting
-    of the session, which is therefore switched on here.
+    Neither the document nor its strings are limited in size; it may be nested up to 1,000 deep. Of a repeated member,
+    the last value counts.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return bind(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+    marked = F.regexp_replace(text, f"{_STRING}|{_NUMBER}|{_UNCLOSED_STRING}", '"$2:$1"$3')
+    sealed = json_elements(F.concat(F.lit("["), marked, F.lit(",0]")))
+    return bind(sealed, lambda pair: F.when(F.get(pair, 1) == "0", F.coalesce(pair[0], F.lit("null"))))
 
 
 def json_elements(document: Column) -> Column:
-    """The elements of a JSON array as an array of variants; null for any other value."""
-    return F.try_variant_get(document, "$", "array<variant>")
+    """The elements of a parsed JSON array; null for any other value."""
+    return F.from_json(document, "array<string>", _STRICT)
 
 
 def is_json_object(document: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(document, "$", "map<string,variant>").isNotNull()
+    """Whether a parsed value is a JSON object."""
+    return is_true(document.startswith("{"))
 
 
 def json_value(document: Column, path: str, data_type: DataType) -> Column:
@@ -48,15 +54,18 @@ def json_value(document: Column, path: str, data_type: DataType) -> Column:
     It is null if a step is missing or the value is of another JSON type: ``"7"`` is no number, ``7`` no
     string and ``7.0`` no integer. Dates and times are read from JSON strings.
     """
-    variant_path = _variant_path(path)
-    stored_type = F.schema_of_variant(F.try_variant_get(document, variant_path, "variant"))
+    for step in _steps(path):
+        if isinstance(step, int):
+            document = F.get(json_elements(document), step)
+        else:
+            document = F.from_json(document, StructType().add(f":{step}", StringType()), _STRICT)[f":{step}"]
     if isinstance(data_type, IntegralType):
-        fits = stored_type == "BIGINT"
+        content = r"\A(-?[0-9]+):"
     elif isinstance(data_type, FractionalType):
-        fits = F.substring_index(stored_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        content = r"\A([-0-9][^:]*):"
     else:
-        fits = stored_type == ("BOOLEAN" if isinstance(data_type, BooleanType) else "STRING")
-    return F.when(fits, F.try_variant_get(document, variant_path, data_type.simpleString()))
+        content = r"\A(true|false)" if isinstance(data_type, BooleanType) else r"(?s)\A:(.*)"
+    return F.get(F.regexp_extract_all(document, F.lit(content), 1), 0).try_cast(data_type)
 
 
 def json_string(document: Column, path: str) -> Column:
@@ -79,8 +88,10 @@ def json_object_text(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), options)
 
 
-def _variant_path(path: str) -> str:
-    steps = [_PATH_STEP.fullmatch(step) for step in path.split(".")]
-    if not all(step and step.group() for step in steps):
-        raise ConfigurationError(f"{path!r} is no dotted JSON path")
-    return "$" + "".join((f'["{step["member"]}"]' if step["member"] else "") + step["indexes"] for step in steps)
+def _steps(path: str) -> list[str | int]:
+    steps = []
+    for part in map(_PATH_STEP.fullmatch, path.split(".")):
+        if not (part and part.group()):
+            raise ConfigurationError(f"{path!r} is no dotted JSON path")
+        steps += [*filter(None, [part["member"]]), *map(int, re.findall("[0-9]+", part["indexes"]))]
+    return steps

@@ -107,8 +107,7 @@ def compile_filter(spec: Mapping[str, Any], date_field: str = "CreatedDate") ->
     A ``date_range`` with both ``start_date`` and ``end_date`` selects the times in its ``date_field`` that lie
     strictly between them, and overrides any conditions. With ``day_bounds``, an end without a time of day reaches
     to that day's last millisecond. Otherwise the ``conditions`` are joined by ``logical_operator`` (AND, the
-    default, or OR), their text values cut to ``max_value_length`` if that is given. A filter with neither selects
-    every row.
+    default, or OR). A text value longer than ``max_value_length`` is refused. A filter with neither selects every row.
     """
     date_range = spec.get("date_range") or {}
     _require_known(spec, "date_range", "conditions", "logical_operator", "max_value_length")
@@ -120,7 +119,9 @@ def compile_filter(spec: Mapping[str, Any], date_field: str = "CreatedDate") ->
         field = F.col(date_range.get("date_field", date_field))
         return (field > timestamp_literal(start)) & (field < timestamp_literal(end))
 
-    conditions = [_capped(condition, spec.get("max_value_length")) for condition in spec.get("conditions", ())]
+    conditions = list(spec.get("conditions", ()))
+    for condition in conditions:
+        _require_short_value(condition, spec.get("max_value_length"))
     joiner = {"AND": "all", "OR": "any"}.get(spec.get("logical_operator", "AND").upper())
     if joiner is None:
         raise ConfigurationError(f"logical_operator must be AND or OR, not {spec['logical_operator']!r}")
@@ -133,7 +134,8 @@ def _require_known(settings: Mapping[str, Any], *names: str) -> None:
         raise ConfigurationError(f"unknown settings {unknown}; known are {list(names)}")
 
 
-def _capped(condition: Condition, max_length: int | None) -> Condition:
-    if isinstance(condition, Mapping) and isinstance(condition.get("value"), str):
-        return {**condition, "value": condition["value"][:max_length]}
-    return condition
+def _require_short_value(condition: Condition, max_length: int | None) -> None:
+    """Cutting the value instead would select other rows."""
+    value = condition.get("value") if isinstance(condition, Mapping) else None
+    if max_length is not None and isinstance(value, str) and len(value) > max_length:
+        raise ConfigurationError(f"the value for {condition.get('field')} has more than {max_length} characters")

@@ -18,8 +18,6 @@ from loadwright.functions.paths import has_suffix
 from loadwright.functions.text import matches_wholly, null_if_empty, utf8_text
 from loadwright.operators.frames import as_struct, evaluate_once, numbered_elements, union_all
 
-LARGE_FILE_BYTES = 4 * 2**20
-
 _INTEGER = r"-?[0-9]{1,18}"
 _DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 _NEGATIVE_DECIMAL = r"-(?=.*[1-9])[0-9]+(?:\.[0-9]+)?"
@@ -36,14 +34,11 @@ def csv_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     With ``keep_empty_files``, a file without records has one row in which the last two are null.
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-
-    def cut(some_files: DataFrame) -> DataFrame:
-        split = evaluate_once(some_files, _records=csv_text.split_records(utf8_text(F.col("body")))).drop("body")
-        headed = evaluate_once(split, header=csv_text.split_fields(F.get("_records", 0)))
-        rows = headed.select("*", explode(F.slice("_records", 2, F.size("_records"))).alias("_position", "_record"))
-        return rows.withColumn("record_no", F.col("_position").cast("bigint") + 1).drop("_records", "_position")
-
-    return evaluate_once(_cut_evenly(files, cut), fields=csv_text.split_fields(F.col("_record"))).drop("_record")
+    split = evaluate_once(files, _records=csv_text.split_records(utf8_text(F.col("body")))).drop("body")
+    headed = evaluate_once(split, header=csv_text.split_fields(F.get("_records", 0)))
+    rows = headed.select("*", explode(F.slice("_records", 2, F.size("_records"))).alias("_position", "_record"))
+    rows = rows.withColumn("record_no", F.col("_position").cast("bigint") + 1).drop("_records", "_position")
+    return evaluate_once(_dealt_out(rows), fields=csv_text.split_fields(F.col("_record"))).drop("_record")
 
 
 def csv_field(name: str) -> Column:
@@ -79,13 +74,9 @@ def typed_json_records(files: DataFrame, schema: StructType | str) -> DataFrame:
     A member of another JSON type is null. Any other file gives one ``rejected`` row with ``record_no`` 0.
     """
     document = F.col("_document")
-    records = F.coalesce(json_elements(document), F.when(is_json_object(document), F.array(document)))
-
-    def cut(some_files: DataFrame) -> DataFrame:
-        parsed = evaluate_once(some_files, _document=parse_json(utf8_text(F.col("body"))))
-        return numbered_elements(parsed, records, "record_no").select("object_key", "record_no", "element")
-
-    rows = _cut_evenly(files, cut)
+    records = F.when(is_json_object(document), F.array(document)).otherwise(json_elements(document))
+    parsed = evaluate_once(files, _document=parse_json(utf8_text(F.col("body"))))
+    rows = _dealt_out(numbered_elements(parsed, records, "record_no").select("object_key", "record_no", "element"))
     return rows.select(
         "object_key",
         F.col("record_no").cast("bigint"),
@@ -152,14 +143,9 @@ def csv_documents(files: DataFrame, key_header: str) -> DataFrame:
     )
 
 
-def _cut_evenly(files: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The records that ``cut`` gives. Those of large files, and only those, are dealt out to all cores.
-
-    The second scan is nearly free, because Parquet's statistics rule out the row groups without a large file.
-    """
-    is_large, cores = F.col("size_bytes") > LARGE_FILE_BYTES, files.sparkSession.sparkContext.defaultParallelism
-    dealt_out = cut(files.where(is_large)).repartition(cores, "object_key", "record_no")
-    return cut(files.where(~is_large)).unionByName(dealt_out)
+def _dealt_out(records: DataFrame) -> DataFrame:
+    """One task cuts a file into records; all further work on those of a huge file is shared among many."""
+    return records.hint("rebalance", F.col("object_key"), F.col("record_no"))
 
 
 def _parsed(text: Column, field: StructField) -> Column:

@@ -63,7 +63,7 @@ def test_conditions_nest(selected):
         ),
         ({"date_range": {"start_date": "2024-03-01", "end_date": "2024-03-01", "day_bounds": True}}, [1, 2]),
         ({"date_range": {"end_date": "2024-03-01"}, "conditions": [{"field": "id", "value": 4}]}, [4]),
-        ({"conditions": [{"field": "name", "value": "abcdef"}], "max_value_length": 3}, [1]),
+        ({"conditions": [{"field": "name", "value": "abc"}], "max_value_length": 3}, [1]),
     ],
 )
 def test_filters(selected, spec, ids):
@@ -90,3 +90,8 @@ def test_a_misspelt_setting_is_refused(spark, spec):
 def test_the_operators_of_crm_filters(spark, operator, value, ids):
     selected = compile_filter({"conditions": [{"field": "id", "operator": operator, "value": value}]})
     assert [row.id for row in spark.range(12).where(selected).collect()] == ids
+
+
+def test_a_value_that_is_too_long_is_refused_and_not_cut(spark):
+    with pytest.raises(ConfigurationError, match="more than 3 characters"):
+        compile_filter({"conditions": [{"field": "name", "value": "abcdef"}], "max_value_length": 3})

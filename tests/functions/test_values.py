@@ -49,6 +49,9 @@ def test_only_wholly_valid_json_is_parsed(spark):
     # Made-up JSON, most of it damaged on purpose.
     texts = [None, "", " ", "1", "null", ' {"a": [1]}\n', '{"a": 1, "a": 2}', "{} x", "{}]", "{}{}", "1,2", "1],[2"]
     texts += ["[1", '"a', "{'a': 1}", '{"a": NaN}', "[1,]", "01", '"\t"', "\ufeff{}", "/* c */ 1"]
+    texts += ["{1: 2}", "{12 : 2}", "1,0", "1.", "-", "+1", "1e", "-0.0e-7", "1e999", "9" * 2000]
+    texts += ['"\\x"', '"\\""', '["a\\"]']
+    texts += ['{"a": ' * 500 + "1" + "}" * 500, "[1 2]", '"a" "b"', "tru", "[null, true]", '"\\u12"', "1, 0] ["]
     parsed = evaluate(spark, lambda text: json_values.parse_json(text).isNotNull(), texts)
     assert parsed == [strict_json(text) is not ValueError for text in texts]
 
