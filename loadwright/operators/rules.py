@@ -23,6 +23,8 @@ from loadwright.operators.orphans import Relation, orphan_report
 
 logger = logging.getLogger(__name__)
 
+COLUMN_DETAILS = "struct<violations: map<string, bigint>, absent: array<string>>"
+
 
 def outcome(
     passed: Column, violations: Column | None = None, observed: Column | None = None, details: Column | None = None
@@ -79,11 +81,30 @@ class RowRule(AggregateRule):
         return outcome(self.passes(violations, F.count("*")), violations)
 
 
+class OnColumns:
+    """For rules whose ``columns`` are one name or several. Their details are JSON in the layout ``COLUMN_DETAILS``."""
+
+    def __post_init__(self) -> None:
+        names = (self.columns,) if isinstance(self.columns, str) else tuple(dict.fromkeys(self.columns))
+        object.__setattr__(self, "columns", names)
+
+    def details(self, schema: StructType, violations_of: Callable[[str], Column]) -> Column:
+        """The ``violations`` of each listed column that the table has, and the names of those that are ``absent``."""
+        present = [name for name in self.columns if name in schema.names]
+        counts = F.create_map(*(part for name in present for part in (F.lit(name), violations_of(name))))
+        absent = F.lit([name for name in self.columns if name not in present])
+        return F.to_json(F.struct(counts, absent).cast(COLUMN_DETAILS))
+
+    def gap_details(self, schema: StructType) -> Column:
+        """The ``details`` that count missing values."""
+        return self.details(schema, lambda name: F.count_if(is_missing(schema[name])))
+
+
 @dataclass(frozen=True)
-class NotNull(RowRule):
+class NotNull(OnColumns, RowRule):
     """No value is missing in ``columns``. A column that the table lacks is skipped."""
 
-    columns: Sequence[str]
+    columns: str | Sequence[str]
     rule_type = "not_null"
 
     def violations(self, schema: StructType) -> Column:
@@ -91,6 +112,9 @@ class NotNull(RowRule):
             logger.warning("rule %s skips the absent columns %s", self.name, absent)
         return _count_true(is_missing(schema[name]) for name in self.columns if name not in absent)
 
+    def aggregate(self, schema: StructType) -> Column:
+        return super().aggregate(schema).withField("details", self.gap_details(schema))
+
 
 @dataclass(frozen=True)
 class Range(RowRule):
@@ -137,10 +161,10 @@ class Forbidden(RowRule):
 
 
 @dataclass(frozen=True)
-class Completeness(AggregateRule):
+class Completeness(OnColumns, AggregateRule):
     """On average, ``columns`` are filled to at least ``threshold``. A column that the table lacks is empty."""
 
-    columns: Sequence[str]
+    columns: str | Sequence[str]
     threshold: float = 0.95
     rule_type = "completeness"
 
@@ -148,7 +172,7 @@ class Completeness(AggregateRule):
         gaps = [is_missing(schema[name]) if name in schema.names else F.lit(True) for name in self.columns]
         missing, cells = sum_or_zero(_count_true(gaps)), F.count("*") * len(self.columns)
         share = F.try_divide(cells - missing, cells)
-        return outcome(share >= self.threshold, missing, share)
+        return outcome(share >= self.threshold, missing, share, self.gap_details(schema))
 
 
 @dataclass(frozen=True)
@@ -191,10 +215,10 @@ class Function(Rule):
 
 
 @dataclass(frozen=True)
-class Unique(Rule):
+class Unique(OnColumns, Rule):
     """No two rows agree in ``columns``, missing values being equal. Every row after the first is a violation."""
 
-    columns: Sequence[str]
+    columns: str | Sequence[str]
     rule_type = "unique"
 
     def key(self, schema: StructType) -> list[Column]:
@@ -208,7 +232,8 @@ class Unique(Rule):
     def evaluate(self, df: DataFrame) -> DataFrame:
         groups = df.groupBy(self.key(df.schema)).agg(F.count("*").alias("_rows"))
         duplicates = sum_or_zero(F.col("_rows") - 1)
-        return groups.agg(outcome(self.passes(duplicates, F.sum("_rows")), duplicates))
+        details = self.details(df.schema, lambda _: duplicates)
+        return groups.agg(outcome(self.passes(duplicates, F.sum("_rows")), duplicates, details=details))
 
 
 @dataclass(frozen=True)

@@ -29,5 +29,7 @@ def stepped_sample(df: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """``size`` rows at equal steps through the given order, starting at the first, with their ``position``."""
     if size < 1:
         raise ConfigurationError("a sample needs a size of at least 1")
-    step, position = max(1, df.count() // size), F.col("position")
-    return with_row_number(df, order, "position").where((position % step == 0) & (position < step * size))
+    # The i-th of the sample is at floor(i * rows / size). So a position is taken if a multiple of rows lies within
+    # the next ``size`` numbers from position * size.
+    to_next_multiple = F.pmod(-F.col("position").cast("decimal(19,0)") * size, F.lit(max(df.count(), 1)))
+    return with_row_number(df, order, "position").where(to_next_multiple < size)

@@ -10,7 +10,12 @@ from loadwright.plans.quality.profiles import (
     profile_text,
 )
 from loadwright.plans.quality.samples import policy_stepped_sample, quality_sample
-from loadwright.plans.quality.suites import contact_quality_suite, policy_quality_suite, policy_row_quarantine
+from loadwright.plans.quality.suites import (
+    contact_quality_suite,
+    policy_quality_suite,
+    policy_row_quarantine,
+    quality_rule_details,
+)
 from loadwright.plans.quality.table_checks import (
     load_condition_checks,
     referential_orphans,
@@ -31,6 +36,7 @@ __all__ = [
     "profile_datetime",
     "profile_numeric",
     "profile_text",
+    "quality_rule_details",
     "quality_sample",
     "referential_orphans",
     "required_column_check",

@@ -1,6 +1,7 @@
-SELECT policy_id, policy_number, policy_status, created_date,
-       row_number() OVER (ORDER BY created_date, policy_id) - 1 AS position
-FROM policy_history
-QUALIFY position % greatest(1, count(*) OVER () // 100) = 0
-ORDER BY position
-LIMIT 100
+WITH numbered AS (
+  SELECT policy_id, policy_number, policy_status, created_date,
+         row_number() OVER (ORDER BY created_date, policy_id) - 1 AS position
+  FROM policy_history
+)
+SELECT * FROM numbered
+WHERE position IN (SELECT step * (SELECT count(*) FROM policy_history) // 100 FROM range(100) AS steps(step))

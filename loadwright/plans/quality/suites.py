@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.errors import CheckFailed
-from loadwright.operators.rules import rules_from_specs
+from loadwright.operators.rules import COLUMN_DETAILS, rules_from_specs
 from loadwright.operators.suite import run_suite, with_failed_rules
 from loadwright.plans import AS_OF
 from loadwright.plans.policies.inputs import LOOKUPS, lookup
@@ -27,6 +27,14 @@ CONTACT_RULES = (
     {"name": "email_pattern", "type": "pattern", "column": "email", "pattern": EMAIL_PATTERN, "whole": True},
     {"name": "data_completeness", "type": "completeness", "columns": ["customer_id", "last_name", "email"]},
 )
+CONTACT_COLUMN_RULES = (
+    {"name": "email_present", "type": "not_null", "columns": "email"},
+    {"name": "keys_present", "type": "not_null", "columns": ["contact_id", "tier"]},
+    {"name": "required", "type": "not_null", "columns": ["customer_id", "last_name", "balance"]},
+    {"name": "phone_filled", "type": "completeness", "columns": "phone"},
+    {"name": "profile_filled", "type": "completeness", "columns": ["first_name", "age", "fax", "tier"]},
+    {"name": "customer_once", "type": "unique", "columns": "customer_id"},
+)
 
 # The rules are shared with other offices, whose policy tables also have account numbers and commissions.
 POLICY_RULES = (
@@ -79,6 +87,28 @@ def contact_quality_suite(
     return results.select("rule_name", "violations", completeness, "passed", "total_count", "pass_rate", "suite_passed")
 
 
+def quality_rule_details(
+    spark: SparkSession, tables: str, output: str | None = None, *, rules: RuleSpecs = CONTACT_COLUMN_RULES
+) -> DataFrame:
+    """Show column by column why the contacts pass or fail their null, completeness and uniqueness rules.
+
+    ``report.json`` keeps each rule's whole result, whose details also name the columns that the table lacks.
+    """
+    results = run_suite(read_table(spark, tables, "crm_contacts"), rules_from_specs(rules))
+    output = output_folder(spark, output, "quality_rule_details")
+    write_report(spark, output, rules=[row.asDict() for row in results.collect()])
+    per_column = F.explode(F.from_json("details", COLUMN_DETAILS)["violations"]).alias("column_name", "violations")
+    return results.drop("violations").select("*", per_column).select(
+        "rule_name",
+        "column_name",
+        "violations",
+        "total_count",
+        (F.col("violations") / F.col("total_count")).alias("violation_share"),
+        F.when(F.col("rule_type") == "completeness", F.col("observed")).alias("completeness"),
+        "passed",
+    )
+
+
 def policy_quality_suite(
     spark: SparkSession,
     tables: str,
