@@ -6,11 +6,9 @@ makes Spark call the function again, so whatever it does outside Spark must be s
 
 import time
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,55 +16,62 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loadwright.errors import CheckFailed, ConfigurationError, describe_error
 from loadwright.operators.frames import as_struct
+from loadwright.operators.joins import lookup_side
 from loadwright.operators.ordering import with_row_number
+from loadwright.operators.quantiles import exact_quantiles
+from loadwright.workspace import checkpoint
 
-ItemFunction = Callable[[Any, pa.RecordBatch], Mapping[str, Any]]
+ItemFunction = Callable[[Any, Mapping[str, Any]], Mapping[str, Any]]
 BatchSender = Callable[[int, pa.Table], None]
 MessageProcessor = Callable[[Any], Mapping[str, Any]]
 
 _ERROR = StructField("error", StringType())
 
 
+class Quantile(NamedTuple):
+    """A measure: the exact quantile of a numeric column. Spark's own would gather all of an item's values."""
+
+    column: str
+    fraction: float
+
+
+# An aggregate as a Column or as SQL, or a quantile.
+Measure = Column | str | Quantile
+
+
 def for_each_item(
     df: DataFrame,
     item: str,
+    measures: Mapping[str, Measure],
     function: ItemFunction,
     result_schema: StructType | str,
-    combine: Mapping[str, Callable[[str], Column]] | None = None,
     fail_fast: bool = False,
     fail_on_empty: bool = False,
 ) -> DataFrame:
-    """Run ``function(item, rows)`` over all rows of each distinct value of the column ``item``.
+    """Call ``function(item, measured)`` once for each distinct value of the column ``item``.
 
-    One item may hold most of a table, so its rows reach the function in pieces, wherever they are stored, and
-    are not shuffled. The results for an item's pieces are merged by the aggregates in ``combine``, by default
-    ``sum``. The item fails if any piece does.
+    One item may hold most of a table, so its rows are never gathered. Spark takes the named ``measures`` over all of
+    them, and the function gets the results as a mapping.
 
     There is one row per item, numbered by ``item_index`` in ascending order, with ``status``, the results and
     ``error``. With ``fail_fast`` the first error stops the job, and with ``fail_on_empty`` so does having no item.
     """
-    results = as_struct(result_schema)
-    piece_schema = StructType([df.schema[item], *results, _ERROR]).toNullable()
+    results, names = as_struct(result_schema), list(measures)
     arrow_schema = to_arrow_schema(StructType([*results, _ERROR]).toNullable())
 
-    def run_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items, pieces = _split_by(batch, item)
-            found = _attempt_each(function, zip(items.to_pylist(), pieces), arrow_schema, fail_fast)
-            yield found.add_column(0, item, items)
-
-    succeeded = F.count("error") == 0
-    merged = [
-        F.when(succeeded, (combine or {}).get(field.name, F.sum)(field.name)).cast(field.dataType).alias(field.name)
-        for field in results
-    ]
-    per_item = df.mapInArrow(run_pieces, piece_schema).groupBy(item).agg(
-        F.when(succeeded, "success").otherwise("failed").alias("status"), *merged, F.min("error").alias("error")
-    )
-    numbered = with_row_number(per_item, [item], "item_index").select("item_index", *per_item.columns)
+            calls = zip(batch[item].to_pylist(), batch.select(names).to_pylist())
+            found = _attempt_each(function, calls, arrow_schema, fail_fast)
+            yield found.add_column(0, item, batch[item]).add_column(0, "item_index", batch["item_index"])
+
+    numbered = with_row_number(_measured(df, item, measures), [item], "item_index")
     if fail_on_empty and numbered.isEmpty():
         raise CheckFailed(f"there is no {item} to work on")
-    return numbered
+    schema = StructType([numbered.schema["item_index"], df.schema[item], *results, _ERROR]).toNullable()
+    called = checkpoint(numbered.mapInArrow(call_each, schema))
+    status = F.when(F.col("error").isNull(), "success").otherwise("failed").alias("status")
+    return called.select("item_index", item, status, *results.names, "error")
 
 
 def push_batches(
@@ -80,7 +85,9 @@ def push_batches(
 ) -> DataFrame:
     """Hand the rows to ``sender(batch_no, rows)`` in consecutive batches of ascending ``key``.
 
-    A batch fails as a whole if the sender raises an error ``attempts`` times; the wait between attempts doubles.
+    Rows with the same key stay in one batch. A batch fails as a whole if the sender raises an error ``attempts`` times;
+    the wait between attempts doubles.
+
     At most ``max_concurrent`` batches are under way at once. The result has one row per batch and sends each
     time it is computed, so store it before using it twice.
     """
@@ -104,7 +111,11 @@ def push_batches(
         outcome = [number, rows[key][0].as_py(), rows[key][-1].as_py(), rows.num_rows, error]
         return pa.table([[value] for value in outcome], arrow_schema)
 
-    numbered = with_row_number(df, [key], "batch_no").withColumn("batch_no", F.expr(f"batch_no div {batch_size:d}"))
+    # Only the keys are sorted and numbered. As a struct, a null key joins like any other.
+    keyed = df.withColumn("_key", F.struct(key))
+    places = with_row_number(keyed.select("_key"), [f"_key.{key}"], "place")
+    batches = places.groupBy("_key").agg(F.expr(f"min(place) div {batch_size:d}").alias("batch_no"))
+    numbered = keyed.join(lookup_side(batches), "_key").drop("_key")
     if max_concurrent:
         numbered = numbered.repartition(max_concurrent, "batch_no")
     success = F.col("error").isNull()
@@ -129,12 +140,19 @@ def process_each(df: DataFrame, value: str, processor: MessageProcessor, result_
     return df.mapInArrow(process, StructType([*df.schema.toNullable(), *added]))
 
 
-def _split_by(batch: pa.RecordBatch, name: str) -> tuple[pa.Array, list[pa.RecordBatch]]:
-    """The distinct values of a column, null included, and the rows of each."""
-    encoded = pc.dictionary_encode(batch[name], null_encoding="encode")
-    codes = encoded.indices.to_numpy()
-    grouped, sizes = batch.take(np.argsort(codes, kind="stable")), np.bincount(codes)
-    return encoded.dictionary, [grouped.slice(end - size, size) for end, size in zip(np.cumsum(sizes), sizes)]
+def _measured(df: DataFrame, item: str, measures: Mapping[str, Measure]) -> DataFrame:
+    """One row per item, null included, with a column for each measure."""
+    quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
+    aggregates = [
+        (F.expr(measure) if isinstance(measure, str) else measure).alias(name)
+        for name, measure in measures.items()
+        if name not in quantiles
+    ]
+    measured = df.groupBy(item).agg(F.struct(item).alias("_item"), *aggregates)
+    for name, quantile in quantiles.items():
+        found = exact_quantiles(df, [item], quantile.column, {name: quantile.fraction})
+        measured = measured.join(found.select(F.struct(item).alias("_item"), name), "_item", "left")
+    return measured.drop("_item")
 
 
 def _attempt_each(

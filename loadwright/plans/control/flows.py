@@ -4,12 +4,10 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators.callbacks import ItemFunction, for_each_item
+from loadwright.operators.callbacks import ItemFunction, Measure, for_each_item
 from loadwright.operators.routing import Route, branches
 from loadwright.operators.transforms import TransformRegistry
 from loadwright.plans.control.contact_transforms import CONTACT_TRANSFORMS
@@ -47,6 +45,7 @@ POLICY_ROUTES = (
         "branches": ["after_hours"],
     },
 )
+TERRITORY_MEASURES = {"policies": "count(*)", "gross_premium": "sum(gross_written_premium)"}
 CLEANING_CHAIN = (
     {"name": "drop_null_email"},
     {"name": "upper_country", "when": "count(*) >= 100"},
@@ -68,12 +67,11 @@ def row_routing(
     return read_table(spark, tables, "policy_history").select("policy_id", *taken)
 
 
-def territory_totals(territory: str | None, policies: pa.RecordBatch) -> dict[str, Any]:
-    """The number and gross premium of some policies of a territory, whose code must be upper-case letters."""
+def territory_totals(territory: str | None, measured: Mapping[str, Any]) -> dict[str, Any]:
+    """The number and gross premium of the policies of a territory, whose code must be upper-case letters."""
     if territory is None or not re.fullmatch("[A-Z]+", territory):
         raise ValueError(f"{territory!r} is no territory code")
-    premium = pc.sum(policies["gross_written_premium"], min_count=0).as_py()
-    return {"policies": policies.num_rows, "gross_premium": premium}
+    return {"policies": measured["policies"], "gross_premium": measured["gross_premium"] or 0}
 
 
 def for_each_territory(
@@ -81,16 +79,14 @@ def for_each_territory(
     tables: str,
     *,
     function: ItemFunction = territory_totals,
-    columns: Sequence[str] = ("gross_written_premium",),
+    measures: Mapping[str, Measure] = TERRITORY_MEASURES,
     result_schema: str = "policies bigint, gross_premium decimal(28,2)",
     fail_fast: bool = False,
     fail_on_empty: bool = False,
 ) -> DataFrame:
-    """Run a function over the ``columns`` of each territory's policies; a territory that fails spares the others."""
-    policies = read_table(spark, tables, "policy_history").select("coverage_territory", *columns)
-    return for_each_item(
-        policies, "coverage_territory", function, result_schema, fail_fast=fail_fast, fail_on_empty=fail_on_empty
-    )
+    """Call a function once per territory, with ``measures`` of all its policies; one that fails spares the others."""
+    policies = read_table(spark, tables, "policy_history")
+    return for_each_item(policies, "coverage_territory", measures, function, result_schema, fail_fast, fail_on_empty)
 
 
 def registered_transform_chain(

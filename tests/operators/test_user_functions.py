@@ -1,15 +1,17 @@
 """Functions of the user's: registered transforms, routes, and callbacks on the executors."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from loadwright.errors import CheckFailed, ConfigurationError
-from loadwright.operators.callbacks import for_each_item, process_each, push_batches
+from loadwright.operators.callbacks import Quantile, for_each_item, process_each, push_batches
 from loadwright.operators.frames import drop_null_records, extract_fields
 from loadwright.operators.routing import Route, branches
 from loadwright.operators.transforms import TransformRegistry, transform_if
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 def test_the_registry_refuses_doubles_and_unknown_names(spark):
@@ -43,27 +45,29 @@ def test_extracted_text_can_be_repaired(spark):
     assert_rows(repaired.select(F.col("note").cast("binary")), [("ab\ufffd".encode(),)])
 
 
-def test_an_items_pieces_are_combined_and_fail_together(spark):
-    def measure(item, rows):
-        ids = rows["id"].to_pylist()
-        if 77 in ids:
+def test_a_function_sees_exact_measures_of_each_whole_item_and_fails_alone(spark):
+    def report(item, measured):
+        if item == 2:
             raise KeyError("unlucky")
-        return {"rows": len(ids), "top": max(ids)}
+        return measured
 
-    table = spark.range(100, numPartitions=5).withColumn("item", F.col("id") % 3)
-    results = for_each_item(table, "item", measure, "rows int, top bigint", combine={"top": F.max})
+    table = spark.range(100, numPartitions=5).withColumn("item", F.nullif(F.col("id") % 3, F.lit(0)))
+    measures = {"top": F.max("id"), "median": Quantile("id", 0.5), "tens": "count(DISTINCT id div 10)"}
+    run = partial(for_each_item, item="item", measures=measures, function=report)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        results = run(table, result_schema="top bigint, median double, tens int")
     assert_rows(
         results,
         [
-            (0, 0, "success", 34, 99, None),
-            (1, 1, "success", 33, 97, None),
-            (2, 2, "failed", None, None, "KeyError: 'unlucky'"),
+            (0, None, "success", 99, 49.5, 10, None),
+            (1, 1, "success", 97, 49.0, 10, None),
+            (2, 2, "failed", None, None, None, "KeyError: 'unlucky'"),
         ],
     )
     with pytest.raises(PythonException, match="unlucky"):
-        for_each_item(table, "item", measure, "rows int", fail_fast=True)
+        run(table, result_schema="top bigint", fail_fast=True)
     with pytest.raises(CheckFailed):
-        for_each_item(table.limit(0), "item", measure, "rows int", fail_on_empty=True)
+        run(table.limit(0), result_schema="top bigint", fail_on_empty=True)
 
 
 def test_batches_are_sent_whole_and_retried(spark, tmp_path):
