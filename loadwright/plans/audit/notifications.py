@@ -1,15 +1,18 @@
 """Telling people about the runs that need them."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.templates import render_template
+from loadwright.functions.times import seconds_between, timestamp_literal
 from loadwright.operators.audit import RUN, run_rollup
 from loadwright.operators.ordering import latest_per_key
 from loadwright.operators.routing import Route, branches
+from loadwright.plans import AS_OF
 from loadwright.plans.audit.runs import SERVICE_LEVEL_SECONDS
 from loadwright.sources.tables import read_table
 from loadwright.sources.versioned import VersionedTable
@@ -36,22 +39,32 @@ def run_notifications(
     subject: str = SUBJECT,
     body: str = BODY,
     service_level_seconds: float = SERVICE_LEVEL_SECONDS,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Compose a message about each ended run that failed or was late, for every channel that its routes name.
+    """Compose a message about each run that failed or was late, for every channel that its routes name.
 
-    Conditions and templates may use the columns of the run roll-up, ``verdict`` and the run's latest
+    A run that has not ended is left alone until, at ``as_of``, it has been open for longer than the service level; then
+    it is overdue. Conditions and templates may use the columns of the run roll-up, ``verdict`` and the run's latest
     ``error_message``. Messages are added to the table ``outbox``, which is returned and from which mail and chat
-    gateways send. It holds a run and channel once, so running the job again tells nobody twice.
+    gateways send. It holds each subject once for a run and channel, so running the job again tells nobody twice.
     """
     outbox = VersionedTable(spark, f"{output_folder(spark, output, 'run_notifications')}/outbox")
     events = read_table(spark, tables, "audit_events")
     errors = events.where(F.col("error_message").isNotNull()).select(*RUN, "event_ts", "error_message")
-    ended = events.where(F.col("event_type").isin("JOB_END", "JOB_FAILURE")).select(*RUN).distinct()
+    ended = F.bool_or(F.col("event_type").isin("JOB_END", "JOB_SUCCESS", "JOB_FAILURE"))
+    overdue = ~ended & (seconds_between(F.min("event_ts"), timestamp_literal(as_of)) > service_level_seconds)
+    due = events.groupBy(*RUN).agg(ended.alias("ended"), overdue.alias("overdue")).where("ended OR overdue")
+    verdict = (
+        F.when(F.col("overdue"), "is overdue")
+        .when(~F.col("success"), "did not succeed")
+        .when(F.col("sla_missed"), "was late")
+        .otherwise("succeeded")
+    )
     runs = (
         run_rollup(events, service_level_seconds)
-        .join(ended, RUN, "left_semi")
+        .join(due, RUN)
         .join(latest_per_key(errors, RUN, ["event_ts", "error_message"]), RUN, "left")
-        .withColumn("verdict", F.when(F.col("success"), "succeeded").otherwise("did not succeed"))
+        .withColumns({"verdict": verdict, "sla_missed": F.col("sla_missed") | F.col("overdue")})
     )
     messages = runs.select(
         *RUN,
@@ -60,4 +73,6 @@ def run_notifications(
         render_template(body, runs.schema).alias("body"),
     )
     earlier = outbox.read()
-    return outbox.append(messages if earlier is None else messages.join(earlier, [*RUN, "channel"], "left_anti"))
+    if earlier is not None:
+        messages = messages.join(earlier, [*RUN, "channel", "subject"], "left_anti")
+    return outbox.append(messages)

@@ -46,12 +46,15 @@ def test_task_groups_are_timed_like_tasks(spark, made):
     assert_rows(groups, [("load", "late", "work", 1, 2.5, "failed")])
 
 
-def test_nobody_is_notified_twice_or_before_a_run_has_ended(spark, made, out):
-    def notified():
-        return audit.run_notifications(spark, made.path, str(out)).select("run_id", "channel")
-
-    made.add("audit_events", EVENTS)
-    first = [("late", "chat"), ("broken", "chat"), ("broken", "email"), ("broken", "pager")]
-    assert_rows(notified(), first)
-    made.add("audit_events", [event("running", "JOB_END", 9)])
-    assert_rows(notified(), [*first, ("running", "chat"), ("running", "email")])
+def test_late_and_overdue_runs_are_reported_as_such_and_only_once(spark, made, out):
+    def notified(seconds):
+        outbox = audit.run_notifications(spark, made.path, str(out), as_of=NOON + timedelta(seconds=seconds))
+        return outbox.select("subject", "channel")
+
+    made.add("audit_events", [*EVENTS, event("running", "TASK_FAILURE", 5, task_id="extract")])
+    first = [("load did not succeed: run broken", channel) for channel in ("chat", "email", "pager")]
+    first.append(("load was late: run late", "chat"))
+    assert_rows(notified(1800), first)
+    overdue = [("load is overdue: run running", channel) for channel in ("chat", "email", "pager")]
+    for seconds in (1801, 9000):
+        assert_rows(notified(seconds), first + overdue)
