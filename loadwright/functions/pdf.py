@@ -20,11 +20,13 @@ PdfReader = Callable[[bytes], list[str]]
 _OBJECT_START = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b")
 _ENTRIES_END = re.compile(rb"\bstream\r?\n|endobj")
 _REFERENCE = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+R\b")
+_LITERAL = rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)?"
 _TOKEN = re.compile(
-    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)?|<(?P<hex>[0-9A-Fa-f\s]*)>|%[^\r\n]*"
+    _LITERAL + rb"|<(?P<hex>[0-9A-Fa-f\s]*)>|%[^\r\n]*"
     rb"|/[^\s/\[\]()<>]*|(?P<number>[-+]?\d*\.?\d+)|(?P<operator>[A-Za-z*'\"]+)",
     re.S,
 )
+_STRING_OR_DRAWING = re.compile(_LITERAL + rb"|/(?P<drawn>[^\s/\[\]()<>]+)\s+Do\b", re.S)
 _ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 
@@ -47,9 +49,7 @@ def read_text_layer(document: bytes) -> list[str]:
         if b"/Kids" in entries:
             waiting.extend(reversed(_referenced(entries, b"Kids")))
         else:
-            streams = [objects[number] for number in _referenced(entries, b"Contents")]
-            content = b"\n".join(zlib.decompress(data) if b"/Filter" in head else data for head, data in streams)
-            pages.append(_shown_text(content))
+            pages.append(_shown_text(_page_content(objects, entries)))
     return pages
 
 
@@ -81,6 +81,32 @@ def _objects(document: bytes) -> Iterator[tuple[int, tuple[bytes, bytes]]]:
         yield int(start[1]), (document[start.end() : end.start()], document[end.end() : position])
 
 
+def _page_content(objects: dict[int, tuple[bytes, bytes]], page: bytes) -> bytes:
+    """A page's content streams in one piece, with each form that it draws in the place where it is drawn."""
+
+    def stream(number: int) -> bytes:
+        head, data = objects[number]
+        if head.lstrip().startswith(b"["):
+            return b"\n".join(stream(int(part)) for part in _REFERENCE.findall(head))
+        return zlib.decompress(data) if b"/Filter" in head else data
+
+    def with_forms(content: bytes, names: bytes) -> bytes:
+        for level in (b"Resources", b"XObject"):
+            names += b"".join(objects[number][0] for number in _referenced(names, level))
+
+        def drawn(token: re.Match) -> bytes:
+            if token["drawn"] is None:
+                return token[0]
+            if not (numbers := _referenced(names, re.escape(token["drawn"]) + rb"(?=\s)")):
+                raise ValueError("a page draws an object that only a full PDF reader can find")
+            head = objects[numbers[0]][0]
+            return with_forms(stream(numbers[0]), head + names) if b"/Form" in head else b""
+
+        return _STRING_OR_DRAWING.sub(drawn, content) if b"Do" in content else content
+
+    return with_forms(b"\n".join(map(stream, _referenced(page, b"Contents"))), page)
+
+
 def _referenced(entries: bytes, name: bytes) -> list[int]:
     values = re.findall(rb"/" + name + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", entries)
     return [int(number) for value in values for number in _REFERENCE.findall(value)]

@@ -7,7 +7,6 @@ for, each a complete archive that any tool opens.
 import bz2
 import gzip
 import io
-import math
 import posixpath
 import tarfile
 import zipfile
@@ -21,35 +20,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadwright.errors import describe_error, require_choice
-from loadwright.functions.columns import sum_or_zero
 from loadwright.functions.paths import has_suffix
 from loadwright.operators.frames import as_struct
+from loadwright.operators.ordering import with_total_before
+from loadwright.workspace import checkpoint
 
 BUNDLE_FORMATS = ("zip", "tar", "tar.gz", "tar.bz2")
-ARCHIVE_SUFFIXES = (".zip", ".tar", ".gz", ".bz2")
+ARCHIVE_SUFFIXES = (".zip", ".tar", ".tgz", ".tbz2", ".gz", ".bz2")
 BUNDLE_BYTES = 64 * 2**20
 
-# What an entry costs besides its content, so that a bundle of tiny files is bounded too.
-_ENTRY_OVERHEAD_BYTES = 1024
+# The most that an entry costs besides its content and name, and that the end of a plain tar file takes.
+_ENTRY_OVERHEAD_BYTES = 2560
+_TAR_END_BYTES = tarfile.RECORDSIZE + 2 * tarfile.BLOCKSIZE
+
+# Content that does not compress grows by at most this factor.
+_WORST_GROWTH = 1.01
 
 # The times that a zip entry can express.
 _ZIP_TIMES = datetime(1980, 1, 1), datetime(2107, 12, 31)
 _MEMBER_SCHEMA = "archive_key string, object_key string, body binary, error string"
 
 
-def bundles_needed(listing: DataFrame, bundle_bytes: int = BUNDLE_BYTES) -> int:
-    """How many bundles of about ``bundle_bytes`` the listed files fill. No body is read for this."""
-    total = listing.agg(sum_or_zero(F.greatest("size_bytes", F.lit(0.0)) + _ENTRY_OVERHEAD_BYTES)).first()[0]
-    return max(1, math.ceil(total / bundle_bytes))
-
-
-def pack(listing: DataFrame, bundles: int, bundle_format: str = "zip", level: int = 6) -> DataFrame:
-    """The ``object_key`` and ``body`` of at most ``bundles`` archives that together hold the listed files.
+def with_bundle_numbers(listing: DataFrame, bundle_bytes: int = BUNDLE_BYTES, bundle_format: str = "zip") -> DataFrame:
+    """Add each file's ``bundle`` to a listing without bodies, so that none of several files exceeds ``bundle_bytes``.
 
-    A file's bundle follows from a hash of its key, so one huge folder is spread like any other.
+    The files are laid end to end, and those that start within one stride share a bundle. The stride leaves room for
+    the largest of them to stick out. A file of over half a bundle counts as exactly one stride, and so stays alone.
     """
+    room = bundle_bytes - (_TAR_END_BYTES if bundle_format == "tar" else 0)
+    content = F.ceil(F.greatest("size_bytes", F.lit(0)) * _WORST_GROWTH)
+    costed = checkpoint(listing.withColumn("_cost", content + 2 * F.octet_length("object_key") + _ENTRY_OVERHEAD_BYTES))
+    shares = F.col("_cost") <= room // 2
+    stride = max(1, room - (costed.where(shares).agg(F.max("_cost")).first()[0] or 0))
+    lengths = costed.withColumn("_length", F.when(shares, F.col("_cost")).otherwise(stride))
+    lined_up = with_total_before(lengths, [shares, "object_key"], "_length", "_offset")
+    return lined_up.select(*listing.columns, F.expr(f"_offset div {stride}").alias("bundle"))
+
+
+def pack(listing: DataFrame, bundle_format: str = "zip", level: int = 6) -> DataFrame:
+    """The ``object_key`` and ``body`` of an archive for each ``bundle`` of the listed files."""
     require_choice("bundle_format", bundle_format, BUNDLE_FORMATS)
-    bundle = F.pmod(F.xxhash64("object_key"), bundles)
 
     def pack_bundle(files: pa.Table) -> pa.Table:
         name = f"bundle-{files['bundle'][0].as_py():05d}.{bundle_format}"
@@ -57,7 +67,7 @@ def pack(listing: DataFrame, bundles: int, bundle_format: str = "zip", level: in
         body = _zip_of(members, level) if bundle_format == "zip" else _tar_of(members, bundle_format, level)
         return pa.table({"object_key": [name], "body": [body]})
 
-    files = listing.select(bundle.alias("bundle"), "object_key", F.col("modified_at").cast("timestamp_ntz"), "body")
+    files = listing.select("bundle", "object_key", F.col("modified_at").cast("timestamp_ntz"), "body")
     return files.groupBy("bundle").applyInArrow(pack_bundle, "object_key string, body binary")
 
 
@@ -124,7 +134,7 @@ def _members(name: str, content: bytes | None) -> Iterator[tuple[str, bytes]]:
     if suffix.lower() == "zip":
         with zipfile.ZipFile(io.BytesIO(content)) as bundle:
             yield from ((entry.filename, bundle.read(entry)) for entry in bundle.infolist() if not entry.is_dir())
-    elif suffix.lower() == "tar" or stem.lower().endswith(".tar"):
+    elif suffix.lower() in ("tar", "tgz", "tbz2") or stem.lower().endswith(".tar"):
         with tarfile.open(fileobj=io.BytesIO(content)) as bundle:
             files = (entry for entry in bundle if entry.isfile())
             yield from ((entry.name.removeprefix("./"), bundle.extractfile(entry).read()) for entry in files)

@@ -68,23 +68,6 @@ def numbered_elements(df: DataFrame, elements: Column, number: str) -> DataFrame
     return rows.select(*df.columns, F.coalesce(F.col("_position") + 1, F.lit(0)).alias(number), "element")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of work that is heavy on CPU.
-
-    A large input has more splits than there are cores and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
-
-
-def one_partition_per_core(df: DataFrame) -> DataFrame:
-    """Merge splits, without a shuffle, ahead of a whole-table sketch.
-
-    One task merges the sketches of all partitions. This bounds their number by the cluster and not by the data.
-    """
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def text_columns(df: DataFrame) -> list[str]:
     """The names of the text columns."""
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]

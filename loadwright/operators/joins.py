@@ -25,7 +25,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     The size of its files would prove nothing, as Parquet can shrink repetitive rows a thousandfold.
     """
-    return _marked(table, table.agg(_total_bytes(table)).collect()[0][0])
+    return marked_by_size(table, table.agg(total_bytes(table)).collect()[0][0])
 
 
 def lookup_side(summary: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def lookup_side(summary: DataFrame) -> DataFrame:
     an aggregation.
     """
     measured = Observation()
-    stored = checkpoint(summary.observe(measured, _total_bytes(summary).alias("bytes")))
-    return _marked(stored, measured.get["bytes"])
+    stored = checkpoint(summary.observe(measured, total_bytes(summary).alias("bytes")))
+    return marked_by_size(stored, measured.get["bytes"])
 
 
 def enrich(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,18 +50,6 @@ def enrich(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     return facts
 
 
-def full_join_in_place(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """A full outer join that does not shuffle ``table`` as long as ``changes`` is small.
-
-    Spark cannot broadcast a side of a full join, so this is a left join plus the changes that it did not match.
-    """
-    changes = checkpoint(changes)
-    measured = broadcast_if_small(changes)
-    matched = table.select(key).join(measured, key, "left_semi")
-    unmatched = changes.join(matched, key, "left_anti")
-    return table.join(measured, key, "left").unionByName(unmatched, allowMissingColumns=True)
-
-
 def rows_with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, as often as they occur in ``rows``."""
     return rows.join(lookup_side(other.select(*keys).distinct()), list(keys), "left_semi").select(*rows.columns)
@@ -78,7 +66,8 @@ def key_delta(current: DataFrame, previous: DataFrame, keys: Sequence[str]) -> t
     return rows_without_keys(current, previous, keys), rows_without_keys(previous, current, keys)
 
 
-def _total_bytes(df: DataFrame) -> Column:
+def total_bytes(df: DataFrame) -> Column:
+    """The aggregate that tells what all rows would take up in a broadcast."""
     size = F.lit(_BYTES_PER_VALUE * (len(df.columns) + 1)).cast("bigint")
     for field in df.schema:
         if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
@@ -86,6 +75,7 @@ def _total_bytes(df: DataFrame) -> Column:
     return sum_or_zero(size)
 
 
-def _marked(side: DataFrame, size: int) -> DataFrame:
+def marked_by_size(side: DataFrame, size: int) -> DataFrame:
+    """Mark a side whose ``total_bytes`` are known for a broadcast if it fits, and else for a shuffle."""
     limit = side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
     return F.broadcast(side) if size <= int(limit) else side.hint("merge")

@@ -4,18 +4,26 @@ A message may be delivered more than once, and one partition may hold a large sh
 are therefore counted in bitmaps of 64 offsets, which each task fills before anything is shuffled.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError
+from loadwright.functions.columns import any_of
 from loadwright.functions.times import timestamp_literal
 from loadwright.operators.joins import lookup_side, rows_with_keys
 
 PARTITION = ["topic", "partition_id"]
 MESSAGE = [*PARTITION, "msg_offset"]
 
+# A busy partition is cut into spans of this many offsets, which different tasks sort and write.
+OFFSETS_PER_SPAN = 100_000
+
+_BOUNDS_PER_TOPIC = 16
+
 
 def offset_bitmaps(messages: DataFrame, *keys: str) -> DataFrame:
     """The offsets present in each partition, further grouped by ``keys``, as a ``word`` number and its ``bits``."""
@@ -97,6 +105,26 @@ def from_positions(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     return located.where(F.col("msg_offset") >= F.coalesce("next_offset", "msg_offset")).drop("next_offset")
 
 
+def scan_bounds(ranges: DataFrame) -> Column:
+    """A condition that every message in ``ranges`` meets, made of literals so that a scan can skip files by it.
+
+    Neighbouring partitions of a topic with very many share their bounds, which keeps the condition short.
+    """
+    neighbours = F.ntile(_BOUNDS_PER_TOPIC).over(Window.partitionBy("topic").orderBy("partition_id"))
+    extremes = F.min("partition_id"), F.max("partition_id"), F.min("start_offset"), F.max("end_offset")
+    bounds = defaultdict(list)
+    for topic, _, *limits in ranges.withColumn("part", neighbours).groupBy("topic", "part").agg(*extremes).collect():
+        bounds[topic].append("partition_id BETWEEN {} AND {} AND msg_offset BETWEEN {} AND {}".format(*limits))
+    return any_of((F.col("topic") == topic) & F.expr(" OR ".join(own)) for topic, own in bounds.items())
+
+
+def once_per_span(messages: DataFrame, partition: Sequence[str] = PARTITION) -> DataFrame:
+    """Each message once, with its ``span``. One shuffle both removes the repeats and gathers the spans."""
+    spans = messages.withColumn("span", F.expr(f"msg_offset div {OFFSETS_PER_SPAN}"))
+    previous = F.lag("msg_offset").over(Window.partitionBy(*partition, "span").orderBy("msg_offset"))
+    return spans.withColumn("_repeat", F.col("msg_offset").eqNullSafe(previous)).where("NOT _repeat").drop("_repeat")
+
+
 def in_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """The messages that lie in their partition's range, with its ``start_offset`` and ``end_offset``."""
     inside = F.col("msg_offset").between(F.col("start_offset"), F.col("end_offset"))

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column
-from loadwright.operators.frames import constant_frame, one_partition_per_core
+from loadwright.operators.frames import constant_frame
 from loadwright.operators.joins import lookup_side
+from loadwright.operators.quantiles import approximate_quantiles
 from loadwright.workspace import checkpoint
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 _MIN_BLOCKS = 64
-_CONCAT_BLOCK_BITS = 14
 
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -67,9 +67,8 @@ def block_cutter(df: DataFrame, ordering: str, name: str) -> Bucketizer:
     ``ordering`` are distributed.
     """
     blocks = max(_MIN_BLOCKS, df.sparkSession.sparkContext.defaultParallelism)
-    fractions = F.expr(f"array({', '.join(f'{step / blocks}D' for step in range(1, blocks))})")
-    sketch = F.percentile_approx(column(ordering).cast("double"), fractions, 2 * blocks)
-    cuts = one_partition_per_core(df).agg(sketch).first()[0]
+    values, fractions = {ordering: column(ordering).cast("double")}, [step / blocks for step in range(1, blocks)]
+    cuts = approximate_quantiles(df, values, fractions, 1 / blocks).first().quantiles
     splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     return Bucketizer(splits=splits, inputCol=ordering, outputCol=name)
 
@@ -102,16 +101,9 @@ def top_values(df: DataFrame, name: str, count: int = 5) -> DataFrame:
 
 
 def concat_in_order(df: DataFrame, keys: Sequence[str], text: str, order: str, separator: str) -> DataFrame:
-    """Each key's non-null ``text`` values, joined in the order of the integer column ``order``.
+    """Each key's non-null ``text`` values, joined in the order of the column ``order``.
 
-    Runs of nearby ``order`` values are sorted and joined first, each run in its own task. The task that builds a
-    hot key's result then only puts finished pieces together.
+    The texts cross the network once, and a join on the same keys can go on with that partitioning.
     """
-
-    def joined_by(position: str) -> Column:
-        pieces = F.sort_array(F.collect_list(F.struct(position, text)))
-        return F.array_join(pieces[text], separator).alias(text)
-
-    present = df.where(column(text).isNotNull())
-    runs = present.groupBy(*keys, F.shiftright(order, _CONCAT_BLOCK_BITS).alias("_run")).agg(joined_by(order))
-    return runs.groupBy(*keys).agg(joined_by("_run"))
+    pieces = F.sort_array(F.collect_list(F.struct(order, text)))
+    return df.where(column(text).isNotNull()).groupBy(*keys).agg(F.array_join(pieces[text], separator).alias(text))

@@ -24,9 +24,9 @@ from loadwright.functions.json_values import json_object_text
 from loadwright.functions.numbers import finite_or_null
 from loadwright.functions.text import is_blank
 from loadwright.functions.times import TIMESTAMP_TYPES, seconds_between
-from loadwright.operators.frames import constant_frame, one_partition_per_core
+from loadwright.operators.frames import constant_frame
 from loadwright.operators.ordering import top_per_group
-from loadwright.operators.quantiles import exact_quantiles
+from loadwright.operators.quantiles import approximate_quantiles, by_merge_group, exact_quantiles
 from loadwright.operators.schemas import measure_columns
 
 QUARTILES = {"q25": 0.25, "median_value": 0.5, "q75": 0.75}
@@ -147,29 +147,30 @@ def approximate_distinct_profile(df: DataFrame, columns: Sequence[str] | None =
 
     Only the sketches are shuffled. Values are hashed first, as the sketch would pass over empty text.
     """
+    fields = _fields(df, columns, DataType)
 
-    def measures(field: StructField) -> dict[str, Column]:
-        rows, nulls = F.count("*"), F.count_if(is_missing(field))
+    def summary(field: StructField) -> Column:
         value = column(field.name) if isinstance(field.dataType, AtomicType) else _comparable_text(field)
-        sketch = F.hll_sketch_agg(F.when(~is_missing(field), F.xxhash64(value)), precision)
-        estimate = F.least(F.hll_sketch_estimate(sketch), rows - nulls)
-        return {"total_rows": rows, "null_count": nulls, "unique_estimate": estimate}
+        sketch = F.hll_sketch_agg(F.when(~is_missing(field), F.xxhash64(value)), precision).alias("sketch")
+        return F.struct(F.count("*").alias("rows"), F.count_if(is_missing(field)).alias("nulls"), sketch)
 
-    return measure_columns(one_partition_per_core(df), _fields(df, columns, DataType), measures)
+    def merged(field: StructField) -> dict[str, Column]:
+        rows, nulls = (sum_or_zero(column(field.name)[name]) for name in ("rows", "nulls"))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(column(field.name)["sketch"]))
+        return {"total_rows": rows, "null_count": nulls, "unique_estimate": F.least(estimate, rows - nulls)}
+
+    summaries = by_merge_group(df).agg(*(summary(field).alias(field.name) for field in fields))
+    return measure_columns(summaries, fields, merged)
 
 
 def approximate_quartile_profile(
     df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0005
 ) -> DataFrame:
     """Exact counts and extremes, and quartiles whose rank is off by at most ``rank_error`` of the values."""
-
-    def measures(field: StructField) -> dict[str, Column]:
-        value = F.when(~is_missing(field), column(field.name).cast("double"))
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), int(1 / rank_error))
-        extremes = {"value_count": F.count(value), "min_value": F.min(value), "max_value": F.max(value)}
-        return extremes | {name: quartiles[index] for index, name in enumerate(QUARTILES)}
-
-    return measure_columns(one_partition_per_core(df), _fields(df, columns, NumericType), measures)
+    fields = _fields(df, columns, NumericType)
+    values = {field.name: F.when(~is_missing(field), column(field.name).cast("double")) for field in fields}
+    quartiles = {name: F.get("quantiles", index) for index, name in enumerate(QUARTILES)}
+    return approximate_quantiles(df, values, [*QUARTILES.values()], rank_error).withColumns(quartiles).drop("quantiles")
 
 
 def measure_by_dimensions(df: DataFrame, dimensions: dict[str, Column], measure: str) -> DataFrame:

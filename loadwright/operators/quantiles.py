@@ -1,21 +1,27 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups of any size, and approximate ones in a single scan.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here a histogram shows which narrow
 bucket holds each wanted rank, and only that bucket is looked at again. Histograms are pre-aggregated, so the
 values themselves are never shuffled; two scans are usually enough.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from loadwright.functions.columns import sum_or_zero
 from loadwright.functions.numbers import finite_or_null
+from loadwright.operators.frames import constant_frame
 from loadwright.operators.joins import lookup_side
 
 # A bucket of at most this many values is sorted in one task; a fuller one is cut into finer buckets first.
 MAX_SORTED_VALUES = 200_000
 
+# The sketches of all splits are merged in this many tasks, and only the results of those in a single one.
+MERGE_GROUPS = 64
+
 _BUCKETS_PER_DOUBLING = 64
 _FINER_BUCKETS = 8192
 
@@ -53,6 +59,47 @@ def exact_quantiles(
     return found.agg(*quantiles).select("group.*", *fractions)
 
 
+def by_merge_group(df: DataFrame) -> GroupedData:
+    """Group rows so that every split still has one sketch, however many splits there are."""
+    return df.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")
+
+
+def approximate_quantiles(
+    df: DataFrame, values: Mapping[str, Column], fractions: Sequence[float], rank_error: float
+) -> DataFrame:
+    """For each named double its ``column_name``, ``value_count``, ``min_value``, ``max_value`` and ``quantiles``.
+
+    The rank of a quantile is off by at most ``rank_error`` of the values. Half of that is spent on the sketch of each
+    merge group, and half on standing for that group by evenly spaced, equally heavy points.
+    """
+    points = math.ceil(2 / rank_error)
+    midpoints = F.from_json(F.lit(str([(step + 0.5) / points for step in range(points)])), "array<double>")
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            *(measure(value).alias(label) for label, measure in (("size", F.count), ("low", F.min), ("high", F.max))),
+            F.percentile_approx(value, midpoints, points).alias("points"),
+        )
+        for name, value in values.items()
+    ]
+    groups = by_merge_group(df).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    names = constant_frame(df.sparkSession, [[name] for name in values], "column_name string")
+    weighted = groups.select("*", F.posexplode("points").alias("place", "point")).drop("points")
+    weighted = weighted.unionByName(names, allowMissingColumns=True)
+
+    whole = Window.partitionBy("column_name")
+    reached = F.sum("size").over(whole.orderBy("point").rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("size").over(whole)
+    ranked = weighted.withColumns({"from": (reached - F.col("size")) / total, "to": reached / total})
+    met = F.size(F.filter(F.lit(list(fractions)), lambda share: (F.col("from") < share) & (share <= F.col("to"))))
+    return ranked.groupBy("column_name").agg(
+        sum_or_zero(F.when(F.col("place") == 0, F.col("size"))).alias("value_count"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        F.sort_array(F.flatten(F.collect_list(F.when(met > 0, F.array_repeat("point", met))))).alias("quantiles"),
+    )
+
+
 def _logarithmic_bucket(number: Column) -> Column:
     """Buckets about 1% wide that need no knowledge of the data's range. They are disjoint intervals."""
     magnitude = F.coalesce(F.floor(F.log2(F.abs(number)) * _BUCKETS_PER_DOUBLING), F.lit(0))

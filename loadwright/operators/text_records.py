@@ -2,18 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.binary import gunzip
-from loadwright.functions.columns import all_of, is_true, names_where, sum_or_zero
+from loadwright.functions.columns import all_of, bind, is_true, names_where, sum_or_zero
 from loadwright.functions.paths import has_suffix
 from loadwright.functions.text import matches_wholly, null_if_empty, regex_literal, unescape_line_breaks, utf8_text
 from loadwright.functions.times import parse_iso_date
 from loadwright.operators.frames import evaluate_once
 
 TEXT_SUFFIXES = (".txt", ".txt.gz")
+AMOUNT_FINDINGS = ("missing", "malformed", "too_low", "too_high")
+
+_AMOUNT = r"\$-?(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]++)\.[0-9]{2}"
 
 
 @dataclass(frozen=True)
@@ -53,14 +57,40 @@ class RecordLayout:
         return F.regexp_extract(record, rf"\n{regex_literal(label)}:{blank}([^\n]?)", 1) == ""
 
 
+@dataclass(frozen=True)
+class AmountRange:
+    """The field ``label`` holds an amount such as ``$-1,234.50``, from ``low`` to ``high`` inclusive."""
+
+    label: str
+    low: Decimal | int
+    high: Decimal | int
+
+    def finding(self, record: Column, layout: RecordLayout) -> Column:
+        """What is amiss with a record's amount: one of ``AMOUNT_FINDINGS``, or null if nothing is."""
+
+        def of_text(text: Column) -> Column:
+            digits = F.translate(text, "$,", "")
+            # An amount too long for a decimal is far outside any range, so a double decides it safely.
+            exact, rough = digits.try_cast("decimal(38,2)"), digits.try_cast("double")
+            return (
+                F.when(text.isNull(), "missing")
+                .when(~matches_wholly(text, _AMOUNT), "malformed")
+                .when(F.coalesce(exact < self.low, rough < self.low), "too_low")
+                .when(F.coalesce(exact > self.high, rough > self.high), "too_high")
+            )
+
+        return F.when(record.isNotNull(), bind(layout.field(record, self.label), of_text))
+
+
 @dataclass(frozen=True)
 class TextQualityLimits:
-    """What a set of extract files must reach."""
+    """What a set of extract files must reach. ``amounts`` adds a check that no amount is malformed or out of range."""
 
     min_files: int = 1
     min_bytes: int = 104_858
     min_records: int = 100
     max_incomplete_percent: float = 10
+    amounts: AmountRange | None = None
 
 
 def text_files(listing: DataFrame) -> DataFrame:
@@ -69,7 +99,22 @@ def text_files(listing: DataFrame) -> DataFrame:
     is_gzip = key.endswith(".gz")
     content = F.when(is_gzip, gunzip(F.when(is_gzip, body))).otherwise(body)
     files = listing.where(has_suffix(key, TEXT_SUFFIXES))
-    return evaluate_once(files, text=F.coalesce(utf8_text(content), F.lit(""))).select(key, "size_bytes", "text")
+    texts = evaluate_once(files, text=F.coalesce(utf8_text(content), F.lit("")))
+    return texts.select(key, "size_bytes", "text", F.lit(True).alias("opens_file"))
+
+
+def own_text_files(spark: SparkSession, folder: str, layout: RecordLayout) -> DataFrame:
+    """Like ``text_files``, for a folder of gzip files in which every record begins and ends with a separator line.
+
+    Spark streams such a file in pieces of one record, of which only the first ``opens_file``, so it may be of any size.
+    """
+    options = {"lineSep": f"{layout.separator}\n" * 2, "recursiveFileLookup": True, "pathGlobFilter": "*.txt.gz"}
+    return spark.read.text(folder, **options).select(
+        F.col("_metadata.file_path").alias("object_key"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("value").alias("text"),
+        F.col("value").startswith(layout.separator).alias("opens_file"),
+    )
 
 
 def split_records(files: DataFrame, layout: RecordLayout, keep_empty_files: bool = False) -> DataFrame:
@@ -113,8 +158,19 @@ def duplicate_keys(records: DataFrame, layout: RecordLayout) -> DataFrame:
     return counts.where(F.col("records") > 1)
 
 
+def amounts_by_file(files: DataFrame, layout: RecordLayout, allowed: AmountRange) -> DataFrame:
+    """Each file's ``records`` and how many have each finding. It has ``passed`` if amounts are at worst missing."""
+    records = split_records(files, layout, keep_empty_files=True)
+    judged = evaluate_once(records, finding=allowed.finding(F.col("record"), layout))
+    return judged.groupBy("object_key").agg(
+        F.count("record_no").alias("records"),
+        *(F.count_if(F.col("finding") == finding).alias(finding) for finding in AMOUNT_FINDINGS),
+        (F.count_if(F.col("finding") != "missing") == 0).alias("passed"),
+    )
+
+
 def quality_report(files: DataFrame, layout: RecordLayout, limits: TextQualityLimits) -> DataFrame:
-    """Eight checks on ``text_files``, with ``score``, the percentage passed, on every row.
+    """Eight checks on ``text_files``, or nine with amounts, and ``score``, the percentage passed, on every row.
 
     The files are read once. A file's own measures ride on its first row, and everything is summed per record key
     and then overall, which also yields the number of distinct keys.
@@ -122,7 +178,8 @@ def quality_report(files: DataFrame, layout: RecordLayout, limits: TextQualityLi
     patterns = [layout.banner, *(f"{label}:" for label in layout.required_labels)]
     scanned = evaluate_once(files, has_patterns=all_of(F.col("text").contains(pattern) for pattern in patterns))
     rows = check_records(split_records(scanned, layout, keep_empty_files=True), layout)
-    is_record, opens_file = F.col("record_no").isNotNull(), F.coalesce("record_no", F.lit(1)) == 1
+    is_record = F.col("record_no").isNotNull()
+    opens_file = F.col("opens_file") & (F.coalesce("record_no", F.lit(1)) == 1)
     per_key = {
         "files": F.count_if(opens_file),
         "bytes": F.sum(F.when(opens_file, F.col("size_bytes"))),
@@ -133,6 +190,8 @@ def quality_report(files: DataFrame, layout: RecordLayout, limits: TextQualityLi
         "date_format": F.count_if(~F.col("format_ok")),
         "date_order": F.count_if(~F.col("order_ok")),
     }
+    if limits.amounts:
+        per_key["amounts"] = F.count_if(limits.amounts.finding(F.col("record"), layout) != "missing")
     keyed = rows.groupBy("record_key").agg(*(measure.alias(name) for name, measure in per_key.items()))
     totals = keyed.agg(*(sum_or_zero(name).alias(name) for name in per_key))
 

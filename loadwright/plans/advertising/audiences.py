@@ -45,8 +45,8 @@ def audience_match_upload(spark: SparkSession, tables: str, output: str | None =
     output = output_folder(spark, output, "audience_match_upload")
     members = current_members(read_table(spark, tables, "audience_members"))
     counts = members.groupBy("list_name").agg(F.count("*").alias("users"))
-    lists = write_dataset(counts, f"{output}/counts", "json", mode="replace")
-    return _store_per_list(match_records(members), f"{output}/uploads", folders=lists)
+    write_dataset(counts, f"{output}/counts", "json", mode="replace")
+    return _store_per_list(match_records(members), f"{output}/uploads")
 
 
 def audience_list_sync(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -56,6 +56,6 @@ def audience_list_sync(spark: SparkSession, tables: str, output: str | None = No
     return _store_per_list(operations, f"{output}/operations", "snapshot_date", "job_type")
 
 
-def _store_per_list(rows: DataFrame, path: str, *subfolders: str, folders: int | None = None) -> DataFrame:
+def _store_per_list(rows: DataFrame, path: str, *subfolders: str) -> DataFrame:
     foldered = rows.withColumn("list", folder_name(F.col("list_name")))
-    return store_partitioned(foldered, path, ["list", *subfolders], folders).drop("list")
+    return store_partitioned(foldered, path, ["list", *subfolders]).drop("list")

@@ -57,8 +57,16 @@ def _apply_latest_load(uploads: DataFrame, files: VersionedTable, table: Version
         "record_no",
         F.lit(1).cast("bigint").alias("versions"),
     )
-    current = table.read()
-    candidates = records if current is None else current.unionByName(records)
+    winners, current = _latest(records), table.read()
+    if current is not None:
+        # Only the table's rows with these ids compete, so the rest is neither shuffled nor written again.
+        winners = checkpoint(winners)
+        touched = current.join(broadcast_if_small(winners.select("id")), "id", "left_semi")
+        winners = _latest(touched.unionByName(winners))
+    table.upsert(winners, ["id"], version=load_no)
+
+
+def _latest(records: DataFrame) -> DataFrame:
     order = ["modified_at", "object_key", "record_no"]
-    winners = latest_per_key(candidates, ["id"], order, F.sum("versions").alias("all_versions"))
-    table.write(winners.withColumn("versions", F.col("all_versions")).drop("all_versions"), version=load_no)
+    winners = latest_per_key(records, ["id"], order, F.sum("versions").alias("all_versions"))
+    return winners.withColumn("versions", F.col("all_versions")).drop("all_versions")

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import is_true, sum_or_zero
+from loadwright.functions.columns import is_true
 from loadwright.functions.pdf import PdfReader, read_text_layer
 from loadwright.functions.text import chunks, is_blank
-from loadwright.operators import documents, merge
+from loadwright.operators import documents
 from loadwright.operators.embeddings import Embedder, EmbeddingModel, term_buckets
-from loadwright.operators.frames import evaluate_once, spread, union_all
+from loadwright.operators.frames import conform, evaluate_once, union_all
 from loadwright.plans.knowledge.pages import METADATA_DEFAULTS, model_reply_sections, stored_documents
 from loadwright.sources.datasets import store
 from loadwright.sources.objects import list_folder
@@ -48,7 +48,8 @@ def document_embeddings(
     spark: SparkSession, tables: str, output: str | None = None, *, saved_model: str | None = None
 ) -> DataFrame:
     """Give every document a vector, from a model fitted on the texts and kept in ``model``, or from a saved one."""
-    texts = spread(read_table(spark, tables, "documents").select("doc_id", "text"))
+    # Finding the terms costs far more than a shuffle, so the texts are dealt out evenly however they are stored.
+    texts = read_table(spark, tables, "documents").select("doc_id", "text").hint("rebalance", "doc_id")
     terms = texts.select("doc_id", term_buckets(F.col("text")).alias("terms"))
     if saved_model:
         model = EmbeddingModel.load(spark, saved_model)
@@ -99,12 +100,16 @@ def pdf_vector_load(
     reader: PdfReader = read_text_layer,
     embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Load the stored PDFs into the vector table, and return its chunks with their metadata and vectors."""
+    """Load the stored PDFs into the vector table, and return its chunks with their metadata and vectors.
+
+    A file that cannot be read has one row with its ``error``, here and in the catalog, and keeps any earlier chunks.
+    """
     listing = stored_documents(spark, tables)
     output = output_folder(spark, output, "pdf_vector_load")
     # Reading a PDF is the costly part, and the load looks at the pages more than once.
     extracted = store(documents.pdf_documents(listing, reader), f"{output}/extracted")
-    return load_documents(extracted.where(F.col("error").isNull()), listing, output, embedder)
+    failed = extracted.where(F.col("error").isNotNull()).select("object_key", "error")
+    return union_all([load_documents(extracted, listing, output, embedder), failed])
 
 
 def section_vector_load(
@@ -144,24 +149,23 @@ def load_documents(
     """Chunk, tag and embed documents with ``pages``, upsert them into ``target/vectors`` and return that table.
 
     Each chunk carries its file's metadata from the sidecars in ``listing``. ``target/catalog`` lists every file
-    loaded so far with its numbers of pages and chunks. The default embedder is a random projection of word counts.
+    met so far with its numbers of pages and chunks, and the ``error`` of one that could not be read. The default
+    embedder is a random projection of word counts.
     """
     embedder = embedder or EmbeddingModel.random()
-    files = documents.with_sidecar_metadata(paged.select("object_key", "pages"), listing, defaults)
+    paged = conform(paged, "object_key string, pages array<string>, error string")
+    readable = paged.where(F.col("error").isNull()).drop("error")
+    files = documents.with_sidecar_metadata(readable, listing, defaults)
     # Embedding costs far more than a shuffle, so the chunks of a huge document are spread over the tasks.
     pieces = documents.with_tags(documents.chunk_pages(files, "object_key").hint("rebalance", "chunk_id"), "text")
     table = VectorTable(paged.sparkSession, f"{target}/vectors", "chunk_id")
-    stored = table.upsert(pieces.withColumn("embedding", embedder(F.col("text"))), reloaded=paged.select("object_key"))
+    stored = table.upsert(pieces.withColumn("embedding", embedder(F.col("text"))), readable.select("object_key"))
     _update_catalog(VersionedTable(paged.sparkSession, f"{target}/catalog"), paged, stored)
     return stored
 
 
 def _update_catalog(catalog: VersionedTable, paged: DataFrame, stored: DataFrame) -> None:
-    parts = [
-        paged.select("object_key", F.size("pages").alias("pages")),
-        stored.select("object_key", F.lit(1).alias("chunks")),
-    ]
-    counts = F.max("pages").alias("pages"), sum_or_zero("chunks").alias("chunks")
-    entries = union_all(parts).groupBy("object_key").agg(*counts).where(F.col("pages").isNotNull())
-    earlier = catalog.read()
-    catalog.write(entries if earlier is None else merge.upsert(earlier, checkpoint(entries), ["object_key"]))
+    chunks_stored = stored.groupBy("object_key").count()
+    entries = paged.select("object_key", F.array_size("pages").alias("pages"), "error")
+    counted = entries.join(chunks_stored, "object_key", "left").withColumn("chunks", F.coalesce("count", F.lit(0)))
+    catalog.upsert(counted.select("object_key", "pages", "chunks", "error"), ["object_key"])

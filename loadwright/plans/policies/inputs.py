@@ -42,6 +42,7 @@ def with_names(policies: DataFrame, lookups: DataFrame, *tables: str) -> DataFra
 
 def with_endorsements(policies: DataFrame, endorsements: DataFrame) -> DataFrame:
     """Add ``endorsements``: all of a policy's descriptions in the order they were made, or ``None``."""
-    listed = concat_in_order(endorsements, ["policy_id"], "endorsement_description", "endorsement_id", "; ")
+    wanted = endorsements.join(policies.select("policy_id"), "policy_id", "left_semi")
+    listed = concat_in_order(wanted, ["policy_id"], "endorsement_description", "endorsement_id", "; ")
     joined = policies.join(listed, "policy_id", "left")
     return joined.select(*policies.columns, F.coalesce("endorsement_description", F.lit("None")).alias("endorsements"))

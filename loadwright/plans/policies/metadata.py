@@ -45,7 +45,7 @@ def policy_run_metadata(
     """Write ``metadata.json`` and ``schema.json`` for one extract run, and return the main figures as written."""
     output = output_folder(spark, output, "policy_run_metadata")
     policies = current_policies(read_table(spark, tables, "policy_history"), run_date)
-    return write_run_documents(policies, output, run_date, as_of).select(
+    return write_run_documents(run_measures(policies), output, run_date, as_of).select(
         "workflow.execution_date",
         "processing.total_records",
         "processing.batches",
@@ -59,11 +59,11 @@ def policy_run_metadata(
 
 
 def write_run_documents(
-    policies: DataFrame, folder: str, run_date: date, as_of: datetime, batch_size: int = 1000
+    measures: DataFrame, folder: str, run_date: date, as_of: datetime, batch_size: int = 1000
 ) -> DataFrame:
-    """Describe the extract of ``policies`` in ``folder``; return the metadata's sections and text, read back."""
-    spark, path = policies.sparkSession, f"{folder}/metadata.json"
-    sections = _sections(_measures(policies), run_date, as_of, batch_size)
+    """Describe an extract by its ``run_measures`` in ``folder``; return the metadata's sections and text, read back."""
+    spark, path = measures.sparkSession, f"{folder}/metadata.json"
+    sections = _sections(measures, run_date, as_of, batch_size)
     filesystem.write_text(spark, path, sections.select(json_object_text("*")).first()[0])
     schema = {
         "fields": [dict(zip(("name", "type", "description"), field)) for field in RECORD_FIELDS],
@@ -74,7 +74,8 @@ def write_run_documents(
     return written.select(F.from_json("metadata_json", sections.schema).alias("m"), "*").select("m.*", "metadata_json")
 
 
-def _measures(policies: DataFrame) -> DataFrame:
+def run_measures(policies: DataFrame) -> DataFrame:
+    """One row of figures about the extracted ``policies``."""
     by_status = (F.count_if(F.col("policy_status") == status).alias(status) for status in CURRENT_STATUSES)
     return policies.agg(
         F.count("*").alias("total_records"),

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from loadwright.errors import CheckFailed
 from loadwright.operators.listings import in_bucket
 from loadwright.operators.text_records import (
+    AmountRange,
     RecordLayout,
     TextQualityLimits,
+    amounts_by_file,
     check_records,
     duplicate_keys,
     quality_report,
@@ -41,6 +43,19 @@ def text_duplicate_policies(spark: SparkSession, tables: str, *, bucket: str = "
     return duplicate_keys(records, LAYOUT).withColumnRenamed("record_key", "policy_number")
 
 
+def text_premium_ranges(
+    spark: SparkSession,
+    tables: str,
+    *,
+    bucket: str = "stage",
+    label: str = "Gross Written Premium",
+    low: int = 1_000,
+    high: int = 75_000,
+) -> DataFrame:
+    """Count, for each extract file, the records whose premium is missing, no amount, or outside the allowed range."""
+    return amounts_by_file(_staged_files(spark, tables, bucket), LAYOUT, AmountRange(label, low, high))
+
+
 def text_extract_quality_report(
     spark: SparkSession,
     tables: str,

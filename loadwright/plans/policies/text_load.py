@@ -2,30 +2,34 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.errors import CheckFailed
 from loadwright.functions.columns import any_of, sum_or_zero
-from loadwright.functions.paths import parent_folder
+from loadwright.functions.predicates import Condition
 from loadwright.functions.templates import render_template
 from loadwright.functions.text import escape_line_breaks
 from loadwright.functions.times import date_folder, timestamp_literal
-from loadwright.operators.frames import constant_frame, spread
+from loadwright.operators.frames import constant_frame
 from loadwright.operators.gates import enforce, recency_check
-from loadwright.operators.text_records import TextQualityLimits, split_records, text_files
+from loadwright.operators.text_records import TextQualityLimits, own_text_files, split_records
 from loadwright.plans import AS_OF
 from loadwright.plans.policies import record_format
 from loadwright.plans.policies.inputs import RUN_DATE, current_policies, with_endorsements, with_names
-from loadwright.plans.policies.metadata import WORKFLOW, write_run_documents
+from loadwright.plans.policies.metadata import WORKFLOW, run_measures, write_run_documents
+from loadwright.plans.policies.notices import RECIPIENTS, LoadOutcome, close_load, quality_score
 from loadwright.plans.policies.text_checks import write_quality_report
+from loadwright.session import run_concurrently
 from loadwright.sources import filesystem
-from loadwright.sources.archives import archive_with_index, read_archive
+from loadwright.sources.archives import archive_files
 from loadwright.sources.audit_log import AuditLog
-from loadwright.sources.objects import list_folder
+from loadwright.sources.datasets import store
 from loadwright.sources.partitions import write_text_in_folders
 from loadwright.sources.tables import read_table
 from loadwright.workspace import output_folder
@@ -53,16 +57,18 @@ def policy_history_text_load(
     run_date: date = RUN_DATE,
     as_of: datetime = AS_OF,
     limits: TextQualityLimits = TextQualityLimits(),
+    recipients: Mapping[str, Condition] = RECIPIENTS,
     stop_on_failure: bool = False,
 ) -> DataFrame:
     """Load the policies created since ``run_date`` into text files and an archive, and sum the archive up by day.
 
     Under ``output`` lie ``text/RUN_DATE`` with the gzip files and their metadata, ``quality/RUN_DATE``, the
     ``audit`` events and, unless ``archive`` names another folder, ``archive/RUN_DATE``. A stale source or a
-    failed quality check ends the run early with no rows or, with ``stop_on_failure``, an error.
+    failed quality check ends the run early with no rows or, with ``stop_on_failure``, an error. However the run
+    ends, it leaves notices for the ``recipients`` in ``outbox``.
 
     Every step replaces its own earlier output, so a run can be repeated. One that was stopped after its extract
-    resumes from the files that it had written.
+    resumes from the files and measures that it had written, whatever has happened to the source since.
     """
     output = output_folder(spark, output, WORKFLOW)
     load = _TextLoad(spark, tables, output, archive or f"{output}/archive", run_date, as_of, limits)
@@ -78,6 +84,8 @@ def policy_history_text_load(
             raise
         logger.warning("the load for %s ended early: %s", run_date, failure)
         return constant_frame(spark, [], _SUMMARY_SCHEMA)
+    finally:
+        close_load(spark, f"{output}/outbox", as_of.date(), load.outcome, recipients)
     load.mark("finished")
     return load.archived_by_day()
 
@@ -101,11 +109,17 @@ class _TextLoad:
         self.quality_folder = f"{output}/quality/{run_date}"
         self.archive_folder = f"{archive}/{run_date}"
         self.progress_file = f"{output}/progress/{run_date}"
+        self.measures_folder = f"{output}/measures/{run_date}"
+        self.outcome = LoadOutcome("failed")
         self.history = read_table(spark, tables, "policy_history")
         self.policies = current_policies(self.history, run_date)
 
     def validate_source(self) -> None:
-        enforce(recency_check(self.history, "source", "created_date", self.as_of))
+        try:
+            enforce(recency_check(self.history, "source", "created_date", self.as_of))
+        except CheckFailed:
+            self.outcome = LoadOutcome("refused")
+            raise
 
     def extract(self) -> None:
         if self.progress() == "extracted":
@@ -116,25 +130,38 @@ class _TextLoad:
         policies = with_names(policies, lookups, "policy_types", "brokers")
         policies = policies.withColumn("extracted_at", timestamp_literal(self.as_of))
         record = render_template(TEMPLATE, policies.schema, on_one_line=escape_line_breaks)
-        write_text_in_folders(policies, self.text_folder, record, date_folder(F.col("created_date")), "policy_id")
+        day = date_folder(F.col("created_date"))
+        write_text = partial(write_text_in_folders, policies, self.text_folder, record, day, "policy_id")
+        run_concurrently(self.spark, [write_text, partial(store, run_measures(self.policies), self.measures_folder)])
         self.mark("extracted")
 
     def check_quality(self) -> None:
-        files = text_files(spread(list_folder(self.spark, self.text_folder)))
+        files = own_text_files(self.spark, self.text_folder, LAYOUT)
         report = write_quality_report(files, LAYOUT, self.limits, self.quality_folder)
+        found, measured = dict(report.select("check_name", "observed").collect()), self.measures().first()
+        self.outcome = replace(
+            self.outcome,
+            records=found["records"],
+            active_policies=measured.policies_by_status["ACTIVE"],
+            gross_premium=measured.total_gross_premium,
+            quality_score=quality_score(found["records"], found["completeness"]),
+        )
         enforce(report.where(F.col("check_name").isin(*GATING_CHECKS)))
 
     def describe(self) -> None:
-        write_run_documents(self.policies, self.text_folder, self.run_date, self.as_of)
+        write_run_documents(self.measures(), self.text_folder, self.run_date, self.as_of)
 
     def archive(self) -> None:
-        archive_with_index(list_folder(self.spark, self.text_folder), self.archive_folder)
+        archive_files(self.spark, self.text_folder, self.archive_folder)
+        self.outcome = replace(self.outcome, status="success")
+
+    def measures(self) -> DataFrame:
+        return self.spark.read.parquet(self.measures_folder)
 
     def archived_by_day(self) -> DataFrame:
-        archived = spread(read_archive(self.spark, f"{self.archive_folder}/entries"))
-        records = split_records(text_files(archived), LAYOUT)
+        records = split_records(own_text_files(self.spark, f"{self.archive_folder}/entries", LAYOUT), LAYOUT)
         record = F.col("record")
-        day = F.to_date(parent_folder(F.col("object_key")), "yyyy/MM/dd/")
+        day = F.to_date(F.regexp_extract("object_key", r"(\d+/\d+/\d+)/[^/]*\z", 1), "yyyy/MM/dd")
         incomplete = any_of(LAYOUT.lacks(record, label) for label in LAYOUT.required_labels)
         premium = F.regexp_replace(LAYOUT.field(record, "Gross Written Premium"), "[$,]", "").cast("decimal(18,2)")
         return records.groupBy(day.alias("created_day")).agg(

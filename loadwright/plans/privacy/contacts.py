@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.ciphers import Cipher, FormatPreservingCipher, TokenCipher, is_encryptable
 from loadwright.functions.columns import column
-from loadwright.operators.frames import drop_null_records, spread
+from loadwright.operators.frames import drop_null_records
 from loadwright.operators.protection import coverage_report, mask_columns, present_columns, protect, protection_key
 from loadwright.sources.datasets import store
 from loadwright.sources.filesystem import write_report
@@ -29,7 +29,7 @@ def column_protection(
 ) -> DataFrame:
     """Store the contacts with joinable tokens in ``protected``, and decrypt every token from there again."""
     output = output_folder(spark, output, "column_protection")
-    contacts, cipher = spread(read_table(spark, tables, "crm_contacts")), TokenCipher(spark, protection_key(key))
+    contacts, cipher = read_table(spark, tables, "crm_contacts"), TokenCipher(spark, protection_key(key))
     present, changes = present_columns(contacts, columns), Observation()
     changed = sum((F.count_if(is_encryptable(column(name))) for name in present), F.lit(0))
     counted = contacts.observe(changes, changed.alias("values"))
@@ -45,7 +45,7 @@ def format_preserving_protection(
     """Encrypt identifiers into tokens of the same ``shape``, for systems that check formats, and decrypt them."""
     contacts, cipher = read_table(spark, tables, "crm_contacts"), FormatPreservingCipher(protection_key(key))
     present = present_columns(contacts, columns)
-    tokens = _restored(protect(spread(contacts.select("contact_id", *present)), present, cipher), present, cipher)
+    tokens = _restored(protect(contacts.select("contact_id", *present), present, cipher), present, cipher)
     shape = F.col("token")
     for characters, symbol in (("[0-9]", "9"), ("[a-z]", "a"), ("[A-Z]", "A")):
         shape = F.regexp_replace(shape, characters, symbol)
@@ -61,7 +61,7 @@ def protection_coverage_report(
 ) -> DataFrame:
     """Report per column how many values can be encrypted, and prove that each of them comes back unchanged."""
     contacts = read_table(spark, tables, "crm_contacts")
-    listed = spread(contacts.select([name for name in contacts.columns if name in columns]))
+    listed = contacts.select([name for name in contacts.columns if name in columns])
     return coverage_report(listed, columns, TokenCipher(spark, protection_key(key)))
 
 

@@ -1,8 +1,13 @@
 """Housekeeping of the object store: landing, mirroring, watching, archiving and expiry."""
 
 from loadwright.plans.storage.archiving import batch_archive_report, extract_archive_index, retention_expiry
-from loadwright.plans.storage.bundles import bucket_bundle_export, compressed_file_unpack
-from loadwright.plans.storage.landing import bucket_ingest_copy, landing_rotation, mainframe_file_landing
+from loadwright.plans.storage.bundles import bucket_bundle_export
+from loadwright.plans.storage.landing import (
+    bucket_ingest_copy,
+    landing_delivery_cycle,
+    landing_rotation,
+    mainframe_file_landing,
+)
 from loadwright.plans.storage.mirrors import copy_verification, directory_sync
 from loadwright.plans.storage.watches import file_pattern_watch
 
@@ -10,11 +15,11 @@ __all__ = [
     "batch_archive_report",
     "bucket_bundle_export",
     "bucket_ingest_copy",
-    "compressed_file_unpack",
     "copy_verification",
     "directory_sync",
     "extract_archive_index",
     "file_pattern_watch",
+    "landing_delivery_cycle",
     "landing_rotation",
     "mainframe_file_landing",
     "retention_expiry",

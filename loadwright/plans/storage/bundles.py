@@ -1,4 +1,4 @@
-"""Exchanging files with partners as zip, tar and gzip archives."""
+"""Exchanging files with partners as zip and tar archives."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from loadwright.errors import DeliveryError
 from loadwright.functions.binary import checksum
 from loadwright.functions.paths import matches_glob
-from loadwright.operators.bundles import BUNDLE_BYTES, bundles_needed, pack, unpack
+from loadwright.operators.bundles import BUNDLE_BYTES, pack, unpack, with_bundle_numbers
+from loadwright.operators.joins import lookup_side
 from loadwright.operators.listings import in_bucket
 from loadwright.sources import filesystem
 from loadwright.sources.datasets import store
@@ -34,7 +35,9 @@ def bucket_bundle_export(
     files = in_bucket(read_table(spark, tables, "stored_objects"), bucket)
     files = files.where(matches_glob(key, pattern) & ~key.endswith("/") & body.isNotNull())
     filesystem.set_aside(spark, folder)
-    count = write_objects(pack(files, bundles_needed(files, bundle_bytes), bundle_format), folder)
+    numbered = with_bundle_numbers(files.select(key, F.length(body).alias("size_bytes")), bundle_bytes, bundle_format)
+    assigned = files.join(lookup_side(numbered.drop("size_bytes")), "object_key")
+    count = write_objects(pack(assigned, bundle_format), folder)
     filesystem.write_json(spark, f"{folder}/manifest.json", {"bundles": count, "format": bundle_format})
 
     restored = unpack(list_folder(spark, folder)).select(
@@ -46,12 +49,3 @@ def bucket_bundle_export(
     if not index.where(~F.col("intact")).isEmpty():
         raise DeliveryError(f"the bundles in {folder} differ from their source; see {output}/index")
     return index.drop("intact")
-
-
-def compressed_file_unpack(
-    spark: SparkSession, tables: str, output: str | None = None, *, bucket: str = "stage"
-) -> DataFrame:
-    """Unpack the archives in a bucket into the table ``unpacked``; a damaged one is listed with its ``error``."""
-    output = output_folder(spark, output, "compressed_file_unpack")
-    unpacked = store(unpack(in_bucket(read_table(spark, tables, "stored_objects"), bucket)), f"{output}/unpacked")
-    return unpacked.select("archive_key", "object_key", "size_bytes", checksum(F.col("body")).alias("sha256"), "error")

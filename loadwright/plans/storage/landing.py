@@ -1,5 +1,6 @@
 """Bringing files into the landing zone of the raw bucket, and clearing it for the next load."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,25 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.binary import checksum
 from loadwright.functions.times import run_folder
-from loadwright.operators.landing_zone import LANDING, flatten_into, landing_plan, listing_after_moves, rotation_plan
+from loadwright.operators.landing_zone import (
+    ARCHIVE,
+    LANDING,
+    flatten_into,
+    landing_plan,
+    listing_after_moves,
+    rotation_plan,
+)
 from loadwright.operators.listings import in_bucket
 from loadwright.plans import AS_OF
 from loadwright.sources.datasets import store
+from loadwright.sources.objects import all_or_error, move_files, walk_folder, with_bodies, write_objects
 from loadwright.sources.tables import read_table
 from loadwright.workspace import checkpoint, output_folder
 
 RAW_BUCKET = "raw"
 
+_UNSAFE_SEGMENT = r"(?:\A|/)\.{0,2}(?:/|\z)"
+
 
 def mainframe_file_landing(
     spark: SparkSession, tables: str, output: str | None = None, *, bucket: str = "mainframe", pick: str = "oldest"
@@ -44,6 +55,35 @@ def landing_rotation(spark: SparkSession, tables: str, output: str | None = None
     return moves
 
 
+def landing_delivery_cycle(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    buckets: Sequence[str] = ("remote", "reports", "stage"),
+    feed: str = "feed",
+    archive: bool = True,
+) -> DataFrame:
+    """Land the objects of each bucket in turn as real files in ``landing/FEED``, and list all files as they read back.
+
+    Unless ``archive`` is off, each delivery first moves what it finds to ``landing/archive/FEED``; an archived file of
+    the same name is set aside. Objects without a body, or whose key is no plain relative path, are left out.
+    """
+    output, key = output_folder(spark, output, "landing_delivery_cycle"), F.col("object_key")
+    landed, archived = f"{LANDING}{feed}/", f"{ARCHIVE}{feed}/"
+    objects = read_table(spark, tables, "stored_objects").where(~key.rlike(_UNSAFE_SEGMENT))
+    for bucket in buckets:
+        if archive:
+            places = {"object_key": F.concat(F.lit(landed), key), "new_key": F.concat(F.lit(archived), key)}
+            moves = walk_folder(spark, f"{output}/{landed}").withColumns(places)
+            all_or_error(move_files(moves, output, output, supersede=True))
+        write_objects(in_bucket(objects, bucket), f"{output}/{landed}")
+
+    files = with_bodies(walk_folder(spark, f"{output}/{LANDING}"), f"{output}/{LANDING}")
+    size, digest = F.length("body").cast("bigint").alias("size_bytes"), checksum(F.col("body")).alias("sha256")
+    return files.select(F.concat(F.lit(LANDING), key).alias("path"), size, digest)
+
+
 def bucket_ingest_copy(
     spark: SparkSession, tables: str, output: str | None = None, *, bucket: str = "docs", as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from loadwright.operators import offsets
 from loadwright.operators.joins import broadcast_if_small
 from loadwright.operators.offsets import PARTITION
 from loadwright.plans import AS_OF
-from loadwright.sources.datasets import store, store_partitioned
+from loadwright.sources.datasets import store
 from loadwright.sources.tables import read_table, read_table_if_present, stream_table
 from loadwright.sources.topics import MESSAGE_SCHEMA, OffsetLedger
 from loadwright.streaming.topic_export import export_topics, read_export
@@ -54,11 +54,9 @@ def topic_bounded_run(
     messages, ledger = read_table(spark, tables, "topic_messages"), _ledger(spark, tables, output)
     run = ledger.next_run()
     plan = checkpoint(offsets.plan_read(offsets.partition_marks(messages), ledger.positions(), as_of, max_offsets))
-    ranges = broadcast_if_small(offsets.planned_ranges(plan))
-    copied = offsets.in_ranges(messages, ranges).select(*messages.columns).distinct()
+    ranges = offsets.planned_ranges(plan)
+    copied = _copy(messages, ranges, f"{output}/messages/run={run}")
     if not ranges.isEmpty():
-        foldered = copied.withColumn("topic_folder", folder_name(F.col("topic")))
-        copied = store_partitioned(foldered, f"{output}/messages/run={run}", ["topic_folder", "partition_id"])
         ledger.save(offsets.ledger_after(plan), run)
 
     counts = copied.groupBy(*PARTITION).agg(F.count("*").alias("messages"))
@@ -71,16 +69,28 @@ def topic_bounded_run(
 def topic_catch_up_runs(
     spark: SparkSession, tables: str, output: str | None = None, *, max_offsets: int = 1000, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """List the bounded runs that bring every partition up to date, each with its header, and save the ledger."""
+    """Copy all waiting messages to ``messages``, and list the bounded runs that they make up, each with its header.
+
+    The ledger is saved last, so it never passes a message that was not written.
+    """
     output = output_folder(spark, output, "topic_catch_up_runs")
     messages, ledger = read_table(spark, tables, "topic_messages"), _ledger(spark, tables, output)
     plan = checkpoint(offsets.plan_read(offsets.partition_marks(messages), ledger.positions(), as_of))
-    runs = offsets.bounded_runs(messages, broadcast_if_small(offsets.planned_ranges(plan)), max_offsets)
+    run, ranges = ledger.next_run(), offsets.planned_ranges(plan)
+    copied = _copy(messages, ranges, f"{output}/messages/run={run}")
+    runs = offsets.bounded_runs(copied, broadcast_if_small(ranges), max_offsets)
     header = header_record(*map(F.col, [*PARTITION, "start_offset", "end_offset"]), as_of)
-    batches = store(runs.withColumn("header", header), f"{output}/batches/run={ledger.next_run()}")
-    ledger.save(offsets.ledger_after(plan), ledger.next_run())
+    batches = store(runs.withColumn("header", header), f"{output}/batches/run={run}")
+    ledger.save(offsets.ledger_after(plan), run)
     return batches
 
 
+def _copy(messages: DataFrame, ranges: DataFrame, path: str) -> DataFrame:
+    """Write each message of ``ranges`` once, into a folder for its partition, and read the messages back."""
+    inside = offsets.in_ranges(messages.where(offsets.scan_bounds(ranges)), broadcast_if_small(ranges))
+    once = offsets.once_per_span(inside).select(*messages.columns, folder_name(F.col("topic")).alias("topic_folder"))
+    return store(once, path, split_by=["topic_folder", "partition_id"])
+
+
 def _ledger(spark: SparkSession, tables: str, output: str) -> OffsetLedger:
     return OffsetLedger(spark, f"{output}/ledger", read_table_if_present(spark, tables, "offset_ledger"))

@@ -19,6 +19,7 @@ from loadwright.operators.frames import constant_frame
 from loadwright.session import run_concurrently
 from loadwright.sources import filesystem
 from loadwright.sources.datasets import read_dataset, write_dataset
+from loadwright.sources.objects import copy_files, list_folder
 
 CODECS = ("gzip", "bzip2")
 
@@ -84,12 +85,53 @@ def archive_with_index(objects: DataFrame, folder: str, key_prefix: str = "", al
     exactly these objects are left as they are.
     """
     spark, entries = objects.sparkSession, f"{folder}/entries"
-    beside_archive = partial(_beside_archive, objects, entries, key_prefix, algorithm)
+
+    def beside_archive() -> DataFrame:
+        return _side_by_side(objects, read_archive(spark, entries), key_prefix, algorithm)
+
     size = _size_if_intact(beside_archive(), entries) if filesystem.exists(spark, f"{entries}/_SUCCESS") else None
     size = size or write_archive(objects, entries, "gzip", key_prefix)
+    return _verified_index(beside_archive(), size, folder, algorithm)
+
+
+def archive_files(spark: SparkSession, source: str, folder: str, algorithm: str = "sha256") -> DataFrame:
+    """Like ``archive_with_index``, for a folder of files that are compressed already: ``entries`` holds their copies.
+
+    The files are streamed as they are, so Spark's readers work on the archive as they do on the source.
+    """
+    files, entries = list_folder(spark, source), f"{folder}/entries"
+    filesystem.set_aside(spark, entries)
+    copies = copy_files(files.select("object_key", "size_bytes"), source, entries)
+    count, size, error = copies.agg(F.count("*"), sum_or_zero("bytes_transferred"), F.min("error")).first()
+    if error:
+        raise DeliveryError(f"not every file of {source} could be archived: {error}")
+    pairs = _side_by_side(files, list_folder(spark, entries) if count else files, "", algorithm)
+    return _verified_index(pairs, ArchiveSize(count, size, size), folder, algorithm)
 
-    readable, verification = F.col("source_digest").isNotNull(), Observation()
-    compared = beside_archive().observe(
+
+def archive_batch(spark: SparkSession, jobs: Sequence[ArchiveJob]) -> DataFrame:
+    """Run archive jobs side by side; one that fails, or has nothing to archive, does not stop the others.
+
+    The report has a row for each job and a total with ``job_index`` -1. ``ratio`` is the share of bytes saved.
+    """
+    outcomes = run_concurrently(spark, [partial(_attempt, job) for job in jobs])
+    rows = [
+        (index, job.name, error is None, size.files, size.original_bytes, size.compressed_bytes, error)
+        for index, (job, (size, error)) in enumerate(zip(jobs, outcomes))
+    ]
+    report = constant_frame(spark, rows, _REPORT_SCHEMA)
+    total = report.agg(
+        F.lit(-1).alias("job_index"),
+        (F.count("error") == 0).alias("success"),
+        *(sum_or_zero(name).alias(name) for name in ("files", "original_bytes", "compressed_bytes")),
+    )
+    saved = F.try_divide(F.col("original_bytes") - F.col("compressed_bytes"), "original_bytes")
+    return report.unionByName(total, allowMissingColumns=True).withColumn("ratio", F.coalesce(saved, F.lit(0.0)))
+
+
+def _verified_index(pairs: DataFrame, size: ArchiveSize, folder: str, algorithm: str) -> DataFrame:
+    spark, readable, verification = pairs.sparkSession, F.col("source_digest").isNotNull(), Observation()
+    compared = pairs.observe(
         verification,
         F.count(algorithm).alias("restored_files"),
         sum_or_zero("original_bytes").alias("restored_bytes"),
@@ -115,31 +157,11 @@ def archive_with_index(objects: DataFrame, folder: str, key_prefix: str = "", al
     return read_dataset(spark, f"{folder}/index", "json", index.schema)
 
 
-def archive_batch(spark: SparkSession, jobs: Sequence[ArchiveJob]) -> DataFrame:
-    """Run archive jobs side by side; one that fails, or has nothing to archive, does not stop the others.
-
-    The report has a row for each job and a total with ``job_index`` -1. ``ratio`` is the share of bytes saved.
-    """
-    outcomes = run_concurrently(spark, [partial(_attempt, job) for job in jobs])
-    rows = [
-        (index, job.name, error is None, size.files, size.original_bytes, size.compressed_bytes, error)
-        for index, (job, (size, error)) in enumerate(zip(jobs, outcomes))
-    ]
-    report = constant_frame(spark, rows, _REPORT_SCHEMA)
-    total = report.agg(
-        F.lit(-1).alias("job_index"),
-        (F.count("error") == 0).alias("success"),
-        *(sum_or_zero(name).alias(name) for name in ("files", "original_bytes", "compressed_bytes")),
-    )
-    saved = F.try_divide(F.col("original_bytes") - F.col("compressed_bytes"), "original_bytes")
-    return report.unionByName(total, allowMissingColumns=True).withColumn("ratio", F.coalesce(saved, F.lit(0.0)))
-
-
-def _beside_archive(objects: DataFrame, entries: str, key_prefix: str, algorithm: str) -> DataFrame:
+def _side_by_side(objects: DataFrame, archived: DataFrame, key_prefix: str, algorithm: str) -> DataFrame:
     """Each object's checksum beside that of its restored entry, and whether it ``differs``."""
     key, digest = F.col("object_key"), checksum(F.col("body"), algorithm)
     expected = objects.select(key, F.concat(F.lit(key_prefix), key).alias("archive_key"), digest.alias("source_digest"))
-    restored = read_archive(objects.sparkSession, entries).select(
+    restored = archived.select(
         key.alias("archive_key"), F.col("size_bytes").alias("original_bytes"), digest.alias(algorithm)
     )
     pairs = expected.join(restored, "archive_key", "full")

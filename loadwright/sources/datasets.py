@@ -19,9 +19,6 @@ Source = str | Mapping[str, Any]
 
 WRITE_MODES = ("create", "append", "replace")
 
-# A task's rows still make files of a sensible size when they are divided among this many folders.
-MAX_FEW_FOLDERS = 16
-
 _MICROSECOND_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -115,21 +112,20 @@ def read_dataset(
     return reader.option("mode", "FAILFAST").load(path)
 
 
-def store(df: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+def store(df: DataFrame, path: str, split_by: str | list[str] | None = None) -> DataFrame:
     """Write a job's result as Parquet, in place of its result from an earlier run, and read it back.
 
-    ``split_by`` names a column with a handful of values, such as a status. Each value gets a subfolder, so one
-    pass with no shuffle yields both the good rows and those set aside.
+    ``split_by`` names a column with a handful of values, such as a status, or columns by which the rows are gathered
+    already. Each value gets a subfolder, so one pass with no shuffle yields both the good rows and those set aside.
     """
     filesystem.set_aside(df.sparkSession, path)
     df.write.parquet(path, partitionBy=split_by)
     return _read_back(df, path)
 
 
-def store_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], folders: int | None = None) -> DataFrame:
-    """Like ``store``, for any number of subfolders. Unless ``folders`` says they are few, rows are gathered first."""
-    few_folders = folders is not None and folders <= MAX_FEW_FOLDERS
-    write_dataset(df, path, mode="replace", partition_by=partition_by, few_folders=few_folders)
+def store_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Like ``store``, for any number of subfolders; the rows of each are gathered first."""
+    write_dataset(df, path, mode="replace", partition_by=partition_by)
     return _read_back(df, path)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import ConfigurationError, TableStateError, require_choice
-from loadwright.operators import merge
 from loadwright.operators.frames import conform, constant_frame
 from loadwright.sources import filesystem
 from loadwright.sources.datasets import read_dataset, write_dataset
@@ -78,11 +77,9 @@ class PublishedSource:
         if current is None:
             raise TableStateError(f"{self.table.path} must be published before an {mode}")
         if mode == "delete":
-            return self.table.write(merge.delete(current, rows, self.keys))
+            return self.table.delete(rows.select(*self.keys))
         rows = conform(rows, current.schema)
-        if mode == "append":
-            return self.table.append(rows)
-        return self.table.write(merge.upsert(current, rows, self.keys))
+        return self.table.append(rows) if mode == "append" else self.table.upsert(rows, self.keys)
 
     def deliver_files(self, paths: Sequence[str], mode: str, max_file_bytes: int | None = None) -> FileDelivery:
         """Apply Parquet files as one delivery. Upsert files above ``max_file_bytes`` are skipped and listed."""

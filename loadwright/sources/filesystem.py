@@ -7,6 +7,7 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from typing import Any
@@ -18,6 +19,9 @@ logger = logging.getLogger(__name__)
 # Spark's readers pass over names that start with an underscore.
 REPLACED_FOLDER = "_replaced"
 
+# An object store renames by copying, which takes long but costs the caller nothing.
+_CONCURRENT_RENAMES = 16
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
@@ -64,15 +68,19 @@ def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
         return
     system, _ = _resolve(spark, next(iter(targets)))
     hadoop_path = _path_class(spark)
-    for parent in {target.rpartition("/")[0] for target in targets.values()}:
-        system.mkdirs(hadoop_path(parent))
-    for source, target in targets.items():
+
+    def rename(source: str, target: str) -> None:
         destination = hadoop_path(target)
         if system.exists(destination):
             raise FileExistsError(target)
         if not system.rename(hadoop_path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    for parent in {target.rpartition("/")[0] for target in targets.values()}:
+        system.mkdirs(hadoop_path(parent))
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(rename, targets, targets.values()))
+
 
 def set_aside(spark: SparkSession, path: str) -> None:
     """Make room at ``path`` by moving whatever lies there into the folder ``_replaced`` beside it.

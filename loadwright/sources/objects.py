@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.errors import require_choice
+from loadwright.errors import DeliveryError, require_choice
 from loadwright.operators.callbacks import process_each
 from loadwright.operators.frames import constant_frame, union_all
 from loadwright.sources import filesystem
@@ -128,22 +128,30 @@ def copy_files(listing: DataFrame, source: str, target: str, compression: str |
     return checkpoint(copied.select("file.object_key", "bytes_transferred", "duration_seconds", "error"))
 
 
-def move_files(moves: DataFrame, source: str, target: str) -> DataFrame:
+def move_files(moves: DataFrame, source: str, target: str, supersede: bool = False) -> DataFrame:
     """Move each ``object_key`` under ``source`` to its ``new_key`` under ``target`` now, and return each ``error``.
 
-    Both folders are on one file system. No file is replaced, and a move that has happened already is no error.
+    Both folders are on one file system. A move that has happened already is no error. A file that is in the way makes
+    the move fail or, with ``supersede``, goes to a new folder under ``target/_replaced`` first.
     """
-    spark = moves.sparkSession
+    spark, aside = moves.sparkSession, f"{filesystem.REPLACED_FOLDER}/{uuid.uuid4().hex[:12]}" if supersede else None
     origin, destination = (_Folder(filesystem.qualified(spark, folder)) for folder in (source, target))
 
     def move(file: dict[str, Any]) -> dict[str, Any]:
-        origin.move(file["object_key"], destination, file["new_key"])
+        origin.move(file["object_key"], destination, file["new_key"], aside)
         return {}
 
     files = _dealt_out(moves).select(F.struct("object_key", "new_key").alias("file"))
     return checkpoint(process_each(files, "file", move, StructType()).select("file.*", "error"))
 
 
+def all_or_error(transfers: DataFrame) -> DataFrame:
+    """The outcome of ``copy_files`` or ``move_files`` without its ``error``, which is raised if any file has one."""
+    if failed := transfers.where(F.col("error").isNotNull()).first():
+        raise DeliveryError(f"not every file arrived, such as {failed.object_key}: {failed.error}")
+    return transfers.drop("error")
+
+
 def _dealt_out(listing: DataFrame) -> DataFrame:
     """Names are tiny beside the work behind them, so Spark would give all of them to a few tasks."""
     return listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "object_key")
@@ -193,12 +201,14 @@ class _Folder:
         if staged != path:
             self.system.move(staged, path)
 
-    def move(self, key: str, destination: "_Folder", new_key: str) -> None:
+    def move(self, key: str, destination: "_Folder", new_key: str, aside: str | None = None) -> None:
         paths = [self._path(key), destination._path(new_key)]
         waiting, arrived = (entry.type != arrow_fs.FileType.NotFound for entry in self.system.get_file_info(paths))
         if waiting and arrived:
-            raise FileExistsError(paths[1])
-        if not arrived:
+            if aside is None:
+                raise FileExistsError(paths[1])
+            destination.move(new_key, destination, f"{aside}/{new_key}")
+        if waiting or not arrived:
             self._parent_made_for(paths[1])
             self.system.move(*paths)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import is_true
-from loadwright.operators import merge
 from loadwright.sources.datasets import store
 from loadwright.sources.versioned import VersionedTable
 
@@ -22,12 +21,7 @@ class VectorTable:
         ``reloaded`` names the sources that ``entries`` covers in full, in columns that the table has too. Their
         other entries are dropped, so that a document which became shorter leaves no stale chunks behind.
         """
-        current = self.table.read()
-        if current is None:
-            return self.table.write(entries)
-        if reloaded is not None:
-            current = merge.delete(current, reloaded, reloaded.columns)
-        return self.table.write(merge.upsert(current, entries, [self.key]))
+        return self.table.upsert(entries, [self.key], deleting=reloaded)
 
     def load_supplied(self, documents: DataFrame, vectors: DataFrame, stage: str) -> DataFrame:
         """Upsert documents with the ``embedding`` that ``vectors`` holds under the same key.

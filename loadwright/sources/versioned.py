@@ -1,20 +1,32 @@
-"""A Parquet table that changes by whole versions, for clusters without a transactional table format."""
+"""A Parquet table that changes by committed versions, for clusters without a transactional table format."""
 
 import json
 import uuid
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.errors import ConfigurationError, TableStateError
+from loadwright.functions.columns import all_of, column, quote_name
+from loadwright.operators.frames import conform
+from loadwright.operators.joins import marked_by_size, total_bytes
 from loadwright.sources import filesystem
 
+_VERSION = "_version"
+
 
 class VersionedTable:
     """A folder of versions of one table, with a single writer.
 
     New rows are written to a folder of their own and count only once a commit file names it. So a job that
     stops midway leaves the previous version readable, and a new version can be computed from the current one.
-    Nothing is ever deleted; ``superseded_folders`` tells a retention policy what may go.
+
+    A change writes no more than itself. The keys that it replaces or deletes are kept as tombstones, which hide the
+    older rows of those keys from readers until ``compact`` rewrites the table. Nothing is ever deleted;
+    ``superseded_folders`` tells a retention policy what may go.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,8 +44,18 @@ class VersionedTable:
         if version == 0:
             return None
         commit = self._read_commit(version)
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*map(self._data_path, commit["folders"]))
+        schema, by_keys = StructType.fromJson(commit["schema"]), defaultdict(list)
+        for entry in commit["tombstones"]:
+            by_keys[tuple(entry["keys"])].append(entry)
+
+        rows = self._scan(commit["folders"], schema).alias("row")
+        for keys, entries in by_keys.items():
+            stored = self._scan([entry["folder"] for entry in entries], StructType([schema[key] for key in keys]))
+            tombstones = marked_by_size(stored, sum(entry["bytes"] for entry in entries)).alias("tombstone")
+            same_key = all_of(F.col(f"row.{key}") == F.col(f"tombstone.{key}") for key in map(quote_name, keys))
+            is_older = F.coalesce(f"row.{_VERSION}", F.lit(0)) < F.col(f"tombstone.{_VERSION}")
+            rows = rows.join(tombstones, same_key & is_older, "left_anti")
+        return rows.select(*map(column, schema.names))
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``df`` the next version and read it back.
@@ -41,12 +63,40 @@ class VersionedTable:
         A caller that may repeat a step names the ``version`` that the step produces. If that is committed
         already, it is returned as it is, so the step takes effect once.
         """
-        return self._commit(df, self.latest_version() + 1 if version is None else version, kept_folders=[])
+        version = self.latest_version() + 1 if version is None else version
+        if not filesystem.exists(self.spark, self._commit_path(version)):
+            self._commit_whole(df, version, self._commit_path(version))
+        return self.read(version)
 
     def append(self, df: DataFrame) -> DataFrame:
-        """Make a version of the current rows and those of ``df``, which has their schema. Only ``df`` is written."""
-        current = self.latest_version()
-        return self._commit(df, current + 1, self._folders(current))
+        """Make a version of the current rows and those of ``df``."""
+        return self._change(df, (), None, None)
+
+    def upsert(
+        self, df: DataFrame, keys: Sequence[str], version: int | None = None, deleting: DataFrame | None = None
+    ) -> DataFrame:
+        """Make a version with ``df`` in place of all rows of its ``keys``; a null key matches nothing.
+
+        The older rows that match a row of ``deleting`` go in the same step. ``version`` works as in ``write``.
+        """
+        if not keys:
+            raise ConfigurationError("a keyed change needs the name of its key column")
+        return self._change(df, keys, deleting, version)
+
+    def delete(self, keys: DataFrame) -> DataFrame:
+        """Make a version without the rows that match a row of ``keys`` in all its columns."""
+        if not keys.columns:
+            raise ConfigurationError("a keyed change needs the name of its key column")
+        if self.latest_version() == 0:
+            raise TableStateError(f"{self.path} has no version to delete from")
+        return self._change(None, (), keys, None)
+
+    def compact(self) -> DataFrame | None:
+        """Rewrite the current version as one folder without tombstones. Its rows and its number stay the same."""
+        version = self.latest_version()
+        if len(self._folders(version)) > 1:
+            self._commit_whole(self.read(version), version, self._compaction_path(version))
+        return self.read(version)
 
     def superseded_folders(self) -> list[str]:
         """The data folders, finished or not, that are older than the current version and no part of it."""
@@ -54,24 +104,60 @@ class VersionedTable:
         unused = set(filesystem.child_names(self.spark, f"{self.path}/data")) - set(self._folders(current))
         return [self._data_path(name) for name in sorted(unused) if name < f"{current:08d}"]
 
-    def _commit(self, df: DataFrame, version: int, kept_folders: list[str]) -> DataFrame:
-        if not filesystem.exists(self.spark, self._commit_path(version)):
-            name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-            draft = f"{self._data_path(name)}/_commit"
-            commit = {"folders": [*kept_folders, name], "schema": df.schema.jsonValue()}
-            df.write.parquet(self._data_path(name))
-            filesystem.write_json(self.spark, draft, commit)
-            filesystem.move(self.spark, {draft: self._commit_path(version)})
+    def _change(
+        self, rows: DataFrame | None, keys: Sequence[str], deleting: DataFrame | None, version: int | None
+    ) -> DataFrame:
+        version = self.latest_version() + 1 if version is None else version
+        if version == 1 or filesystem.exists(self.spark, self._commit_path(version)):
+            return self.write(rows, version)
+        commit, hidden = self._read_commit(version - 1), [] if deleting is None else [deleting]
+        schema = StructType.fromJson(commit["schema"])
+        if rows is not None:
+            schema = StructType([*schema, *(field for field in rows.schema if field.name not in schema.names)])
+            commit["folders"].append(self._write_folder(conform(rows, schema), version))
+            if keys:
+                hidden.append(self._scan(commit["folders"][-1:], schema).select(*map(column, keys)))
+        for tombstones in hidden:
+            distinct = conform(tombstones, StructType([schema[key] for key in tombstones.columns])).distinct()
+            measured = Observation()
+            folder = self._write_folder(distinct.observe(measured, total_bytes(distinct).alias("bytes")), version)
+            commit["tombstones"].append({"folder": folder, "keys": distinct.columns, **measured.get})
+        self._publish({**commit, "schema": schema.jsonValue()}, self._commit_path(version))
         return self.read(version)
 
+    def _commit_whole(self, df: DataFrame, version: int, path: str) -> None:
+        self._publish({"folders": [self._write_folder(df, version)], "schema": df.schema.jsonValue()}, path)
+
+    def _write_folder(self, df: DataFrame, version: int) -> str:
+        name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.withColumn(_VERSION, F.lit(version)).write.parquet(self._data_path(name))
+        return name
+
+    def _publish(self, commit: dict, path: str) -> None:
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        filesystem.write_json(self.spark, draft, commit)
+        filesystem.move(self.spark, {draft: path})
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema]).add(_VERSION, "integer"))
+        return reader.parquet(*map(self._data_path, folders))
+
     def _folders(self, version: int) -> list[str]:
-        return self._read_commit(version)["folders"] if version else []
+        if version == 0:
+            return []
+        commit = self._read_commit(version)
+        return [*commit["folders"], *(entry["folder"] for entry in commit["tombstones"])]
 
     def _read_commit(self, version: int) -> dict:
-        return json.loads(filesystem.read_text(self.spark, self._commit_path(version)))
+        compacted = filesystem.exists(self.spark, self._compaction_path(version))
+        path = self._compaction_path(version) if compacted else self._commit_path(version)
+        return {"tombstones": [], **json.loads(filesystem.read_text(self.spark, path))}
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"
 
+    def _compaction_path(self, version: int) -> str:
+        return f"{self.path}/compactions/{version:08d}.json"
+
     def _data_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"

@@ -64,9 +64,12 @@ class SeenMessages:
 
     def new_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's distinct messages that no earlier batch had."""
-        if self.bitmaps.has_batches(before=batch_id):
-            batch = without_offsets(batch, self.bitmaps.read(before=batch_id))
-        return batch.distinct()
+        return self.without_earlier(batch, batch_id).distinct()
+
+    def without_earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows, its own repeats included, whose message no earlier batch had."""
+        has_earlier = self.bitmaps.has_batches(before=batch_id)
+        return without_offsets(batch, self.bitmaps.read(before=batch_id)) if has_earlier else batch
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Note the batch's messages for the batches after it."""

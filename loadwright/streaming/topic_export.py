@@ -15,7 +15,15 @@ from loadwright.functions.paths import folder_name
 from loadwright.functions.text import escape_line_breaks, unescape_line_breaks
 from loadwright.operators.frames import constant_frame
 from loadwright.operators.joins import broadcast_if_small, lookup_side
-from loadwright.operators.offsets import from_positions, in_ranges, ledger_after, plan_read, planned_ranges
+from loadwright.operators.offsets import (
+    from_positions,
+    in_ranges,
+    ledger_after,
+    once_per_span,
+    plan_read,
+    planned_ranges,
+    scan_bounds,
+)
 from loadwright.operators.topic_schemas import export_lines
 from loadwright.session import run_concurrently
 from loadwright.sources import filesystem
@@ -23,9 +31,6 @@ from loadwright.sources.topics import OffsetLedger
 from loadwright.sources.versioned import VersionedTable
 from loadwright.streaming.batches import SeenMessages, run_available
 
-# A busy partition is cut into spans of this many offsets, which different tasks sort and compress.
-OFFSETS_PER_FILE = 100_000
-
 _FILE_SCHEMA = "value string, run bigint, batch_id bigint, topic_folder string, partition_id bigint, span bigint"
 
 
@@ -42,7 +47,7 @@ def export_topics(
 
     Runs without a limit share one stream position, so each reads only what has arrived since the last. A run
     with ``max_offsets`` leaves messages behind, which that position must not pass: it plans its ranges from the
-    partitions' ``marks``, stores them, and picks them out of the whole stream.
+    partitions' ``marks``, stores them, and hands their bounds to the scan.
 
     After a stop, the next call completes the unfinished run as it was begun, whatever its own limit.
     """
@@ -60,11 +65,14 @@ def export_topics(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         due = (from_positions if plan is None else in_ranges)(batch, bounds).select(*batch.columns)
-        lines = export_lines(seen.new_in(due, batch_id), registry)
+        lines = export_lines(seen.without_earlier(due, batch_id), registry)
         path = f"{folder}/files/run={run}/batch_id={batch_id}"
         run_concurrently(spark, [lambda: _write_files(lines, path, as_of), lambda: seen.remember(due, batch_id)])
 
-    run_available(messages, folder if plan is None else own_folder, handle)
+    if plan is None:
+        run_available(messages, folder, handle)
+    else:
+        run_available(messages.where(scan_bounds(planned_ranges(plan))), own_folder, handle)
     ledger.save(ledger_after(plan_read(seen.marks(), positions, as_of) if plan is None else plan), run)
 
 
@@ -96,7 +104,7 @@ def _write_files(lines: DataFrame, path: str, as_of: datetime) -> None:
     offset = F.col("msg_offset")
     whole_file = Window.partitionBy(*file_key).orderBy(offset)
     whole_file = whole_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = _with_topic_folder(lines).withColumn("span", F.expr(f"msg_offset div {OFFSETS_PER_FILE}"))
+    spans = once_per_span(_with_topic_folder(lines), file_key[:-1])
     spans = spans.withColumns({"first": F.min(offset).over(whole_file), "last": F.max(offset).over(whole_file)})
     header = header_record(F.col("topic"), F.col("partition_id"), F.col("first"), F.col("last"), as_of)
     record = F.concat_ws(SEPARATOR, offset, "kind", "line")

@@ -1,15 +1,18 @@
 """Keeping a table current from a stream of changes that arrive late, repeated and in any order."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import column, is_true
 from loadwright.operators.change_log import ChangeLog
-from loadwright.operators.joins import full_join_in_place
+from loadwright.operators.joins import broadcast_if_small
 from loadwright.operators.ordering import latest_per_key
 from loadwright.session import run_concurrently
 from loadwright.sources.versioned import VersionedTable
 from loadwright.streaming.batches import BatchFolders, run_available
+from loadwright.workspace import checkpoint
 
 _KEPT_IN_TOMBSTONES = ("last_seq", "deleted")
 
@@ -19,39 +22,37 @@ def maintain_table(initial: DataFrame, changes: DataFrame, log: ChangeLog, folde
 
     For each key the record with the greatest sequence decides, and anything but a delete is an upsert. A deleted
     key stays in the stored table as a tombstone, which is what keeps an older record from bringing it back.
-    Records that can never be applied are set aside with their ``defect``.
+    A batch writes only the rows that it changes. Records that can never be applied are set aside with their ``defect``.
     """
     spark = changes.sparkSession
     start = initial.withColumns({"last_seq": F.lit(None).cast("bigint"), "deleted": F.lit(False)})
     table = VersionedTable(spark, f"{folder}/table")
+    table.write(start, version=1)
     checked = changes.withColumn("defect", log.defect())
     set_aside = BatchFolders(spark, f"{folder}/set_aside", checked.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         usable = F.col("defect").isNull()
-        merged = _merged(table.read(batch_id) if batch_id else start, batch.where(usable), log)
-        run_concurrently(
-            spark, [lambda: table.write(merged, batch_id + 1), lambda: set_aside.write(batch.where(~usable), batch_id)]
-        )
+        changed = _changed_rows(table.read(batch_id + 1), batch.where(usable), log)
+        merge = partial(table.upsert, changed, [log.key], version=batch_id + 2)
+        run_concurrently(spark, [merge, partial(set_aside.write, batch.where(~usable), batch_id)])
 
     run_available(checked, folder, handle)
-    current = table.read()
-    return (start if current is None else current).where(~F.col("deleted")).drop("deleted")
+    return table.read().where(~F.col("deleted")).drop("deleted")
 
 
-def _merged(table: DataFrame, records: DataFrame, log: ChangeLog) -> DataFrame:
+def _changed_rows(table: DataFrame, records: DataFrame, log: ChangeLog) -> DataFrame:
     deletes = log.known_operation() == "delete"
     changes = records.select(log.key, *log.columns, F.col(log.sequence).alias("last_seq"), deletes.alias("deleted"))
-    winners = latest_per_key(changes, [log.key], ["last_seq"]).select(log.key, F.struct("*").alias("_change"))
-
+    winners = checkpoint(latest_per_key(changes, [log.key], ["last_seq"]))
+    touched = table.join(broadcast_if_small(winners.select(log.key)), log.key, "left_semi")
     change = F.col("_change")
-    applies = change.isNotNull() & ~is_true(change["last_seq"] <= F.col("last_seq"))
 
     def new_value(name: str) -> Column:
         value = change[name] if name in changes.columns else column(name)
-        if name not in _KEPT_IN_TOMBSTONES:
-            value = F.when(~change["deleted"], value)
-        return F.when(applies, value).otherwise(column(name))
+        return value if name in _KEPT_IN_TOMBSTONES else F.when(~change["deleted"], value)
 
+    paired = winners.select(log.key, F.struct("*").alias("_change")).join(touched, log.key, "left")
+    newer = paired.where(~is_true(change["last_seq"] <= F.col("last_seq")))
     values = {name: new_value(name) for name in table.columns if name != log.key}
-    return full_join_in_place(table, winners, log.key).withColumns(values).select(*table.columns)
+    return newer.withColumns(values).select(*table.columns)

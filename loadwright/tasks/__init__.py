@@ -18,13 +18,21 @@ from loadwright.tasks.folders import (
     unpack_folder,
 )
 from loadwright.tasks.messaging import export_kafka_topics, publish_messages, push_rows
-from loadwright.tasks.publishing import export, protect_columns, publish_extract, rows_to_text, write_key_delta
+from loadwright.tasks.publishing import (
+    compact_table,
+    export,
+    protect_columns,
+    publish_extract,
+    rows_to_text,
+    write_key_delta,
+)
 
 TASKS = {
     task.__name__: task
     for task in (
         check_columns,
         check_conditions,
+        compact_table,
         compress_files,
         export,
         export_kafka_topics,

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError, DeliveryError
 from loadwright.functions.paths import file_name, has_suffix, matches_glob, parent_folder
-from loadwright.operators.bundles import ARCHIVE_SUFFIXES, BUNDLE_BYTES, bundles_needed, pack, unpack
+from loadwright.operators.bundles import ARCHIVE_SUFFIXES, BUNDLE_BYTES, pack, unpack, with_bundle_numbers
 from loadwright.operators.frames import counts_row
 from loadwright.operators.landing_zone import landing_plan, rotation_plan
 from loadwright.operators.listings import is_copy, sync_plan
 from loadwright.sources import filesystem
-from loadwright.sources.objects import copy_files, move_files, walk_folder, with_bodies, write_objects
+from loadwright.sources.objects import all_or_error, copy_files, move_files, walk_folder, with_bodies, write_objects
 from loadwright.streaming.files import load_new_files
 from loadwright.workspace import checkpoint
 
@@ -34,14 +34,14 @@ def sync_folder(
     if dry_run:
         return plan
     due = plan.where(is_copy(F.col("action"))).withColumnRenamed("bytes_to_copy", "size_bytes")
-    return plan.join(_all_or_error(copy_files(due, source, target)), "object_key", "left")
+    return plan.join(all_or_error(copy_files(due, source, target)), "object_key", "left")
 
 
 def compress_files(
     spark: SparkSession, *, source: str, target: str, compression: str = "gzip", name_pattern: str = "*"
 ) -> DataFrame:
     """Copy each file into a ``gzip`` or ``bz2`` file of its own."""
-    return _all_or_error(copy_files(_files(spark, source, name_pattern), source, target, compression))
+    return all_or_error(copy_files(_files(spark, source, name_pattern), source, target, compression))
 
 
 def pack_folder(
@@ -60,7 +60,7 @@ def pack_folder(
         raise ConfigurationError(f"{target} exists already")
     files = _files(spark, source, name_pattern)
     files = files if subfolders else files.where(~F.col("object_key").contains("/"))
-    bundles = pack(with_bodies(files, source), bundles_needed(files, bundle_bytes), bundle_format, level)
+    bundles = pack(with_bodies(with_bundle_numbers(files, bundle_bytes, bundle_format), source), bundle_format, level)
     count = write_objects(bundles, target)
     return counts_row(spark, bundles=count, compressed_bytes=filesystem.total_bytes(spark, target) if count else 0)
 
@@ -81,13 +81,13 @@ def land_next_files(spark: SparkSession, *, drops: str, zone: str, pick: str = "
     """Move each feed's next file, named ``FEED#STAMP_...``, from ``drops`` into ``zone/landing`` unless it is busy."""
     plan = checkpoint(landing_plan(_files(spark, drops), walk_folder(spark, zone), pick))
     moves = plan.where(F.col("target_key").isNotNull()).withColumnRenamed("target_key", "new_key")
-    _all_or_error(move_files(moves, drops, zone))
+    all_or_error(move_files(moves, drops, zone))
     return plan
 
 
 def rotate_landing(spark: SparkSession, *, zone: str) -> DataFrame:
-    """Move the files in ``zone/landing`` to its ``archive`` folder, without replacing any that is there."""
-    return _all_or_error(move_files(rotation_plan(_files(spark, zone)), zone, zone))
+    """Move the files in ``zone/landing`` to its ``archive`` folder. One of the same name there is set aside."""
+    return all_or_error(move_files(rotation_plan(_files(spark, zone)), zone, zone, supersede=True))
 
 
 def ingest_new_files(
@@ -107,9 +107,3 @@ def _files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFra
     if not filesystem.exists(spark, folder):
         raise ConfigurationError(f"there is no folder {folder}")
     return walk_folder(spark, folder).where(matches_glob(file_name(F.col("object_key")), name_pattern))
-
-
-def _all_or_error(transfers: DataFrame) -> DataFrame:
-    if failed := transfers.where(F.col("error").isNotNull()).first():
-        raise DeliveryError(f"not every file arrived, such as {failed.object_key}: {failed.error}")
-    return transfers.drop("error")

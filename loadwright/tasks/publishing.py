@@ -18,6 +18,7 @@ from loadwright.operators.joins import key_delta
 from loadwright.operators.protection import ProtectedColumns, mask_columns, protect, protection_key, unprotect
 from loadwright.sources.datasets import Source, read_configured, store, write_dataset
 from loadwright.sources.extracts import PublishedSource
+from loadwright.sources.versioned import VersionedTable
 
 
 def export(
@@ -105,3 +106,10 @@ def write_key_delta(
         add_rows=write_dataset(adds, f"{target}/add", "csv"),
         remove_rows=write_dataset(removes, f"{target}/remove", "csv"),
     )
+
+
+def compact_table(spark: SparkSession, *, table: str) -> DataFrame:
+    """Fold the changes of a versioned table into its rows, and list the folders that it no longer needs."""
+    versions = VersionedTable(spark, table)
+    versions.compact()
+    return constant_frame(spark, [[folder] for folder in versions.superseded_folders()], "superseded_folder string")

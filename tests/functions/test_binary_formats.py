@@ -156,3 +156,21 @@ def test_no_key_shows_in_a_plan_or_its_generated_code(spark, capsys):
     secrets = [KEY, *(hmac.digest(KEY, purpose, "sha256") for purpose in (b"cipher", b"nonce", b"format"))]
     assert "aesencrypt" in shown and KEY.decode() not in shown
     assert not any(secret[:8].hex() in shown for secret in secrets)
+
+
+def test_indirect_content_arrays_and_forms_are_followed_or_refused():
+    def document(resources):
+        objects = [
+            b"<</Type/Catalog/Pages 2 0 R>>",
+            b"<</Type/Pages/Kids[3 0 R]>>",
+            b"<</Type/Page/Contents 4 0 R%b>>" % resources,
+            b"[5 0 R 6 0 R]",
+            b"<<>>\nstream\nBT (before /X1 Do) Tj ET /X1 Do\nendstream",
+            b"<<>>\nstream\nBT (after) Tj ET\nendstream",
+            b"<</Subtype/Form>>\nstream\nBT (in the form) Tj ET\nendstream",
+        ]
+        return b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in enumerate(objects, 1)) + b"<</Root 1 0 R>>"
+
+    assert read_text_layer(document(b"/Resources<</XObject<</X1 7 0 R>>>>")) == ["before /X1 Do\nin the form\nafter"]
+    with pytest.raises(ValueError, match="full PDF reader"):
+        read_text_layer(document(b""))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.operators import ordering, profile
-from loadwright.operators.quantiles import exact_quantiles
+from loadwright.operators.quantiles import approximate_quantiles, exact_quantiles
 from loadwright.operators.sampling import stepped_sample
 from tests.support import assert_rows, frame, settings
 
@@ -46,7 +46,7 @@ def test_row_numbers_run_through_all_partitions(spark):
         assert_rows(numbered, [(key, 4999 - key) for key in keys])
 
 
-@pytest.mark.parametrize(("size", "positions"), [(3, [0, 3, 6]), (20, list(range(11)))])
+@pytest.mark.parametrize(("size", "positions"), [(3, [0, 3, 7]), (20, list(range(11)))])
 def test_stepped_sample(spark, size, positions):
     assert_rows(stepped_sample(spark.range(100, 111), ["id"], size), [(100 + place, place) for place in positions])
 
@@ -75,3 +75,18 @@ def test_basic_profile_of_awkward_columns(spark):
     )
     assert profile.basic_profile(table, ["value", "absent"]).count() == 1
     assert profile.dataset_summary(table, ["value", "absent"]) == {"rows": 4, "columns": 3, "columns_profiled": 1}
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    amounts = spark.range(1000, numPartitions=4).withColumn("amount", F.nullif(F.col("id") % 7, F.lit(3)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = ordering.with_total_before(amounts, [F.desc("id")], "amount", "before").select("id", "before")
+    assert_rows(totals, [(n, sum(m % 7 for m in range(n + 1, 1000) if m % 7 != 3)) for n in range(1000)])
+
+
+def test_approximate_quantiles_merge_unlike_splits_within_their_error(spark):
+    values = spark.range(200_000, numPartitions=9).where("id < 100000 OR id % 50 = 0")
+    found = approximate_quantiles(values, {"id": F.col("id").cast("double")}, [0.25, 0.5, 0.99], 0.001).first()
+    assert found[:4] == ("id", 102_000, 0, 199_950)
+    ranks = [value if value < 100_000 else 100_000 + (value - 100_000) / 50 for value in found.quantiles]
+    assert ranks == pytest.approx([25_500, 51_000, 100_980], abs=103)

@@ -13,6 +13,7 @@ FIXED_ROWS = {
     "file_pattern_watch": 4,
     "load_condition_checks": 5,
     "policy_business_metrics": 1,
+    "policy_load_notices": 2,
     "policy_run_metadata": 1,
     "policy_validation_gate": 7,
     "profile_approx_distinct": 18,

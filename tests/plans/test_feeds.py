@@ -6,7 +6,9 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadwright.operators.uploads import typed_json_records
 from loadwright.plans import feeds
 from loadwright.sources.versioned import VersionedTable
 from tests.support import NOON, as_text, assert_rows, read_json, settings, stored, strict_json
@@ -157,15 +159,11 @@ def test_feed_merge_applies_each_file_once_across_stops_and_late_files(spark, ma
     late = stored("uploads", "z.csv", "id,name,value\n1,stale,2\n2,new,3\n", modified_at=NOON - timedelta(days=1))
     made.add("stored_objects", [late])
 
-    write = VersionedTable.write
-
-    def stop_before_the_table(self, df, version=None):
-        if self.path.endswith("/table"):
-            raise InterruptedError
-        return write(self, df, version)
+    def stop_before_the_table(*_, **__):
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "write", stop_before_the_table)
+        patch.setattr(VersionedTable, "upsert", stop_before_the_table)
         feeds.validated_feed_merge(spark, made.path, str(out))
     for _ in range(2):
         merged = feeds.validated_feed_merge(spark, made.path, str(out))
@@ -176,3 +174,18 @@ def test_a_repeated_member_spoils_no_file_in_any_session(spark, made):
     made.add("stored_objects", [stored("uploads", "twice.json", '[{"id": 1, "id": 2}]')])
     with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
         assert_rows(feeds.json_bulk_load(spark, made.path).select("status", "id"), [("loaded", 2)])
+        assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_no_valid_json_file_is_too_large(spark):
+    def array_of(count, name_length, closing):
+        record = F.concat(F.lit('{"id": 1, "name": "'), F.repeat(F.lit("x"), F.col("id") + name_length), F.lit('"},'))
+        return F.concat(F.lit("["), F.repeat(record, count), F.lit(closing)).cast("binary")
+
+    bodies = {"many.json": (135_000, 1000, "{}]"), "long.json": (1, 21_000_000, "{}]"), "cut.json": (1000, 1000, "{")}
+    expected = [("loaded", 135_001, 135_000_000), ("loaded", 2, 21_000_000), ("rejected", 1, None)]
+    for (key, shape), outcome in zip(bodies.items(), expected):
+        one_row = spark.range(1, numPartitions=1).select(F.col("id").cast("int"))
+        file = one_row.select(F.lit(key).alias("object_key"), array_of(*shape).alias("body"))
+        records = typed_json_records(file, "id bigint, name string")
+        assert_rows(records.groupBy("status").agg(F.count("*"), F.sum(F.length("name"))), [outcome])

@@ -137,7 +137,7 @@ def test_document_vector_load(spark, library, out):
         assert max(page.chunk_lengths) <= 2000 and min(page.chunk_lengths[:-1], default=512) >= 512
     ids = [chunk for page in pages for chunk in page.chunk_ids]
     assert len(set(ids)) == len(ids)
-    catalog = {row.object_key: row[1:] for row in VersionedTable(spark, f"{out}/catalog").read().collect()}
+    catalog = {row.object_key: row[1:3] for row in VersionedTable(spark, f"{out}/catalog").read().collect()}
     assert catalog["x/a.b.txt"] == (6, 4) and sum(chunks for _, chunks in catalog.values()) == len(ids)
     assert_rows(knowledge.document_vector_load(spark, library.path, str(out)), pages)
 
@@ -156,7 +156,17 @@ def test_reloading_a_shortened_document_leaves_no_stale_chunks(spark, tmp_path,
     load("first", a="one\ftwo", b="other")
     assert_rows(load("second", a="new"), [("a.txt", 1, "new", 1), ("b.txt", 1, "other", 1)])
     assert VersionedTable(spark, f"{out}/vectors").read(1).count() == 3
-    assert_rows(VersionedTable(spark, f"{out}/catalog").read(), [("a.txt", 1, 1), ("b.txt", 1, 1)])
+    assert_rows(VersionedTable(spark, f"{out}/catalog").read(), [("a.txt", 1, 1, None), ("b.txt", 1, 1, None)])
+
+
+def test_an_unreadable_pdf_is_listed_with_its_error(spark, made, out):
+    # The second file is cut off on purpose.
+    sound = pdf_of([b"BT (text) Tj ET"])
+    made.add("stored_objects", [stored("docs", "sound.pdf", sound), stored("docs", "cut.pdf", sound[:40])])
+    loaded = knowledge.pdf_vector_load(spark, made.path, str(out)).selectExpr("object_key", "text", "error IS NULL")
+    assert_rows(loaded, [("sound.pdf", "text", True), ("cut.pdf", None, False)])
+    catalog = VersionedTable(spark, f"{out}/catalog").read().selectExpr("object_key", "chunks", "error IS NULL")
+    assert_rows(catalog, [("sound.pdf", 1, True), ("cut.pdf", 0, False)])
 
 
 def test_document_chunks(spark, sample, made, out):

@@ -12,8 +12,10 @@ import pytest
 
 from loadwright.errors import CheckFailed
 from loadwright.operators.audit import task_durations
+from loadwright.operators.text_records import AmountRange, TextQualityLimits
 from loadwright.plans import equivalent_sql, policies
 from loadwright.plans.policies import text_load
+from loadwright.plans.policies.notices import RECIPIENTS, read_outbox
 from loadwright.sources.audit_log import read_audit_log
 from tests.support import NOON, as_text, assert_equals_sql, assert_rows, data_files, read_json, stored
 
@@ -215,19 +217,63 @@ def test_text_load_resumes_after_its_extract(spark, book, out, monkeypatch):
         raise InterruptedError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(text_load, "archive_with_index", stop)
+        patch.setattr(text_load, "archive_files", stop)
         policies.policy_history_text_load(spark, book.path, str(out))
     files = data_files(out / "text")
     assert read_audit_log(spark, f"{out}/audit").where("event_type = 'TASK_FAILURE'").first().task_id == "archive"
 
-    summary = policies.policy_history_text_load(spark, book.path, str(out))
-    assert_equals_sql(summary, book, equivalent_sql(policies.policy_history_text_load))
+    _, extracted = book.query(equivalent_sql(policies.policy_history_text_load))
+    book.add("policy_history", map(policy, range(500, 600)))
+    assert_rows(policies.policy_history_text_load(spark, book.path, str(out)), extracted)
     assert data_files(out / "text") == files
+    assert read_json(out / "archive" / "2024-01-01" / "entries" / "metadata.json")["processing"]["total_records"] == 105
+    notices = read_outbox(spark, f"{out}/outbox").select("recipient", "status", "records")
+    assert_rows(notices, [("ops", "failed", 105), ("ops", "success", 105)])
 
 
-def test_text_load_extracts_nothing_from_a_stale_source(spark, book, out):
+def test_text_load_extracts_nothing_from_a_stale_source_and_says_so(spark, book, out):
     assert policies.policy_history_text_load(spark, book.path, str(out), as_of=datetime(2024, 8, 1)).isEmpty()
     assert not (out / "text").exists()
+    assert_rows(read_outbox(spark, f"{out}/outbox").select("recipient", "status", "records"), [("ops", "refused", None)])
+
+
+def test_notices_go_to_those_concerned_and_only_once(spark, book, out):
+    book.add("policy_history", [policy(200 + n, company_name="", policy_status="EXPIRED") for n in range(15)])
+    recipients = {**RECIPIENTS, "busy/desk": {"field": "records", "operator": "greater_than", "value": 119}}
+    measures = "failed", 120, 105, Decimal("-9999999999855563.56"), 85.0
+    expected = [(date(2024, 7, 1), recipient, *measures) for recipient in ("ops", "quality", "busy/desk")]
+    expected.append((date(2024, 7, 3), "ops", "refused", None, None, None, None))
+    for _ in range(2):
+        notices = policies.policy_load_notices(spark, book.path, str(out), recipients=recipients).collect()
+        assert_rows([notice[:-2] for notice in notices], expected)
+    for notice in notices:
+        assert str(notice.as_of) in notice.subject and notice.status in notice.body
+        assert f"Records: {notice.records or 'N/A'}" in notice.body
+
+
+def test_premiums_must_be_amounts_within_their_range(spark, made):
+    premiums = {
+        "fine.txt": ["$1,000.00", "  $75000.00 ", f"${'0' * 50}2000.00", ""],
+        "low.txt": ["$999.99", "$-5,000.00", f"$-{'9' * 400}.00"],
+        "high.txt": ["$75,000.01", f"${'9' * 400}.00"],
+        "odd.txt": ["2000.00", "$2,00.00", "$2000.0", "-$2000.00", "$2000,000.00", "$2000.00\r", "$٢٠٠٠.00"],
+        "empty.txt": [],
+    }
+    texts = {key: f"\n{RULE}\n".join(f"Gross Written Premium:{value}" for value in own) for key, own in premiums.items()}
+    made.add("stored_objects", [stored("stage", *file) for file in texts.items()])
+    assert_rows(
+        policies.text_premium_ranges(spark, made.path),
+        [
+            ("fine.txt", 4, 1, 0, 0, 0, True),
+            ("low.txt", 3, 0, 0, 3, 0, False),
+            ("high.txt", 2, 0, 0, 0, 2, False),
+            ("odd.txt", 7, 0, 7, 0, 0, False),
+            ("empty.txt", 0, 0, 0, 0, 0, True),
+        ],
+    )
+    limits = TextQualityLimits(amounts=AmountRange("Gross Written Premium", 1000, 75_000))
+    report = policies.text_extract_quality_report(spark, made.path, limits=limits).drop("score").collect()
+    assert len(report) == 9 and ("amounts", 12, False) in report
 
 
 def test_text_load_archives_nothing_of_poor_quality(spark, book, out):

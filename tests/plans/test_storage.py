@@ -1,8 +1,8 @@
 """The listings and archives that the storage jobs leave behind."""
 
 import gzip
+import random
 import zipfile
-import zlib
 from datetime import datetime, timedelta
 from hashlib import sha256
 
@@ -12,7 +12,7 @@ from loadwright.errors import DeliveryError
 from loadwright.plans import equivalent_sql, storage
 from loadwright.plans.storage import bundles
 from loadwright.sources.archives import read_archive
-from tests.support import NOON, assert_equals_sql, assert_rows, data_files, read_json, stored
+from tests.support import NOON, assert_equals_sql, assert_rows, data_files, frame, read_files, read_json, stored
 
 ADDRESS = ("bucket_name", "object_key", "size_bytes")
 
@@ -156,17 +156,34 @@ def test_bundles_that_lack_a_file_are_refused(spark, small, monkeypatch):
         storage.bucket_bundle_export(spark, small.path)
 
 
-def test_compressed_file_unpack(spark, sample, made):
+@pytest.mark.parametrize("bundle_format", ["zip", "tar", "tar.bz2"])
+def test_no_bundle_of_several_files_exceeds_its_bound(spark, made, out, bundle_format):
+    generator = random.Random(1)
+    sizes = [100_000] * 20 + [300_000, 130_000, 0] + [generator.randrange(5000) for _ in range(200)]
+    files = [stored("reports", f"é{number}" * 40, generator.randbytes(size)) for number, size in enumerate(sizes)]
+    made.add("stored_objects", files)
+    index = storage.bucket_bundle_export(spark, made.path, str(out), bundle_format=bundle_format, bundle_bytes=250_000)
+    members = dict(index.groupBy("bundle").count().collect())
+    assert sum(members.values()) == len(files) and len(members) < 35
+    assert all(count == 1 or (out / "bundles" / name).stat().st_size <= 250_000 for name, count in members.items())
+
+
+def test_a_damaged_gzip_file_spares_the_others(spark):
     # Made-up archives, some damaged on purpose.
-    odd_files = {"a.GZ": gzip.compress(b""), "twice.gz": gzip.compress(b"x") * 2, "empty.gz": b"", "absent.gz": None}
-    made.add("stored_objects", sample.objects("stage") + [stored("stage", *file) for file in odd_files.items()])
-    expected = []
-    for file in made.objects("stage"):
-        if (key := file["object_key"]).lower().endswith(".gz"):
-            try:
-                body = gzip.decompress(file["body"] or b"no archive")
-                expected.append((key, key.rpartition("/")[2][:-3], len(body), sha256(body).hexdigest(), False))
-            except (OSError, EOFError, zlib.error):
-                expected.append((key, None, None, None, True))
-    unpacked = storage.compressed_file_unpack(spark, made.path).collect()
-    assert_rows([(*row[:-1], bool(row.error)) for row in unpacked], expected)
+    files = {"a.GZ": gzip.compress(b""), "twice.gz": gzip.compress(b"x") * 2, "empty.gz": b"", "absent.gz": None}
+    unpacked = bundles.unpack(frame(spark, "object_key string, body binary", *files.items()))
+    expected = [("a", b"", False), ("twice", b"xx", False), (None, None, True), (None, None, True)]
+    assert_rows(unpacked.selectExpr("object_key", "body", "error IS NOT NULL"), expected)
+
+
+def test_each_delivery_supersedes_the_archived_files_of_the_same_name(spark, made, out):
+    name = "Täglich 1/_a%20b.csv"
+    deliveries = [stored(bucket, name, bucket) for bucket in ("remote", "reports", "stage")]
+    unfit = [stored("stage", key, "x") for key in ("a//b", "../up", "./here", "folder/", "")]
+    made.add("stored_objects", [*deliveries, stored("remote", "once"), stored("stage", "unfetched", None), *unfit])
+    expected = {f"feed/{name}": b"stage", f"archive/feed/{name}": b"reports", "archive/feed/once": b""}
+    listed = storage.landing_delivery_cycle(spark, made.path, str(out))
+    assert_rows(listed, [(f"landing/{path}", len(body), sha256(body).hexdigest()) for path, body in expected.items()])
+    assert read_files(out / "landing") == expected and list(read_files(out / "_replaced").values()) == [b"remote"]
+    unarchived = storage.landing_delivery_cycle(spark, made.path, archive=False).drop("sha256")
+    assert_rows(unarchived, [(f"landing/feed/{name}", 5), ("landing/feed/once", 0)])

@@ -231,6 +231,7 @@ def test_bounded_runs_start_at_offset_zero_and_save_only_after_reading(spark, sc
 
 def test_a_further_run_after_catching_up_finds_nothing(spark, scattered, out):
     assert topics.topic_catch_up_runs(spark, scattered.path, str(out), max_offsets=2).count() == 3
+    assert_rows(spark.read.parquet(f"{out}/messages").select("msg_offset"), [(offset,) for offset in range(6)])
     assert next_offsets(spark, out) == [6]
     assert topics.topic_catch_up_runs(spark, scattered.path, str(out), max_offsets=2).isEmpty()
 

@@ -14,6 +14,7 @@ from loadwright.sources.objects import list_folder, write_objects
 from loadwright.sources.partitions import read_partition_slice
 from loadwright.sources.vector_table import VectorTable
 from loadwright.sources.versioned import VersionedTable
+from loadwright.tasks import compact_table
 from tests.support import AWKWARD_TEXTS, assert_rows, data_files, frame, read_files, read_json, write_files
 
 OBJECTS = "object_key string, body binary"
@@ -88,6 +89,21 @@ def test_appending_to_a_versioned_table_rewrites_nothing(spark, out):
     assert len(table.superseded_folders()) == 2
 
 
+def test_keyed_changes_are_resolved_on_reading_and_by_compaction(spark, out):
+    table, schema = VersionedTable(spark, str(out)), "id int, part string"
+    table.write(frame(spark, schema, (1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (None, "d")))
+    table.upsert(frame(spark, schema, (1, "b"), (None, "e")), ["id"], deleting=frame(spark, "part string", ("b",)))
+    table.delete(frame(spark, "id bigint", (2,), (4,), (9,)))
+    expected = [(1, "b", None), (2, "back", True), (None, "d", None), (None, "e", None)]
+    assert_rows(table.append(frame(spark, f"{schema}, added boolean", (2, "back", True))), expected)
+    assert_rows(table.upsert(frame(spark, schema, (1, "repeated step")), ["id"], version=4), expected)
+    assert table.read(1).count() == 6 and table.superseded_folders() == []
+
+    assert compact_table(spark, table=str(out)).count() == 5 and table.latest_version() == 4
+    assert_rows(table.read(), expected)
+    assert_rows(table.delete(frame(spark, "id int", (1,))), expected[1:])
+
+
 def test_a_query_takes_precedence_over_a_location(spark):
     spark.range(3).createOrReplaceTempView("three_rows")
     assert datasets.read_source(spark, "table", "three_rows").count() == 3

@@ -3,15 +3,17 @@
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from loadwright.operators import joins, merge, ordering, uploads
+from loadwright.operators import joins, merge, offsets, ordering, uploads
 from loadwright.operators.change_log import ChangeLog
 from loadwright.operators.joins import BROADCAST_LIMIT_SETTING
 from loadwright.plans import all_jobs
-from loadwright.sources.datasets import store_partitioned, write_dataset
+from loadwright.plans.policies.inputs import with_endorsements
+from loadwright.sources.datasets import write_dataset
 from loadwright.sources.objects import write_objects
 from loadwright.sources.partitions import write_text_in_folders
 from loadwright.sources.versioned import VersionedTable
@@ -65,12 +67,31 @@ def test_one_scan_reads_only_what_is_needed(spark, small, name, pushed_filter, c
     assert columns_read(scan) == columns
 
 
-def test_both_scans_of_the_uploads_push_down_their_bucket_and_size(spark, small):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.adaptive.enabled": "false"}):
-        scans = re.findall("FileScan.*", executed_plan(all_jobs()["csv_upload_validation"](spark, small.path)))
-    for scan, comparison in zip(scans, ("LessThanOrEqual", "GreaterThan"), strict=True):
-        assert "EqualTo(bucket_name,uploads)" in scan and f"{comparison}(size_bytes," in scan
-        assert columns_read(scan) == {"bucket_name", "object_key", "size_bytes", "body"}
+def test_the_uploads_are_scanned_once(spark, small):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        (scan,) = re.findall("FileScan.*", executed_plan(all_jobs()["csv_upload_validation"](spark, small.path)))
+    assert "EqualTo(bucket_name,uploads)" in scan and columns_read(scan) == {"bucket_name", "object_key", "body"}
+
+
+def test_the_bounds_of_a_read_reach_the_scan(spark, small):
+    ranges = frame(spark, "topic string, partition_id bigint, start_offset bigint, end_offset bigint", ("a", 3, 70, 90))
+    messages = spark.read.parquet(f"{small.path}/topic_messages.parquet").where(offsets.scan_bounds(ranges))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = executed_plan(messages).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(msg_offset,70)" in pushed and "LessThanOrEqual(msg_offset,90)" in pushed
+
+
+@pytest.mark.parametrize("name", ["profile_approx_distinct", "profile_approx_quartiles"])
+def test_sketches_take_one_scan_and_do_not_narrow_it(spark, small, name):
+    plan = executed_plan(all_jobs()[name](spark, small.path))
+    assert plan.count("FileScan") == 1 and "Coalesce " not in plan
+
+
+def test_endorsements_are_shuffled_once(spark, small):
+    tables = [spark.read.parquet(f"{small.path}/{name}.parquet") for name in ("policy_history", "policy_endorsements")]
+    with settings(spark, NOTHING_FITS):
+        plan = executed_plan(with_endorsements(*tables))
+    assert plan.count("Exchange ") == plan.count("FileScan") == 3
 
 
 @pytest.mark.parametrize(
@@ -119,13 +140,17 @@ def test_a_hot_key_is_split_when_its_summary_cannot_be_broadcast(spark, skewed):
         assert "skew=true" in executed_plan(skewed.join(joins.lookup_side(skewed.groupBy("key").count()), "key"))
 
 
-def test_small_changes_do_not_shuffle_their_table(spark, skewed):
-    changes = spark.range(ROWS - 2, ROWS + 2).withColumn("new", F.lit(True))
+def test_small_changes_neither_shuffle_nor_rewrite_their_table(spark, skewed, out):
+    changes, table = spark.range(ROWS - 2, ROWS + 2).withColumn("new", F.lit(True)), VersionedTable(spark, str(out))
+    table.write(skewed)
+    base_files = read_files(out / "data")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        upserted, joined = merge.upsert(skewed, changes, ["id"]), joins.full_join_in_place(skewed, changes, "id")
-        assert broadcast_joins(upserted) == ["LeftAnti"]
-        assert broadcast_joins(joined) == ["LeftOuter", "LeftSemi"]
-    for changed in (upserted, joined):
+        upserted, stored = merge.upsert(skewed, changes, ["id"]), table.upsert(changes, ["id"])
+        assert broadcast_joins(upserted) == broadcast_joins(stored) == ["LeftAnti"]
+    added = [file for file in data_files(out / "data") if str(file.relative_to(out / "data")) not in base_files]
+    assert base_files.items() <= read_files(out / "data").items()
+    assert sum(pq.read_metadata(file).num_rows for file in added) == 2 * 4
+    for changed in (upserted, stored):
         assert (changed.count(), changed.where("new").count()) == (ROWS + 2, 4)
 
 
@@ -146,9 +171,9 @@ def test_a_hot_folder_is_written_by_many_tasks(spark, skewed, out):
     assert len(data_files(out / "hot=true")) > 2
 
 
-@pytest.mark.parametrize(("folders", "files"), [(2, 8), (1000, 1)])
-def test_rows_are_gathered_only_for_many_folders(spark, skewed, out, folders, files):
-    store_partitioned(skewed.withColumn("hot", F.col("key") == 0), str(out), ["hot"], folders)
+@pytest.mark.parametrize(("few_folders", "files"), [(True, 8), (False, 1)])
+def test_rows_are_gathered_only_for_many_folders(spark, skewed, out, few_folders, files):
+    write_dataset(skewed.withColumn("hot", F.col("key") == 0), str(out), partition_by=["hot"], few_folders=few_folders)
     assert len(data_files(out / "hot=false")) == files
 
 
@@ -163,7 +188,7 @@ def test_a_busy_days_texts_are_salted_over_several_tasks(spark, skewed, out):
 
 @pytest.mark.parametrize("suffix", [".csv", ".json"])
 def test_the_records_of_one_huge_upload_are_spread(spark, suffix):
-    padding = "x" * (uploads.LARGE_FILE_BYTES // 1000)
+    padding = "x" * 4000
     bodies = {
         ".csv": "id,name\n" + "".join(f"{number},{padding}\n" for number in range(1000)),
         ".json": json.dumps([{"id": number, "name": padding} for number in range(1000)]),
@@ -172,7 +197,8 @@ def test_the_records_of_one_huge_upload_are_spread(spark, suffix):
     files = frame(spark, "object_key string, size_bytes bigint, body binary", (f"huge{suffix}", len(body), body))
     records = uploads.read_uploads(files, "id bigint", [suffix]).select("record_no", "id")
     assert_rows(records, [(number + 1, number) for number in range(1000)])
-    assert largest_partition(records) < 3000 / spark.sparkContext.defaultParallelism
+    with settings(spark, EVERY_PARTITION_STAYS):
+        assert largest_partition(records) < 1000 / 3
 
 
 def test_retried_tasks_write_and_count_each_row_once(spark, out):
