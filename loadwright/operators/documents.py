@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import page_tags
 from loadwright.functions.binary import is_base64
-from loadwright.functions.columns import column
+from loadwright.functions.columns import bind, column
 from loadwright.functions.json_values import is_json_object, json_elements, json_object_text, json_string, parse_json
 from loadwright.functions.paths import file_name, replace_suffix
 from loadwright.functions.pdf import PdfReader, pdf_pages, read_text_layer
 from loadwright.functions.templates import labelled_lines
 from loadwright.functions.text import chunks, fenced_block, null_if_empty, strip_white_space, utf8_text
 from loadwright.operators.frames import evaluate_once, numbered_elements, with_descriptions
-from loadwright.operators.ordering import with_number_in_group
+from loadwright.operators.ordering import latest_per_key, with_number_in_group
 
 SIDECAR_SUFFIX = "-metadata.json"
 PDF_LEAD = "data:application/pdf;base64,"
@@ -144,9 +144,7 @@ def reply_sections(replies: DataFrame, reply: Column, keys: Sequence[str]) -> Da
 
     An answer that is no complete array gives one row with ``section_no`` 0 that is not ``parsed``.
     """
-    texts = evaluate_once(replies, _reply=reply)
-    payloads = evaluate_once(texts, _payload=strip_white_space(fenced_block(F.col("_reply"), "json")))
-    sections = numbered_elements(payloads, json_elements(parse_json(F.col("_payload"))), "section_no")
+    sections = numbered_elements(replies, _reply_elements(reply), "section_no")
     return sections.select(
         *keys,
         "section_no",
@@ -155,6 +153,12 @@ def reply_sections(replies: DataFrame, reply: Column, keys: Sequence[str]) -> Da
     )
 
 
+def best_replies(replies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key the ``reply`` with the greatest ``reply_id`` among the readable ones or, without any, among all."""
+    judged = evaluate_once(replies, _readable=_reply_elements(F.col("reply")).isNotNull())
+    return latest_per_key(judged, keys, ["_readable", "reply_id"]).drop("_readable")
+
+
 def section_chunks(sections: DataFrame) -> DataFrame:
     """Sections that have a ``document`` and ``page`` as chunks, with a ``chunk_no`` that runs through the document."""
     numbered = with_number_in_group(sections, ["document"], ["page", "object_key", "section_no"], "chunk_no")
@@ -169,3 +173,8 @@ def section_chunks(sections: DataFrame) -> DataFrame:
         "heading",
         tags.alias("security"),
     )
+
+
+def _reply_elements(reply: Column) -> Column:
+    payload = bind(reply, lambda text: fenced_block(text, "json"))
+    return json_elements(parse_json(bind(payload, strip_white_space)))

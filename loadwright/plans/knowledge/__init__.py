@@ -3,6 +3,7 @@
 from loadwright.plans.knowledge.pages import (
     binder_page_text,
     document_sidecar_metadata,
+    library_page_sections,
     model_reply_sections,
     page_image_sections,
     page_security_tags,
@@ -26,6 +27,7 @@ __all__ = [
     "document_sidecar_metadata",
     "document_vector_load",
     "knowledge_base_union",
+    "library_page_sections",
     "model_reply_sections",
     "page_image_sections",
     "page_security_tags",

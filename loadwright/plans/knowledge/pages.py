@@ -9,6 +9,7 @@ from loadwright.functions.paths import has_suffix
 from loadwright.functions.pdf import PdfReader, read_text_layer
 from loadwright.functions.text import chunks, utf8_text
 from loadwright.operators import documents
+from loadwright.operators.joins import broadcast_if_small
 from loadwright.operators.listings import in_bucket
 from loadwright.sources.datasets import store
 from loadwright.sources.tables import read_table
@@ -56,6 +57,21 @@ def model_reply_sections(spark: SparkSession, tables: str, *, bucket: str = "rep
     return documents.reply_sections(stored_documents(spark, tables, bucket), utf8_text(F.col("body")), ["object_key"])
 
 
+def library_page_sections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Settle on one of a model's answers for each page of the PDF library, and turn it into sections.
+
+    A page may have been asked for several times. Its latest readable answer counts, so a refused or cut-off retry
+    spoils nothing. A page with only unreadable answers has one row in ``sections/parsed=false``, to be asked for again.
+    Answers about files that the library does not hold are left out.
+    """
+    output = output_folder(spark, output, "library_page_sections")
+    files = broadcast_if_small(read_table(spark, tables, "document_files").select("file_id", "file_name", "category"))
+    replies = read_table(spark, tables, "page_replies").join(files, "file_id")
+    chosen = documents.best_replies(replies, ["file_id", "page"])
+    sections = documents.reply_sections(chosen, F.col("reply"), [*files.columns, "page", "reply_id"])
+    return store(sections, f"{output}/sections", split_by="parsed")
+
+
 def page_image_sections(
     spark: SparkSession, tables: str, output: str | None = None, *, vision_model: PdfReader | None = None
 ) -> DataFrame:

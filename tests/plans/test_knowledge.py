@@ -169,6 +169,21 @@ def test_an_unreadable_pdf_is_listed_with_its_error(spark, made, out):
     assert_rows(catalog, [("sound.pdf", 1, True), ("cut.pdf", 0, False)])
 
 
+def test_the_latest_readable_answer_about_a_page_counts(spark, made):
+    made.add("document_files", [{"file_id": 1, "file_name": "a.pdf"}])
+    # Made-up answers of a model, some refused or cut off on purpose.
+    newer = 'Here:\n```json\n[{"content": "new", "type": "text"}, 7]\n```'
+    answers = [(1, 1, '[{"content": "old"}]'), (1, 1, newer), (1, 1, '[{"content": "cut'), (1, 2, "No."), (1, 2, None)]
+    answers += [(1, 3, "[]"), (2, 1, newer)]
+    rows = [dict(zip(("file_id", "page", "reply"), answer), reply_id=number) for number, answer in enumerate(answers)]
+    made.add("page_replies", rows[::-1] + rows)
+    sections = knowledge.library_page_sections(spark, made.path)
+    assert_rows(
+        sections.select("file_name", "page", "reply_id", "section_no", "parsed", "content"),
+        [("a.pdf", 1, 1, 1, True, "new"), ("a.pdf", 1, 1, 2, True, None), ("a.pdf", 2, 4, 0, False, None)],
+    )
+
+
 def test_document_chunks(spark, sample, made, out):
     texts = [
         None,
