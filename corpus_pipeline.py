@@ -5,12 +5,15 @@ the last return the columns that they were given. Every stage accepts nulls, rep
 table, with the results that its operator documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm import jobs
 from loadwright.llm.near_duplicates import Similarity, drop_near_duplicates
 from loadwright.llm.secret_scan import RandomnessModel, labelled_samples, redact_secrets
+from loadwright.session import build_session
 from loadwright.sources.datasets import store
 from loadwright.sources.tables import read_table
 from loadwright.workspace import output_folder
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session("corpus"), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
