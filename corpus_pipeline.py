@@ -8,7 +8,6 @@ table, with the results that its operator documents.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadwright.llm import jobs
 from loadwright.llm.near_duplicates import Similarity, drop_near_duplicates
