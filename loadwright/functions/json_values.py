@@ -1,8 +1,8 @@
 """Strict reading of JSON text: a damaged document yields nothing, and no value changes its type.
 
 Spark's variants would refuse a valid document that is large or repeats a member, and ``from_json`` alone cannot tell
-``"7"`` from ``7``. So a parsed value is text that shows its type: a string is ``:`` and its content, a number its digits
-and ``:``, and anything else JSON in which all strings and numbers are marked in that way.
+``"7"`` from ``7``. So a parsed value is text that shows its type: a string is ``:`` and its content, a number its
+digits and ``:``, and anything else JSON in which all strings and numbers are marked in that way.
 """
 
 import re

@@ -234,7 +234,8 @@ def test_text_load_resumes_after_its_extract(spark, book, out, monkeypatch):
 def test_text_load_extracts_nothing_from_a_stale_source_and_says_so(spark, book, out):
     assert policies.policy_history_text_load(spark, book.path, str(out), as_of=datetime(2024, 8, 1)).isEmpty()
     assert not (out / "text").exists()
-    assert_rows(read_outbox(spark, f"{out}/outbox").select("recipient", "status", "records"), [("ops", "refused", None)])
+    notices = read_outbox(spark, f"{out}/outbox").select("recipient", "status", "records")
+    assert_rows(notices, [("ops", "refused", None)])
 
 
 def test_notices_go_to_those_concerned_and_only_once(spark, book, out):
@@ -259,7 +260,7 @@ def test_premiums_must_be_amounts_within_their_range(spark, made):
         "odd.txt": ["2000.00", "$2,00.00", "$2000.0", "-$2000.00", "$2000,000.00", "$2000.00\r", "$٢٠٠٠.00"],
         "empty.txt": [],
     }
-    texts = {key: f"\n{RULE}\n".join(f"Gross Written Premium:{value}" for value in own) for key, own in premiums.items()}
+    texts = {key: f"\n{RULE}\n".join(f"Gross Written Premium:{text}" for text in own) for key, own in premiums.items()}
     made.add("stored_objects", [stored("stage", *file) for file in texts.items()])
     assert_rows(
         policies.text_premium_ranges(spark, made.path),

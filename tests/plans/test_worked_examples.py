@@ -50,8 +50,8 @@ def test_error_triage(spark, made):
 
 def test_list_sync(spark, made):
     snapshots = {1: ["A@x", "b@x", "b@x"], 2: ["\u00a0a@X ", "c@x"], 3: [None, " "], 4: ["b@x"]}
-    members = [(day, email) for day, emails in snapshots.items() for email in emails]
-    made.add("audience_members", [{"list_name": "L", "snapshot_date": date(2024, 1, d), "email": e} for d, e in members])
+    members = [(date(2024, 1, day), email) for day, emails in snapshots.items() for email in emails]
+    made.add("audience_members", [{"list_name": "L", "snapshot_date": day, "email": email} for day, email in members])
     changes = [(1, b"a@x", "CREATE"), (1, b"b@x", "CREATE"), (2, b"b@x", "REMOVE"), (2, b"c@x", "ADD")]
     changes += [(3, b"a@x", "REMOVE"), (3, b"c@x", "REMOVE"), (4, b"b@x", "ADD")]
     expected = [("L", date(2024, 1, day), sha256(email).hexdigest(), job) for day, email, job in changes]
@@ -78,7 +78,8 @@ def test_routing(spark, made):
 
 def test_datetime_profile(spark, made):
     sunday, wednesday = datetime(2023, 12, 31, 23), datetime(2024, 1, 3, 22)
-    made.add("policy_history", [{"created_date": sunday, "policy_end_date": date(2024, 3, 5)}, {"created_date": wednesday}])
+    rows = [{"created_date": sunday, "policy_end_date": date(2024, 3, 5)}, {"created_date": wednesday}]
+    made.add("policy_history", rows)
     assert_rows(
         quality.profile_datetime(spark, made.path),
         [
@@ -93,7 +94,7 @@ def test_datetime_profile(spark, made):
 def test_schema_probes(spark, made):
     values = {10: b"\0\0\0\0\0", 13: b"text", 109: b"\0\0\0\1\0"}
     message = {"topic": "t", "partition_id": 0, "msg_ts": NOON}
-    made.add("topic_messages", [{**message, "msg_offset": offset, "msg_value": value} for offset, value in values.items()])
+    made.add("topic_messages", [{**message, "msg_offset": at, "msg_value": value} for at, value in values.items()])
     hits = [(10, 10, 0), (12, 13, None), *((probe, 109, 256) for probe in range(14, 110, 2))]
     assert_rows(topics.topic_schema_sample_check(spark, made.path), [("t", 0, *hit, True) for hit in hits])
 
@@ -101,7 +102,8 @@ def test_schema_probes(spark, made):
 @pytest.mark.parametrize(("rows", "positions"), [(7, [0, 1, 3, 5]), (199, [0, 49, 99, 149]), (2, [0, 1])])
 def test_a_stepped_sample_reaches_its_last_step(spark, made, rows, positions):
     made.add("policy_history", [{"policy_id": number, "created_date": NOON} for number in range(rows)])
-    assert sorted(row.policy_id for row in quality.policy_stepped_sample(spark, made.path, size=4).collect()) == positions
+    sampled = quality.policy_stepped_sample(spark, made.path, size=4).collect()
+    assert sorted(row.policy_id for row in sampled) == positions
 
 
 def test_a_single_name_means_a_list_of_one_column(spark, made, out):
