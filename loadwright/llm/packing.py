@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from loadwright.llm.tokens import SharedTokenizer
 MAX_OPEN_WINDOWS = 4096
 
 _SEQUENCES = (
-    "sequence_id bigint, n_tokens bigint, ids binary, "
+    "n_tokens bigint, ids binary, "
     "pieces array<struct<doc_id:bigint,start:bigint,length:bigint,doc_tokens:bigint,offset:bigint>>"
 )
 _TOKENS_PER_BATCH = 2**20
@@ -58,12 +57,11 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = SumOfSquaresPacker(capacity).pack(documents(batches), top_up, max_open_windows)
-        next_id = TaskContext.get().partitionId() << 32
         while closed := list(islice(windows, max(1, _TOKENS_PER_BATCH // capacity))):
-            yield _sequence_rows(next_id, closed)
-            next_id += len(closed)
+            yield _sequence_rows(closed)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pack, _SEQUENCES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return texts.mapInArrow(pack, _SEQUENCES).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 class Piece(NamedTuple):
@@ -147,7 +145,7 @@ class SumOfSquaresPacker:
         self._reaching[level] = 1 + 2 * count
 
 
-def _sequence_rows(first_id: int, windows: list[list[Piece]]) -> pa.RecordBatch:
+def _sequence_rows(windows: list[list[Piece]]) -> pa.RecordBatch:
     doc_ids, starts, doc_tokens, ids = zip(*(piece for window in windows for piece in window))
     lengths, piece_counts = np.array([len(tokens) for tokens in ids]), np.array([len(window) for window in windows])
     piece_offsets, first_pieces = offsets_of(lengths), offsets_of(piece_counts)
@@ -157,7 +155,6 @@ def _sequence_rows(first_id: int, windows: list[list[Piece]]) -> pa.RecordBatch:
     pieces = pa.StructArray.from_arrays([pa.array(values, pa.int64()) for values in fields.values()], list(fields))
     return pa.record_batch(
         {
-            "sequence_id": first_id + np.arange(len(windows)),
             "n_tokens": np.diff(window_offsets),
             "ids": binary_array(np.concatenate(ids), window_offsets),
             "pieces": list_array(pieces, first_pieces),

@@ -3,7 +3,8 @@ WITH split AS (
 ), placed AS (
   SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), runs AS (
-  SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS run
+  SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place
+                                        ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS run
   FROM placed
 ), judged AS (
   SELECT doc_id, word, place, place + 34 <= n_words AND count(*) OVER (PARTITION BY run) > 1 AS opens_repeat FROM runs

@@ -65,7 +65,8 @@ class RandomnessModel:
         """Count the steps in all strings ``sample``, by the boolean ``is_random``; rows with a null are passed over.
 
         Half of a step's probability comes from the classes of its two characters, so that a word in a language that the
-        samples lack is not taken for a key. Only the table of steps is collected. With no samples, nothing looks random.
+        samples lack is not taken for a key. Only the table of steps is collected. Without samples, nothing looks
+        random.
         """
         tokens = F.explode(F.regexp_extract_all("sample", F.lit(f"{_TOKEN_CHARACTER}+"), 0)).alias("token")
         steps = samples.select("is_random", tokens).select("is_random", F.explode(_steps(F.col("token"))).alias("step"))
@@ -95,11 +96,11 @@ class RandomnessModel:
 def labelled_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS) -> DataFrame:
     """Training strings for a corpus that has none, from a seeded sample of at most ``max_documents`` of its texts.
 
-    Ordinary are its distinct words, names built from them in the usual styles, and runs of one character. Random are the
-    values that the known shapes find, and digests of the words in the encodings that keys have.
+    Ordinary are its distinct words, names built from them in the usual styles, and runs of one character. Random are
+    the values that the known shapes find, and digests of the words in the encodings that keys have.
     """
-    drawn = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
     texts = checkpoint(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
 
     found = F.concat(*(F.regexp_extract_all("text", F.lit(shape.pattern), shape.group) for shape in SHAPES))

@@ -66,7 +66,8 @@ def test_attention_finds_the_one_bad_passage(spark):
         if number % 2:
             passages[number % 7] = shouted(passages[number % 7])
         rows.append((number, " ".join(passages)))
-    labelled = [(number, 1 - number % 2) for number in range(200)] + [(None, 1), (3, None), (5, 0), (1000, 1), (7777, 0)]
+    labelled = [(number, 1 - number % 2) for number in range(200)]
+    labelled += [(None, 1), (3, None), (5, 0), (1000, 1), (7777, 0)]
     docs = documents(spark, [*rows, *odd_rows()])
     classifier = QualityClassifier.fit(docs, frame(spark, "doc_id bigint, quality int", *labelled), max_passages=1500)
     scored = docs.select("doc_id", classifier.score("text"), classifier.attention("text")).collect()

@@ -29,7 +29,8 @@ def repetitive_rows() -> list[Row]:
     texts += [f"{prose(generator, count)} {passage}\n{prose(generator, 30 - count)}" for count in range(30)]
     texts += [" ".join(passage.split()[:count]) for count in (34, 35, 36)] + [passage[:size] for size in (49, 50, 51)]
     texts += ["".join(generator.choices(["a ", "b "], [9, 1], k=300)) for _ in range(10)]
-    texts += [prose(generator, 36) * 2, f"{prose(generator, 50)} " * 2, passage.replace(" ", " \t\n"), "é" * 40, "è" * 40]
+    texts += [prose(generator, 36) * 2, f"{prose(generator, 50)} " * 2, passage.replace(" ", " \t\n")]
+    texts += ["é" * 40, "è" * 40]
     return [*zip(generator.sample(range(500), len(texts)), texts), (None, original), *odd_rows()]
 
 
