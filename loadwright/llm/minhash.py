@@ -46,6 +46,16 @@ def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     return names
 
 
+def parities(sets: list[np.ndarray], words: int) -> np.ndarray:
+    """For each set, ``words`` times 64 bits that tell whether an odd number of its shingles fall on them.
+
+    A shingle that two sets share cancels out, so the sets differ in at least as many shingles as these do in bits.
+    """
+    bits = 64 * words
+    odd = [np.bincount((shingles % np.uint64(bits)).view(np.int64), minlength=bits) & 1 == 1 for shingles in sets]
+    return np.packbits(odd, axis=1).view("<u8")
+
+
 def shared_shingles(left: np.ndarray, right: np.ndarray) -> int:
     """The size of the intersection of two non-empty sets."""
     return int(np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left))

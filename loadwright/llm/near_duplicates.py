@@ -9,7 +9,8 @@ all pairs with at least a threshold of collisions, and each such pair is confirm
    one of them. Its long lists are never read; their collisions are counted by probing the signatures.
 4. Every member of a list is compared with the list's hub. That settles a family of any size with one pair per member.
 5. *Skip*: the lists that still hold several groups are merged in bounded tiles, passing over every run of documents
-   that are already linked. This finds all remaining links, with no cap on a list or on a document's partners.
+   that are already linked, and over pairs whose parity bits prove them too different. This finds all remaining links,
+   with no cap on a list or on a document's partners, while hardly a pair leaves its tile that is not a link.
 """
 
 import hashlib
@@ -21,7 +22,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError
@@ -40,12 +41,15 @@ from loadwright.llm.arrays import (
     text_slices,
 )
 from loadwright.llm.components import connected_components
-from loadwright.llm.minhash import shared_shingles, shingle_sets, signatures
+from loadwright.llm.minhash import parities, shared_shingles, shingle_sets, signatures
 from loadwright.operators.joins import lookup_side
 from loadwright.workspace import checkpoint
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, signature binary"
-_POSTED = "doc_id bigint, n_shingles bigint, signature binary, centrality double, lists array<bigint>, prefix binary"
+_SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, parity binary, signature binary"
+_POSTED = (
+    "doc_id bigint, n_shingles bigint, parity binary, signature array<int>, centrality double, lists array<bigint>,"
+    " prefix binary"
+)
 _PAIRS = "left bigint, right bigint"
 
 _PAIRS_AT_ONCE = 2**13
@@ -58,7 +62,8 @@ class Similarity:
 
     They are linked if the Jaccard similarity of their sets of ``shingle_words`` words is at least ``threshold``. A pair
     right at the threshold has too few collisions among the ``coordinates`` with a chance of at most ``miss_rate``.
-    ``shard_documents`` and ``tile_documents`` bound what a task holds and never change the result.
+    ``shard_documents`` and ``tile_documents`` bound what a task holds, and more ``parity_words`` spare long documents
+    needless comparisons; none of these changes the result.
     """
 
     shingle_words: int = 5
@@ -67,6 +72,7 @@ class Similarity:
     miss_rate: float = 1e-9
     shard_documents: int = 2048
     tile_documents: int = 256
+    parity_words: int = 16
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -129,7 +135,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
 
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copies = linkable.join(checkpoint(firsts.where("copies > 1")), "digest").select("doc_id", "first")
-    same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "signature"))
+    same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "parity", "signature"))
     distinct = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_all).drop("digest")
 
     posted = checkpoint(_post_prefixes(distinct, counted.get["rows"], similarity))
@@ -148,6 +154,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(shingles) for shingles in sets],
                 "digest": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
+                "parity": _as_binary(parities(sets, similarity.parity_words)),
                 "signature": _as_binary(signatures(sets, similarity.coordinates)),
             }
         )
@@ -175,14 +182,15 @@ def _post_prefixes(sketches: DataFrame, rows: int, similarity: Similarity) -> Da
         chosen = np.zeros(lists.shape, bool)
         np.put_along_axis(chosen, np.argsort(lengths, axis=1, kind="stable")[:, :prefix_length], True, axis=1)
         chosen &= lengths > 1
-        columns = {name: shard[name] for name in ("doc_id", "n_shingles", "signature")} | {
+        columns = {name: shard[name] for name in ("doc_id", "n_shingles", "parity")} | {
+            "signature": list_array(lists.astype(np.int32).ravel(), np.arange(len(lists) + 1) * lists.shape[1]),
             "centrality": np.log(lengths).sum(axis=1),
             "lists": list_array(lists[chosen], offsets_of(chosen.sum(axis=1))),
             "prefix": _as_binary(np.packbits(chosen, axis=1)),
         }
         return pa.table(columns).filter(chosen.any(axis=1))
 
-    def by_shard():
+    def by_shard() -> GroupedData:
         return sketches.withColumn("shard", F.pmod(F.xxhash64("signature"), F.lit(shards)).cast("int")).groupBy("shard")
 
     totals = post.repeated_totals(by_shard().applyInArrow(tally, post.TALLIES))
@@ -194,17 +202,12 @@ def _hub_pairs(posted: DataFrame, similarity: Similarity) -> DataFrame:
 
     A hub is the member whose lists are longest, which is the one closest to what its family has in common.
     """
-
-    def enough_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            collisions = _as_matrix(batch["left_signature"], "<u4") == _as_matrix(batch["right_signature"], "<u4")
-            yield batch.select(["left", "right"]).filter(collisions.sum(axis=1) >= similarity.min_collisions)
-
     postings = posted.select(F.col("doc_id").alias("left"), "centrality", F.explode("lists").alias("list"))
     hub = F.max_by("left", F.struct("centrality", F.bitwise_not("left"))).alias("right")
     pairs = postings.join(checkpoint(postings.groupBy("list").agg(hub)), "list").select("left", "right")
     pairs = pairs.where(F.col("left") != F.col("right")).distinct()
-    return _with_both(pairs, posted, "signature").mapInArrow(enough_collisions, _PAIRS)
+    collisions = F.size(F.filter("left_signature", lambda value, at: value == F.col("right_signature")[at]))
+    return _with_both(pairs, posted, "signature").where(collisions >= similarity.min_collisions).select("left", "right")
 
 
 def _pairs_across_groups(posted: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,7 +220,7 @@ def _pairs_across_groups(posted: DataFrame, groups: DataFrame, similarity: Simil
     group = F.coalesce("component", "doc_id").alias("group")
     postings = grouped.select("doc_id", group, F.explode("lists").alias("list"))
 
-    def blocks_for(members):
+    def blocks_for(members: Column) -> Column:
         return F.ceil(members / similarity.tile_documents).cast("int")
 
     sizes = postings.groupBy("list", "group").count()
@@ -233,7 +236,7 @@ def _pairs_across_groups(posted: DataFrame, groups: DataFrame, similarity: Simil
     placed = placed.select("doc_id", "group", "list", block.alias("block"), partners.alias("partners"))
     placed = placed.join(posted, "doc_id").withColumn("partner", F.explode("partners"))
 
-    member = F.struct("doc_id", "group", "block", "n_shingles", "signature", "prefix")
+    member = F.struct("doc_id", "group", "block", "n_shingles", "parity", "signature", "prefix")
     corners = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     tiles = placed.groupBy("list", *corners).agg(F.collect_list(member).alias("members"))
     return tiles.mapInArrow(lambda batches: (pairs for batch in batches for pairs in _merge(batch, similarity)), _PAIRS)
@@ -245,7 +248,8 @@ def _merge(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordB
     members, tile = tiles["members"].flatten(), owners(tile_sizes)
     members = members.take(np.lexsort([members.field("group").to_numpy(), tile]))
     ids, groups, blocks, sizes = (members.field(name).to_numpy() for name in ("doc_id", "group", "block", "n_shingles"))
-    values = _as_matrix(members.field("signature"), "<u4")
+    values = members.field("signature").flatten().to_numpy().reshape(len(members), -1)
+    parity = _as_matrix(members.field("parity"), "<u8")
     posted = np.unpackbits(_as_matrix(members.field("prefix"), "u1"), axis=1, count=values.shape[1]).view(bool)
     coordinates = (tiles["list"].to_numpy() >> 32)[tile]
     corner_sums = (tiles["low"].to_numpy() + tiles["high"].to_numpy())[tile]
@@ -257,8 +261,11 @@ def _merge(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordB
     partner_counts = np.cumsum(tile_sizes)[tile] - run_ends
     for part in slices_by_weight(partner_counts, _PAIRS_AT_ONCE):
         left, right = part.start + owners(partner_counts[part]), ranges(run_ends[part], partner_counts[part])
-        similar_sizes = similarity.reached_by(*np.sort([sizes[left], sizes[right]], axis=0))
-        wanted = similar_sizes & (blocks[left] + blocks[right] == corner_sums[left])
+        in_tile = blocks[left] + blocks[right] == corner_sums[left]
+        left, right = left[in_tile], right[in_tile]
+        odd_bits = np.bitwise_count(parity.take(left, axis=0) ^ parity.take(right, axis=0)).sum(axis=1, dtype=np.int32)
+        apart, together = np.maximum(odd_bits, np.abs(sizes[left] - sizes[right])), sizes[left] + sizes[right]
+        wanted = similarity.reached_by(together - apart, together + apart)
         left, right = left[wanted], right[wanted]
         collisions = values[left] == values[right]
         first_shared = (collisions & posted[left] & posted[right]).argmax(axis=1)

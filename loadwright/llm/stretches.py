@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError
@@ -152,7 +152,7 @@ class RepeatSearch:
         shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / self.shard_bytes)
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
 
-        def by_shard():
+        def by_shard() -> GroupedData:
             # Every step groups the same rows by the same key, so Spark shuffles them once and reuses that exchange.
             return texts.withColumn("shard", shard).groupBy("shard")
 

@@ -12,7 +12,7 @@ import pytest
 from loadwright.errors import ConfigurationError
 from loadwright.llm import jobs
 from loadwright.llm.components import connected_components
-from loadwright.llm.minhash import shared_shingles, shingle_sets, signatures
+from loadwright.llm.minhash import parities, shared_shingles, shingle_sets, signatures
 from loadwright.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from loadwright.plans import equivalent_sql
 from tests.llm.corpora import Row, documents, edited, odd_rows, prose, words
@@ -90,6 +90,15 @@ def test_collisions_are_as_likely_as_the_miss_rate_assumes():
     assert abs(np.mean(deviations)) < 0.2 and 0.85 < np.std(deviations) < 1.15
 
 
+def test_parity_bits_never_overstate_a_difference():
+    generator = random.Random(9)
+    for length, edits in [(150, 0), (150, 5), (150, 100), (5000, 40), (5000, 2000)]:
+        text = prose(generator, length)
+        sets = shingle_sets(pa.array([text, edited(generator, text, edits)]), 3)
+        differing, odd_bits = len(np.setxor1d(*sets)), np.bitwise_count(np.bitwise_xor(*parities(sets, 16))).sum()
+        assert min(0.7 * differing, 400) <= odd_bits <= differing
+
+
 def test_a_threshold_that_the_signature_cannot_serve_is_refused():
     with pytest.raises(ConfigurationError):
         Similarity(threshold=0.1, coordinates=16)
