@@ -2,14 +2,15 @@
 
 Large-star and small-star steps (Kiveris et al., 2014) turn any graph into one star for each component in a logarithmic
 number of passes. Each is a minimum per node and a join, so even a node with a third of all edges is never gathered.
-Between them every task joins up the edges that it happens to hold, which usually leaves little to do.
+Between them every task joins up a bounded share of the edges by itself, which saves most of the passes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadwright.workspace import checkpoint
@@ -25,8 +26,11 @@ def connected_components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     ends = [F.col(name).cast("bigint") for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
     while True:
-        edges = checkpoint(_joined_within_tasks(edges, edges_at_once))
-        if _are_stars(edges):
+        counted = Observation()
+        edges = checkpoint(edges.observe(counted, F.count("*").alias("edges")))
+        tasks = max(1, math.ceil(counted.get["edges"] / edges_at_once))
+        edges = checkpoint(_joined_within_tasks(edges.coalesce(tasks), edges_at_once))
+        if tasks == 1 or _are_stars(edges):
             return edges.withColumnRenamed("parent", "component")
         edges = _small_star(checkpoint(_large_star(edges)))
 
@@ -68,7 +72,7 @@ def _joined_within_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return edges.hint("rebalance", "parent").mapInArrow(join_up, "node bigint, parent bigint")
+    return edges.mapInArrow(join_up, "node bigint, parent bigint")
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:
