@@ -30,7 +30,7 @@ _Finder = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """The ``points`` of all ``shards``: a row for each distinct vector of a shard, with its ``ids`` and ``edges``.
+    """The ``points`` of all ``shards``: each distinct vector of a shard, numbered, with its ``ids`` and ``edges``.
 
     Vectors and queries have a ``vec_id`` and an ``embedding``; other columns are ignored. One takes no part if its id
     is null, or if it is null, empty, zero or has a null or non-finite component. Only vectors of equal length are
@@ -58,10 +58,11 @@ class GraphIndex:
             distinct = rows.take(firsts[order]).drop_columns("vec_id")
             edges = build_graph(_matrix(distinct), settings)
             edge_lists = list_array(edges.ravel(), np.arange(len(edges) + 1) * edges.shape[1])
-            return distinct.append_column("ids", ids.take(order)).append_column("edges", edge_lists)
+            graph = {"point": np.arange(len(edges), dtype=np.int32), "ids": ids.take(order), "edges": edge_lists}
+            return pa.table(dict(zip(distinct.column_names, distinct.columns)) | graph)
 
         vector_type = usable.schema["embedding"].dataType.simpleString()
-        schema = f"embedding {vector_type}, dimension int, shard int, ids array<bigint>, edges array<int>"
+        schema = f"embedding {vector_type}, dimension int, shard int, point int, ids array<bigint>, edges array<int>"
         by_shard = usable.withColumn("shard", _dealt(shards)).groupBy("dimension", "shard")
         return cls(checkpoint(by_shard.applyInArrow(build_shard, schema)), shards, settings)
 
@@ -98,6 +99,7 @@ class GraphIndex:
         def search_shard(points: pa.Table, asked: pa.Table) -> pa.Table:
             found = [pa.record_batch([[], [], []], pa.schema({"query_id": "int64", "vec_id": "int64", "score": "f8"}))]
             if len(points) and len(asked):
+                points = points.sort_by("point")
                 vectors, query_vectors = _matrix(points), _matrix(asked)
                 edges = pc.list_flatten(points["edges"]).to_numpy().reshape(len(points), -1)
                 candidates = find(vectors, edges, query_vectors, count + 1)

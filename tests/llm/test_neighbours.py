@@ -46,7 +46,8 @@ def test_recall_over_several_shards_and_blocks(spark):
     index, queries = GraphIndex.build(vectors, shard_vectors=400), vectors.where("vec_id % 20 = 0")
     assert index.points.agg(F.sum(F.size("ids"))).first()[0] == 1500
     assert index.recall(queries, 20) >= 0.9
-    assert_rows(index.search(queries, 5, block_queries=20), index.search(queries, 5))
+    reordered = GraphIndex(index.points.orderBy("ids"), index.shards)
+    assert_rows(reordered.search(queries, 5, block_queries=20), index.search(queries, 5))
 
 
 def test_ties_repeats_and_unusable_vectors(spark):

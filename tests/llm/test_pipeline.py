@@ -13,13 +13,15 @@ from tests.llm.test_near_duplicates import groups_by_all_pairs
 from tests.llm.test_secrets import plain_spans
 from tests.llm.test_tokens import BYTE_LEVEL, library_ids
 
-NATIVE_JOBS = [jobs.source_mix, jobs.document_secrets, jobs.document_quality_rules]
-OTHER_JOBS = [
+JOBS = [
     jobs.token_shard_export,
     jobs.near_duplicate_documents,
     jobs.nearest_embeddings,
     jobs.document_quality_scores,
+    jobs.source_mix,
     jobs.packed_documents,
+    jobs.document_secrets,
+    jobs.document_quality_rules,
     jobs.repeated_word_removal,
     jobs.repeated_byte_removal,
     corpus_pipeline.run,
@@ -65,7 +67,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small, made, out):
     assert not any(tokens.values())
 
 
-@pytest.mark.parametrize("job", [*NATIVE_JOBS, *OTHER_JOBS], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, made, job):
     for table in ("documents", "labels", "embeddings"):
         made.add(table, [])
