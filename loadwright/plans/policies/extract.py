@@ -14,7 +14,7 @@ from loadwright.plans.policies.record_format import TEMPLATE
 from loadwright.sources.datasets import store
 from loadwright.sources.partitions import write_text_in_folders
 from loadwright.sources.tables import read_table
-from loadwright.workspace import output_folder
+from loadwright.workspace import checkpoint, output_folder
 
 
 def policy_extract(spark: SparkSession, tables: str, output: str | None = None, *, since: date = RUN_DATE) -> DataFrame:
@@ -63,8 +63,9 @@ def policy_record_text(
     policies = with_names(read_table(spark, tables, "policy_history"), lookups, "policy_types", "brokers")
     policies = policies.withColumn("extracted_at", timestamp_literal(as_of))
     folder, record = date_folder(F.col("created_date")), render_template(template, policies.schema)
-    write_text_in_folders(policies, f"{output}/records", record, folder, "policy_id")
-    return policies.select("policy_id", folder.alias("folder"), record.alias("record"))
+    records = checkpoint(policies.select("policy_id", folder.alias("folder"), record.alias("record")))
+    write_text_in_folders(records, f"{output}/records", F.col("record"), F.col("folder"), "policy_id")
+    return records
 
 
 def policy_business_metrics(spark: SparkSession, tables: str) -> DataFrame:
