@@ -26,7 +26,7 @@ class GraphSettings:
 
     degree: int = 32
     build_beam: int = 48
-    search_beam: int = 80
+    search_beam: int = 112
     relaxation: float = 1.2
 
 
