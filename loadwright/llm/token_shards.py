@@ -10,11 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm.arrays import binary_array, list_array, offsets_of, text_slices
+from loadwright.llm.arrays import binary_array, list_array, offsets_of, slices_by_weight, text_slices
 from loadwright.llm.tokens import SharedTokenizer
 from loadwright.llm.wavelet_matrix import WaveletMatrix
 from loadwright.operators.joins import broadcast_if_small
@@ -23,9 +22,11 @@ from loadwright.sources import filesystem
 
 SHARD_TOKENS = 2**21
 
-_SHARDS = "shard bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, planes binary, ranks binary"
+_CONTENT = "n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, planes binary, ranks binary"
+_SHARDS = f"shard bigint, {_CONTENT}"
 _MANIFEST = "shard bigint, n_tokens bigint, start bigint"
-_LOOKUPS_AT_ONCE = 2**16
+_LOCATED = "position bigint, doc_id bigint, offset bigint, token bigint"
+_TOKENS_AT_ONCE = 2**16
 
 
 def write_token_shards(
@@ -39,17 +40,16 @@ def write_token_shards(
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_shard = TaskContext.get().partitionId() << 32
-        for shard, parts in enumerate(_cut_shards(batches, tokenizer, shard_tokens), first_shard):
-            yield _shard_row(shard, *zip(*parts))
+        return (_shard_row(*zip(*parts)) for parts in _cut_shards(batches, tokenizer, shard_tokens))
 
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(build, _SHARDS)
+    shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(build, _CONTENT)
+    shards = shards.select(F.monotonically_increasing_id().alias("shard"), "*")
     filesystem.set_aside(spark, path)
     # Statistics and dictionaries of the planes would only be copies of them.
-    options = {"maxRecordsPerFile": 1, "parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
-    shards.write.options(**options).parquet(f"{path}/shards", compression="zstd")
+    options = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled#planes": False}
+    shards.write.options(maxRecordsPerFile=1, **options).parquet(f"{path}/shards", compression="zstd")
 
     sizes = spark.read.schema(_SHARDS).parquet(f"{path}/shards").select("shard", "n_tokens")
     with_total_before(sizes, ["shard"], "n_tokens", "start").write.parquet(f"{path}/manifest")
@@ -65,11 +65,8 @@ class _Shard:
 
     def located(self, positions: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
         documents = np.searchsorted(self.doc_offsets, positions, "right") - 1
-        columns = [self.start + positions, self.doc_ids.take(documents), positions - self.doc_offsets[documents], tokens]
-        return pa.record_batch(columns, ["position", "doc_id", "offset", "token"])
-
-
-_LOCATED = "position bigint, doc_id bigint, offset bigint, token bigint"
+        places = {"doc_id": self.doc_ids.take(documents), "offset": positions - self.doc_offsets[documents]}
+        return pa.record_batch({"position": self.start + positions, **places, "token": tokens})
 
 
 @dataclass(frozen=True)
@@ -87,12 +84,14 @@ class TokenShards:
         """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit numbers."""
 
         def decode(shard: _Shard) -> Iterator[pa.RecordBatch]:
-            offsets = shard.doc_offsets
-            ids = binary_array(shard.matrix.decode().astype("<u4"), offsets)
-            columns = [shard.doc_ids, shard.start + offsets[:-1], np.diff(offsets), ids]
-            yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
+            tokens = shard.matrix.decode()
+            for part in slices_by_weight(np.diff(shard.doc_offsets), _TOKENS_AT_ONCE):
+                offsets = shard.doc_offsets[part.start : part.stop + 1]
+                ids = binary_array(tokens[offsets[0] : offsets[-1]].astype("<u4"), offsets - offsets[0])
+                columns = [shard.doc_ids[part], shard.start + offsets[:-1], np.diff(offsets), ids]
+                yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-        return self._from_shards(self.manifest(), decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        return self._from_shards(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
         """The ``token`` at each ``position`` from ``start`` to before ``end``, with its ``doc_id`` and ``offset``."""
@@ -102,7 +101,8 @@ class TokenShards:
                 yield shard.located(positions, shard.matrix.access(positions))
 
         overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
-        return self._from_shards(self.manifest().where(overlaps), access, _LOCATED)
+        first, last = self.manifest().where(overlaps).agg(F.min("shard"), F.max("shard")).first()
+        return self._from_shards(access, _LOCATED, F.col("shard").between(F.lit(first), F.lit(last)))
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """The ``count`` of each of these ``token`` ids; no rows if there are no shards."""
@@ -112,7 +112,7 @@ class TokenShards:
             columns = [distinct, [shard.matrix.count(token) for token in distinct]]
             yield pa.record_batch([pa.array(values, pa.int64()) for values in columns], ["token", "count"])
 
-        per_shard = self._from_shards(self.manifest(), count, "token bigint, count bigint")
+        per_shard = self._from_shards(count, "token bigint, count bigint")
         return per_shard.groupBy("token").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token: int) -> DataFrame:
@@ -122,10 +122,10 @@ class TokenShards:
             for numbers in _in_steps(0, shard.matrix.count(token)):
                 yield shard.located(shard.matrix.select(token, numbers), np.full(len(numbers), token))
 
-        return self._from_shards(self.manifest(), select, _LOCATED)
+        return self._from_shards(select, _LOCATED)
 
     def _from_shards(
-        self, manifest: DataFrame, read: Callable[[_Shard], Iterator[pa.RecordBatch]], schema: str
+        self, read: Callable[[_Shard], Iterator[pa.RecordBatch]], schema: str, wanted: Column | str = "true"
     ) -> DataFrame:
         def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -135,8 +135,9 @@ class TokenShards:
                     offsets = offsets_of(row["doc_tokens"].values.to_numpy())
                     yield from read(_Shard(row["start"].as_py(), row["doc_ids"].values, offsets, matrix))
 
-        shards = self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards")
-        return shards.join(broadcast_if_small(manifest.select("shard", "start")), "shard").mapInArrow(read_all, schema)
+        shards = self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards").where(wanted)
+        starts = broadcast_if_small(self.manifest().where(wanted).select("shard", "start"))
+        return shards.join(starts, "shard").mapInArrow(read_all, schema)
 
 
 def _cut_shards(
@@ -160,13 +161,12 @@ def _cut_shards(
 
 
 def _shard_row(
-    shard: int, doc_ids: Sequence[pa.Array], doc_tokens: Sequence[np.ndarray], tokens: Sequence[np.ndarray]
+    doc_ids: Sequence[pa.Array], doc_tokens: Sequence[np.ndarray], tokens: Sequence[np.ndarray]
 ) -> pa.RecordBatch:
     matrix = WaveletMatrix.of(np.concatenate(tokens))
     whole = np.array([0, sum(map(len, doc_ids))])
     return pa.record_batch(
         {
-            "shard": [shard],
             "n_tokens": [matrix.length],
             "doc_ids": list_array(pa.concat_arrays(doc_ids), whole),
             "doc_tokens": list_array(np.concatenate(doc_tokens), whole),
@@ -177,4 +177,4 @@ def _shard_row(
 
 
 def _in_steps(start: int, end: int) -> Iterator[np.ndarray]:
-    return (np.arange(first, min(first + _LOOKUPS_AT_ONCE, end)) for first in range(start, end, _LOOKUPS_AT_ONCE))
+    return (np.arange(first, min(first + _TOKENS_AT_ONCE, end)) for first in range(start, end, _TOKENS_AT_ONCE))

@@ -8,7 +8,9 @@ whole text, at about a tenth of the cost.
 import json
 import os
 import string
+from collections.abc import Iterable
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +43,9 @@ _LOCAL_NORMALIZERS = [
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# The letters of Latin-1, and the UTF-8 bytes of a word that has no others.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
 _CLOSING_PUNCTUATION = b'!"#$%&)*,.:;?'
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
@@ -84,8 +88,8 @@ class SharedTokenizer:
 class Encoder:
     """Encodes batches of texts, with a table of fixed size that remembers the ids of short pieces.
 
-    A slot of the table holds a piece's bytes and length, and where its ids lie in a pool. A new piece takes over its
-    slot, and when the pool is full everything is forgotten.
+    A slot of the table holds a piece's bytes and length, and where its ids lie in a pool. A new piece takes its own
+    slot if that is free, and else the one beside it. When the pool is full, everything is forgotten.
     """
 
     def __init__(self, definition: str):
@@ -117,46 +121,56 @@ class Encoder:
         keys = _piece_keys(data, starts, lengths)
         hashes = mix((keys[:, 2] * GOLDEN_RATIO + keys[:, 1]) * GOLDEN_RATIO + keys[:, 0])
         slots = (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-        held = self._table.take(slots, axis=0)
-        entries = held[:, _KEY_WORDS].astype(np.int64)
-        missed = np.flatnonzero((held[:, 0] != keys[:, 0]) | (held[:, 1] != keys[:, 1]) | (held[:, 2] != keys[:, 2]))
+        entries, missed = self._probe(slots, keys)
+        entries[missed], still_missed = self._probe(slots[missed] ^ 1, keys[missed])
+        missed = missed[still_missed]
 
         pieces, numbers = distinct_slices(data, starts[missed], lengths[missed])
         entries[missed] = self._tokenize(pieces)[numbers]
         short = missed[lengths[missed] <= _MAX_KEY_BYTES]
-        new = short[np.unique(slots[short], return_index=True)[1]]
-        self._table[slots[new]] = np.column_stack([keys[new], entries[new].view(np.uint64)])
+        free_slots, firsts = np.unique(slots[short] ^ (self._table[slots[short], -2] != 0), return_index=True)
+        self._table[free_slots] = np.column_stack([keys[short[firsts]], entries[short[firsts]].view(np.uint64)])
         return entries >> 32, entries & (2**32 - 1)
 
+    def _probe(self, slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries in these slots, and which of them belong to another key."""
+        held = self._table.take(slots, axis=0)
+        differs = (held[:, 0] != keys[:, 0]) | (held[:, 1] != keys[:, 1]) | (held[:, 2] != keys[:, 2])
+        return held[:, _KEY_WORDS].astype(np.int64), np.flatnonzero(differs)
+
     def _tokenize(self, pieces: pa.Array) -> np.ndarray:
         """Add the library's ids for these pieces to the pool; each entry has the place above the count.
 
         A run of plain letters is known to be one word, so it goes straight to the library's model, five times as fast.
         """
-        texts = pa.array([piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)], pa.utf8())
-        plain = pc.match_substring_regex(texts, f"^ ?[{_LETTERS}]+$").to_numpy(zero_copy_only=False) & self._may_cut
-        texts, entries, tokenize = texts.to_numpy(False), np.zeros(len(texts), np.int64), self._tokenizer.model.tokenize
-        words = (word.translate(self._spellings) for word in texts[plain])
-        entries[plain] = self._add_to_pool([[token.id for token in tokenize(word)] for word in words])
-        others = self._tokenizer.encode_batch_fast(texts[~plain].tolist(), add_special_tokens=False)
-        entries[~plain] = self._add_to_pool([encoding.ids for encoding in others])
+        plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._may_cut
+        entries = np.zeros(len(pieces), np.int64)
+        if plain.any():
+            letters = b"\n".join(pieces.filter(plain).to_numpy(False)).decode().encode("latin-1")
+            spelt = self._spellings.take(np.frombuffer(letters, np.uint8)).tobytes().translate(None, b"\0")
+            tokens = list(map(self._tokenizer.model.tokenize, spelt.decode().split("\n")))
+            entries[plain] = self._add_to_pool(tokens, map(attrgetter("id"), chain.from_iterable(tokens)))
+        texts = [piece.decode(errors="replace") for piece in pieces.filter(~plain).to_numpy(False)]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        entries[~plain] = self._add_to_pool(ids, chain.from_iterable(ids))
         return entries
 
-    def _learn_spellings(self) -> dict[int, str]:
-        """How each plain letter, and a space before a word, reach the tokenizer's model."""
+    def _learn_spellings(self) -> np.ndarray:
+        """The UTF-8 in which each plain letter, and a space before a word, reach the tokenizer's model."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
         def spelling(word: str) -> str:
             return splitter.pre_tokenize_str(word if normalizer is None else normalizer.normalize_str(word))[0][0]
 
-        return {ord(" "): spelling(" a").removesuffix("a")} | {ord(letter): spelling(letter) for letter in _LETTERS}
+        known = {"\n": "\n", " ": spelling(" a").removesuffix("a")} | {letter: spelling(letter) for letter in _LETTERS}
+        return np.array([known.get(chr(code), "").encode() for code in range(256)])
 
-    def _add_to_pool(self, encoded: list[list[int]]) -> np.ndarray:
+    def _add_to_pool(self, encoded: list[list], ids: Iterable[int]) -> np.ndarray:
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         places = self._used + offsets_of(counts)
         if places[-1] > len(self._pool):
             self._pool = np.concatenate([self._pool, np.zeros(places[-1] - len(self._pool), "<u4")])
-        self._pool[self._used : places[-1]] = np.fromiter(chain.from_iterable(encoded), "<u4", counts.sum())
+        self._pool[self._used : places[-1]] = np.fromiter(ids, "<u4", counts.sum())
         self._used = places[-1]
         return (places[:-1] << 32) | counts
 

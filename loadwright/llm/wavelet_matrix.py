@@ -1,5 +1,6 @@
 """A wavelet matrix (Claude, Navarro and Ordóñez, 2015): a sequence of ids that can be searched as it is stored."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,9 @@ _BLOCK_WORDS = 8
 _BLOCK_BITS = _WORD_BITS * _BLOCK_WORDS
 _LOW_BITS = np.array([2**count - 1 for count in range(_WORD_BITS + 1)], np.uint64)
 
+# So many ids are reordered at a time, which keeps their places within the processor's cache.
+_STEP = 2**15
+
 
 @dataclass(frozen=True)
 class WaveletMatrix:
@@ -29,11 +33,15 @@ class WaveletMatrix:
         levels, blocks = largest.bit_length(), _blocks(len(ids))
         planes = np.zeros((levels, blocks, _BLOCK_WORDS), "<u8")
         current = ids.astype(np.min_scalar_type(largest))
+        below = np.empty_like(current)
         for level, plane in enumerate(planes):
-            bits = current & (1 << (levels - 1 - level)) != 0
-            packed = np.packbits(bits, bitorder="little")
-            plane.reshape(-1).view(np.uint8)[: len(packed)] = packed
-            current = np.concatenate([current.take(np.flatnonzero(side), mode="clip") for side in (~bits, bits)])
+            packed = plane.reshape(-1).view(np.uint8)
+            for start in range(0, len(ids), _STEP):
+                bits = np.packbits(current[start : start + _STEP] & (1 << (levels - 1 - level)) != 0, bitorder="little")
+                packed[start // 8 : start // 8 + len(bits)] = bits
+            for step, chosen, destination in _reordering(packed, len(ids)):
+                current[step].take(chosen, out=below[destination], mode="clip")
+            current, below = below, current
         ones = np.bitwise_count(planes).sum(axis=2, dtype=np.uint32)
         return cls(len(ids), planes, (np.cumsum(ones, axis=1) - ones).astype("<u4"))
 
@@ -81,10 +89,9 @@ class WaveletMatrix:
         levels = len(self.planes)
         ids, above = np.zeros((2, self.length), np.min_scalar_type(2**levels - 1))
         for level in reversed(range(levels)):
-            bits = np.unpackbits(self._plane_bytes(level), count=self.length, bitorder="little").view(bool)
-            zeros = self._zeros(level)
-            ids[zeros:] |= 1 << (levels - 1 - level)
-            above[np.flatnonzero(~bits)], above[np.flatnonzero(bits)] = ids[:zeros], ids[zeros:]
+            ids[self._zeros(level) :] |= 1 << (levels - 1 - level)
+            for step, chosen, destination in _reordering(self._plane_bytes(level), self.length):
+                above[step][chosen] = ids[destination]
             ids, above = above, ids
         return ids
 
@@ -128,5 +135,15 @@ class WaveletMatrix:
         return self.planes[level].reshape(-1).view(np.uint8)
 
 
+def _reordering(plane: np.ndarray, length: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """How the bytes of a plane reorder the ids: the chosen places of a step go to a run of places in the next plane."""
+    destinations = [0, length - int(np.bitwise_count(plane.view("<u8")).sum())]
+    for start in range(0, length, _STEP):
+        bits = np.unpackbits(plane[start // 8 :], count=min(_STEP, length - start), bitorder="little").view(bool)
+        for side, (chosen,) in enumerate([(~bits).nonzero(), bits.nonzero()]):
+            yield slice(start, start + _STEP), chosen, slice(destinations[side], destinations[side] + len(chosen))
+            destinations[side] += len(chosen)
+
+
 def _blocks(length: int) -> int:
     return length // _BLOCK_BITS + 1
