@@ -170,7 +170,9 @@ def approximate_quartile_profile(
     fields = _fields(df, columns, NumericType)
     values = {field.name: F.when(~is_missing(field), column(field.name).cast("double")) for field in fields}
     quartiles = {name: F.get("quantiles", index) for index, name in enumerate(QUARTILES)}
-    return approximate_quantiles(df, values, [*QUARTILES.values()], rank_error).withColumns(quartiles).drop("quantiles")
+    found = approximate_quantiles(df, values, list(QUARTILES.values()), rank_error)
+    in_table_order = found.repartition(1).sortWithinPartitions(F.array_position(F.lit(list(values)), found.column_name))
+    return in_table_order.withColumns(quartiles).drop("quantiles")
 
 
 def measure_by_dimensions(df: DataFrame, dimensions: dict[str, Column], measure: str) -> DataFrame:
