@@ -73,6 +73,8 @@ class RandomnessModel:
         every_step = samples.sparkSession.range(_STATES**2, numPartitions=1).select(F.col("id").alias("step"))
         counts = steps.unionByName(every_step, allowMissingColumns=True).groupBy("step")
         counts = counts.agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
+        # There is one row for each pair of characters, whatever the size of the samples.
+        counts = counts.repartition(1)
 
         origin, target = F.floor(F.col("step") / _STATES), F.col("step") % _STATES
         origin_class, target_class = (sum((at > end).cast("int") for end in _CLASS_ENDS) for at in (origin, target))
