@@ -10,21 +10,24 @@ and once to measure, and are never shuffled.
 """
 
 import math
+import string
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.errors import ConfigurationError
 from loadwright.functions.columns import bind, is_true
 from loadwright.llm.words import words_of
-from loadwright.operators.frames import evaluate_once
 from loadwright.operators.joins import lookup_side
 from loadwright.operators.ordering import top_per_group
 from loadwright.workspace import checkpoint
 
 SYMBOLS = "#*$%&|<>"
 
+# In the hash of a run, each word loses one of its 64 bits for every word after it.
+MAX_REPEAT_WINDOW = 16
+
 # Besides these, the histogram has white space, the letters that are not capitals, and all other characters.
 _RARER_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:'\"()\-", "!?", SYMBOLS)
 
@@ -54,6 +57,10 @@ class QualityRules:
     noise_allowance: float = 2.0
     min_reference_words: int = 1000
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.repeat_window <= MAX_REPEAT_WINDOW:
+            raise ConfigurationError(f"the repeat window must have 1 to {MAX_REPEAT_WINDOW} words")
+
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure and judge each row by its ``text`` and ``lang``.
@@ -96,46 +103,53 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 
 
 def common_words(texts: DataFrame, count: int) -> DataFrame:
-    """For each ``lang`` the ``count`` words that occur in most of its documents, as the array ``common``."""
+    """For each ``lang`` the ``count`` words without a comma that most of its documents have, as ``common``."""
     present = texts.select("lang", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-    best = top_per_group(present.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), F.asc("word")], count)
-    return best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
+    counted = present.where(~F.col("word").contains(",")).groupBy("lang", "word").count()
+    best = top_per_group(counted, ["lang"], [F.desc("count"), F.asc("word")], count)
+    return best.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"))
 
 
 def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    def of_words(words: Column) -> Column:
-        hits = F.filter(words, lambda word: F.array_contains("common", word))
-        return F.struct(
-            F.size(words).alias("n_words"),
-            F.length(F.array_join(words, "")).alias("word_chars"),
-            _words_in_repeats(words, rules.repeat_window).alias("n_repeat_words"),
-            bind(hits, lambda found: F.transform("common", lambda word: _occurrences(found, word))).alias("hits"),
-        )
-
-    def of_unusual(unusual: Column) -> Column:
-        counts = [F.length(F.regexp_replace(unusual, f"[^{members}]+", "")) for members in _RARER_CLASSES]
-        return F.struct(F.length(unusual).alias("unusual"), F.array(*counts).alias("rarer"))
+    """The counts and histograms of each text.
 
+    Spark interprets whatever stands inside a lambda, so the work is laid out as a chain of compiled projections.
+    """
     # What is left without the commonest characters is a small part of the text, and cheap to search again.
-    unusual = F.regexp_replace(F.regexp_replace("text", r"[a-z\s]+", ""), r"[\p{L}\p{M}&&[^\p{Lu}]]+", "")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    rows = evaluate_once(
-        texts,
-        words=bind(words_of(F.col("text")), of_words),
-        characters=bind(unusual, of_unusual),
-        n_dup_lines=bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        n_chars=F.length("text"),
-    ).select("doc_id", "lang", "n_chars", "n_dup_lines", "words.*", "characters.*")
+    rest = F.regexp_replace("text", f"[{string.ascii_lowercase}{string.whitespace}]+", "")
+    rows = texts.select(
+        "doc_id",
+        "lang",
+        "common",
+        F.length("text").alias("n_chars"),
+        words_of(F.col("text")).alias("words"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.regexp_replace(rest, r"[\p{L}\p{M}&&[^\p{Lu}]]+", "").alias("unusual"),
+    )
+    rarer = [F.length(F.regexp_replace("unusual", f"[^{members}]+", "")) for members in _RARER_CLASSES]
+    rows = rows.withColumns(
+        {
+            "n_words": F.size("words"),
+            "word_chars": F.length(F.array_join("words", "")),
+            "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+            "places": F.array_remove(F.transform("words", lambda word: F.find_in_set(word, "common")), 0),
+            "runs": F.transform("words", lambda word: F.xxhash64(word)),
+            "rarer": F.array(*rarer),
+            "unusual": F.length("unusual"),
+        }
+    )
+    hits = [F.size("places") - F.size(F.array_remove("places", place + 1)) for place in range(rules.common_words)]
+    rows = _with_repeat_words(rows, rules.repeat_window).withColumn("hits", F.array(*hits))
 
     spaces, small_letters = F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - F.col("unusual")
-    other_characters, other_words = F.col("unusual") - _total(F.col("rarer")), F.col("n_words") - _total(F.col("hits"))
+    other_characters, other_words = F.col("unusual") - _total(F.col("rarer")), F.col("n_words") - F.size("places")
     rows = rows.withColumn("n_symbols", F.col("rarer")[_RARER_CLASSES.index(SYMBOLS)]).select(
         "doc_id",
         "lang",
         "n_chars",
         *(F.col(name).cast("bigint") for name in _COUNTS),
         F.concat(F.array(spaces, small_letters, other_characters.cast("int")), "rarer").alias("character_counts"),
-        F.concat(F.array(other_words.cast("int")), "hits").alias("word_counts"),
+        F.concat(F.array(other_words), "hits").alias("word_counts"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return rows.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
@@ -145,8 +159,7 @@ def _with_distances(measured: DataFrame, examples: DataFrame, rules: QualityRule
     """Add each document's two distances from the summed histograms of the ``examples`` in its language."""
 
     def summed(name: str, bins: int) -> Column:
-        sums = F.array(*(F.sum(F.get(f"{name}_counts", at)) for at in range(bins)))
-        return F.array_compact(sums).alias(f"{name}_reference")
+        return F.array(*(F.sum(F.get(f"{name}_counts", at)) for at in range(bins))).alias(f"{name}_reference")
 
     def distance(name: str, long_enough: Column) -> Column:
         found = jensen_shannon_distance(F.col(f"{name}_counts"), F.col(f"{name}_reference"))
@@ -169,8 +182,16 @@ def _typical(judged: DataFrame) -> DataFrame:
     return judged.join(averages, "lang").where(distance <= F.col("average"))
 
 
-def _words_in_repeats(words: Column, window: int) -> Column:
-    """How many words lie in a run of ``window`` words that occurs at least twice among them, by 64-bit hashes."""
+def _with_repeat_words(rows: DataFrame, window: int) -> DataFrame:
+    """Add how many words lie in a run of ``window`` words that occurs at least twice in their text.
+
+    ``runs`` starts as the 64-bit hashes of the words, and is doubled in reach until it holds those of the runs.
+    """
+    runs, reach = F.col("runs"), 1
+    while step := min(reach, window - reach):
+        longer = F.transform(runs, lambda run, at: F.shiftleft(run, reach).bitwiseXOR(F.get(runs, at + step)))
+        rows, reach = rows.withColumn("runs", longer), reach + step
+    rows = rows.withColumn("runs", F.slice(runs, 1, F.greatest(F.col("n_words") - window + 1, F.lit(0))))
 
     def covered(ordered: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
@@ -181,23 +202,9 @@ def _words_in_repeats(words: Column, window: int) -> Column:
 
         return bind(F.sort_array(F.filter(ordered, has_twin)["start"]), newly_covered)
 
-    def counted(hashes: Column) -> Column:
-        numbered = F.transform(hashes, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(has_repeats, bind(F.sort_array(numbered), covered)).otherwise(0)
-
-    def lengthened(hashes: Column, step: int) -> Column:
-        count = F.size(hashes) - step
-        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, 1 + step, count), lambda a, b: F.xxhash64(a, b))
-
-    runs, length = F.transform(words, lambda word: F.xxhash64(word)), 1
-    while step := min(length, window - length):
-        runs, length = bind(runs, partial(lengthened, step=step)), length + step
-    return F.when(F.size(words) > window, bind(runs, counted)).otherwise(0)
-
-
-def _occurrences(values: Column, value: Column) -> Column:
-    return F.size(values) - F.size(F.array_remove(values, value))
+    numbered = F.transform(runs, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
+    has_repeats = F.size(F.array_distinct(runs)) < F.size(runs)
+    return rows.withColumn("n_repeat_words", F.when(has_repeats, bind(F.sort_array(numbered), covered)).otherwise(0))
 
 
 def _total(values: Column) -> Column:
