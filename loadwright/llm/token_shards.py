@@ -1,6 +1,6 @@
 """A tokenized corpus as files that can be read, counted and searched without a separate index.
 
-``shards/`` holds one compressed Parquet file of one row for each shard: the wavelet matrix of its token ids, and the
+``shards/`` holds one Parquet file of one row for each shard: the compressed wavelet matrix of its token ids, and the
 ids and lengths of its documents. ``manifest/`` says where each shard starts in the corpus, and is written last. Spark's
 own writer commits the files, so they may lie on any file system and a retried task leaves no trace.
 """
@@ -22,7 +22,10 @@ from loadwright.sources import filesystem
 
 SHARD_TOKENS = 2**21
 
-_CONTENT = "n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, planes binary, ranks binary"
+_BUFFERS = ("alphabet", "planes", "ranks")
+_CONTENT = (
+    "n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, alphabet binary, planes binary, ranks binary"
+)
 _SHARDS = f"shard bigint, {_CONTENT}"
 _MANIFEST = "shard bigint, n_tokens bigint, start bigint"
 _LOCATED = "position bigint, doc_id bigint, offset bigint, token bigint"
@@ -47,9 +50,9 @@ def write_token_shards(
     shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(build, _CONTENT)
     shards = shards.select(F.monotonically_increasing_id().alias("shard"), "*")
     filesystem.set_aside(spark, path)
-    # Statistics and dictionaries of the planes would only be copies of them.
+    # The planes are compressed already, and their statistics and dictionaries would only be copies of them.
     options = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled#planes": False}
-    shards.write.options(maxRecordsPerFile=1, **options).parquet(f"{path}/shards", compression="zstd")
+    shards.write.options(maxRecordsPerFile=1, **options).parquet(f"{path}/shards", compression="none")
 
     sizes = spark.read.schema(_SHARDS).parquet(f"{path}/shards").select("shard", "n_tokens")
     with_total_before(sizes, ["shard"], "n_tokens", "start").write.parquet(f"{path}/manifest")
@@ -130,8 +133,7 @@ class TokenShards:
         def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
-                    buffers = row["planes"].as_buffer(), row["ranks"].as_buffer()
-                    matrix = WaveletMatrix.from_buffers(row["n_tokens"].as_py(), *buffers)
+                    matrix = WaveletMatrix.from_buffers(*(row[name].as_buffer() for name in _BUFFERS))
                     offsets = offsets_of(row["doc_tokens"].values.to_numpy())
                     yield from read(_Shard(row["start"].as_py(), row["doc_ids"].values, offsets, matrix))
 
@@ -170,8 +172,7 @@ def _shard_row(
             "n_tokens": [matrix.length],
             "doc_ids": list_array(pa.concat_arrays(doc_ids), whole),
             "doc_tokens": list_array(np.concatenate(doc_tokens), whole),
-            "planes": [matrix.planes.tobytes()],
-            "ranks": [matrix.ones_before.tobytes()],
+            **{name: [content] for name, content in matrix.to_buffers().items()},
         }
     )
 

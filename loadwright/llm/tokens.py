@@ -97,7 +97,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _respects_cuts(json.loads(definition))
-        self._spellings = self._learn_spellings() if self._may_cut else {}
+        self._spellings = self._learn_spellings() if self._may_cut else None
+        self._ignores_case = self._may_cut and self._spellings[ord("A")] == self._spellings[ord("a")]
+        self._added = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,6 +119,10 @@ class Encoder:
         """Where the ids of consecutive pieces lie in the pool, and how many each has."""
         if self._used > _MAX_REMEMBERED_IDS:
             self._forget()
+        if self._ignores_case:
+            # One entry then serves a word in any case. Only the added tokens are matched as they are written.
+            folded = _folded(data)
+            data = data if any(token in folded for token in self._added) else np.frombuffer(folded, np.uint8)
         starts = offsets_of(lengths)[:-1]
         keys = _piece_keys(data, starts, lengths)
         hashes = mix((keys[:, 2] * GOLDEN_RATIO + keys[:, 1]) * GOLDEN_RATIO + keys[:, 0])
@@ -148,11 +154,11 @@ class Encoder:
         if plain.any():
             letters = b"\n".join(pieces.filter(plain).to_numpy(False)).decode().encode("latin-1")
             spelt = self._spellings.take(np.frombuffer(letters, np.uint8)).tobytes().translate(None, b"\0")
-            tokens = list(map(self._tokenizer.model.tokenize, spelt.decode().split("\n")))
-            entries[plain] = self._add_to_pool(tokens, map(attrgetter("id"), chain.from_iterable(tokens)))
+            words, id_of = map(self._tokenizer.model.tokenize, spelt.decode().split("\n")), attrgetter("id")
+            entries[plain] = self._add_to_pool(map(id_of, tokens) for tokens in words)
         texts = [piece.decode(errors="replace") for piece in pieces.filter(~plain).to_numpy(False)]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        entries[~plain] = self._add_to_pool(ids, chain.from_iterable(ids))
+        others = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        entries[~plain] = self._add_to_pool(encoding.ids for encoding in others)
         return entries
 
     def _learn_spellings(self) -> np.ndarray:
@@ -165,20 +171,28 @@ class Encoder:
         known = {"\n": "\n", " ": spelling(" a").removesuffix("a")} | {letter: spelling(letter) for letter in _LETTERS}
         return np.array([known.get(chr(code), "").encode() for code in range(256)])
 
-    def _add_to_pool(self, encoded: list[list], ids: Iterable[int]) -> np.ndarray:
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        places = self._used + offsets_of(counts)
+    def _add_to_pool(self, encoded: Iterable[Iterable[int]]) -> np.ndarray:
+        ids, offsets = [], [0]
+        for own in encoded:
+            ids += own
+            offsets.append(len(ids))
+        places = self._used + np.array(offsets)
         if places[-1] > len(self._pool):
             self._pool = np.concatenate([self._pool, np.zeros(places[-1] - len(self._pool), "<u4")])
-        self._pool[self._used : places[-1]] = np.fromiter(ids, "<u4", counts.sum())
-        self._used = places[-1]
-        return (places[:-1] << 32) | counts
+        self._pool[self._used : places[-1]], self._used = ids, places[-1]
+        return (places[:-1] << 32) | np.diff(places)
 
     def _forget(self) -> None:
         self._table = np.zeros((2**_SLOT_BITS, _KEY_WORDS + 1), np.uint64)
         self._pool, self._used = np.zeros(_MAX_REMEMBERED_IDS, "<u4"), 0
 
 
+def _folded(data: np.ndarray) -> bytes:
+    """UTF-8 text with A-Z in lower case; unchanged if it has combining accents, which some capitals cannot take."""
+    text = data.tobytes()
+    return text if b"\xcc" in text or b"\xcd" in text else text.lower()
+
+
 def _piece_keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The first bytes of each piece with its length in the last byte. No piece that is too long is ever remembered."""
     sizes = np.minimum(lengths, _MAX_KEY_BYTES + 1)

@@ -1,10 +1,13 @@
-"""A wavelet matrix (Claude, Navarro and Ordóñez, 2015): a sequence of ids that can be searched as it is stored."""
+"""A Huffman-shaped wavelet matrix (Claude, Navarro and Ordóñez, 2015): ids that can be searched while compressed."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from loadwright.llm.arrays import offsets_of
+
 _WORD_BITS = 64
 _BLOCK_WORDS = 8
 _BLOCK_BITS = _WORD_BITS * _BLOCK_WORDS
@@ -13,62 +16,141 @@ _LOW_BITS = np.array([2**count - 1 for count in range(_WORD_BITS + 1)], np.uint6
 # So many ids are reordered at a time, which keeps their places within the processor's cache.
 _STEP = 2**15
 
+# The distinct ids of a matrix, from the longest code to the shortest.
+_ALPHABET = np.dtype([("token", "<u4"), ("count", "<u4"), ("depth", "u1")])
+
 
 @dataclass(frozen=True)
+class BitPlane:
+    """``length`` bits in ``blocks``, with the number of ones before each block, which adds a sixteenth."""
+
+    length: int
+    blocks: np.ndarray
+    ones_before: np.ndarray
+
+    def bits(self, positions: np.ndarray) -> np.ndarray:
+        """The bit at each position."""
+        return (self.packed()[positions >> 3] >> (positions & 7)) & 1
+
+    def rank(self, ends: np.ndarray) -> np.ndarray:
+        """The number of ones before each position."""
+        blocks, within = np.divmod(ends, _BLOCK_BITS)
+        masks = _LOW_BITS[np.clip(within[:, None] - _WORD_BITS * np.arange(_BLOCK_WORDS), 0, _WORD_BITS)]
+        return self.ones_before[blocks] + np.bitwise_count(self.blocks[blocks] & masks).sum(axis=1, dtype=np.int64)
+
+    def select(self, bit: int, occurrences: np.ndarray) -> np.ndarray:
+        """The positions of these occurrences of a bit: their blocks by the stored counts, and the rest by halving."""
+
+        def matching(ends: np.ndarray, ones: np.ndarray) -> np.ndarray:
+            return ones if bit else ends - ones
+
+        block_starts = _BLOCK_BITS * np.arange(len(self.blocks))
+        before_blocks = matching(block_starts, self.ones_before.astype(np.int64))
+        positions, step = block_starts[np.searchsorted(before_blocks, occurrences, "right") - 1], _BLOCK_BITS
+        while step := step // 2:
+            further = positions + step
+            positions = np.where(matching(further, self.rank(further)) <= occurrences, further, positions)
+        return positions
+
+    def zeros(self) -> int:
+        """The number of zeros."""
+        return self.length - int(self.ones_before[-1]) - int(np.bitwise_count(self.blocks[-1]).sum())
+
+    def descend(self, bits: np.ndarray | int, positions: np.ndarray) -> np.ndarray:
+        """Where positions with these bits lie in the next plane."""
+        ones = self.rank(positions)
+        return np.where(bits, self.zeros() + ones, positions - ones)
+
+    def reordering(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """``descend`` for all positions: the chosen places of a step go to a run of places in the next plane."""
+        destinations, packed = [0, self.zeros()], self.packed()
+        for start in range(0, self.length, _STEP):
+            count = min(_STEP, self.length - start)
+            bits = np.unpackbits(packed[start // 8 :], count=count, bitorder="little").view(bool)
+            for side, (chosen,) in enumerate([(~bits).nonzero(), bits.nonzero()]):
+                yield slice(start, start + count), chosen, slice(destinations[side], destinations[side] + len(chosen))
+                destinations[side] += len(chosen)
+
+    def fill(self, codes: np.ndarray, mask: int) -> None:
+        """Set the bits where the codes have the bit of ``mask``, and count them."""
+        for start in range(0, self.length, _STEP):
+            bits = np.packbits(codes[start : min(start + _STEP, self.length)] & mask != 0, bitorder="little")
+            self.packed()[start // 8 : start // 8 + len(bits)] = bits
+        self.ones_before[1:] = np.cumsum(np.bitwise_count(self.blocks[:-1]))[_BLOCK_WORDS - 1 :: _BLOCK_WORDS]
+
+    def packed(self) -> np.ndarray:
+        """The bits, eight to a byte."""
+        return self.blocks.reshape(-1).view(np.uint8)
+
+
 class WaveletMatrix:
-    """One bit-plane for each bit of an id, highest first, and for each block of a plane the ones before it.
+    """Plane ``n`` holds the n-th bit of the Huffman code of every id whose code is that long.
 
-    From one plane to the next the ids are stably reordered, those with a zero first. Counting bits therefore follows a
-    position down through the planes, and equal ids end up side by side. The counts add a sixteenth to the planes.
+    From one plane to the next the ids are stably reordered, those with a zero first, so counting bits follows a
+    position down through the planes. The codes are chosen such that the ids whose codes end on a plane come last after
+    its reordering, equal ones side by side, and simply drop off. The planes together take about the ids' entropy.
     """
 
-    length: int
-    planes: np.ndarray
-    ones_before: np.ndarray
+    def __init__(self, alphabet: np.ndarray, blocks: np.ndarray | None = None, ones_before: np.ndarray | None = None):
+        self.alphabet = alphabet
+        # Where the occurrences of each id of the alphabet start once its code has ended.
+        self._leaf_starts = offsets_of(alphabet["count"])
+        self.length = int(self._leaf_starts[-1])
+        depths = alphabet["depth"]
+        self._deeper = [np.count_nonzero(depths > level) for level in range(depths.max(initial=0) + 1)]
+        lengths = self._leaf_starts[self._deeper[:-1]]
+        edges = offsets_of(lengths // _BLOCK_BITS + 1)
+        self.blocks = np.zeros((edges[-1], _BLOCK_WORDS), "<u8") if blocks is None else blocks
+        self.ones_before = np.zeros(edges[-1], "<u4") if ones_before is None else ones_before
+        self.planes = [
+            BitPlane(length, self.blocks[start:end], self.ones_before[start:end])
+            for length, start, end in zip(lengths.tolist(), edges, edges[1:])
+        ]
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
         """The matrix of fewer than 2**32 unsigned ids."""
-        largest = int(ids.max(initial=1))
-        levels, blocks = largest.bit_length(), _blocks(len(ids))
-        planes = np.zeros((levels, blocks, _BLOCK_WORDS), "<u8")
-        current = ids.astype(np.min_scalar_type(largest))
-        below = np.empty_like(current)
-        for level, plane in enumerate(planes):
-            packed = plane.reshape(-1).view(np.uint8)
-            for start in range(0, len(ids), _STEP):
-                bits = np.packbits(current[start : start + _STEP] & (1 << (levels - 1 - level)) != 0, bitorder="little")
-                packed[start // 8 : start // 8 + len(bits)] = bits
-            for step, chosen, destination in _reordering(packed, len(ids)):
-                current[step].take(chosen, out=below[destination], mode="clip")
-            current, below = below, current
-        ones = np.bitwise_count(planes).sum(axis=2, dtype=np.uint32)
-        return cls(len(ids), planes, (np.cumsum(ones, axis=1) - ones).astype("<u4"))
+        counts = np.bincount(ids)
+        tokens = np.flatnonzero(counts)
+        tokens = tokens[np.argsort(counts[tokens], kind="stable")]
+        matrix = cls(np.rec.fromarrays([tokens, counts[tokens], _huffman_depths(counts[tokens].tolist())], _ALPHABET))
+
+        code_of = np.zeros(len(counts), np.min_scalar_type(2 ** len(matrix.planes) - 1))
+        code_of[tokens] = matrix._codes(np.arange(len(tokens)))
+        codes = code_of[ids]
+        below = np.empty_like(codes)
+        for level, plane in enumerate(matrix.planes):
+            plane.fill(codes, 1 << level)
+            for step, chosen, destination in plane.reordering():
+                codes[step].take(chosen, out=below[destination], mode="clip")
+            codes, below = below, codes
+        return matrix
 
     @classmethod
-    def from_buffers(cls, length: int, planes: bytes, ones_before: bytes) -> "WaveletMatrix":
-        """The matrix whose two arrays were stored as bytes. Nothing is copied or decoded."""
-        blocks = _blocks(length)
-        return cls(
-            length,
-            np.frombuffer(planes, "<u8").reshape(-1, blocks, _BLOCK_WORDS),
-            np.frombuffer(ones_before, "<u4").reshape(-1, blocks),
-        )
+    def from_buffers(cls, alphabet: bytes, planes: bytes, ranks: bytes) -> "WaveletMatrix":
+        """The matrix that ``to_buffers`` stored. Nothing is copied or decoded."""
+        blocks = np.frombuffer(planes, "<u8").reshape(-1, _BLOCK_WORDS)
+        return cls(np.frombuffer(alphabet, _ALPHABET), blocks, np.frombuffer(ranks, "<u4"))
+
+    def to_buffers(self) -> dict[str, bytes]:
+        """All that there is to store."""
+        arrays = {"alphabet": self.alphabet, "planes": self.blocks, "ranks": self.ones_before}
+        return {name: values.tobytes() for name, values in arrays.items()}
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The id at each position."""
-        ids = np.zeros(len(positions), np.int64)
-        for level in range(len(self.planes)):
-            bits = (self._plane_bytes(level)[positions >> 3] >> (positions & 7)) & 1
-            ids, positions = 2 * ids + bits, self._descend(level, bits, positions)
-        return ids
+        positions = positions.copy()
+        for plane in self.planes:
+            going_on = positions < plane.length
+            positions[going_on] = plane.descend(plane.bits(positions[going_on]), positions[going_on])
+        return self.alphabet["token"][np.searchsorted(self._leaf_starts, positions, "right") - 1].astype(np.int64)
 
     def rank(self, token: int, ends: np.ndarray) -> np.ndarray:
         """How often ``token`` occurs before each of the positions ``ends``."""
-        if token >> len(self.planes):
-            return np.zeros(len(ends), np.int64)
-        bottoms = self._bottom_positions(token, np.append(0, ends))
-        return bottoms[1:] - bottoms[0]
+        start, path = self._path(token)
+        for plane, bit in path:
+            ends = plane.descend(bit, ends)
+        return ends - start if path else np.zeros_like(ends)
 
     def count(self, token: int) -> int:
         """How often ``token`` occurs."""
@@ -76,74 +158,62 @@ class WaveletMatrix:
 
     def select(self, token: int, occurrences: np.ndarray) -> np.ndarray:
         """The positions of these occurrences of ``token``, which are numbered from 0 to below its count."""
-        positions = self._bottom_positions(token, np.zeros(1, np.int64)) + occurrences
-        for level in reversed(range(len(self.planes))):
-            if self._bit(token, level):
-                positions = self._select_bit(level, 1, positions - self._zeros(level))
-            else:
-                positions = self._select_bit(level, 0, positions)
+        start, path = self._path(token)
+        positions = start + occurrences
+        for plane, bit in reversed(path):
+            positions = plane.select(bit, positions - bit * plane.zeros())
         return positions
 
     def decode(self) -> np.ndarray:
         """All ids, by undoing the reorderings from the last plane up."""
-        levels = len(self.planes)
-        ids, above = np.zeros((2, self.length), np.min_scalar_type(2**levels - 1))
-        for level in reversed(range(levels)):
-            ids[self._zeros(level) :] |= 1 << (levels - 1 - level)
-            for step, chosen, destination in _reordering(self._plane_bytes(level), self.length):
+        tokens = self.alphabet["token"]
+        ids = np.repeat(tokens.astype(np.min_scalar_type(tokens.max(initial=0))), self.alphabet["count"])
+        above = ids.copy()
+        for plane in reversed(self.planes):
+            for step, chosen, destination in plane.reordering():
                 above[step][chosen] = ids[destination]
             ids, above = above, ids
         return ids
 
-    def _bottom_positions(self, token: int, positions: np.ndarray) -> np.ndarray:
-        for level in range(len(self.planes)):
-            positions = self._descend(level, self._bit(token, level), positions)
-        return positions
-
-    def _descend(self, level: int, bits: np.ndarray | int, positions: np.ndarray) -> np.ndarray:
-        ones = self._rank_ones(level, positions)
-        return np.where(bits, self._zeros(level) + ones, positions - ones)
-
-    def _rank_ones(self, level: int, ends: np.ndarray) -> np.ndarray:
-        blocks, within = np.divmod(ends, _BLOCK_BITS)
-        masks = _LOW_BITS[np.clip(within[:, None] - _WORD_BITS * np.arange(_BLOCK_WORDS), 0, _WORD_BITS)]
-        in_block = np.bitwise_count(self.planes[level, blocks] & masks).sum(axis=1, dtype=np.int64)
-        return self.ones_before[level, blocks] + in_block
-
-    def _select_bit(self, level: int, bit: int, occurrences: np.ndarray) -> np.ndarray:
-        """Find each occurrence's block by the stored counts, and then its place in the block by halving."""
-
-        def matching(ends: np.ndarray, ones: np.ndarray) -> np.ndarray:
-            return ones if bit else ends - ones
-
-        block_starts = _BLOCK_BITS * np.arange(self.planes.shape[1])
-        before_blocks = matching(block_starts, self.ones_before[level].astype(np.int64))
-        positions = block_starts[np.searchsorted(before_blocks, occurrences, "right") - 1]
-        step = _BLOCK_BITS
-        while step := step // 2:
-            further = positions + step
-            positions = np.where(matching(further, self._rank_ones(level, further)) <= occurrences, further, positions)
-        return positions
-
-    def _zeros(self, level: int) -> int:
-        return self.length - int(self._rank_ones(level, np.array([self.length]))[0])
-
-    def _bit(self, token: int, level: int) -> int:
-        return (token >> (len(self.planes) - 1 - level)) & 1
-
-    def _plane_bytes(self, level: int) -> np.ndarray:
-        return self.planes[level].reshape(-1).view(np.uint8)
-
+    def _path(self, token: int) -> tuple[int, list[tuple[BitPlane, int]]]:
+        """Where an id's occurrences end up, and its bit on each plane on the way; no planes if it is absent."""
+        leaves = np.flatnonzero(self.alphabet["token"].astype(np.int64) == token)
+        if not len(leaves):
+            return 0, []
+        code, planes = int(self._codes(leaves)[0]), self.planes[: self.alphabet["depth"][leaves[0]]]
+        return self._leaf_starts[leaves[0]], [(plane, code >> level & 1) for level, plane in enumerate(planes)]
+
+    def _codes(self, leaves: np.ndarray) -> np.ndarray:
+        """The codes of these entries of the alphabet, first bit lowest.
+
+        Of ``n`` nodes on a plane, node ``i`` has the children ``i`` and ``n + i``. The leaves are the last children.
+        """
+        depths, inner = self.alphabet["depth"][leaves], 0
+        nodes, codes = np.zeros((2, len(leaves)), np.int64)
+        for level in reversed(range(len(self.planes))):
+            nodes = np.where(depths == level + 1, inner + leaves - self._deeper[level + 1], nodes)
+            inner = (inner + self._deeper[level] - self._deeper[level + 1] + 1) // 2
+            bits, nodes = np.divmod(nodes, inner)
+            codes |= bits << level
+        return codes
 
-def _reordering(plane: np.ndarray, length: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
-    """How the bytes of a plane reorder the ids: the chosen places of a step go to a run of places in the next plane."""
-    destinations = [0, length - int(np.bitwise_count(plane.view("<u8")).sum())]
-    for start in range(0, length, _STEP):
-        bits = np.unpackbits(plane[start // 8 :], count=min(_STEP, length - start), bitorder="little").view(bool)
-        for side, (chosen,) in enumerate([(~bits).nonzero(), bits.nonzero()]):
-            yield slice(start, start + _STEP), chosen, slice(destinations[side], destinations[side] + len(chosen))
-            destinations[side] += len(chosen)
 
+def _huffman_depths(counts: list[int]) -> list[int]:
+    """The lengths of optimal codes, at least 1, for ascending counts.
 
-def _blocks(length: int) -> int:
-    return length // _BLOCK_BITS + 1
+    The leaves and the merged nodes each form an ascending queue; an infinite weight separates the two.
+    """
+    leaves = len(counts)
+    weights, parents = [*counts, *[math.inf] * (leaves + 1)], [0] * (2 * leaves)
+    leaf, node = 0, leaves + 1
+    for parent in range(leaves + 1, 2 * leaves):
+        total = 0
+        for _ in range(2):
+            child = leaf if weights[leaf] <= weights[node] else node
+            leaf, node = leaf + (child == leaf), node + (child == node)
+            parents[child], total = parent, total + weights[child]
+        weights[parent] = total
+    depths = [0] * (2 * leaves)
+    for child in reversed(range(2 * leaves - 1)):
+        depths[child] = depths[parents[child]] + 1
+    return depths[:leaves]

@@ -25,8 +25,9 @@ from tests.support import assert_rows, data_files
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 FRAGMENTS = [
-    *"abZs1 \n\t\r.,!'\"<é×÷ßµÿÀİΣ漢🚚\x00\x1c\x85\xa0̸́    　",
-    *["'s", "'ll", "  ", "\n\n", " the", "Word", "<|endoftext|>", "<|startoftext|>", "x" * 23, "y" * 24],
+    *"abZs1 \n\t\r.,!'\"<é×÷ßµÿÀİΣ漢🚚\x00\x1c\x85\xa0\u0301\u0338\u1680\u2003\u2028\u205f\u3000",
+    *["'s", "'ll", "  ", "\n\n", " the", "Word", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "J\u030c"],
+    *["x" * 23, "y" * 24],
 ]
 
 
@@ -58,6 +59,7 @@ def test_remembered_pieces_give_the_ids_of_the_whole_text(monkeypatch, name, cra
     texts = ["".join(generator.choices(FRAGMENTS, k=generator.randrange(12))) for _ in range(20_000)]
     texts += [text for _, text in odd_rows()]
     assert encoded(encoder, texts) == encoded(encoder, texts) == library_ids(name, texts, [])
+    assert [encoded(encoder, [text])[0] for text in texts[:1500]] == library_ids(name, texts[:1500], [])
     assert encoded(encoder, []) == [] and encoded(encoder, [None]) == [[]]
 
 
@@ -72,8 +74,7 @@ def test_an_unknown_kind_of_tokenizer_gets_whole_texts():
 @given(st.sampled_from([0, 1, 511, 512, 513, 3000]), st.sampled_from([1, 2, 7, 50_000, 2**20]), st.integers(0, 99))
 def test_the_wavelet_matrix_answers_like_the_plain_sequence(length, vocabulary, seed):
     ids = np.random.default_rng(seed).integers(vocabulary, size=length).astype("<u4")
-    built = WaveletMatrix.of(ids)
-    matrix = WaveletMatrix.from_buffers(length, built.planes.tobytes(), built.ones_before.tobytes())
+    matrix = WaveletMatrix.from_buffers(**WaveletMatrix.of(ids).to_buffers())
     assert matrix.decode().tolist() == matrix.access(np.arange(length)).tolist() == ids.tolist()
     for token in [*ids[:3].tolist(), 0, vocabulary, 2**30, -1]:
         assert matrix.rank(token, np.arange(length + 1)).tolist() == [0, *np.cumsum(ids.astype(int) == token)]
@@ -81,6 +82,13 @@ def test_the_wavelet_matrix_answers_like_the_plain_sequence(length, vocabulary,
         assert positions.tolist() == np.flatnonzero(ids.astype(int) == token).tolist()
 
 
+def test_the_planes_take_about_the_entropy_of_the_ids():
+    ids = np.minimum(np.random.default_rng(1).zipf(1.3, 200_000), 50_000).astype("<u4")
+    counts, matrix = np.unique(ids, return_counts=True)[1], WaveletMatrix.of(ids)
+    assert 8 * len(matrix.to_buffers()["planes"]) < 1.03 * -(counts * np.log2(counts / len(ids))).sum()
+    assert np.array_equal(matrix.decode(), ids) and np.array_equal(matrix.access(np.arange(0, len(ids), 7)), ids[::7])
+
+
 def test_shards_read_back_count_and_locate(spark, out):
     rows = sorted(odd_rows(), key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
     ids = library_ids(WORD_LEVEL, [text for _, text in rows], [2])
