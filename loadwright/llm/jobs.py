@@ -31,7 +31,7 @@ def token_shard_export(
     spark: SparkSession, tables: str, output: str | None = None, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Store the token ids of all documents as searchable shards, and list each document as it reads back from them."""
-    tokenizer = SharedTokenizer(spark, tokenizer_file("word_bpe_49k.json", tokenizer_folder), end_id=2)
+    tokenizer = SharedTokenizer(spark, tokenizer_file("word_bpe_49k.json", tokenizer_folder), end_id=2, slot_bits=21)
     shards = write_token_shards(_documents(spark, tables), output_folder(spark, output, "token_shards"), tokenizer)
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -9,7 +9,6 @@ import json
 import os
 import string
 from collections.abc import Iterable
-from itertools import chain
 from operator import attrgetter
 from pathlib import Path
 
@@ -35,6 +34,9 @@ from loadwright.llm.arrays import (
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_DEFINITION_BYTES = 64 * 2**20
 
+# A worker remembers up to two to the power of this many pieces, at about 50 bytes each.
+SLOT_BITS = 20
+
 # Normalizers that work alike on a text and on its pieces, and a word pattern that never matches across a cut.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
@@ -51,10 +53,9 @@ _CLOSING_PUNCTUATION = b'!"#$%&)*,.:;?'
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 
-_SLOT_BITS = 21
 _KEY_WORDS = 3
 _MAX_KEY_BYTES = 8 * _KEY_WORDS - 1
-_MAX_REMEMBERED_IDS = 2**23
+_IDS_PER_SLOT = 8
 _STEP_BYTES = 2**17
 
 
@@ -69,10 +70,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SharedTokenizer:
     """A tokenizer that is read on the submitting machine and broadcast, and that closes each text with ``end_id``."""
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(self, spark: SparkSession, path: str, end_id: int, slot_bits: int = SLOT_BITS):
         if os.path.getsize(path) > MAX_DEFINITION_BYTES:
             raise ConfigurationError(f"{path} is too large to be sent to every executor")
-        self.end_id = end_id
+        self.end_id, self.slot_bits = end_id, slot_bits
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +81,8 @@ class SharedTokenizer:
         # A worker keeps a broadcast value from task to task, and with it what the encoder remembers.
         state = self._shared.value
         if "encoder" not in state:
-            state["encoder"] = Encoder(state["definition"])
+            pa.default_memory_pool().release_unused()
+            state["encoder"] = Encoder(state["definition"], self.slot_bits)
         ids, offsets = state["encoder"].encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -92,10 +94,12 @@ class Encoder:
     slot if that is free, and else the one beside it. When the pool is full, everything is forgotten.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, slot_bits: int = SLOT_BITS):
+        self._slot_bits = slot_bits
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._may_cut = _respects_cuts(json.loads(definition))
         self._spellings = self._learn_spellings() if self._may_cut else None
         self._ignores_case = self._may_cut and self._spellings[ord("A")] == self._spellings[ord("a")]
@@ -117,7 +121,7 @@ class Encoder:
 
     def _look_up(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of consecutive pieces lie in the pool, and how many each has."""
-        if self._used > _MAX_REMEMBERED_IDS:
+        if self._used >= _IDS_PER_SLOT * len(self._table):
             self._forget()
         if self._ignores_case:
             # One entry then serves a word in any case. Only the added tokens are matched as they are written.
@@ -126,7 +130,7 @@ class Encoder:
         starts = offsets_of(lengths)[:-1]
         keys = _piece_keys(data, starts, lengths)
         hashes = mix((keys[:, 2] * GOLDEN_RATIO + keys[:, 1]) * GOLDEN_RATIO + keys[:, 0])
-        slots = (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        slots = (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
         entries, missed = self._probe(slots, keys)
         entries[missed], still_missed = self._probe(slots[missed] ^ 1, keys[missed])
         missed = missed[still_missed]
@@ -178,13 +182,13 @@ class Encoder:
             offsets.append(len(ids))
         places = self._used + np.array(offsets)
         if places[-1] > len(self._pool):
-            self._pool = np.concatenate([self._pool, np.zeros(places[-1] - len(self._pool), "<u4")])
+            self._pool = np.concatenate([self._pool, np.zeros(places[-1] - len(self._pool), self._id_type)])
         self._pool[self._used : places[-1]], self._used = ids, places[-1]
         return (places[:-1] << 32) | np.diff(places)
 
     def _forget(self) -> None:
-        self._table = np.zeros((2**_SLOT_BITS, _KEY_WORDS + 1), np.uint64)
-        self._pool, self._used = np.zeros(_MAX_REMEMBERED_IDS, "<u4"), 0
+        self._table = np.zeros((2**self._slot_bits, _KEY_WORDS + 1), np.uint64)
+        self._pool, self._used = np.zeros(_IDS_PER_SLOT * len(self._table), self._id_type), 0
 
 
 def _folded(data: np.ndarray) -> bytes:

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loadwright.llm import jobs, tokens
+from loadwright.llm import jobs
 from loadwright.llm.packing import Piece, SumOfSquaresPacker, pack_documents
 from loadwright.llm.token_shards import write_token_shards
 from loadwright.llm.tokens import Encoder, SharedTokenizer, tokenizer_file
@@ -50,12 +50,9 @@ def encoded(encoder: Encoder, texts: list[str | None]) -> list[list[int]]:
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
-@pytest.mark.parametrize("cramped", [False, True])
-def test_remembered_pieces_give_the_ids_of_the_whole_text(monkeypatch, name, cramped):
-    if cramped:
-        monkeypatch.setattr(tokens, "_SLOT_BITS", 4)
-        monkeypatch.setattr(tokens, "_MAX_REMEMBERED_IDS", 100)
-    generator, encoder = random.Random(1), Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+@pytest.mark.parametrize("slot_bits", [4, 20])
+def test_remembered_pieces_give_the_ids_of_the_whole_text(name, slot_bits):
+    generator, encoder = random.Random(1), Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), slot_bits)
     texts = ["".join(generator.choices(FRAGMENTS, k=generator.randrange(12))) for _ in range(20_000)]
     texts += [text for _, text in odd_rows()]
     assert encoded(encoder, texts) == encoded(encoder, texts) == library_ids(name, texts, [])
