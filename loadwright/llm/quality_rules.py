@@ -11,6 +11,7 @@ and once to measure, and are never shuffled.
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError
 from loadwright.functions.columns import bind, is_true
-from loadwright.llm.words import words_of
+from loadwright.llm.words import split_at_white_space
 from loadwright.operators.joins import lookup_side
 from loadwright.operators.ordering import top_per_group
 from loadwright.workspace import checkpoint
@@ -28,6 +29,8 @@ SYMBOLS = "#*$%&|<>"
 # In the hash of a run, each word loses one of its 64 bits for every word after it.
 MAX_REPEAT_WINDOW = 16
 
+_LOW_HALF = 2**32 - 1
+
 # Besides these, the histogram has white space, the letters that are not capitals, and all other characters.
 _RARER_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:'\"()\-", "!?", SYMBOLS)
 
@@ -70,12 +73,12 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     where a guard keeps it from being judged. That of the words also is for a null language, which may hide any.
 
     A null text counts as empty and fails, and a very long one is measured whole. Every row is judged, also one with a
-    null or repeated id. Equally frequent words count as common in the order of their code points. Other columns are
-    ignored, and an empty table gives no rows.
+    null or repeated id. Words are compared by 64-bit hashes, and equally frequent ones count as common in the order of
+    those. Other columns are ignored, and an empty table gives no rows.
     """
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
     texts = docs.select("doc_id", language, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    with_common = texts.join(lookup_side(common_words(texts, rules.common_words)), "lang", "left")
+    with_common = texts.join(lookup_side(_common_words(texts, rules.common_words)), "lang", "left")
     measured = checkpoint(_measure(with_common, rules))
     candidates = measured.where(~F.col("base_failed"))
     judged = _with_distances(measured, _typical(_with_distances(candidates, candidates, rules)), rules)
@@ -102,12 +105,17 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
-def common_words(texts: DataFrame, count: int) -> DataFrame:
-    """For each ``lang`` the ``count`` words without a comma that most of its documents have, as ``common``."""
-    present = texts.select("lang", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-    counted = present.where(~F.col("word").contains(",")).groupBy("lang", "word").count()
-    best = top_per_group(counted, ["lang"], [F.desc("count"), F.asc("word")], count)
-    return best.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"))
+def _common_words(texts: DataFrame, count: int) -> DataFrame:
+    """For each ``lang`` the hashes of the ``count`` words that most of its documents have, as ``common``."""
+    present = texts.select("lang", F.array_distinct(_word_hashes(split_at_white_space(F.col("text")))).alias("hashes"))
+    # For an inner explode, Spark would compute the hashes a second time to filter out the texts without any.
+    counted = present.select("lang", F.explode_outer("hashes").alias("hash")).groupBy("lang", "hash").count()
+    best = top_per_group(counted.where("hash IS NOT NULL"), ["lang"], [F.desc("count"), F.asc("hash")], count)
+    return best.groupBy("lang").agg(F.sort_array(F.collect_list("hash")).alias("common"))
+
+
+def _word_hashes(pieces: Column) -> Column:
+    return F.array_remove(F.transform(pieces, lambda piece: F.xxhash64(piece)), F.xxhash64(F.lit("")))
 
 
 def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
@@ -122,34 +130,33 @@ def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
         "lang",
         "common",
         F.length("text").alias("n_chars"),
-        words_of(F.col("text")).alias("words"),
+        split_at_white_space(F.col("text")).alias("pieces"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         F.regexp_replace(rest, r"[\p{L}\p{M}&&[^\p{Lu}]]+", "").alias("unusual"),
     )
     rarer = [F.length(F.regexp_replace("unusual", f"[^{members}]+", "")) for members in _RARER_CLASSES]
     rows = rows.withColumns(
         {
-            "n_words": F.size("words"),
-            "word_chars": F.length(F.array_join("words", "")),
+            "word_chars": F.col("n_chars") - F.size("pieces") + 1,
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-            "places": F.array_remove(F.transform("words", lambda word: F.find_in_set(word, "common")), 0),
-            "runs": F.transform("words", lambda word: F.xxhash64(word)),
+            "hashes": _word_hashes(F.col("pieces")),
             "rarer": F.array(*rarer),
             "unusual": F.length("unusual"),
         }
     )
-    hits = [F.size("places") - F.size(F.array_remove("places", place + 1)) for place in range(rules.common_words)]
-    rows = _with_repeat_words(rows, rules.repeat_window).withColumn("hits", F.array(*hits))
+    rows = _with_repeat_words(rows.withColumn("n_words", F.size("hashes")), rules.repeat_window)
+    without = (F.array_size(F.array_remove("hashes", F.get("common", place))) for place in range(rules.common_words))
+    rows = rows.withColumn("hits", F.array(*(F.coalesce(F.col("n_words") - others, F.lit(0)) for others in without)))
 
     spaces, small_letters = F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - F.col("unusual")
-    other_characters, other_words = F.col("unusual") - _total(F.col("rarer")), F.col("n_words") - F.size("places")
+    other_characters, other_words = F.col("unusual") - _total(F.col("rarer")), F.col("n_words") - _total(F.col("hits"))
     rows = rows.withColumn("n_symbols", F.col("rarer")[_RARER_CLASSES.index(SYMBOLS)]).select(
         "doc_id",
         "lang",
         "n_chars",
         *(F.col(name).cast("bigint") for name in _COUNTS),
         F.concat(F.array(spaces, small_letters, other_characters.cast("int")), "rarer").alias("character_counts"),
-        F.concat(F.array(other_words), "hits").alias("word_counts"),
+        F.concat(F.array(other_words.cast("int")), "hits").alias("word_counts"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return rows.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
@@ -185,26 +192,45 @@ def _typical(judged: DataFrame) -> DataFrame:
 def _with_repeat_words(rows: DataFrame, window: int) -> DataFrame:
     """Add how many words lie in a run of ``window`` words that occurs at least twice in their text.
 
-    ``runs`` starts as the 64-bit hashes of the words, and is doubled in reach until it holds those of the runs.
+    Numbers sort far faster than structs, so half of each run's hash is first sorted in one number with its position.
+    Only the runs that have a twin there are sorted again, by their whole hash.
     """
-    runs, reach = F.col("runs"), 1
-    while step := min(reach, window - reach):
-        longer = F.transform(runs, lambda run, at: F.shiftleft(run, reach).bitwiseXOR(F.get(runs, at + step)))
-        rows, reach = rows.withColumn("runs", longer), reach + step
-    rows = rows.withColumn("runs", F.slice(runs, 1, F.greatest(F.col("n_words") - window + 1, F.lit(0))))
+    windows, runs = F.greatest(F.col("n_words") - window + 1, F.lit(0)), F.col("runs")
+    rows = rows.withColumn("runs", F.slice(_run_hashes(F.col("hashes"), window), 1, windows))
+    halves = F.transform(runs, lambda run, at: F.coalesce(run, F.lit(0)).bitwiseAND(~_LOW_HALF) + at)
+    rows = rows.withColumn("halves", F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.sort_array(halves)))
+
+    def with_whole_hash(half: Column) -> Column:
+        start = half.bitwiseAND(_LOW_HALF).cast("int")
+        return F.struct(runs[start].alias("hash"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(window))))
+
+    suspects = F.transform(_twins(F.col("halves"), lambda half: F.shiftright(half, 32)), with_whole_hash)
+    repeated = bind(F.sort_array(suspects), lambda ordered: _twins(ordered, lambda run: run["hash"]))
+    return rows.withColumn("n_repeat_words", F.coalesce(bind(F.sort_array(repeated["start"]), covered), F.lit(0)))
+
+
+def _run_hashes(hashes: Column, window: int) -> Column:
+    """The hash of the ``window`` words from each word on, made from those of two runs of half that length."""
+    if window == 1:
+        return hashes
+    reach = math.ceil(window / 2)
+
+    def doubled(runs: Column) -> Column:
+        return F.transform(runs, lambda run, at: F.shiftleft(run, reach).bitwiseXOR(F.get(runs, at + (window - reach))))
+
+    return bind(_run_hashes(hashes, reach), doubled)
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(run: Column, at: Column) -> Column:
-            return (run["hash"] == F.get(ordered, at - 1)["hash"]) | (run["hash"] == F.get(ordered, at + 1)["hash"])
 
-        def newly_covered(starts: Column) -> Column:
-            return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(window))))
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same ``key`` as a neighbour."""
 
-        return bind(F.sort_array(F.filter(ordered, has_twin)["start"]), newly_covered)
+    def has_twin(element: Column, at: Column) -> Column:
+        return (key(element) == key(F.get(ordered, at - 1))) | (key(element) == key(F.get(ordered, at + 1)))
 
-    numbered = F.transform(runs, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
-    has_repeats = F.size(F.array_distinct(runs)) < F.size(runs)
-    return rows.withColumn("n_repeat_words", F.when(has_repeats, bind(F.sort_array(numbered), covered)).otherwise(0))
+    return F.filter(ordered, has_twin)
 
 
 def _total(values: Column) -> Column:

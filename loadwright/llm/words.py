@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.arrays import bytes_of, hash_slices
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def words_of(text: Column) -> Column:
     """The words of a text; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    return F.array_remove(split_at_white_space(text), "")
+
+
+def split_at_white_space(text: Column) -> Column:
+    """What lies before, between and after the characters of white space: words and empty strings."""
+    # Splitting at one plain character is much cheaper than a match of a regular expression for every word.
+    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " "), " ")
 
 
 @dataclass(frozen=True)

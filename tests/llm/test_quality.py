@@ -15,8 +15,9 @@ from loadwright.llm.gated_attention import GatedAttention, Training
 from loadwright.llm.passages import passage_features
 from loadwright.llm.quality_classifier import QualityClassifier
 from loadwright.llm.quality_rules import apply_quality_rules, jensen_shannon_distance
+from loadwright.llm.words import words_of
 from tests.llm.corpora import documents, odd_rows, prose, words
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, evaluate, frame
 
 
 def shouted(text: str) -> str:
@@ -118,6 +119,18 @@ def test_the_rules_keep_prose_and_reject_what_is_far_from_it(spark):
     assert kept[500] and not any(row.kept and row.base_failed for row in judged)
 
 
+def test_only_ascii_white_space_separates_words(spark):
+    texts = [" a  b ", "\t\n\v\f\r", "a\r\nb\xa0c\u2003d", *(text for _, text in odd_rows())]
+    assert evaluate(spark, words_of, texts) == [words(text) for text in texts]
+
+
+def test_runs_that_agree_in_half_of_their_hash_are_no_repeats(spark):
+    # Among this many different runs, about ten pairs agree in any 32 bits.
+    text = " ".join(str(number % 300_000) for number in range(300_010))
+    (judged,) = apply_quality_rules(documents(spark, [(1, text, "xx")], "lang string")).collect()
+    assert (judged.n_words, judged.n_repeat_words) == (300_010, 20)
+
+
 def test_the_rules_job_counts_exactly_and_agrees_with_the_labels(spark, sample):
     judged = {row.doc_id: row for row in jobs.document_quality_rules(spark, sample.path).collect()}
     expected = [(row["doc_id"], *plain_counts(row["text"])) for row in sample.rows("documents")]
