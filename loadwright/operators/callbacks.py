crm_batched_upload: shuffle the contacts only once

Symptom: The upload shuffled 5.2 times its input on 2 million contacts, and on smaller tables broadcast a row for every contact.
Evidence: push_batches joined a batch number onto every row by key. Past the broadcast limit the full rows moved for that join (324 MB) and again to form batches (312 MB).
Fix: Keep only the key at which each batch ends, shuffle the rows once into ranges of whole batches, and cut the batches from each sorted range. The broadcast holds one key per task.
Effect: at 1 GB of input CPU 262 -> 210 s, shuffle 0.69 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 109 -> 50 MB; at 6 GB of input CPU 576 -> 432 s, shuffle 4.15 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 67 MB; with hot keys, at 1 GB of input CPU 275 -> 245 s, shuffle 0.69 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 109 -> 50 MB.

@@ -9,15 +9,16 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadwright.errors import CheckFailed, ConfigurationError, describe_error
-from loadwright.operators.frames import as_struct
-from loadwright.operators.joins import lookup_side
-from loadwright.operators.ordering import with_row_number
+from loadwright.functions.columns import column
+from loadwright.operators.frames import as_struct, union_all
+from loadwright.operators.ordering import repartition_at, with_row_number
 from loadwright.operators.quantiles import exact_quantiles
 from loadwright.workspace import checkpoint
 
@@ -26,6 +27,8 @@ BatchSender = Callable[[int, pa.Table], None]
 MessageProcessor = Callable[[Any], Mapping[str, Any]]
 
 _ERROR = StructField("error", StringType())
+# Once every core has a task, fewer rows than Spark hands to Python at once are not worth another.
+_MIN_ROWS_PER_TASK = 10_000
 
 
 class Quantile(NamedTuple):
@@ -97,8 +100,8 @@ def push_batches(
     schema = as_struct(f"batch_no bigint, first_id {key_type}, last_id {key_type}, row_count bigint, error string")
     arrow_schema = to_arrow_schema(schema)
 
-    def send(batch: pa.Table) -> pa.Table:
-        number, rows = batch["batch_no"][0].as_py(), batch.drop_columns("batch_no").sort_by(key)
+    def send(number: int, batch: pa.Table) -> pa.RecordBatch:
+        rows = batch.sort_by(key)
         for attempt in range(attempts):
             try:
                 sender(number, rows)
@@ -109,17 +112,10 @@ def push_batches(
                 if attempt + 1 < attempts:
                     time.sleep(retry_seconds * 2**attempt)
         outcome = [number, rows[key][0].as_py(), rows[key][-1].as_py(), rows.num_rows, error]
-        return pa.table([[value] for value in outcome], arrow_schema)
-
-    # Only the keys are sorted and numbered. As a struct, a null key joins like any other.
-    keyed = df.withColumn("_key", F.struct(key))
-    places = with_row_number(keyed.select("_key"), [f"_key.{key}"], "place")
-    batches = places.groupBy("_key").agg(F.expr(f"min(place) div {batch_size:d}").alias("batch_no"))
-    numbered = keyed.join(lookup_side(batches), "_key").drop("_key")
-    if max_concurrent:
-        numbered = numbered.repartition(max_concurrent, "batch_no")
+        return pa.record_batch([[value] for value in outcome], arrow_schema)
+
     success = F.col("error").isNull()
-    return numbered.groupBy("batch_no").applyInArrow(send, schema).select(
+    return _map_batches(df, key, batch_size, send, schema, max_concurrent).select(
         *schema.names[:-1],
         success.alias("success"),
         F.when(success, 0).otherwise(F.col("row_count")).alias("rows_failed"),
@@ -155,6 +151,54 @@ def _measured(df: DataFrame, item: str, measures: Mapping[str, Measure]) -> Data
     return measured.drop("_item")
 
 
+def _map_batches(
+    df: DataFrame,
+    key: str,
+    batch_size: int,
+    function: Callable[[int, pa.Table], pa.RecordBatch],
+    schema: StructType,
+    max_tasks: int | None,
+) -> DataFrame:
+    """The results of ``function(batch_no, rows)`` for all batches, for which the rows are shuffled only once.
+
+    Only the keys are numbered, to find the key at which each batch ends. Every task gets a range of whole batches
+    along with their ends, so sorting it puts each end right behind the rows of its batch.
+    """
+    places = with_row_number(df.select(column(key).alias("_key")), ["_key"], "place")
+    lasts = places.where((F.col("place") + 1) % batch_size == 0)
+    ends = checkpoint(lasts.select(F.col("_key").alias(key), F.expr(f"place div {batch_size:d}").alias("_end_of")))
+    ended, spark = ends.count(), df.sparkSession
+
+    worthwhile = max(spark.sparkContext.defaultParallelism, ended * batch_size // _MIN_ROWS_PER_TASK)
+    tasks = max_tasks or min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    per_task = ended // tasks + 1
+    cuts = ends.where((F.col("_end_of") + 1) % per_task == 0)
+    rows_and_ends = union_all([df.withColumn("_end_of", F.lit(None).cast("bigint")), ends])
+    ranged = repartition_at(rows_and_ends, key, cuts, ended // per_task + 1)
+
+    def call_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in _split_at_ends(chunks, last_number=ended):
+            # A repeated key can fill the places of the batches after its own, which leaves those empty.
+            if rows.num_rows:
+                yield function(number, rows)
+
+    return ranged.sortWithinPartitions(column(key), F.asc_nulls_first("_end_of")).mapInArrow(call_each, schema)
+
+
+def _split_at_ends(chunks: Iterator[pa.RecordBatch], last_number: int) -> Iterator[tuple[int, pa.Table]]:
+    """Each number in ``_end_of`` with the rows since the one before it, then ``last_number`` with the rest."""
+    pieces = []
+    for chunk in chunks:
+        rows = pa.table(chunk.columns, chunk.schema.names).drop_columns("_end_of")
+        numbers, start = chunk["_end_of"], 0
+        for end in pc.indices_nonzero(numbers.is_valid()).to_pylist():
+            yield numbers[end].as_py(), pa.concat_tables([*pieces, rows[start:end]])
+            pieces, start = [], end + 1
+        pieces.append(rows[start:])
+    if pieces:
+        yield last_number, pa.concat_tables(pieces)
+
+
 def _attempt_each(
     function: Callable[..., Mapping[str, Any]], calls: Iterator[tuple], schema: pa.Schema, fail_fast: bool = False
 ) -> pa.RecordBatch:

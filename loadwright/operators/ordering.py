@@ -60,6 +60,23 @@ def with_number_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str
     return numbered.join(firsts, list(keys)).select(*map(column, df.columns), number.alias(name))
 
 
+def repartition_at(df: DataFrame, key: str, cuts: DataFrame, partitions: int) -> DataFrame:
+    """Shuffle the rows into ranges of ``key`` that end at given keys, where ``repartitionByRange`` samples its own.
+
+    ``cuts`` holds the greatest ``key`` of each of the ``partitions`` but the last, which bounds the broadcast.
+    """
+    # As a struct, a null key is listed and compared like any other.
+    value, found = F.struct(column(key)), F.col("_cuts_below")
+    listed = lookup_side(cuts.agg(F.sort_array(F.collect_list(value)).alias("_cuts")))
+    ranged = df.crossJoin(listed).withColumn("_cuts_below", F.lit(0))
+    # A binary search, as a join on the ranges would compare every row with every cut.
+    for bit in reversed(range((partitions - 1).bit_length())):
+        further = found + 2**bit
+        is_below = F.try_element_at("_cuts", further) < value
+        ranged = ranged.withColumn("_cuts_below", F.when(is_below, further).otherwise(found))
+    return ranged.drop("_cuts").repartitionById(partitions, found).drop("_cuts_below")
+
+
 def block_cutter(df: DataFrame, ordering: str, name: str) -> Bucketizer:
     """A transformer that adds ``name``: which of many equally full, ascending ranges of ``ordering`` a row is in.
 

@@ -92,6 +92,42 @@ def test_batches_are_sent_whole_and_retried(spark, tmp_path):
     assert sent == {"sent-0": "{'id': [0, 1, 2]}", "sent-1": "{'id': [3, 4, 5]}", "sent-3": "{'id': [9]}"}
 
 
+@pytest.mark.parametrize("max_concurrent", [None, 2])
+@pytest.mark.parametrize(
+    ("kind", "batches"),
+    [
+        ("bigint", {}),
+        ("bigint", {0: [7]}),
+        ("bigint", {0: [None] * 7}),
+        ("bigint", {0: [1, None, None], 1: [2, 3, 4]}),
+        ("bigint", {0: [None] * 4, 1: [1, *[2] * 8], 4: [3, 4, 4], 5: [5]}),
+        ("bigint", {number: [2**62 + 3 * number + step for step in range(3)] for number in range(21)}),
+        ("string", {0: ["", "10", None], 1: ["9", "Z", "a", "a"], 2: ["é", "🚚"]}),
+    ],
+)
+def test_batches_keep_null_and_repeated_keys_together(spark, tmp_path, kind, batches, max_concurrent):
+    def sender(batch_no, rows):
+        with open(tmp_path / str(batch_no), "x") as file:
+            file.write(str((rows.column_names, sorted(rows["serial"].to_pylist()))))
+
+    members = [(number, key) for number, keys in batches.items() for key in keys]
+    table = frame(spark, f"serial int, id {kind}", *enumerate(key for _, key in members)).repartition(3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        pushed = push_batches(table, "id", 3, sender, max_concurrent=max_concurrent).collect()
+    assert_rows(pushed, [(number, keys[0], keys[-1], len(keys), True, 0, None) for number, keys in batches.items()])
+    for number in batches:
+        serials = [serial for serial, (batch_no, _) in enumerate(members) if batch_no == number]
+        assert (tmp_path / str(number)).read_text() == str((["serial", "id"], serials))
+
+
+def test_every_column_reaches_the_sender_as_nullable(spark, tmp_path):
+    def sender(batch_no, rows):
+        (tmp_path / str(batch_no)).write_text(str([field.nullable for field in rows.schema]))
+
+    push_batches(spark.range(3).withColumn("other", F.nullif("id", F.lit(0))), "id", 2, sender).collect()
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["[True, True]"] * 2
+
+
 def test_a_result_that_does_not_fit_is_that_messages_error(spark):
     answers = [{"text": "fine"}, {"text": "\ud800"}, {"text": 5}, None]
     results = process_each(spark.range(4, numPartitions=1), "id", lambda number: answers[number], "text string")

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loadwright.operators import joins, merge, offsets, ordering, uploads
+from loadwright.operators.callbacks import push_batches
 from loadwright.operators.change_log import ChangeLog
 from loadwright.operators.joins import BROADCAST_LIMIT_SETTING
 from loadwright.plans import all_jobs
@@ -165,6 +166,24 @@ def test_ordered_work_on_a_hot_key_is_spread_over_the_tasks(spark, skewed):
     assert_rows(numbered.where("key = 0").select("number", "id"), enumerate(hot_ids, 1))
 
 
+@pytest.mark.parametrize("limits", [{}, NOTHING_FITS])
+def test_pushed_rows_are_shuffled_once_and_not_joined_by_key(spark, skewed, limits):
+    with settings(spark, limits):
+        pushed = push_batches(skewed, "id", 200, lambda batch_no, rows: None)
+        plan = executed_plan(pushed)
+    assert len(re.findall(r"\bExchange ", plan)) == 1 and not re.search("HashJoin|MergeJoin", plan)
+    assert_rows(pushed, [(first // 200, first, first + 199, 200, True, 0, None) for first in range(0, ROWS, 200)])
+
+
+@pytest.mark.parametrize(("max_concurrent", "tasks"), [(None, 5), (3, 3)])
+def test_pushed_batches_are_spread_evenly_over_the_allowed_tasks(spark, skewed, max_concurrent, tasks):
+    sparse = skewed.withColumn("key", F.col("id") * F.col("id"))
+    with settings(spark, EVERY_PARTITION_STAYS | {"spark.sql.shuffle.partitions": "5"}):
+        pushed = push_batches(sparse, "key", 200, lambda batch_no, rows: None, max_concurrent=max_concurrent)
+        sizes = dict(checkpoint(pushed).groupBy(F.spark_partition_id()).sum("row_count").collect())
+    assert len(sizes) == tasks and max(sizes.values()) <= ROWS / tasks + 200
+
+
 def test_a_hot_folder_is_written_by_many_tasks(spark, skewed, out):
     with settings(spark, TINY_PARTITIONS):
         write_dataset(skewed.withColumn("hot", F.col("key") == 0), str(out), partition_by=["hot"])
